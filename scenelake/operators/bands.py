@@ -20,6 +20,7 @@ from scenelake.operators.lines import (
     positions,
     scene_lines,
     with_lines,
+    with_summary,
     within_profiles,
 )
 from scenelake.operators.statistics import percentiles
@@ -62,9 +63,7 @@ def stretch_between_percentiles(lines: DataFrame, low: int = 2, high: int = 98)
     """Every valid cell with a `brightness` from 1 to 255 between two percentiles of its own raster."""
     bundles = line_bundles(lines)
     limits = percentiles(bundle_cells(bundles), RASTER, {"low": low, "high": high})
-    # The limits go to each bundle where it lies, so the cells are shuffled once and never by raster.
-    per_bundle = bundles.select(*RASTER, "bundle").join(limits, list(RASTER))
-    cells = bundle_cells(with_lines(per_bundle, bundles, (*RASTER, "bundle"), "inner")).where("value > 0")
+    cells = bundle_cells(with_summary(bundles, limits, (*RASTER, "bundle"))).where("value > 0")
     brightness = "IF(high = low, 128, 1 + int(254 * (least(greatest(value, low), high) - low) div (high - low)))"
     return cells.selectExpr(*RASTER, *POSITION, f"{brightness} AS brightness")
 

@@ -56,7 +56,7 @@ def pack_cells(
 
 def unpack(blocks: DataFrame, keys: Sequence[str] = RASTER) -> DataFrame:
     """The cells of blocks as `row_no`, `col_no` and `value`; missing cells give no row."""
-    cells = blocks.select(*keys, *FRAME, F.posexplode("cells").alias("place", "value")).where("value IS NOT NULL")
+    cells = blocks.select("*", _places()).where("value IS NOT NULL")
     return cells.select(*keys, *position_at("place"), "value")
 
 
@@ -85,7 +85,7 @@ def stored_profiles(blocks: DataFrame) -> DataFrame:
 
 def block_totals(blocks: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """`block_count`, `cell_count` and `cell_sum` per key; `more` aggregates may use `place` and `value`."""
-    cells = blocks.select(*keys, F.posexplode("cells").alias("place", "value"))
+    cells = blocks.select(*keys, _places())
     return cells.groupBy(*keys).agg(
         F.expr("count_if(place = 0) AS block_count"),
         F.expr("count(value) AS cell_count"),
@@ -115,6 +115,11 @@ def lay_out(blocks: DataFrame, size: str = "block_height * block_width") -> Data
     return blocks.withColumn("cells", F.expr(f"flatten(concat(array({before}), {runs}))")).drop("runs")
 
 
+def _places() -> Column:
+    # Blocks are never empty. Without "outer", Spark would compute their cells once more just to make sure.
+    return F.posexplode_outer("cells").alias("place", "value")
+
+
 def _pack(runs: DataFrame, profiles: DataFrame | None, keys: Sequence[str], edge: int, halo: int) -> DataFrame:
     if not 0 <= halo < edge:
         raise ValueError(f"a block edge of {edge} cannot have a halo of {halo}")

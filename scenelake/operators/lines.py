@@ -117,5 +117,14 @@ def with_lines(requests: DataFrame, lines: DataFrame, keys: Sequence[str], how:
     return spread(requests, *keys).join(lines.hint("merge"), list(keys), how)
 
 
+def with_summary(lines: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give lines or bundles, unique in `keys`, the columns of a `summary` that has all keys but the last.
+
+    The summary is fanned out over the bare keys and then joined where the lines lie, so the cells
+    are not shuffled again, and never by a key as coarse as a raster.
+    """
+    return with_lines(lines.select(*keys).join(summary, list(keys[:-1])), lines, keys, "inner")
+
+
 def _array_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, ArrayType)]

@@ -1,15 +1,15 @@
 """Values that depend on other positions of the same raster: focal filters and distances."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenelake.functions.arrays import indexes_below
 from scenelake.functions.spectral import CLASS_BAND, CLEAR_CLASSES, CLOUD_CLASSES, SHADOW
-from scenelake.keys import POSITION, RASTER, SCENE, SCENE_LINE
-from scenelake.operators.kernels import MISSING, map_groups, map_rows
-from scenelake.operators.lines import BUNDLE_ROWS, distinct_lines, line_bundles, of_bands
+from scenelake.keys import LINE, POSITION, RASTER, SCENE, SCENE_LINE
+from scenelake.operators.kernels import MISSING, map_groups
+from scenelake.operators.lines import BUNDLE_ROWS, distinct_lines, line_bundles, of_bands, with_summary
 
+_OBSCURED = (SHADOW, *CLOUD_CLASSES)
 _FAR = np.iinfo(np.int32).max
 _RESULTS_PER_ROW = 1 << 14
 
@@ -57,36 +57,50 @@ def cloud_distance(lines: DataFrame, strip_columns: int = 64) -> DataFrame:
     The distance is exact at any range because it separates: first along each line, then down narrow
     strips of columns. No task sees more than a line or a strip of a scene.
     """
-    classes = distinct_lines(of_bands(lines, CLASS_BAND).where("size(cells) > 0"))
-    measured = map_rows(classes.drop("band"), _along_line, (*SCENE_LINE, "cells"), "across array<int>")
-    strips = measured.select("*", indexes_below(f"ceil(size(cells) / {strip_columns})").alias("strip")).selectExpr(
-        *SCENE_LINE,
-        f"strip * {strip_columns} AS col_offset",
-        *(f"slice({name}, strip * {strip_columns} + 1, {strip_columns}) AS {name}" for name in ("cells", "across")),
+    classes = of_bands(lines, CLASS_BAND).where("size(cells) > 0")
+    widths = classes.groupBy(*RASTER).agg(F.max(F.size("cells")).alias("width"))
+    # A short line gets empty strips up to its scene's width, since its clouds matter there too.
+    strips = with_summary(distinct_lines(classes), widths, LINE).select(
+        "*", F.expr(f"explode(sequence(0, width - 1, {strip_columns})) AS col_offset")
     )
+    strips = strips.withColumn("cells", F.expr(f"slice(cells, col_offset + 1, {strip_columns})"))
+
+    def first_cloud(cells: str) -> str:
+        return f"least({', '.join(f'nullif(array_position({cells}, {value}), 0)' for value in _OBSCURED)})"
+
+    along = Window.partitionBy(*LINE).orderBy("col_offset")
+    first, last = f"col_offset + {first_cloud('cells')} - 1", f"col_offset + size(cells) - {first_cloud('reverse(cells)')}"
+    informed = strips.select(
+        *SCENE_LINE,
+        "col_offset",
+        "cells",
+        F.max(F.expr(last)).over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("cloud_before"),
+        F.min(F.expr(first)).over(along.rowsBetween(1, Window.unboundedFollowing)).alias("cloud_after"),
+    ).fillna({"cloud_before": -_FAR, "cloud_after": 2 * _FAR})
     found = "found array<struct<row_no: int, col_no: int, distance: int>>"
-    return map_groups(strips, _down_strip, (*SCENE, "col_offset"), found, order=["row_no"]).select(*SCENE, F.inline("found"))
+    return map_groups(informed, _measure_strip, (*SCENE, "col_offset"), found, ["row_no"]).select(*SCENE, F.inline("found"))
 
 
 def _is_any(cells: np.ndarray, classes: tuple[int, ...]) -> np.ndarray:
     return np.logical_or.reduce([cells == value for value in classes])
 
 
-def _along_line(line):
-    cols = np.arange(line.cells.size)
-    obscured = _is_any(line.cells, (SHADOW, *CLOUD_CLASSES))
-    before = np.maximum.accumulate(np.where(obscured, cols, -_FAR))
-    after = np.minimum.accumulate(np.where(obscured, cols, 2 * _FAR)[::-1])[::-1]
-    yield {"across": np.minimum(np.minimum(cols - before, after - cols), _FAR)}
+def _along_lines(lines: list, classes: np.ndarray) -> np.ndarray:
+    """The number of columns from each position to the nearest cloud of its own line."""
+    cols, obscured = lines[0].col_offset + np.arange(classes.shape[1]), _is_any(classes, _OBSCURED)
+    before = np.where(obscured, cols, [[line.cloud_before] for line in lines])
+    after = np.where(obscured, cols, [[line.cloud_after] for line in lines])
+    before, after = np.maximum.accumulate(before, axis=1), np.minimum.accumulate(after[:, ::-1], axis=1)[:, ::-1]
+    return np.minimum(np.minimum(cols - before, after - cols), _FAR).astype(np.int32)
 
 
-def _down_strip(lines):
+def _measure_strip(lines):
     lines = list(lines)
     row_nos = np.array([line.row_no for line in lines])
     classes = np.zeros((len(lines), max(line.cells.size for line in lines)), np.int32)
-    across = np.full(classes.shape, _FAR, np.int32)
     for index, line in enumerate(lines):
-        classes[index, : line.cells.size], across[index, : line.cells.size] = line.cells, line.across
+        classes[index, : line.cells.size] = line.cells
+    across = _along_lines(lines, classes)
 
     # least[k, i] is the smallest `across` in the 2**k lines from line i on.
     least = np.repeat(across[None], len(lines).bit_length(), axis=0)

@@ -22,9 +22,9 @@ from scenelake.functions.spectral import (
     ndvi,
 )
 from scenelake.functions.times import to_instant
-from scenelake.keys import POSITION, SCENE
+from scenelake.keys import POSITION, SCENE, SCENE_LINE
 from scenelake.operators.calendar import scene_calendar
-from scenelake.operators.lines import TILE_POSITION, in_strips, positions, scene_lines
+from scenelake.operators.lines import TILE_POSITION, in_strips, positions, scene_lines, with_summary
 
 VEGETATION_BANDS = (RED, NEAR_INFRARED)
 RGB_LAYERS = tuple(map(layer, RGB_BANDS))
@@ -91,7 +91,7 @@ def fill_cloud_gaps(lines: DataFrame) -> DataFrame:
     Scenes without an observation are interpolated linearly in time and marked as `filled`.
     """
     calendar = scene_calendar(lines).select(*SCENE, "scene_no", F.unix_micros(to_instant(F.col("acquired_at"))).alias("time"))
-    numbered = vegetation_lines(lines).join(calendar, list(SCENE)).drop("acquired_at")
+    numbered = with_summary(vegetation_lines(lines), calendar, SCENE_LINE).drop("acquired_at")
     series = Window.partitionBy(*TILE_POSITION).orderBy("scene_no")
     spans = vegetation(numbered).select(
         "tile",

@@ -3,3 +3,20 @@
 Jobs that store something write to a fresh folder under ``spark.checkpoint.dir``. Beside each module,
 ``*_sql.py`` states the same results in plain DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+TOPICS = ("stages", "catalog", "image_files", "rasters", "geometry", "land_surface", "learning", "streams")
+
+
+def jobs() -> dict[str, Callable]:
+    """All ready-made jobs by name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }

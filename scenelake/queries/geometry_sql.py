@@ -2,7 +2,7 @@
 
 from scenelake.queries.shared_sql import INSIDE, brightness, centres, checksums, every_position, holding, statement, to_utm
 
-_USABLE = "lon BETWEEN -180 AND 180 AND lat BETWEEN -80 AND 84"
+_USABLE = "lon BETWEEN -180 AND 180 AND lat BETWEEN -80 AND 84 AND NOT isnan(lon + lat)"
 
 _PARCELS = f"""
     SELECT parcel_id, min(lon) AS p_west, min(lat) AS p_south, max(lon) AS p_east, max(lat) AS p_north

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,8 @@ def run_sql(archive_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over an archive's tables."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{archive_dir}/{table}.parquet'")
+            path = Path(archive_dir, f"{table}.parquet")
+            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql).arrow())
 
 
