@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Blocks flow to and from the Python workers at once, which can stall a loopback TCP connection.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
