@@ -1,4 +1,4 @@
-"""How jobs use the cluster: its shared folder, checkpoints, parallelism and broadcasts."""
+"""How jobs use the cluster: its shared folder, checkpoints and parallelism."""
 
 import re
 import tempfile
@@ -7,8 +7,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 500_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -57,9 +55,10 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it is counted to be small, and for a sort-merge join if not.
+def computed_once(frame: DataFrame, *columns: Column) -> DataFrame:
+    """Add named columns that are costly to compute.
 
-    Deciding before the join starts spares the other side, usually cell data, its shuffle.
+    Spark gives a later filter its own copy of each expression that it reads. It does not look through
+    a generator, so these columns come out of one.
     """
-    return F.broadcast(keys) if keys.count() <= max_rows else keys.hint("merge")
+    return frame.select("*", F.inline(F.array(F.struct(*columns))))

@@ -20,6 +20,11 @@ def count_of(cells: str, *values: int) -> Column:
     return F.expr(f"coalesce({counts}, 0)")
 
 
+def median_of_sorted(values: str) -> Column:
+    """The median of a sorted array that is not empty: the mean of the middle two for an even count."""
+    return F.expr(f"({values}[shiftright(size({values}) - 1, 1)] + {values}[shiftright(size({values}), 1)]) / 2")
+
+
 def indexes_below(count: str | Column) -> Column:
     """A generator of 0, 1, ... below `count`; it gives no rows unless `count` is positive."""
     count = F.expr(count) if isinstance(count, str) else count

@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.cluster import computed_once
+
 _N = 1 / (2 * 298.257223563 - 1)
 _ECCENTRICITY = 2 * _N**0.5 / (1 + _N)
 _ALPHA = (_N / 2 - 2 * _N**2 / 3 + 5 * _N**3 / 16, 13 * _N**2 / 48 - 3 * _N**3 / 5, 61 * _N**3 / 240)
@@ -79,21 +81,24 @@ class _Steps:
         return [F.col(name) for name in names]
 
     def finish(self, *results: Column) -> DataFrame:
-        # Filters are not pushed through a generator; otherwise each would get its own copy of the series.
-        return self.frame.select("*", F.inline(F.array(F.struct(*results)))).drop(*self.names)
+        return computed_once(self.frame, *results).drop(*self.names)
 
 
 def _forward(math, keep, lon, lat, epsg):
     sin_lat, offset = keep(math.sin(math.radians(lat)), math.radians(lon - central_meridian(epsg)))
     (tan,) = keep(math.sinh(math.atanh(sin_lat) - _ECCENTRICITY * math.atanh(_ECCENTRICITY * sin_lat)))
-    xi, eta = keep(math.atan2(tan, math.cos(offset)), math.atanh(math.sin(offset) / math.sqrt(1 + tan * tan)))
-    north, east = _complex_sine_sum(math, keep, _ALPHA, xi, eta)
+    cos, sin, secant = keep(math.cos(offset), math.sin(offset), math.sqrt(1 + tan * tan))
+    xi, eta, scale = keep(math.atan2(tan, cos), math.atanh(sin / secant), 2 / (tan * tan + cos * cos))
+    # The functions of 2·xi and 2·eta follow from the values above without further transcendental calls.
+    doubled = keep(tan * cos * scale, cos * cos * scale - 1, sin * secant * scale, sin * sin * scale + 1)
+    north, east = _complex_sine_sum(keep, _ALPHA, *doubled)
     return FALSE_EASTING + RADIUS * (eta + east), false_northing(epsg) + RADIUS * (xi + north)
 
 
 def _inverse(math, keep, x, y, epsg):
     xi, eta = keep((y - false_northing(epsg)) / RADIUS, (x - FALSE_EASTING) / RADIUS)
-    north, east = _complex_sine_sum(math, keep, _BETA, xi, eta)
+    sin, cos, exp = keep(math.sin(2 * xi), math.cos(2 * xi), math.exp(2 * eta))
+    north, east = _complex_sine_sum(keep, _BETA, sin, cos, (exp - 1 / exp) / 2, (exp + 1 / exp) / 2)
     xi, sinh = keep(xi - north, math.sinh(eta - east))
     (sin,) = keep(math.sin(xi) / math.sqrt(1 + sinh * sinh))
     sin2, cos2 = keep(2 * sin * math.sqrt(1 - sin * sin), 1 - 2 * sin * sin)
@@ -107,11 +112,9 @@ def _polynomial(terms):
     return terms[0] - terms[2], 2 * terms[1], 4 * terms[2]
 
 
-def _complex_sine_sum(math, keep, terms, xi, eta):
-    """Real and imaginary part of that sum at z = xi + i·eta, from three transcendental calls instead of twelve."""
+def _complex_sine_sum(keep, terms, sin, cos, sinh, cosh):
+    """Real and imaginary part of that sum at z = xi + i·eta, given sin and cos of 2·xi and sinh and cosh of 2·eta."""
     p0, p1, p2 = _polynomial(terms)
-    sin, cos, exp = keep(math.sin(2 * xi), math.cos(2 * xi), math.exp(2 * eta))
-    sinh, cosh = (exp - 1 / exp) / 2, (exp + 1 / exp) / 2
     sin_re, sin_im, cos_re, cos_im = keep(sin * cosh, cos * sinh, cos * cosh, -sin * sinh)
     inner_re, inner_im = p1 + p2 * cos_re, p2 * cos_im
     outer_re, outer_im = p0 + cos_re * inner_re - cos_im * inner_im, cos_re * inner_im + cos_im * inner_re

@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import CLASS_BAND, CLOUD_CLASSES, SPECTRUM, all_valid, layer
-from scenelake.models.moments import SPECTRUM_LAYERS
+from scenelake.functions.spectral import CLASS_BAND, CLOUD_CLASSES, SPECTRUM, SPECTRUM_LAYERS, all_valid, layer
 from scenelake.operators.lines import positions, scene_lines
 
 FIRST_TEST_DAY = 25

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.models.moments import SPECTRUM_LAYERS, exact_sums
+from scenelake.functions.spectral import SPECTRUM_LAYERS
+from scenelake.models.moments import exact_sums
 
 SUMMARY_CELLS = 20_000
 

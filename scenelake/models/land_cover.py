@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import SPECTRUM
-from scenelake.models.moments import SPECTRUM_LAYERS, moments
+from scenelake.functions.spectral import SPECTRUM, SPECTRUM_LAYERS
+from scenelake.models.moments import moments
 from scenelake.operators.points import clear_spectra
 
 # How far the candidates move from the pooled covariance (0) towards plain Euclidean distance (1).

@@ -9,11 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import SPECTRUM, layer
+from scenelake.functions.spectral import SPECTRUM, SPECTRUM_LAYERS
 from scenelake.operators.lines import clear_positions
 
-SPECTRUM_LAYERS = tuple(map(layer, SPECTRUM))
-
 
 class Moments(NamedTuple):
     """How many vectors a group has, their mean, and the sum of the outer products of their deviations."""

@@ -5,10 +5,11 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.functions.spectral import VEGETATION_BANDS, ndvi
 from scenelake.functions.times import seconds_between
 from scenelake.keys import POSITION
-from scenelake.operators.lines import TILE_POSITION
-from scenelake.operators.time_series import vegetation, vegetation_lines
+from scenelake.operators.lines import vegetation_lines
+from scenelake.operators.series import TILE_POSITION, Series, over_time
 
 TIME_ZERO = "TIMESTAMP_NTZ '2025-01-01 00:00:00'"
 SECONDS_PER_YEAR = 365.25 * 86400
@@ -21,19 +22,9 @@ def fit_seasons(lines: DataFrame, damping: float = 0.1, min_observations: int =
     A series of any length is reduced to sums of products, from which the fit follows in closed form.
     """
     years = seconds_between(F.expr(TIME_ZERO), F.col("acquired_at")).cast("double") / SECONDS_PER_YEAR
-    timed = vegetation_lines(lines).withColumn("t", years).selectExpr("*", "cos(2 * pi() * t) AS c", "sin(2 * pi() * t) AS s")
-    pairs = list(combinations_with_replacement("tcsy", 2))
-    sums = (
-        vegetation(timed)
-        .withColumnRenamed("ndvi", "y")
-        .groupBy(*TILE_POSITION)
-        .agg(
-            F.count("*").alias("n"),
-            *(F.expr(f"sum({a}) AS sum_{a}") for a in "tcsy"),
-            *(F.expr(f"sum({a} * {b}) - sum({a}) * sum({b}) / count(*) AS {a}{b}") for a, b in pairs),
-        )
-        .where(F.col("n") >= min_observations)
-    )
+    timed = vegetation_lines(lines).withColumn("t", years)
+    terms = timed.selectExpr("*", "cos(2 * pi() * t) AS c", "sin(2 * pi() * t) AS s")
+    sums = over_time(terms, VEGETATION_BANDS, _centred_sums).where(F.col("n") >= min_observations)
     # Centring removed the level. Gaussian elimination removes t, then c, from the other three equations.
     ridge = f"{damping}D"
     steps = (
@@ -56,3 +47,18 @@ def fit_seasons(lines: DataFrame, damping: float = 0.1, min_observations: int =
         "sin_term",
         f"sqrt(greatest(0D, yy - ({explained})) / n) AS rmse",
     )
+
+
+def _centred_sums(series: Series) -> DataFrame:
+    """Per position, `n`, the sum of each of t, c, s and the index y, and the centred sum of each product of two."""
+    products = combinations_with_replacement("tcsy", 2)
+    return (
+        series.observations()
+        .withColumn("y", ndvi())
+        .groupBy(*TILE_POSITION)
+        .agg(
+            F.count("*").alias("n"),
+            *(F.expr(f"sum({a}) AS sum_{a}") for a in "tcsy"),
+            *(F.expr(f"sum({a} * {b}) - sum({a}) * sum({b}) / count(*) AS {a}{b}") for a, b in products),
+        )
+    )

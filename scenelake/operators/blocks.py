@@ -108,11 +108,12 @@ def lay_out(blocks: DataFrame, size: str = "block_height * block_width") -> Data
     def nulls(count: str) -> str:
         return f"array_repeat(CAST(NULL AS {element}), {count})"
 
+    # The runs and the gaps between them stay separate arrays until one `flatten` copies them in compiled code.
     room = f"(coalesce(get(runs, i + 1).start, {size}) - run.start)"
-    fitted = f"slice(concat(run.cells, {nulls(f'{room} - size(run.cells)')}), 1, {room})"
-    runs = f"transform(runs, (run, i) -> IF(size(run.cells) = {room}, run.cells, {fitted}))"
+    fitted = f"IF(size(run.cells) > {room}, slice(run.cells, 1, {room}), run.cells)"
+    parts = f"flatten(transform(runs, (run, i) -> array({fitted}, {nulls(f'{room} - size(run.cells)')})))"
     before = nulls(f"coalesce(get(runs, 0).start, {size})")
-    return blocks.withColumn("cells", F.expr(f"flatten(concat(array({before}), {runs}))")).drop("runs")
+    return blocks.withColumn("cells", F.expr(f"flatten(concat(array({before}), {parts}))")).drop("runs")
 
 
 def _places() -> Column:

@@ -9,28 +9,38 @@ meet in a large bin.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.cluster import materialize
+from scenelake.operators.joins import look_up
+
 _FINEST_BIN = 1 / 256
 _GROWTH = 4
 _TOP_LEVEL = 9
 
+# A slot is a level of bins together with the side that is at home there: 2·level for left, one more for right.
+_BIN = ("slot", "bin_x", "bin_y")
+
 
 def join_overlapping(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
-    """Each pair of rows whose boxes share at least one point, once. Column names must differ between the sides."""
-    # A slot is a level together with the side that is at home there; on equal levels the right side hosts.
-    left, right = _with_home(left, left_box, 0), _with_home(right, right_box, 1)
-    homes = F.broadcast(left.select("home").union(right.select("home")).distinct().toDF("slot"))
-    pairs = _in_bins(left, left_box, homes).join(_in_bins(right, right_box, homes).hint("merge"), ["slot", "bin_x", "bin_y"])
+    """Each pair of rows whose boxes share at least one point, once. Column names must differ between the sides.
+
+    Any share of `left` may crowd in one place. `right` must have narrow rows; it is broadcast if it is small.
+    """
+    left, right = _with_home(left, left_box, 0), materialize(_with_home(right, right_box, 1))
+    homes = [home for (home,) in left.select("home").union(right.select("home")).distinct().collect()]
+    pairs = look_up(_in_bins(left, left_box, homes), _in_bins(right, right_box, homes), _BIN, spread_by=left.drop("home").columns)
     west, south = (f"greatest({left_box}.{side}, {right_box}.{side})" for side in ("west", "south"))
     east, north = (f"least({left_box}.{side}, {right_box}.{side})" for side in ("east", "north"))
     # Of the bins that two boxes share, only the one with their overlap's south-west corner reports them.
     reporting = f"bin_x = {_bin(west)} AND bin_y = {_bin(south)}"
-    return pairs.where(f"{west} <= {east} AND {south} <= {north} AND {reporting}").drop("slot", "bin_x", "bin_y")
+    return pairs.where(f"{west} <= {east} AND {south} <= {north} AND {reporting}").drop(*_BIN)
 
 
 def around_the_globe(boxes: DataFrame, box: str) -> DataFrame:
     """Add a copy, a full turn away, of each box that reaches across the 180th meridian."""
-    turns = f"CASE WHEN {box}.west <= -180 THEN array(0, 360) WHEN {box}.east >= 180 THEN array(0, -360) ELSE array(0) END"
-    moved = f"struct({box}.west + turn AS west, {box}.south AS south, {box}.east + turn AS east, {box}.north AS north)"
+    turns = f"""CASE WHEN {box}.west <= -180 THEN array(0, 360)
+                     WHEN {box}.east >= 180 THEN array(0, -360) ELSE array(0) END"""
+    moved = f"""struct({box}.west + turn AS west, {box}.south AS south,
+                       {box}.east + turn AS east, {box}.north AS north)"""
     return boxes.selectExpr("*", f"explode({turns}) AS turn").withColumn(box, F.expr(moved)).drop("turn")
 
 
@@ -40,10 +50,10 @@ def _with_home(boxes: DataFrame, box: str, side: int) -> DataFrame:
     return boxes.selectExpr("*", f"2 * {level} + {side} AS home")
 
 
-def _in_bins(boxes: DataFrame, box: str, homes: DataFrame) -> DataFrame:
+def _in_bins(boxes: DataFrame, box: str, homes: list[int]) -> DataFrame:
     """A row per bin of the box's own slot, and of each higher slot in which the other side has boxes."""
-    slots = boxes.selectExpr("*", f"explode(sequence(home, {2 * _TOP_LEVEL + 1})) AS slot")
-    visited = slots.where("slot = home OR (slot - home) % 2 = 1").drop("home").join(homes, "slot", "left_semi")
+    slots = boxes.withColumn("slot", F.explode(F.lit(homes).cast("array<int>")))
+    visited = slots.where("slot = home OR (slot > home AND (slot - home) % 2 = 1)").drop("home")
     across = visited.selectExpr("*", f"explode(sequence({_bin(f'{box}.west')}, {_bin(f'{box}.east')})) AS bin_x")
     return across.selectExpr("*", f"explode(sequence({_bin(f'{box}.south')}, {_bin(f'{box}.north')})) AS bin_y")
 

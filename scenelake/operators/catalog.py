@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.cluster import computed_once
 from scenelake.functions.georeference import GEOGRAPHIC_CRS
 from scenelake.functions.names import DELIVERY_CRS, acquisition_time, matches_scheme, name_fields, tile_crs
 from scenelake.functions.paths import join_path, output_name
@@ -138,6 +139,5 @@ def silver_images(silver: DataFrame) -> DataFrame:
 
 def _unfold(files: DataFrame, fields: Column) -> DataFrame:
     tile, stamp, band, resolution = (F.get("fields", index) for index in range(4))
-    # A generator, so that later filters read the parsed fields instead of parsing the name again.
-    image = F.inline(F.array(F.struct(tile, acquisition_time(stamp), band, resolution))).alias(*IMAGE)
-    return files.withColumn("fields", fields).select(*files.columns, image)
+    parsed = (field.alias(name) for field, name in zip((tile, acquisition_time(stamp), band, resolution), IMAGE))
+    return computed_once(files.withColumn("fields", fields), *parsed).drop("fields")

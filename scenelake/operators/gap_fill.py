@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import materialize
+from scenelake.cluster import computed_once, materialize
 from scenelake.functions.arrays import cell_count
 from scenelake.keys import BLOCK, RASTER
 from scenelake.operators.blocks import BLOCK_EDGE, FRAME, pack_lines
@@ -30,7 +30,8 @@ def fill_gaps(lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) ->
     blocks = pack_lines(lines, profiles.select(*RASTER, "width", "height"), edge=edge, halo=1)
     rows = "least(height, row_offset + block_height + 1) - greatest(0, row_offset - 1)"
     cols = "least(width, col_offset + block_width + 1) - greatest(0, col_offset - 1)"
-    damaged = blocks.where(cell_count("cells") < F.expr(f"({rows}) * ({cols})"))
+    counted = computed_once(blocks, cell_count("cells").alias("present"))
+    damaged = counted.where(f"present < ({rows}) * ({cols})")
     nothing = F.expr(f"CAST(array() AS {_FILLS})")
     state = _grow(damaged.withColumns({"heard": nothing, "rim": nothing}))
     settled, state = [state.where("NOT exposed")], state.where("exposed")

@@ -11,17 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from scenelake.cluster import broadcast_if_small, spread
+from scenelake.cluster import spread
 from scenelake.functions.arrays import indexes_below
-from scenelake.functions.spectral import CLASS_BAND, all_valid, is_clear, layer
+from scenelake.functions.spectral import CLASS_BAND, VEGETATION_BANDS, all_valid, is_clear, layer
 from scenelake.keys import LINE, RASTER, SCENE, SCENE_LINE
+from scenelake.operators.joins import broadcast_if_small
 
 BUNDLE_ROWS = 64
-STRIP_COLUMNS = 32
-
-# One position of a tile. `col_offset` adds nothing to the meaning, but tells Spark that
-# `in_strips` has already brought each position's rows together.
-TILE_POSITION = ("tile", "row_no", "col_offset", "col_no")
 
 
 def of_bands(frame: DataFrame, *bands: str) -> DataFrame:
@@ -76,22 +72,14 @@ def scene_lines(lines: DataFrame, bands: Sequence[str]) -> DataFrame:
     return of_bands(lines, *bands).groupBy(*SCENE_LINE).agg(*arrays)
 
 
-def in_strips(stacked: DataFrame, columns: int = STRIP_COLUMNS) -> DataFrame:
-    """Cut `scene_lines` into short strips and bring all dates of a tile's strip together.
-
-    After `positions`, windows and aggregates over `TILE_POSITION` need no shuffle of single cells.
-    """
-    arrays = _array_columns(stacked)
-    longest = F.expr(f"greatest(0, {', '.join(f'array_size({name})' for name in arrays)})")
-    strips = stacked.select("*", indexes_below(F.ceil(longest / columns)).alias("strip"))
-    cuts = {name: F.expr(f"slice({name}, strip * {columns} + 1, {columns})") for name in arrays}
-    strips = strips.withColumns({**cuts, "col_offset": F.col("strip") * columns}).drop("strip")
-    return spread(strips, "tile", "row_no", "col_offset")
+def vegetation_lines(lines: DataFrame) -> DataFrame:
+    """The `scene_lines` that a cloud-masked vegetation index needs."""
+    return scene_lines(lines, (CLASS_BAND, *VEGETATION_BANDS))
 
 
 def positions(stacked: DataFrame) -> DataFrame:
     """Unfold `scene_lines` or their strips: a row per `col_no`, with a cell or null per band."""
-    arrays = _array_columns(stacked)
+    arrays = array_columns(stacked)
     others = [name for name in stacked.columns if name not in arrays]
     present = stacked.selectExpr(*others, *(f"coalesce({name}, array()) AS {name}" for name in arrays))
     unfolded = present.select(*others, F.posexplode(F.arrays_zip(*arrays)))
@@ -126,5 +114,6 @@ def with_summary(lines: DataFrame, summary: DataFrame, keys: Sequence[str]) -> D
     return with_lines(lines.select(*keys).join(summary, list(keys[:-1])), lines, keys, "inner")
 
 
-def _array_columns(frame: DataFrame) -> list[str]:
+def array_columns(frame: DataFrame) -> list[str]:
+    """The names of the columns that hold arrays."""
     return [field.name for field in frame.schema if isinstance(field.dataType, ArrayType)]

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from scenelake.cluster import spread
 from scenelake.functions.georeference import col_holding, row_holding
-from scenelake.functions.spectral import CLASS_BAND, COLOURS, RED, RGB_BANDS, all_valid, clip, stretch
+from scenelake.functions.spectral import CLASS_BAND, COLOURS, RED, RGB_BANDS, RGB_LAYERS, all_valid, clip, stretch
 from scenelake.functions.utm import with_utm
 from scenelake.keys import POSITION, SCENE, SCENE_LINE
 from scenelake.operators.grids import GRID, distinct_grids, latest_placed, placed, with_search_box
 from scenelake.operators.lines import of_scenes, scene_lines, with_lines, within_profiles
-from scenelake.operators.time_series import RGB_LAYERS, latest_clear
+from scenelake.operators.time_series import latest_clear
 
 MAP_TILE_PIXELS = 256
 
@@ -59,7 +59,7 @@ def latest_clear_mosaic(lines: DataFrame, profiles: DataFrame, cell_size: float
     rasters = placed(profiles, RED)
     stacked = within_profiles(rasters.select(*SCENE, "grid_id", "height"), scene_lines(lines, (CLASS_BAND, *RGB_BANDS)), SCENE_LINE)
     lookups = _lookups(with_search_box(distinct_grids(rasters).drop("salts")), GlobalGrid(F.lit(round(360 / cell_size))))
-    offers = lookups.join(latest_clear(stacked, ["grid_id"]).hint("merge"), [*GRID, *POSITION])
+    offers = lookups.join(latest_clear(stacked, ["grid_id"], rasters).hint("merge"), [*GRID, *POSITION])
     return _newest(offers).select("grid_row", "grid_col", *SCENE, *RGB_LAYERS)
 
 

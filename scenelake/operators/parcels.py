@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.cluster import parallelism, spread
-from scenelake.functions.spectral import CLASS_BAND, RED, is_clear, layer, ndvi
+from scenelake.functions.spectral import CLASS_BAND, RED, VEGETATION_BANDS, is_clear, layer, ndvi
 from scenelake.functions.utm import arrays_to_degrees, in_utm_range
 from scenelake.keys import BLOCK, POSITION, SCENE, SCENE_LINE
 from scenelake.operators.blocks import BLOCK_EDGE, FRAME, block_frames
 from scenelake.operators.boxes import join_overlapping
 from scenelake.operators.grids import GRID, distinct_grids, for_each_raster, latest_placed, placed, with_footprint, with_search_box
 from scenelake.operators.kernels import map_rows, remembering
-from scenelake.operators.lines import with_lines
-from scenelake.operators.time_series import VEGETATION_BANDS, vegetation_lines
+from scenelake.operators.lines import vegetation_lines, with_lines
 
 
 def usable_parcels(parcels: DataFrame) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from scenelake.cluster import spread
 from scenelake.functions.georeference import centre_x, centre_y, col_holding, row_holding
-from scenelake.functions.spectral import CLASS_BAND, RED, all_valid, is_clear, layer, ndvi
+from scenelake.functions.spectral import CLASS_BAND, RED, VEGETATION_BANDS, all_valid, is_clear, layer, ndvi
 from scenelake.functions.times import month_of
 from scenelake.functions.utm import in_utm_range, with_degrees, with_utm, zone_epsg
 from scenelake.keys import LINE, POSITION, RASTER, SCENE, SCENE_LINE
 from scenelake.operators.boxes import around_the_globe, join_overlapping
 from scenelake.operators.grids import GRID, distinct_grids, for_each_raster, placed, with_search_box
-from scenelake.operators.lines import distinct_lines, positions, scene_lines, with_lines, within_profiles
-from scenelake.operators.time_series import VEGETATION_BANDS, vegetation_lines
+from scenelake.operators.lines import distinct_lines, positions, scene_lines, vegetation_lines, with_lines, within_profiles
 
 
 def project_points(points: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from scenelake.operators.blocks import BLOCK_EDGE, pack_lines
 from scenelake.operators.grids import latest_placed
 from scenelake.operators.kernels import map_rows
 from scenelake.operators.lines import of_bands, of_scenes
-from scenelake.operators.regions import REGION, label_regions
+from scenelake.operators.regions import REGION, RegionRule, label_regions
 
 # A cell's corners as (down, right), and how an outline can turn at one. Each takes two bits of `turns`.
 _CORNERS = ((0, 0), (0, 1), (1, 0), (1, 1))
@@ -27,33 +27,39 @@ def class_polygons(lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE
     """
     latest = latest_placed(profiles, CLASS_BAND)
     blocks = pack_lines(of_scenes(of_bands(lines, CLASS_BAND), latest), latest, RASTER, edge, halo=1)
-    cells = label_regions(blocks, ["tile"], np.equal, edge=edge).withColumn("scl", F.expr("cells[centre]"))
-
-    def same(down: int, right: int) -> str:
-        return f"(cells[centre + {down} * (block_width + 2) + {right}] <=> scl)"
-
-    def turn(down: int, right: int) -> str:
-        upright, level, diagonal = same(down, 0), same(0, right), same(down, right)
-        return f"""CASE WHEN NOT {upright} AND NOT {level} THEN {_CONVEX}
-                        WHEN {upright} AND {level} AND NOT {diagonal} THEN {_CONCAVE} ELSE 0 END"""
-
-    turns = " + ".join(f"{4**corner} * {turn(2 * down - 1, 2 * right - 1)}" for corner, (down, right) in enumerate(_CORNERS))
-    level_sides = f"sum(2 - int({same(-1, 0)}) - int({same(1, 0)}))"
-    upright_sides = f"sum(2 - int({same(0, -1)}) - int({same(0, 1)}))"
-    regions = (
-        cells.withColumn("turns", F.expr(turns))
-        .groupBy("tile", *REGION, "acquired_at", "scl", "grid")
-        .agg(
-            F.count("*").alias("cell_count"),
-            F.expr("count(*) * grid.dx * -grid.dy AS area"),
-            F.expr(f"{level_sides} * grid.dx - {upright_sides} * grid.dy AS perimeter"),
-            F.expr("collect_list(IF(turns > 0, struct(row_no, col_no, turns), NULL)) AS turning_cells"),
-        )
+    measures = {
+        "scl": lambda classes: classes[1:-1, 1:-1],
+        "level_sides": lambda classes: 2 - _same(classes, -1, 0).astype(int) - _same(classes, 1, 0),
+        "upright_sides": lambda classes: 2 - _same(classes, 0, -1).astype(int) - _same(classes, 0, 1),
+        "turns": _turns,
+    }
+    cells = label_regions(blocks, ["tile"], RegionRule(measures=measures), edge, keep=("acquired_at", "grid"))
+    regions = cells.groupBy("tile", *REGION, "acquired_at", "scl", "grid").agg(
+        F.count("*").alias("cell_count"),
+        F.expr("count(*) * grid.dx * -grid.dy AS area"),
+        F.expr("sum(level_sides) * grid.dx - sum(upright_sides) * grid.dy AS perimeter"),
+        F.expr("collect_list(IF(turns > 0, struct(row_no, col_no, turns), NULL)) AS turning_cells"),
     )
     kept = [name for name in regions.columns if name not in ("grid", "turning_cells")]
     return map_rows(regions, _outline, kept, "outline string")
 
 
+def _same(classes: np.ndarray, down: int, right: int) -> np.ndarray:
+    """Whether each cell of a block with a halo has the class of its neighbour in one direction."""
+    height, width = classes.shape
+    return classes[1:-1, 1:-1] == classes[1 + down : height - 1 + down, 1 + right : width - 1 + right]
+
+
+def _turns(classes: np.ndarray) -> np.ndarray:
+    """How the outline of each cell's region turns at the cell's four corners."""
+    turns = 0
+    for corner, (down, right) in enumerate(_CORNERS):
+        down, right = 2 * down - 1, 2 * right - 1
+        upright, level, diagonal = _same(classes, down, 0), _same(classes, 0, right), _same(classes, down, right)
+        turns += 4**corner * (_CONVEX * (~upright & ~level) + _CONCAVE * (upright & level & ~diagonal))
+    return turns
+
+
 def _outline(region):
     grid = region.grid
     rings = (

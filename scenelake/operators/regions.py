@@ -1,86 +1,101 @@
 """Connected regions of rasters of any size.
 
-Each block is labelled on its own. Only the links across block borders, a small graph, go through
-`connected_components`, so the result has no seams and does not depend on the block size.
+Each block is divided into connected *pieces* on its own. Only the links across block borders, a small
+graph, go through `connected_components`, so the result has no seams and does not depend on the block size.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import materialize
-from scenelake.functions.spectral import CLASS_BAND, SPECTRUM, WATER, layer
-from scenelake.keys import BLOCK, POSITION, SCENE
-from scenelake.operators.blocks import BLOCK_EDGE, pack_cells, pack_lines, position_at
+from scenelake.cluster import materialize, spread
+from scenelake.functions.spectral import CLASS_BAND, SPECTRUM, SPECTRUM_LAYERS, WATER, layer
+from scenelake.keys import BLOCK, SCENE
+from scenelake.operators.blocks import BLOCK_EDGE, FRAME, pack_cells, pack_lines, position_at
 from scenelake.operators.components import connected_components, smallest_connected
 from scenelake.operators.kernels import MISSING, map_rows
-from scenelake.operators.lines import TILE_POSITION, scene_lines
-from scenelake.operators.time_series import observations
+from scenelake.operators.lines import of_bands, scene_lines
+from scenelake.operators.series import TILE_POSITION, Series, over_time
 
 REGION = ("first_row", "first_col")
 
 # A node of the border graph is a position: the row in the upper 32 bits, twice the column below.
-# The lowest bit is 0 for the first cell of a block's piece and 1 for a place where two pieces touch.
+# The lowest bit is 0 for the first cell of a piece and 1 for a place where two pieces touch.
 _ROW_SHIFT = 32
 
+_SIDES = ((0, 1), (1, 0))
+_SIDES_AND_CORNERS = (*_SIDES, (1, 1), (1, -1))
+
+
+def _single_layer(block) -> np.ndarray:
+    return block.cells.reshape(block.block_height + 2, block.block_width + 2)
+
+
+@dataclass(frozen=True)
+class RegionRule:
+    """What makes a region, in terms of a block's values with their halo: (row, column) or (row, column, layer).
+
+    `values` reads them from a block, and neighbours are connected where `alike(values, others)` holds.
+    Each of the `measures` turns them into a whole number per position of the block itself.
+    """
+
+    alike: Callable = np.equal
+    diagonal: bool = False
+    values: Callable = _single_layer
+    measures: Mapping[str, Callable] = field(default_factory=dict)
+
 
 def label_regions(
-    blocks: DataFrame, keys: Sequence[str], alike: Callable, diagonal: bool = False, edge: int = BLOCK_EDGE
+    blocks: DataFrame, keys: Sequence[str], rule: RegionRule, edge: int = BLOCK_EDGE, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per valid position with its `REGION`: the region's first position in reading order.
+    """One row per valid position, with its measures and its `REGION`: the region's first position in reading order.
 
-    `blocks` have a halo of 1. Neighbours are connected where `alike(values, other_values)` holds.
-    The block's columns stay available, and `cells[centre]` is the position's own value.
+    `blocks` have a halo of 1. `keys` identify a raster, and `keep` names further columns to carry along.
     """
 
     def kernel(block):
-        yield _label_block(block, alike, diagonal)
-
-    adds = "pieces array<int>, links array<struct<node: bigint, other: bigint>>"
-    labelled = materialize(map_rows(blocks, kernel, blocks.columns, adds))
-    components = connected_components(labelled.select(*keys, F.inline("links")), keys)
-    row, col = _position("node")
-    merges = (
-        components.where("node % 2 = 0 AND node != component")
-        .groupBy(*keys, F.expr(f"int(floor({row} / {edge})) AS block_row"), F.expr(f"int({col} div {edge}) AS block_col"))
-        .agg(F.expr("map_from_entries(collect_list(struct(node, component))) AS merges"))
-    )
-    cells = labelled.join(merges, [*keys, *BLOCK], "left").select("*", F.posexplode("pieces").alias("place", "piece"))
-    piece_row, piece_col = position_at("piece")
-    piece = F.shiftleft(piece_row.cast("bigint"), _ROW_SHIFT) + 2 * piece_col.cast("bigint")
-    return (
-        cells.where("piece IS NOT NULL")
-        .select("*", *position_at("place"), F.coalesce(F.try_element_at("merges", piece), piece).alias("region"))
-        .selectExpr(
-            *blocks.columns,
-            *POSITION,
-            "(row_no - row_offset + 1) * (block_width + 2) + col_no - col_offset + 1 AS centre",
-            *(f"{index} AS {name}" for index, name in zip(_position("region"), REGION)),
-        )
+        values = rule.values(block)
+        measured = {name: measure(values).ravel() for name, measure in rule.measures.items()}
+        yield _find_pieces(block, values, rule) | measured
+
+    adds = ["pieces array<int>", "firsts array<bigint>", "links array<struct<node: bigint, other: bigint>>"]
+    adds += [f"{name} array<int>" for name in rule.measures]
+    labelled = materialize(map_rows(blocks, kernel, (*keys, *keep, *FRAME), ", ".join(adds)))
+    merges = _merges(connected_components(labelled.select(*keys, F.inline("links")), keys), keys, edge)
+
+    of_pieces = F.expr("transform(firsts, first -> coalesce(try_element_at(merges, first), first))")
+    merged = labelled.join(merges, [*keys, *BLOCK], "left").withColumn("regions", of_pieces)
+    of_cells = F.expr("transform(pieces, piece -> regions[piece])").alias("region")
+    cells = merged.select(*keys, *keep, *FRAME, F.posexplode(F.arrays_zip(of_cells, *rule.measures)))
+    return cells.where("col.region IS NOT NULL").select(
+        *keys,
+        *keep,
+        *position_at("pos"),
+        *(index.alias(name) for index, name in zip(_position_of("col.region"), REGION)),
+        *(f"col.{name}" for name in rule.measures),
     )
 
 
 def water_bodies(lines: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
     """Each tile's connected areas that are water in at least half of their clear views, with size and extent."""
-    views = observations(scene_lines(lines, (CLASS_BAND,)), (CLASS_BAND,))
-    shares = views.groupBy(*TILE_POSITION).agg(F.expr(f"2 * count_if({layer(CLASS_BAND)} = {WATER}) >= count(*) AS lasting"))
-    blocks = pack_cells(shares.where("lasting").withColumn("value", F.lit(WATER)), None, ["tile"], edge, halo=1)
-    return (
-        label_regions(blocks, ["tile"], np.equal, diagonal=True, edge=edge)
-        .groupBy("tile", *REGION)
-        .agg(
-            F.count("*").alias("cell_count"),
-            F.max("row_no").alias("max_row"),
-            F.min("col_no").alias("min_col"),
-            F.max("col_no").alias("max_col"),
-        )
-    )
 
+    def lasting_water(series: Series) -> DataFrame:
+        lasting = 2 * F.count_if(F.col(layer(CLASS_BAND)) == WATER) >= F.count("*")
+        return series.observations().groupBy(*TILE_POSITION).agg(lasting.alias("lasting")).where("lasting")
 
-def segment_scenes(lines: DataFrame, max_step: float = 200.0, edge: int = BLOCK_EDGE) -> DataFrame:
-    """Divide each scene into spectrally even objects: every position with data, its `REGION` and its spectrum.
+    water = over_time(scene_lines(lines, (CLASS_BAND,)), (CLASS_BAND,), lasting_water)
+    blocks = pack_cells(water.withColumn("value", F.lit(WATER)), None, ["tile"], edge, halo=1)
+    cells = label_regions(blocks, ["tile"], RegionRule(diagonal=True), edge)
+    return cells.groupBy("tile", *REGION).agg(*_size_and_extent())
+
+
+def segment_scenes(
+    lines: DataFrame, max_step: float = 200.0, edge: int = BLOCK_EDGE, with_spectra: bool = False
+) -> DataFrame:
+    """Divide each scene into spectrally even objects: every position with data in all bands, and its `REGION`.
 
     Side neighbours belong together if their spectra are at most `max_step` apart, in stored units.
     The objects are the quasi-flat zones of Soille, "Constrained connectivity for hierarchical image
@@ -91,53 +106,95 @@ def segment_scenes(lines: DataFrame, max_step: float = 200.0, edge: int = BLOCK_
         step = spectra.astype(float) - others
         return np.einsum("...i,...i", step, step) <= max_step**2
 
-    spectra = scene_lines(lines, SPECTRUM).withColumn("cells", F.arrays_zip(*map(layer, SPECTRUM)))
-    cells = label_regions(pack_lines(spectra, None, SCENE, edge, halo=1), SCENE, alike, edge=edge)
-    return cells.selectExpr(*SCENE, *POSITION, *REGION, *(f"cells[centre].{name} AS {name}" for name in map(layer, SPECTRUM)))
+    def spectra(block) -> np.ndarray:
+        bands = (_single_layer(getattr(block, name)) for name in SPECTRUM_LAYERS)
+        return np.dstack([band[: block.block_height + 2, : block.block_width + 2] for band in bands])
+
+    def band_at(index: int) -> Callable:
+        return lambda values: values[1:-1, 1:-1, index]
+
+    measures = {name: band_at(index) for index, name in enumerate(SPECTRUM_LAYERS)} if with_spectra else {}
+    rule = RegionRule(alike, values=spectra, measures=measures)
+    return label_regions(_spectral_blocks(lines, edge), SCENE, rule, edge)
 
 
 def describe_segments(segments: DataFrame) -> DataFrame:
-    """One row per object of `segment_scenes`: its size, extent and mean spectrum."""
-    return segments.groupBy(*SCENE, *REGION).agg(
+    """One row per object of `segment_scenes`, made `with_spectra`: its size, extent and mean spectrum."""
+    means = (F.avg(name).alias(name) for name in SPECTRUM_LAYERS)
+    return segments.groupBy(*SCENE, *REGION).agg(*_size_and_extent(), *means)
+
+
+def _size_and_extent() -> list[Column]:
+    return [
         F.count("*").alias("cell_count"),
         F.max("row_no").alias("max_row"),
         F.min("col_no").alias("min_col"),
         F.max("col_no").alias("max_col"),
-        *(F.avg(name).alias(name) for name in map(layer, SPECTRUM)),
+    ]
+
+
+def _spectral_blocks(lines: DataFrame, edge: int) -> DataFrame:
+    """The blocks that all five bands have, with each band's own block as a struct, framed by the smallest."""
+    blocks = spread(pack_lines(of_bands(lines, *SPECTRUM), None, edge=edge, halo=1), *SCENE, *BLOCK)
+    own = F.struct("block_height", "block_width", "cells")
+    stacked = blocks.groupBy(*SCENE, *BLOCK, "row_offset", "col_offset").agg(
+        F.min("block_height").alias("block_height"),
+        F.min("block_width").alias("block_width"),
+        *(F.first(F.when(F.col("band") == band, own), True).alias(layer(band)) for band in SPECTRUM),
     )
+    return stacked.dropna(subset=SPECTRUM_LAYERS)
 
 
-def _position(node: str) -> tuple[str, str]:
-    return f"int(shiftright({node}, {_ROW_SHIFT}))", f"int(pmod({node}, {1 << _ROW_SHIFT}) div 2)"
+def _merges(components: DataFrame, keys: Sequence[str], edge: int) -> DataFrame:
+    """Per block, a map from the first cell of each piece to that of its region, where the two differ."""
+    row, col = _position_of("node")
+    block = (F.floor(index / edge).cast("int").alias(name) for index, name in zip((row, col), BLOCK))
+    absorbed = components.where("node % 2 = 0 AND node != component")
+    return absorbed.groupBy(*keys, *block).agg(F.expr("map_from_entries(collect_list((node, component))) AS merges"))
 
 
-def _label_block(block, alike: Callable, diagonal: bool) -> dict:
-    """`pieces`: per position, the place of the first one connected to it within the block. `links`: border edges."""
-    height, width = block.block_height + 2, block.block_width + 2
-    values = block.cells.reshape(height, width, *block.cells.shape[1:])
-    valid = (values > 0).reshape(height, width, -1).all(axis=2)
-    index = np.arange(height * width).reshape(height, width)
+def _position_of(node: str) -> tuple[Column, Column]:
+    return F.expr(f"int(shiftright({node}, {_ROW_SHIFT}))"), F.expr(f"int(pmod({node}, {1 << _ROW_SHIFT}) div 2)")
+
+
+def _linked_neighbours(values: np.ndarray, valid: np.ndarray, rule: RegionRule) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of every link between neighbours, as indexes into the flattened block with its halo."""
+    height, width = valid.shape
+    index = np.arange(valid.size).reshape(valid.shape)
     firsts, seconds = [], []
-    for down, right in ((0, 1), (1, 0), (1, 1), (1, -1)) if diagonal else ((0, 1), (1, 0)):
+    for down, right in _SIDES_AND_CORNERS if rule.diagonal else _SIDES:
         here = np.s_[: height - down, max(0, -right) : width - max(0, right)]
         there = np.s_[down:, max(0, right) : width - max(0, -right)]
-        linked = index[here][valid[here] & valid[there] & alike(values[here], values[there])]
+        linked = index[here][valid[here] & valid[there] & rule.alike(values[here], values[there])]
         firsts.append(linked)
         seconds.append(linked + down * width + right)
-    first, second = np.concatenate(firsts), np.concatenate(seconds)
+    return np.concatenate(firsts), np.concatenate(seconds)
+
+
+def _find_pieces(block, values: np.ndarray, rule: RegionRule) -> dict:
+    """`pieces`: each position's piece number. `firsts`: each piece's first cell. `links`: the border edges."""
+    height, width = values.shape[:2]
+    valid = (values > 0).reshape(height, width, -1).all(axis=2)
+    first, second = _linked_neighbours(values, valid, rule)
 
-    own = index[1:-1, 1:-1].ravel()
-    place = np.full(index.size, -1)
+    # A place counts the block's own positions; the halo has none.
+    own = np.arange(valid.size).reshape(valid.shape)[1:-1, 1:-1].ravel()
+    place = np.full(valid.size, -1)
     place[own] = np.arange(own.size)
     first_place, second_place = place[first], place[second]
     inner = (first_place >= 0) & (second_place >= 0)
-    pieces = smallest_connected(own.size, first_place[inner], second_place[inner])
+    roots = smallest_connected(own.size, first_place[inner], second_place[inner])
+    is_valid = valid.ravel()[own]
+    starts_piece = is_valid & (roots == np.arange(own.size))
 
     def node(at: np.ndarray) -> np.ndarray:
         return ((block.row_offset - 1 + at // width) << _ROW_SHIFT) + 2 * (block.col_offset - 1 + at % width)
 
     # The blocks on both sides of a border see the same link and name it after its first cell.
     crossing = (first_place >= 0) != (second_place >= 0)
-    touching = own[pieces[np.maximum(first_place, second_place)[crossing]]]
-    links = np.stack([node(touching), node(first[crossing]) + 1], axis=1)
-    return {"pieces": np.where(valid.ravel()[own], pieces, MISSING), "links": links}
+    touching = own[roots[np.maximum(first_place, second_place)[crossing]]]
+    return {
+        "pieces": np.where(is_valid, starts_piece.cumsum()[roots] - 1, MISSING),
+        "firsts": node(own[starts_piece]),
+        "links": np.stack([node(touching), node(first[crossing]) + 1], axis=1),
+    }

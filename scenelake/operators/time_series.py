@@ -1,88 +1,77 @@
-"""Work along time: composites, change and models of each position of a tile.
-
-Scenes of a tile are matched by position. Their lines are regrouped into short strips once, still
-packed, and every later step over a position's dates runs where those strips lie.
-"""
+"""Work along time: composites and change at each position of a tile."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenelake.functions.arrays import indexes_below
+from scenelake.cluster import materialize
+from scenelake.functions.arrays import indexes_below, median_of_sorted
 from scenelake.functions.spectral import (
     CLASS_BAND,
     CLEAR_CLASSES,
     NEAR_INFRARED,
-    RED,
     RGB_BANDS,
-    all_valid,
-    is_clear,
+    RGB_LAYERS,
+    VEGETATION_BANDS,
     layer,
     ndvi,
 )
 from scenelake.functions.times import to_instant
 from scenelake.keys import POSITION, SCENE, SCENE_LINE
 from scenelake.operators.calendar import scene_calendar
-from scenelake.operators.lines import TILE_POSITION, in_strips, positions, scene_lines, with_summary
-
-VEGETATION_BANDS = (RED, NEAR_INFRARED)
-RGB_LAYERS = tuple(map(layer, RGB_BANDS))
-
-
-def observations(stacked: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The clear positions of `scene_lines` that have data in the `required` bands, grouped by position."""
-    usable = stacked.dropna(subset=[layer(band) for band in (CLASS_BAND, *required)])
-    return positions(in_strips(usable)).where(is_clear() & all_valid(*required))
+from scenelake.operators.joins import broadcast_if_small
+from scenelake.operators.lines import scene_lines, vegetation_lines, with_summary
+from scenelake.operators.series import STRIP, TILE_POSITION, Series, over_time
 
+_CLASSES = layer(CLASS_BAND)
+_QUARTER = ("year", "quarter")
 
-def vegetation_lines(lines: DataFrame) -> DataFrame:
-    """The `scene_lines` that a cloud-masked vegetation index needs."""
-    return scene_lines(lines, (CLASS_BAND, *VEGETATION_BANDS))
 
+def latest_clear(stacked: DataFrame, keys: Sequence[str] = (), scenes: DataFrame | None = None) -> DataFrame:
+    """Per tile, further `keys` and position, time and cells of the latest clear true-colour observation."""
 
-def vegetation(stacked: DataFrame) -> DataFrame:
-    """`observations` with their `ndvi`."""
-    return observations(stacked, VEGETATION_BANDS).withColumn("ndvi", ndvi())
-
+    def latest(series: Series) -> DataFrame:
+        newest = (F.max_by(name, "acquired_at").alias(name) for name in ("acquired_at", *RGB_LAYERS))
+        return series.observations().groupBy(*TILE_POSITION, *keys).agg(*newest)
 
-def latest_clear(stacked: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per tile, further `keys` and position, time and cells of the latest clear true-colour observation."""
-    latest = observations(stacked, RGB_BANDS).groupBy(*TILE_POSITION, *keys).agg(
-        F.max("acquired_at").alias("acquired_at"), *(F.max_by(name, "acquired_at").alias(name) for name in RGB_LAYERS)
-    )
-    return latest.drop("col_offset")
+    return over_time(stacked, RGB_BANDS, latest, scenes).drop("col_offset")
 
 
 def median_composite(lines: DataFrame) -> DataFrame:
     """Per tile, quarter and position, the exact median of each visible band over the clear observations."""
+
+    def medians(series: Series) -> DataFrame:
+        found = _counted_medians(series) if series.sliced else _sorted_medians(series)
+        return found.select("tile", *_QUARTER, *POSITION, "observation_count", *RGB_LAYERS)
+
     stacked = scene_lines(lines, (CLASS_BAND, *RGB_BANDS))
     dated = stacked.withColumns({"year": F.year("acquired_at"), "quarter": F.quarter("acquired_at")})
-    medians = observations(dated, RGB_BANDS).groupBy(*TILE_POSITION, "year", "quarter").agg(
-        F.count("*").alias("observation_count"), *(F.median(name).alias(name) for name in RGB_LAYERS)
-    )
-    return medians.select("tile", "year", "quarter", *POSITION, "observation_count", *RGB_LAYERS)
+    return over_time(dated, RGB_BANDS, medians)
 
 
 def greenest_composite(lines: DataFrame) -> DataFrame:
     """Per tile, year and position, the clear observation with the highest vegetation index, the earliest on ties."""
-    stacked = scene_lines(lines, (CLASS_BAND, NEAR_INFRARED, *RGB_BANDS)).withColumn("year", F.year("acquired_at"))
-    greenest_first = Window.partitionBy(*TILE_POSITION, "year").orderBy(F.desc("ndvi"), "acquired_at")
-    ranked = vegetation(stacked).withColumn("rank", F.row_number().over(greenest_first))
-    return ranked.where("rank = 1").select("tile", "year", *POSITION, "acquired_at", "ndvi", *RGB_LAYERS)
+
+    def greenest(series: Series) -> DataFrame:
+        greenest_first = Window.partitionBy(*TILE_POSITION, "year").orderBy(F.desc("ndvi"), "acquired_at")
+        ranked = _vegetation(series).withColumn("rank", F.row_number().over(greenest_first))
+        return ranked.where("rank = 1").select("tile", "year", *POSITION, "acquired_at", "ndvi", *RGB_LAYERS)
+
+    stacked = scene_lines(lines, (CLASS_BAND, NEAR_INFRARED, *RGB_BANDS))
+    return over_time(stacked.withColumn("year", F.year("acquired_at")), VEGETATION_BANDS, greenest)
 
 
 def vegetation_loss(lines: DataFrame, drop: float = 0.2) -> DataFrame:
     """Clear observations whose vegetation index is more than `drop` below the one before at that position."""
-    series = Window.partitionBy(*TILE_POSITION).orderBy("acquired_at")
-    steps = vegetation(vegetation_lines(lines)).select(
-        *SCENE,
-        *POSITION,
-        F.lag("acquired_at").over(series).alias("previous_at"),
-        F.lag("ndvi").over(series).alias("previous_ndvi"),
-        "ndvi",
+
+    def steps(series: Series) -> DataFrame:
+        return series.with_previous(_vegetation(series), "acquired_at", "ndvi")
+
+    losses = over_time(vegetation_lines(lines), VEGETATION_BANDS, steps).where(
+        F.col("previous_ndvi") - F.col("ndvi") > drop
     )
-    return steps.where(F.col("previous_ndvi") - F.col("ndvi") > drop)
+    return losses.selectExpr(*SCENE, *POSITION, "previous_acquired_at AS previous_at", "previous_ndvi", "ndvi")
 
 
 def fill_cloud_gaps(lines: DataFrame) -> DataFrame:
@@ -90,32 +79,68 @@ def fill_cloud_gaps(lines: DataFrame) -> DataFrame:
 
     Scenes without an observation are interpolated linearly in time and marked as `filled`.
     """
-    calendar = scene_calendar(lines).select(*SCENE, "scene_no", F.unix_micros(to_instant(F.col("acquired_at"))).alias("time"))
-    numbered = with_summary(vegetation_lines(lines), calendar, SCENE_LINE).drop("acquired_at")
-    series = Window.partitionBy(*TILE_POSITION).orderBy("scene_no")
-    spans = vegetation(numbered).select(
-        "tile",
-        *POSITION,
-        *(F.col(name).alias(f"from_{name}") for name in ("scene_no", "time", "ndvi")),
-        *(F.lead(name).over(series).alias(f"to_{name}") for name in ("scene_no", "time", "ndvi")),
+
+    def steps(series: Series) -> DataFrame:
+        return series.with_previous(_vegetation(series), "scene_no", "time", "ndvi")
+
+    time = F.unix_micros(to_instant(F.col("acquired_at"))).alias("time")
+    calendar = materialize(scene_calendar(lines).select(*SCENE, "scene_no", time))
+    numbered = with_summary(vegetation_lines(lines), calendar, SCENE_LINE)
+    observed = over_time(numbered, VEGETATION_BANDS, steps, calendar).withColumnRenamed("time", "next_time")
+    # Each observation stands for its own scene and for those back to the observation before.
+    spans = observed.select("*", indexes_below("coalesce(scene_no - previous_scene_no, 1)").alias("back"))
+    scenes = spans.withColumn("scene_no", F.expr("scene_no - back"))
+    between = "previous_ndvi + (ndvi - previous_ndvi) * ((time - previous_time) / (next_time - previous_time))"
+    return scenes.join(broadcast_if_small(calendar), ["tile", "scene_no"]).selectExpr(
+        *SCENE, *POSITION, f"IF(back = 0, ndvi, {between}) AS ndvi", "back > 0 AS filled"
     )
-    steps = spans.select("*", indexes_below("coalesce(to_scene_no - from_scene_no, 1)").alias("step"))
-    dated = steps.withColumn("scene_no", F.expr("from_scene_no + step")).join(calendar, ["tile", "scene_no"])
-    between = "from_ndvi + (to_ndvi - from_ndvi) * ((time - from_time) / (to_time - from_time))"
-    return dated.selectExpr(*SCENE, *POSITION, f"IF(step = 0, from_ndvi, {between}) AS ndvi", "step > 0 AS filled")
 
 
 def class_transitions(lines: DataFrame) -> DataFrame:
     """Per tile and year, how many positions went from each prevailing ground class to each other."""
-    classes = layer(CLASS_BAND)
+
+    def transitions(series: Series) -> DataFrame:
+        votes = F.array(*(F.count_if(F.col(_CLASSES) == value) for value in CLEAR_CLASSES)).alias("votes")
+        winner = F.element_at(F.lit(list(CLEAR_CLASSES)), F.array_position("votes", F.array_max("votes")).cast("int"))
+        yearly = series.observations().groupBy(*TILE_POSITION, "year").agg(votes).withColumn("to_class", winner)
+        years = Window.partitionBy(*TILE_POSITION).orderBy("year")
+        steps = yearly.withColumns({"from_class": F.lag("to_class").over(years), "before": F.lag("year").over(years)})
+        consecutive = steps.where("before = year - 1")
+        return consecutive.groupBy("tile", "year", "from_class", "to_class").agg(F.count("*").alias("cell_count"))
+
     stacked = scene_lines(lines, (CLASS_BAND,)).withColumn("year", F.year("acquired_at"))
-    votes = observations(stacked, (CLASS_BAND,)).groupBy(*TILE_POSITION, "year").agg(
-        F.array(*(F.count_if(F.col(classes) == value) for value in CLEAR_CLASSES)).alias("votes")
+    return over_time(stacked, (CLASS_BAND,), transitions)
+
+
+def _vegetation(series: Series) -> DataFrame:
+    return series.observations().withColumn("ndvi", ndvi())
+
+
+def _counted_medians(series: Series) -> DataFrame:
+    """Medians from a count per distinct value, of which there are at most 65,536 however long a series is."""
+    medians = (F.median(name).alias(name) for name in RGB_LAYERS)
+    positions = series.observations().groupBy(*TILE_POSITION, *_QUARTER)
+    return positions.agg(F.count("*").alias("observation_count"), *medians)
+
+
+def _sorted_medians(series: Series) -> DataFrame:
+    """Medians from sorted arrays, which is several times faster; a quiet tile's strip has few enough scenes."""
+    layers = (_CLASSES, *RGB_LAYERS)
+
+    def is_observation(cell: Column) -> Column:
+        return cell[_CLASSES].isin(*CLEAR_CLASSES) & (cell[RGB_LAYERS[0]] > 0) & (cell[RGB_LAYERS[1]] > 0) & (cell[RGB_LAYERS[2]] > 0)
+
+    def observations_at(col: Column) -> Column:
+        cells = F.transform("scenes", lambda scene: F.struct(*(F.get(scene[name], col).alias(name) for name in layers)))
+        return F.filter(cells, is_observation)
+
+    strips = series.strips.groupBy(*STRIP, *_QUARTER).agg(
+        F.collect_list(F.struct(*layers)).alias("scenes"), F.max(F.size(_CLASSES)).alias("width")
     )
-    winner = F.array_position("votes", F.array_max("votes")).cast("int")
-    years = Window.partitionBy(*TILE_POSITION).orderBy("year")
-    steps = votes.withColumn("to_class", F.element_at(F.lit(list(CLEAR_CLASSES)), winner)).withColumns(
-        {"from_class": F.lag("to_class").over(years), "from_year": F.lag("year").over(years)}
+    columns = F.transform(F.sequence(F.lit(0), F.greatest(F.col("width") - 1, F.lit(0))), observations_at)
+    seen = strips.select(*STRIP, *_QUARTER, F.posexplode(columns).alias("col", "seen")).where("size(seen) > 0")
+    rising = seen.withColumns({name: F.sort_array(F.col("seen")[name]) for name in RGB_LAYERS})
+    return rising.withColumns(
+        {"col_no": F.expr("col_offset + col"), "observation_count": F.size("seen").cast("bigint")}
+        | {name: median_of_sorted(name) for name in RGB_LAYERS}
     )
-    consecutive = steps.where("from_year = year - 1")
-    return consecutive.groupBy("tile", "year", "from_class", "to_class").agg(F.count("*").alias("cell_count"))

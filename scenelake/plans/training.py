@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from scenelake.cluster import materialize
-from scenelake.functions.spectral import SPECTRUM
+from scenelake.functions.spectral import SPECTRUM, SPECTRUM_LAYERS
 from scenelake.models import clouds, land_cover
 from scenelake.models.clusters import fit_clusters
-from scenelake.models.moments import SPECTRUM_LAYERS
 from scenelake.operators.lines import clear_positions
 from scenelake.sinks.tables import store
 

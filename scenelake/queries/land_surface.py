@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenelake.keys import POSITION, SCENE
 from scenelake.operators import gap_fill, neighbourhoods, polygons, regions, time_series
 from scenelake.operators.lines import of_kind
 from scenelake.sources.archive import Archive
@@ -57,10 +56,9 @@ def class_polygons(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def image_segments(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Assign every position with data to a connected, spectrally even object, named by its first position."""
-    segments = regions.segment_scenes(Archive(spark, archive_dir).lines)
-    return segments.select(*SCENE, *POSITION, *regions.REGION)
+    return regions.segment_scenes(Archive(spark, archive_dir).lines)
 
 
 def segment_features(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Describe each of those objects by size, extent and mean spectrum, for classifying objects instead of cells."""
-    return regions.describe_segments(regions.segment_scenes(Archive(spark, archive_dir).lines))
+    return regions.describe_segments(regions.segment_scenes(Archive(spark, archive_dir).lines, with_spectra=True))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from scenelake.cluster import materialize
 from scenelake.functions.georeference import is_placed
-from scenelake.functions.spectral import CLASS_BAND, RGB_BANDS, layer
+from scenelake.functions.spectral import CLASS_BAND, RGB_BANDS, RGB_LAYERS, layer
 from scenelake.keys import LINE, POSITION, RASTER, SCENE_LINE
 from scenelake.operators.blocks import block_totals, pack_lines
 from scenelake.operators.lines import of_scenes, scene_lines
-from scenelake.operators.time_series import RGB_LAYERS, latest_clear
+from scenelake.operators.time_series import latest_clear
 from scenelake.operators.warp import warp_blocks
 from scenelake.plans.lake import Lake
 from scenelake.sinks.batches import BatchTable, KeyedTable

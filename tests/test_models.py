@@ -5,10 +5,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from scenelake.functions.spectral import SPECTRUM_LAYERS
 from scenelake.models.clouds import CloudTree, cloud_examples, fit_cloud_tree
 from scenelake.models.clusters import Clusters, fit_clusters
 from scenelake.models.land_cover import Discriminant, fit_land_cover
-from scenelake.models.moments import SPECTRUM_LAYERS, principal_components
+from scenelake.models.moments import principal_components
 from scenelake.models.seams import balance_seams
 from scenelake.operators.overlaps import seam_differences
 from scenelake.plans import training

@@ -66,7 +66,8 @@ def test_a_river_that_winds_through_many_blocks_is_one_body(spark):
 
 def test_regions_do_not_depend_on_the_block_size(awkward):
     assert_same_rows(water_bodies(awkward.lines, edge=5), water_bodies(awkward.lines))
-    assert_same_rows(segment_scenes(awkward.lines, edge=7), segment_scenes(awkward.lines))
+    segments = [segment_scenes(awkward.lines, edge=edge, with_spectra=True) for edge in (7, 128)]
+    assert_same_rows(*segments)
     assert_same_rows(class_polygons(awkward.lines, awkward.profiles, edge=6), class_polygons(awkward.lines, awkward.profiles))
 
 
