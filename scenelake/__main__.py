@@ -1,122 +1,6 @@
-"""The command line: ``python -m scenelake COMMAND``; ``--help`` describes each command."""
-
-import argparse
-import inspect
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from scenelake.plans import image_files, stages
-from scenelake.plans.lake import BRONZE_LOCATION, GOLD_LOCATION, SILVER_LOCATION, STAGES, Lake
-from scenelake.queries import jobs
-from scenelake.session import build_session
-from scenelake.sources.archive import Archive
-from scenelake.sources.folders import load_folder
-from scenelake.streaming import deliveries, ingest, rasters
-
-FILE_JOBS = {
-    "cog": image_files.convert_to_cog,
-    "reproject": image_files.reproject_files,
-    "rgb": image_files.compose_rgb_files,
-}
-
-# Each takes the source folder, read as an archive, and the lake that holds its table and checkpoint.
-STREAMS: dict[str, Callable[[Archive, Lake], DataFrame]] = {
-    "folder": lambda source, lake: ingest.ingest_folder(source.folder, lake),
-    "raw": lambda source, lake: ingest.ingest_notifications(source.stream("file_events"), lake),
-    "bronze": lambda source, lake: ingest.append_bronze(source.stream("raw_files"), source.lines, source.profiles, lake)[0],
-    "silver": lambda source, lake: rasters.reproject_when_complete(source.stream("raster_lines"), source.profiles, lake),
-    "gold": lambda source, lake: deliveries.upsert_gold(source.stream("raw_files"), lake),
-    "ready": lambda source, lake: deliveries.announce_ready_scenes(source.stream("file_events"), lake),
-    "arrivals": lambda source, lake: deliveries.monitor_arrivals(source.stream("file_events"), lake),
-    "latest-clear": lambda source, lake: rasters.keep_latest_clear(source.stream("raster_lines"), lake),
-}
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Its result is written to ``--output`` as Parquet, or else previewed."""
-    options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    result = options.action(SparkSession.getActiveSession() or build_session(), options)
-    if result is None:
-        return
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=80)
-
-
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return jobs()[options.job](spark, options.archive)
-
-
-def _stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    archive, lake = Archive(spark, options.archive), _lake(spark, options)
-    stages.run_stages(lake, archive.files, archive.lines, archive.profiles, options.run_id, options.until)
-    return stages.summarize(lake, STAGES[: STAGES.index(options.until) + 1])
-
-
-def _drop(spark: SparkSession, options: argparse.Namespace) -> None:
-    _lake(spark, options).drop_stages()
-
-
-def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return STREAMS[options.stream](Archive(spark, options.source), _lake(spark, options))
-
-
-def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return FILE_JOBS[options.job](load_folder(spark, options.source, options.glob), options.target)
-
-
-def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
-    return Lake(spark, options.root, options.schema, options.catalog, options.bronze, options.silver, options.gold)
-
-
-def _parser() -> argparse.ArgumentParser:
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
-
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--root", required=True, help="the store that holds the lake")
-    lake.add_argument("--schema", required=True, help="the schema of its tables; created if missing")
-    lake.add_argument("--catalog", default="spark_catalog", help="the catalog that holds the schema")
-    for stage, location in zip(STAGES[1:], (BRONZE_LOCATION, SILVER_LOCATION, GOLD_LOCATION)):
-        lake.add_argument(f"--{stage}", default=location, help=f"where {stage} rasters go (default: {location})")
-
-    parser = argparse.ArgumentParser(prog="scenelake", description="Process an archive of satellite scenes on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show the ready-made jobs")
-
-    run = commands.add_parser("run", parents=[result], help="run a ready-made job")
-    run.add_argument("job", choices=jobs(), metavar="job", help="a name from 'list'")
-    run.add_argument("archive", help="the folder of the archive's tables")
-    run.set_defaults(action=_run)
-
-    staged = commands.add_parser("stages", parents=[result, lake], help="run raw, bronze, silver and gold in order")
-    staged.add_argument("archive", help="the folder of the archive's tables")
-    staged.add_argument("--run-id", required=True, help="repeat an id to resume that run; a new one redoes all stages")
-    staged.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
-    staged.set_defaults(action=_stages)
-
-    drop = commands.add_parser("drop", parents=[lake], help="take the stage tables out of the catalog")
-    drop.set_defaults(action=_drop)
-
-    stream = commands.add_parser("stream", parents=[result, lake], help="process what is new since the last call")
-    stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("source", help="the folder of the archive's tables; for 'folder', the landing folder")
-    stream.set_defaults(action=_stream)
-
-    files = commands.add_parser("files", parents=[result], help="convert, reproject or compose image files")
-    files.add_argument("job", choices=FILE_JOBS)
-    files.add_argument("source", help="the folder to read, with its sub-folders")
-    files.add_argument("target", help="the folder to write to")
-    files.add_argument("--glob", default="*.tif", help="the names to read (default: *.tif)")
-    files.set_defaults(action=_files)
-    return parser
+"""Lets the command line run as ``python -m scenelake`` and under ``spark-submit``."""
 
+from scenelake.cli import main
 
 if __name__ == "__main__":
     main()

@@ -3,7 +3,10 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +61,16 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
 def computed_once(frame: DataFrame, *columns: Column) -> DataFrame:
     """Add named columns that are costly to compute.
 
-    Spark gives a later filter its own copy of each expression that it reads. It does not look through
-    a generator, so these columns come out of one.
+    Spark copies a column's expression into each later filter that reads it, and even into the body of
+    an array function, where it would run once per element. It does not look through a generator, so
+    these columns come out of one.
     """
     return frame.select("*", F.inline(F.array(F.struct(*columns))))
+
+
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side and return their results; any failure is raised."""
+    in_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(in_job_group(action)) for action in actions]
+    return [action.result() for action in running]

@@ -18,4 +18,5 @@ def encode_png(pixels: np.ndarray) -> bytes:
         b"IDAT" + zlib.compress(unfiltered_rows.tobytes()),
         b"IEND",
     )
-    return _SIGNATURE + b"".join(struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
+    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
+    return _SIGNATURE + b"".join(framed)

@@ -8,7 +8,7 @@ import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -30,6 +30,14 @@ class BrokenTiff(ValueError):
     """The bytes are not a complete TIFF of the supported kind."""
 
 
+class Content(Protocol):
+    """The bytes of a file, in memory or fetched on demand."""
+
+    def __len__(self) -> int: ...
+
+    def __getitem__(self, span: slice) -> bytes: ...
+
+
 class Image(NamedTuple):
     """Size, sample type and georeference of an image; parts of the georeference may be None."""
 
@@ -59,7 +67,7 @@ def is_geographic(epsg: int) -> bool:
     return 4000 <= epsg < 5000
 
 
-def read_header(content: bytes) -> tuple[Image, Layout]:
+def read_header(content: Content) -> tuple[Image, Layout]:
     """Describe a file's first image, checking that all its parts lie within the file."""
     try:
         order = _BYTE_ORDERS[content[:4]]
@@ -73,23 +81,28 @@ def read_header(content: bytes) -> tuple[Image, Layout]:
     return image, layout
 
 
-def count_images(content: bytes) -> int:
+def count_images(content: Content) -> int:
     """The length of a file's chain of directories: the first image and its overviews."""
     order, seen, link = _BYTE_ORDERS[content[:4]], set(), 4
-    while (start := struct.unpack_from(f"{order}I", content, link)[0]) and start not in seen:
+    while (start := _unpack(f"{order}I", content, link)[0]) and start not in seen:
         seen.add(start)
-        link = start + 2 + 12 * struct.unpack_from(f"{order}H", content, start)[0]
+        link = start + 2 + 12 * _unpack(f"{order}H", content, start)[0]
     return len(seen)
 
 
-def inflate_segments(content: bytes, image: Image, layout: Layout) -> Iterator[np.ndarray]:
+def count_segments(image: Image, width: int, height: int) -> int:
+    """How many strips or tiles of the given size cover an image."""
+    return -(-image.width // width) * -(-image.height // height)
+
+
+def inflate_segments(content: Content, image: Image, layout: Layout) -> Iterator[np.ndarray]:
     """Each segment's stored numbers as (row, column, layer), without the padding below the image."""
     dtype = np.dtype(image.dtype).newbyteorder(layout.byte_order)
     across = -(-image.width // layout.segment_width)
     for index, (offset, size) in enumerate(layout.segments):
         rows = min(layout.segment_height, image.height - index // across * layout.segment_height)
         count = rows * layout.segment_width * image.layer_count
-        data = memoryview(content)[offset : offset + size]
+        data = content[offset : offset + size]
         try:
             data = zlib.decompress(data) if layout.deflated else data
         except zlib.error as error:
@@ -99,7 +112,7 @@ def inflate_segments(content: bytes, image: Image, layout: Layout) -> Iterator[n
         yield np.frombuffer(data, dtype, count).reshape(rows, layout.segment_width, image.layer_count)
 
 
-def read_rows(content: bytes, image: Image, layout: Layout, rows: int) -> Iterator[np.ndarray]:
+def read_rows(content: Content, image: Image, layout: Layout, rows: int) -> Iterator[np.ndarray]:
     """The image from the top, `rows` at a time, as (row, column, layer)."""
     segments = inflate_segments(content, image, layout)
     ready = np.empty((0, image.width, image.layer_count), image.dtype)
@@ -140,21 +153,25 @@ def tiled_header(image: Image, edge: int, tile_sizes: Sequence[Sequence[int]]) -
     return directories(len(directories(0)))
 
 
-def _read_directory(content: bytes, order: str) -> dict[int, tuple]:
-    (start,) = struct.unpack_from(f"{order}I", content, 4)
-    (entries,) = struct.unpack_from(f"{order}H", content, start)
+def _unpack(layout: str, content: Content, offset: int) -> tuple:
+    return struct.unpack(layout, content[offset : offset + struct.calcsize(layout)])
+
+
+def _read_directory(content: Content, order: str) -> dict[int, tuple]:
+    (start,) = _unpack(f"{order}I", content, 4)
+    (entries,) = _unpack(f"{order}H", content, start)
     end = start + 2 + 12 * entries
     if end + 4 > len(content):
         raise BrokenTiff("the directory is cut off")
     tags = {}
-    for at in range(start + 2, end, 12):
-        tag, kind, count, pointer = struct.unpack_from(f"{order}HHII", content, at)
+    for tag, kind, count, field in struct.iter_unpack(f"{order}HHI4s", content[start + 2 : end]):
         size = _TYPE_SIZES.get(kind, 0) * count
-        offset = pointer if size > 4 else at + 8
-        if offset + size > len(content):
+        # An entry's field holds a short value itself, and the offset of a longer one.
+        holder, offset = (content, *_unpack(f"{order}I", field, 0)) if size > 4 else (field, 0)
+        if offset + size > len(holder):
             raise BrokenTiff("a tag value is cut off")
         if kind in _TYPE_CODES and (kind == DOUBLE) == (tag in (CELL_SIZE, TIE_POINT)):
-            tags[tag] = struct.unpack_from(f"{order}{count}{_TYPE_CODES[kind]}", content, offset)
+            tags[tag] = _unpack(f"{order}{count}{_TYPE_CODES[kind]}", holder, offset)
     return tags
 
 
@@ -169,7 +186,8 @@ def _image(tags: dict[int, tuple]) -> Image:
     if len(tags.get(TIE_POINT, ())) >= 5:
         col, row, _, x, y = tags[TIE_POINT][:5]
         origin = (x - col * cell_size[0], y + row * cell_size[1]) if cell_size and (col or row) else (x, y)
-    return Image(width, height, layers, f"uint{bits[0]}", keys.get(PROJECTED_CODE, keys.get(GEOGRAPHIC_CODE)), origin, cell_size)
+    epsg = keys.get(PROJECTED_CODE, keys.get(GEOGRAPHIC_CODE))
+    return Image(width, height, layers, f"uint{bits[0]}", epsg, origin, cell_size)
 
 
 def _layout(tags: dict[int, tuple], order: str, image: Image) -> Layout:
@@ -178,11 +196,12 @@ def _layout(tags: dict[int, tuple], order: str, image: Image) -> Layout:
         raise BrokenTiff("unsupported compression, predictor or layer order")
     tiled = TILE_WIDTH in tags
     if tiled:
-        width, height, offsets, sizes = tags[TILE_WIDTH][0], tags[TILE_HEIGHT][0], tags[TILE_OFFSETS], tags[TILE_SIZES]
+        width, height = tags[TILE_WIDTH][0], tags[TILE_HEIGHT][0]
+        offsets, sizes = tags[TILE_OFFSETS], tags[TILE_SIZES]
     else:
         width, height = image.width, tags.get(STRIP_HEIGHT, (image.height,))[0]
         offsets, sizes = tags[STRIP_OFFSETS], tags[STRIP_SIZES]
-    if not width * height or not len(offsets) == len(sizes) == -(-image.width // width) * -(-image.height // height):
+    if not width * height or not len(offsets) == len(sizes) == count_segments(image, width, height):
         raise BrokenTiff("the segments do not cover the image")
     return Layout(order, compression == DEFLATE, predictor == 2, tiled, width, height, list(zip(offsets, sizes)))
 

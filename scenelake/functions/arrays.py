@@ -1,12 +1,18 @@
-"""Arrays of cells, in which null stands for a missing cell."""
+"""Arrays of cells, in which null stands for a missing cell. Arguments are column names or SQL expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_intact(cells: str) -> Column:
+    """Whether an array is there and misses no cell."""
+    # Looking for an impossible value gives null exactly if the array is null or holds a null.
+    return F.array_contains(cells, -1).isNotNull()
+
+
 def cell_count(cells: str) -> Column:
     """How many cells an array has."""
-    return F.array_size(F.array_compact(cells)).cast("bigint")
+    return F.array_size(F.when(is_intact(cells), F.col(cells)).otherwise(F.array_compact(cells))).cast("bigint")
 
 
 def cell_sum(cells: str) -> Column:
@@ -25,6 +31,26 @@ def median_of_sorted(values: str) -> Column:
     return F.expr(f"({values}[shiftright(size({values}) - 1, 1)] + {values}[shiftright(size({values}), 1)]) / 2")
 
 
+def most_frequent(values: str) -> Column:
+    """The most frequent value of a short array without nulls, the smallest on ties."""
+    ranked = f"struct(size(array_remove({values}, value)) AS others, value AS value)"
+    return F.expr(f"array_min(transform(array_distinct({values}), value -> {ranked})).value")
+
+
+def laid_out(runs: str, size: str) -> Column:
+    """An array of `size` cells from `runs`, a sorted array of (start, cells), with null between the runs."""
+
+    def nulls(count: str) -> str:
+        return f"array_repeat(CAST(NULL AS int), {count})"
+
+    # The runs and the gaps between them stay separate arrays until one `flatten` copies them in compiled code.
+    room = f"(coalesce(get({runs}, index + 1).start, {size}) - run.start)"
+    fitted = f"IF(size(run.cells) > {room}, slice(run.cells, 1, {room}), run.cells)"
+    parts = f"flatten(transform({runs}, (run, index) -> array({fitted}, {nulls(f'{room} - size(run.cells)')})))"
+    before = nulls(f"coalesce(get({runs}, 0).start, {size})")
+    return F.expr(f"flatten(concat(array({before}), {parts}))")
+
+
 def indexes_below(count: str | Column) -> Column:
     """A generator of 0, 1, ... below `count`; it gives no rows unless `count` is positive."""
     count = F.expr(count) if isinstance(count, str) else count

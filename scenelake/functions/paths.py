@@ -21,12 +21,14 @@ def join_path(folder: str | Column, name: Column) -> Column:
 
 def swap_suffix(path: Column, suffix: str = ".tif") -> Column:
     """Replace the last suffix, or add one. A dot that starts or ends the name starts no suffix."""
-    return F.concat(F.regexp_replace(path, r"(?<=[^/])\.[^./]++\z", ""), F.lit(suffix))
+    from_last_dot = F.length(F.substring_index(path, ".", -1)) + 1
+    has_suffix = (from_last_dot > 1) & (from_last_dot < F.length(base_name(path)))
+    return F.concat(F.when(has_suffix, F.left(path, F.length(path) - from_last_dot)).otherwise(path), F.lit(suffix))
 
 
 def output_name(path: Column) -> Column:
     """The name that a delivered file gets in a flat output folder; null if the path names no file."""
-    return swap_suffix(F.nullif(base_name(path), F.lit("")))
+    return F.when((path != "") & ~path.endswith("/"), base_name(swap_suffix(path)))
 
 
 def mounted(path: Column) -> Column:

@@ -24,3 +24,8 @@ def to_utc_clock(instant: Column) -> Column:
 def month_of(clock: Column) -> Column:
     """The month as 'yyyy-MM'."""
     return F.substring(clock.cast("date").cast("string"), 1, 7)
+
+
+def name_stamp(clock: Column) -> Column:
+    """A time in whole seconds as it stands in file names, 'yyyyMMddTHHmmss'."""
+    return F.translate(clock.cast("string"), " -:", "T")

@@ -113,7 +113,7 @@ def _polynomial(terms):
 
 
 def _complex_sine_sum(keep, terms, sin, cos, sinh, cosh):
-    """Real and imaginary part of that sum at z = xi + i·eta, given sin and cos of 2·xi and sinh and cosh of 2·eta."""
+    """Real and imaginary part of that sum at z = xi + i·eta, from sin and cos of 2·xi and sinh and cosh of 2·eta."""
     p0, p1, p2 = _polynomial(terms)
     sin_re, sin_im, cos_re, cos_im = keep(sin * cosh, cos * sinh, cos * cosh, -sin * sinh)
     inner_re, inner_im = p1 + p2 * cos_re, p2 * cos_im

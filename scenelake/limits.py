@@ -28,3 +28,6 @@ ROWS_PER_KEY = Limit("spark.scenelake.rowsPerKey", 20_000)
 
 # The most scenes of one tile that work along time brings together in one task.
 SCENES_PER_SLICE = Limit("spark.scenelake.scenesPerSlice", 5_000)
+
+# The most cells of one raster that work along its columns brings together, unless a single column has more.
+CELLS_PER_STRIP = Limit("spark.scenelake.cellsPerStrip", 250_000)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import CLASS_BAND, CLOUD_CLASSES, SPECTRUM, SPECTRUM_LAYERS, all_valid, layer
+from scenelake.models.parameters import grid_cell, save_parameters
 from scenelake.operators.lines import positions, scene_lines
 
 FIRST_TEST_DAY = 25
@@ -43,7 +44,7 @@ class CloudTree:
         nodes = [{"node": node, "layer": name, "threshold": limit} for node, (name, limit) in self.splits.items()]
         nodes += [{"node": node, "is_cloud": verdict} for node, verdict in self.leaves.items()]
         schema = pa.schema({"node": pa.int64(), "layer": pa.string(), "threshold": pa.int32(), "is_cloud": pa.bool_()})
-        spark.createDataFrame(pa.Table.from_pylist(nodes, schema)).coalesce(1).write.parquet(path)
+        save_parameters(spark, pa.Table.from_pylist(nodes, schema), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CloudTree":
@@ -61,7 +62,8 @@ def cloud_examples(lines: DataFrame) -> DataFrame:
     classes = F.col(layer(CLASS_BAND))
     spectra = positions(scene_lines(lines, (CLASS_BAND, *SPECTRUM))).where(all_valid(*SPECTRUM))
     labelled = spectra.withColumn("is_cloud", F.when(classes > 0, classes.isin(*CLOUD_CLASSES)))
-    return labelled.withColumn("split", F.when(F.isnull("is_cloud"), "unlabelled").when(in_test_scene(), "test").otherwise("train"))
+    split = F.when(F.isnull("is_cloud"), "unlabelled").when(in_test_scene(), "test").otherwise("train")
+    return labelled.withColumn("split", split)
 
 
 def in_test_scene() -> Column:
@@ -71,12 +73,7 @@ def in_test_scene() -> Column:
 
 def fit_cloud_tree(examples: DataFrame, max_depth: int = 5) -> CloudTree:
     """Grow a tree from the 'train' rows of `cloud_examples`, giving cloud and not-cloud the same total weight."""
-    last = (1 << _BIN_BITS) - 1
-    shifts = np.arange(len(SPECTRUM_LAYERS)) * _BIN_BITS
-    cell = " + ".join(f"shiftleft(least(({name} - 1) div {_BIN_WIDTH}, {last}), {shift})" for name, shift in zip(SPECTRUM_LAYERS, shifts))
-    counted = examples.where("split = 'train'").groupBy(F.expr(cell)).agg(F.expr("count_if(NOT is_cloud)"), F.count_if("is_cloud"))
-    cells, *counts = (column.to_numpy() for column in counted.toArrow().columns)
-    bins, counts = cells[:, None] >> shifts & last, np.stack(counts, axis=1)
+    bins, counts = _count_in_grid(examples.where("split = 'train'"))
     class_weights = 1 / np.maximum(counts.sum(axis=0), 1)
 
     tree, pending = CloudTree({}, {}), [(1, bins, counts)]
@@ -104,6 +101,16 @@ def balanced_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _count_in_grid(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each occupied cell of the grid, at most 16**5: its bin in each band, and its counts of (other, cloud)."""
+    last_bin = (1 << _BIN_BITS) - 1
+    cell = F.expr(grid_cell(f"least(({{}} - 1) div {_BIN_WIDTH}, {last_bin})", _BIN_BITS))
+    counted = examples.groupBy(cell).agg(F.count_if(~F.col("is_cloud")), F.count_if("is_cloud"))
+    cells, *counts = (column.to_numpy() for column in counted.toArrow().columns)
+    shifts = np.arange(len(SPECTRUM_LAYERS)) * _BIN_BITS
+    return (cells[:, None] >> shifts) & last_bin, np.stack(counts, axis=1)
+
+
 def _best_split(bins: np.ndarray, counts: np.ndarray, class_weights: np.ndarray) -> tuple[int, int] | None:
     """The band and bin after which a cut leaves the least Gini impurity; None if no cut lowers it."""
 

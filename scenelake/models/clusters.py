@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import SPECTRUM_LAYERS
 from scenelake.models.moments import exact_sums
+from scenelake.models.parameters import grid_cell, linear_score, save_parameters
 
 SUMMARY_CELLS = 20_000
 
 _FINEST_SHIFT = 7
+_SQUARED_LENGTH = " + ".join(f"bigint({name}) * {name}" for name in SPECTRUM_LAYERS)
 
 
 @dataclass(frozen=True)
@@ -31,17 +33,14 @@ class Clusters:
         if not len(self.centres):
             return F.lit(None).cast("int")
         # The squared distance less the spectrum's own squared length, which is the same for all centres.
-        scores = (
-            " + ".join([f"{float(centre @ centre)!r}D", *(f"{-2 * value!r}D * {name}" for value, name in zip(centre.tolist(), SPECTRUM_LAYERS))])
-            for centre in self.centres
-        )
+        scores = (linear_score(centre @ centre, -2 * centre) for centre in self.centres)
         distances = f"array({', '.join(scores)})"
         return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the centres as a table with one row per cluster."""
         columns = {"cluster": np.arange(len(self.centres), dtype=np.int32)} | dict(zip(SPECTRUM_LAYERS, self.centres.T))
-        spark.createDataFrame(pa.table(columns)).coalesce(1).write.parquet(path)
+        save_parameters(spark, pa.table(columns), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Clusters":
@@ -72,26 +71,28 @@ def fit_clusters(spectra: DataFrame, k: int = 6, tolerance: float = 0.001) -> tu
 
 def _assign(spectra: DataFrame, centres: np.ndarray):
     """One pass: the centres that got spectra, their sizes and means, and the squared distances to those means."""
-    squares = " + ".join(f"bigint({name}) * {name}" for name in SPECTRUM_LAYERS)
-    found = dict(sorted(exact_sums(spectra, ["1", squares, *SPECTRUM_LAYERS], Clusters(centres).predict()).items()))
+    terms = ["1", _SQUARED_LENGTH, *SPECTRUM_LAYERS]
+    found = dict(sorted(exact_sums(spectra, terms, Clusters(centres).predict()).items()))
     sizes = np.array([size for size, *_ in found.values()], float)
     means = np.array([[total / size for total in sums] for size, _, *sums in found.values()])
-    cost = sum((size * squared - sum(total * total for total in sums)) / size for size, squared, *sums in found.values())
+    cost = sum((size * squared - sum(total**2 for total in sums)) / size for size, squared, *sums in found.values())
     return list(found), sizes, means, cost
 
 
 def _farthest(spectra: DataFrame, centres: np.ndarray) -> tuple:
     """The spectrum with the greatest distance to its nearest centre."""
-    distances = (" + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(SPECTRUM_LAYERS, centre)) for centre in centres.tolist())
-    return spectra.agg(F.max(F.struct(F.expr(f"array_min(array({', '.join(distances)}))"), *SPECTRUM_LAYERS))).first()[0][1:]
+    scores = (F.expr(linear_score(centre @ centre, -2 * centre)) for centre in centres)
+    distance = F.array_min(F.array(*scores)) + F.expr(_SQUARED_LENGTH)
+    return spectra.agg(F.max(F.struct(distance, *SPECTRUM_LAYERS))).first()[0][1:]
 
 
 def _summarize(spectra: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Means and sizes of the spectra in the cells of a grid, made coarser until few enough cells are occupied."""
     shift = _FINEST_SHIFT
     while True:
-        cell = " + ".join(f"shiftleft(bigint(shiftright({name}, {shift})), {12 * index})" for index, name in enumerate(SPECTRUM_LAYERS))
+        cell = grid_cell(f"shiftright({{}}, {shift})", bits=12)
         cells = spectra.groupBy(F.expr(cell).alias("cell")).agg(F.count("*"), *map(F.sum, SPECTRUM_LAYERS))
+        # The limit only shows whether the summary fits; one that does not is thrown away, not cut short.
         summary = cells.limit(SUMMARY_CELLS + 1).toArrow()
         if summary.num_rows <= SUMMARY_CELLS:
             _, sizes, *sums = (column.to_numpy() for column in summary.sort_by("cell").columns)
@@ -118,7 +119,8 @@ def _settle(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, max_pas
     """Lloyd's algorithm on weighted points; returns the centres and the labels whose means they are."""
     for _ in range(max_passes):
         settled = np.unique(labels, return_inverse=True)[1]
-        centres = np.stack([np.bincount(settled, weights * column) for column in points.T], axis=1) / np.bincount(settled, weights)[:, None]
+        sums = np.stack([np.bincount(settled, weights * column) for column in points.T], axis=1)
+        centres = sums / np.bincount(settled, weights)[:, None]
         labels = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
         if np.array_equal(labels, settled):
             break

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import SPECTRUM, SPECTRUM_LAYERS
 from scenelake.models.moments import moments
+from scenelake.models.parameters import linear_score, save_parameters
 from scenelake.operators.points import clear_spectra
 
 # How far the candidates move from the pooled covariance (0) towards plain Euclidean distance (1).
@@ -25,15 +26,14 @@ class Discriminant:
         """The label of a spectrum, from its band columns; null if the model knows no labels."""
         if not self.weights:
             return F.lit(None).cast("string")
-        terms = ("1", *SPECTRUM_LAYERS)
-        scores = (" + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms)) for weights in self.weights.values())
+        scores = (linear_score(offset, weights) for offset, *weights in self.weights.values())
         ranked = ", ".join(f"struct({score} AS score, {index} AS index)" for index, score in enumerate(scores))
         return F.lit(list(self.weights))[F.expr(f"array_max(array({ranked})).index")]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a table with one row per label."""
         schema = pa.schema({"land_cover": pa.string(), "weights": pa.list_(pa.float64())})
-        spark.createDataFrame(pa.table([list(self.weights), list(self.weights.values())], schema)).coalesce(1).write.parquet(path)
+        save_parameters(spark, pa.table([list(self.weights), list(self.weights.values())], schema), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Discriminant":
@@ -44,16 +44,14 @@ class Discriminant:
 def describe_points(points: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each point that was ever seen clearly, with its mean spectrum and its `split`; every fifth id is held out."""
     spectra = clear_spectra(points, lines, profiles, SPECTRUM, keep=("point_id", "land_cover"))
-    described = spectra.groupBy("point_id", "land_cover").agg(
-        F.count("*").alias("observation_count"), *(F.expr(f"int(rint(avg({name}))) AS {name}") for name in SPECTRUM_LAYERS)
-    )
-    return described.withColumn(
-        "split", F.expr("CASE WHEN land_cover IS NULL THEN 'unlabelled' WHEN point_id % 5 = 0 THEN 'test' ELSE 'train' END")
-    )
+    means = (F.expr(f"int(rint(avg({name}))) AS {name}") for name in SPECTRUM_LAYERS)
+    described = spectra.groupBy("point_id", "land_cover").agg(F.count("*").alias("observation_count"), *means)
+    split = F.expr("CASE WHEN land_cover IS NULL THEN 'unlabelled' WHEN point_id % 5 = 0 THEN 'test' ELSE 'train' END")
+    return described.withColumn("split", split)
 
 
 def fit_land_cover(described: DataFrame) -> Discriminant:
-    """Fit a discriminant to the 'train' rows of `describe_points`, with the shrinkage that labels most of them right."""
+    """Fit a discriminant to the 'train' rows of `describe_points`, with the shrinkage that labels them best."""
     train = described.where("split = 'train'")
     classes = dict(sorted(moments(train, SPECTRUM_LAYERS, F.col("land_cover")).items()))
     if not classes:
@@ -64,7 +62,8 @@ def fit_land_cover(described: DataFrame) -> Discriminant:
     def candidate(shrinkage: float) -> Discriminant:
         precision = np.linalg.inv((1 - shrinkage) * pooled + shrinkage * sphere)
         slopes = {label: precision @ found.mean for label, found in classes.items()}
-        return Discriminant({label: [float(-slope @ classes[label].mean / 2), *slope.tolist()] for label, slope in slopes.items()})
+        offsets = {label: float(-slopes[label] @ found.mean / 2) for label, found in classes.items()}
+        return Discriminant({label: [offsets[label], *slopes[label].tolist()] for label in classes})
 
     candidates = [candidate(shrinkage) for shrinkage in SHRINKAGES]
     hits = train.agg(*(F.count_if(model.predict() == F.col("land_cover")) for model in candidates)).first()

@@ -38,7 +38,7 @@ def exact_sums(rows: DataFrame, terms: Sequence[str], group: Column) -> dict:
     """Per value of `group`, the sums of integer `terms`: in fast 64-bit arithmetic per partition, then in decimals."""
     partial = rows.select("*", group.alias("key"), F.spark_partition_id().alias("part")).groupBy("key", "part")
     partial = partial.agg(*(F.expr(f"sum({term}) AS sum{index}") for index, term in enumerate(terms)))
-    totals = partial.groupBy("key").agg(*(F.expr(f"sum(CAST(sum{index} AS decimal(28)))") for index in range(len(terms))))
+    totals = partial.groupBy("key").agg(*(F.sum(F.col(name).cast("decimal(28)")) for name in partial.columns[2:]))
     return {key: [int(total) for total in sums] for key, *sums in totals.collect()}
 
 

@@ -14,7 +14,11 @@ _CORRECTIONS = "tile string, correction double"
 
 
 def balance_seams(
-    tiles: DataFrame, seams: DataFrame, damping: float = 0.1, tolerance: float = 1e-4, seams_per_task: int = SEAMS_PER_TASK
+    tiles: DataFrame,
+    seams: DataFrame,
+    damping: float = 0.1,
+    tolerance: float = 1e-4,
+    seams_per_task: int = SEAMS_PER_TASK,
 ) -> DataFrame:
     """Each tile's `neighbour_count` and `correction`, given `seam_differences`.
 
@@ -65,9 +69,8 @@ def _solve_with_joins(seams: DataFrame, damping: float, goal: float) -> DataFram
         state = state.withColumn("effect", F.expr("weight * direction - around")).drop("around")
         state = store(state, fresh_folder(seams.sparkSession, "seam_balance"))
         step = size / dot("direction", "effect")
-        state = state.withColumns(
-            {"correction": F.col("correction") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("effect")}
-        )
+        state = state.withColumn("correction", F.col("correction") + step * F.col("direction"))
+        state = state.withColumn("residual", F.col("residual") - step * F.col("effect"))
         previous, size = size, dot("residual", "residual")
         state = state.withColumn("direction", F.col("residual") + size / previous * F.col("direction"))
     return state.select("tile", "correction")

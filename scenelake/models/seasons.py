@@ -36,7 +36,8 @@ def fit_seasons(lines: DataFrame, damping: float = 0.1, min_observations: int =
     )
     for step in steps:
         sums = sums.selectExpr("*", *step)
-    explained = " + ".join(f"{name} * ({a}y + {ridge} * {name})" for a, name in zip("tcs", ("trend", "cos_term", "sin_term")))
+    coefficients = {"t": "trend", "c": "cos_term", "s": "sin_term"}
+    explained = " + ".join(f"{name} * ({term}y + {ridge} * {name})" for term, name in coefficients.items())
     return sums.selectExpr(
         "tile",
         *POSITION,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.functions.arrays import is_intact
 from scenelake.functions.georeference import grid_of_profile, is_placed
 from scenelake.functions.names import tile_crs
 from scenelake.functions.spectral import RED
@@ -14,7 +15,11 @@ def audit_georeference(profiles: DataFrame, reference_band: str = RED) -> DataFr
     """Compare each raster's system with its tile name, and its grid with that of its scene's reference band."""
     references = placed(profiles, reference_band).select(*SCENE, F.col("grid").alias("reference"))
     checked = profiles.select(
-        *RASTER, "crs", tile_crs(F.col("tile")).alias("tile_crs"), is_placed().alias("placed"), grid_of_profile().alias("grid")
+        *RASTER,
+        "crs",
+        tile_crs(F.col("tile")).alias("tile_crs"),
+        is_placed().alias("placed"),
+        grid_of_profile().alias("grid"),
     )
     return checked.join(references, list(SCENE), "left").selectExpr(
         *RASTER,
@@ -28,11 +33,11 @@ def audit_georeference(profiles: DataFrame, reference_band: str = RED) -> DataFr
 
 def audit_lines(lines: DataFrame, profiles: DataFrame) -> DataFrame:
     """Count each raster's repeated, absent, damaged and surplus lines; no cells are shuffled."""
-    # Looking for an impossible value gives null exactly if the array is null or holds a null.
-    intact_width = F.expr("IF(array_contains(cells, -1) IS NULL, NULL, size(cells))")
+    intact_width = F.when(is_intact("cells"), F.size("cells"))
     seen = lines.groupBy(*LINE).agg(F.count("*").alias("copies"), F.first(intact_width).alias("intact_width"))
     sizes = profiles.select(*RASTER, "width", "height")
     expected = "row_no >= 0 AND row_no < height"
+    damaged = f"{expected} AND intact_width IS DISTINCT FROM width"
     counted = (
         seen.join(sizes, list(RASTER), "left")
         .unionByName(sizes, allowMissingColumns=True)
@@ -41,7 +46,7 @@ def audit_lines(lines: DataFrame, profiles: DataFrame) -> DataFrame:
             F.expr("count(row_no) AS line_count"),
             F.expr("coalesce(sum(copies - 1), 0) AS repeated_count"),
             F.expr(f"height - count_if({expected}) AS absent_lines"),
-            F.expr(f"nvl2(height, count_if({expected} AND intact_width IS DISTINCT FROM width), NULL) AS damaged_lines"),
+            F.expr(f"nvl2(height, count_if({damaged}), NULL) AS damaged_lines"),
             F.expr(f"nvl2(height, count_if(NOT ({expected})), NULL) AS surplus_lines"),
         )
     )

@@ -1,29 +1,21 @@
 """Work across the bands of one scene: stacking, aligning, stretching and indices."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.cluster import spread
 from scenelake.functions import spectral
 from scenelake.functions.arrays import indexes_below
 from scenelake.functions.georeference import centre_x, centre_y, col_holding, row_holding
 from scenelake.functions.spectral import COLOURS, RED, RGB_BANDS, STRETCH_THRESHOLD, layer, stretch
 from scenelake.keys import BLOCK, LINE, POSITION, RASTER, SCENE, SCENE_LINE
+from scenelake.operators.blocks import BLOCK_EDGE, distinct_cells, pack_lines, unpack
 from scenelake.operators.grids import placed
-from scenelake.operators.lines import (
-    bundle_cells,
-    distinct_cells,
-    distinct_lines,
-    line_bundles,
-    of_bands,
-    positions,
-    scene_lines,
-    with_lines,
-    with_summary,
-    within_profiles,
-)
-from scenelake.operators.statistics import percentiles
+from scenelake.operators.lines import distinct_lines, of_bands, positions, scene_lines, with_lines, within_profiles
+from scenelake.operators.statistics import raster_percentiles
 
 
 def stack_bands(lines: DataFrame, bands: Sequence[str]) -> DataFrame:
@@ -31,19 +23,31 @@ def stack_bands(lines: DataFrame, bands: Sequence[str]) -> DataFrame:
     return positions(scene_lines(lines, bands)).where(F.coalesce(*map(layer, bands)).isNotNull())
 
 
-def align_bands(lines: DataFrame, profiles: DataFrame, reference_band: str = RED) -> DataFrame:
+def align_bands(
+    lines: DataFrame,
+    profiles: DataFrame,
+    reference_band: str = RED,
+    reference_scene: tuple[str, datetime] | None = None,
+) -> DataFrame:
     """Resample the other bands of each scene onto the grid of its reference band, by nearest neighbour.
 
+    With `reference_scene`, a tile and a UTC time, all rasters in that scene's system go onto its one grid.
     Both grids are upright and in one system, so each output line draws on a single source line.
     """
     references = placed(profiles, reference_band).select(*SCENE, "crs", F.col("grid").alias("reference"))
-    others = F.col("band") != reference_band
-    pairs = placed(profiles).where(others).join(references, [*SCENE, "crs"])
+    if reference_scene is None:
+        lines = lines.where(F.col("band") != reference_band)
+        pairs = placed(profiles).where(F.col("band") != reference_band).join(references, [*SCENE, "crs"])
+    else:
+        tile, time = F.lit(reference_scene[0]), F.lit(str(reference_scene[1])).cast("timestamp_ntz")
+        only_one = references.where((F.col("tile") == tile) & (F.col("acquired_at") == time)).drop(*SCENE)
+        pairs = placed(profiles).join(F.broadcast(only_one), "crs")
+
     rows = pairs.select(*RASTER, "grid", "reference", indexes_below("reference.height").alias("row_no"))
     requests = rows.withColumns({"output_row": F.col("row_no"), "row_no": row_holding(centre_y("reference"))})
     # Rows outside the source get distinct keys that match no line, so that they do not pile up in one task.
     requests = requests.withColumn("row_no", F.expr("coalesce(row_no, -1 - output_row)"))
-    sources = with_lines(requests, distinct_lines(lines.where(others & (F.col("row_no") >= 0))), LINE)
+    sources = with_lines(requests, distinct_lines(lines.where("row_no >= 0")), LINE)
     cells = sources.select("*", indexes_below("reference.width").alias("col_no"))
     value = F.get("cells", col_holding(centre_x("reference")))
     return cells.select(*RASTER, F.col("output_row").alias("row_no"), "col_no", value.alias("value"))
@@ -59,13 +63,14 @@ def stretch_blocks(blocks: DataFrame, threshold: float = STRETCH_THRESHOLD, as_i
     return blocks.withColumn("cells", F.transform("cells", lambda cell: stretch(cell, threshold, as_int)))
 
 
-def stretch_between_percentiles(lines: DataFrame, low: int = 2, high: int = 98) -> DataFrame:
+def stretch_between_percentiles(lines: DataFrame, low: int = 2, high: int = 98, edge: int = BLOCK_EDGE) -> DataFrame:
     """Every valid cell with a `brightness` from 1 to 255 between two percentiles of its own raster."""
-    bundles = line_bundles(lines)
-    limits = percentiles(bundle_cells(bundles), RASTER, {"low": low, "high": high})
-    cells = bundle_cells(with_summary(bundles, limits, (*RASTER, "bundle"))).where("value > 0")
+    blocks = pack_lines(lines, None, edge=edge)
+    # The limits come back per block, so they are joined where the blocks lie and the cells are shuffled once.
+    limits = spread(raster_percentiles(blocks, {"low": low, "high": high}), *RASTER, *BLOCK)
+    cells = unpack(blocks.join(limits.hint("shuffle_hash"), [*RASTER, *BLOCK], "left"), (*RASTER, "low", "high"))
     brightness = "IF(high = low, 128, 1 + int(254 * (least(greatest(value, low), high) - low) div (high - low)))"
-    return cells.selectExpr(*RASTER, *POSITION, f"{brightness} AS brightness")
+    return cells.where("value > 0").selectExpr(*RASTER, *POSITION, f"{brightness} AS brightness")
 
 
 def rgb_cells(lines: DataFrame, profiles: DataFrame, threshold: float = STRETCH_THRESHOLD) -> DataFrame:
@@ -73,7 +78,8 @@ def rgb_cells(lines: DataFrame, profiles: DataFrame, threshold: float = STRETCH_
     sizes = of_bands(profiles, RED).select(*SCENE, "width", "height")
     rows = within_profiles(sizes, scene_lines(lines, RGB_BANDS), SCENE_LINE, "left")
     cells = rows.select("*", indexes_below("width").alias("col_no"))
-    cells = cells.select(*SCENE, *POSITION, *(F.get(layer(band), "col_no").alias(name) for band, name in zip(RGB_BANDS, COLOURS)))
+    values = (F.get(layer(band), "col_no").alias(name) for band, name in zip(RGB_BANDS, COLOURS))
+    cells = cells.select(*SCENE, *POSITION, *values)
     return cells.withColumns({name: stretch(F.col(name), threshold) for name in COLOURS})
 
 
@@ -92,7 +98,8 @@ def rgb_blocks(blocks: DataFrame, threshold: float = STRETCH_THRESHOLD) -> DataF
         same_size = f"{name}.block_width = red.block_width AND {name}.block_height = red.block_height"
         return f"IF({same_size}, {name}.cells, transform(red.cells, (cell, i) -> {moved})) AS {name}"
 
-    return stacked.where("red IS NOT NULL").selectExpr(*SCENE, *BLOCK, "red.*", *map(on_red_block, COLOURS)).drop("cells")
+    pictures = stacked.where("red IS NOT NULL").selectExpr(*SCENE, *BLOCK, "red.*", *map(on_red_block, COLOURS))
+    return pictures.drop("cells")
 
 
 def spectral_indices(lines: DataFrame) -> DataFrame:

@@ -5,18 +5,22 @@ Blocks at the right and bottom edge are smaller. A block's size does not depend
 work on blocks is balanced however large a raster is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.cluster import spread
-from scenelake.functions.arrays import indexes_below
-from scenelake.keys import BLOCK, RASTER
+from scenelake.functions.arrays import cell_count, cell_sum, indexes_below, laid_out
+from scenelake.functions.spectral import layer
+from scenelake.keys import BLOCK, RASTER, SCENE
+from scenelake.operators.lines import of_bands
 
 BLOCK_EDGE = 128
 FRAME = (*BLOCK, "row_offset", "col_offset", "block_height", "block_width")
 
+_ONE_LAYER = {"cells": "true"}
+
 
 def block_frames(profiles: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
     """One row per block of each profile's `width` and `height`, with its `FRAME`."""
@@ -30,8 +34,8 @@ def with_frame(blocks: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
         "*",
         f"block_row * {edge} AS row_offset",
         f"block_col * {edge} AS col_offset",
-        f"least({edge}, height - block_row * {edge}) AS block_height",
-        f"least({edge}, width - block_col * {edge}) AS block_width",
+        f"int(least({edge}, height - block_row * {edge})) AS block_height",
+        f"int(least({edge}, width - block_col * {edge})) AS block_width",
     )
 
 
@@ -41,17 +45,35 @@ def pack_lines(
     """Turn scan lines into blocks with one shuffle; repeated lines count once.
 
     With `profiles`, every block of every profile is returned, empty ones too, and what lies beyond a
-    profile is dropped. Without, there are only blocks near cells, just large enough to hold them.
+    profile is dropped. Without, there are only the blocks that lines reach, and no larger than needed.
     `halo` adds a rim of that many cells from the neighbouring blocks to each side of `cells`.
     """
-    return _pack(lines.withColumn("col_no", F.lit(0)), profiles, keys, edge, halo)
+    return _pack(_as_runs(lines), profiles, keys, edge, halo, _ONE_LAYER)
 
 
 def pack_cells(
     cells: DataFrame, profiles: DataFrame | None, keys: Sequence[str] = RASTER, edge: int = BLOCK_EDGE, halo: int = 0
 ) -> DataFrame:
     """`pack_lines` for a table with one `value` per `row_no` and `col_no`."""
-    return _pack(cells.withColumn("cells", F.array("value")), profiles, keys, edge, halo)
+    return _pack(cells.withColumn("cells", F.array("value")), profiles, keys, edge, halo, _ONE_LAYER)
+
+
+def pack_bands(lines: DataFrame, bands: Sequence[str], edge: int = BLOCK_EDGE, halo: int = 0) -> DataFrame:
+    """`pack_lines` for whole scenes, without profiles: in place of `cells`, a block has an array per band."""
+    layers = {layer(band): f"band = '{band}'" for band in bands}
+    return _pack(_as_runs(of_bands(lines, *bands)), None, SCENE, edge, halo, layers)
+
+
+def distinct_cells(lines: DataFrame, keys: Sequence[str] = RASTER) -> DataFrame:
+    """Each cell of the lines once, as `row_no`, `col_no` and `value`; missing cells give no row.
+
+    The cells of a block stay in one task, so an aggregate over them shrinks before its shuffle.
+    """
+    blocks = _cut(_as_runs(lines), BLOCK_EDGE, 0).groupBy(*keys, *BLOCK).agg(F.collect_set("piece").alias("pieces"))
+    cells = blocks.select(*keys, *BLOCK, F.inline("pieces")).selectExpr("*", "posexplode(cells) AS (place, value)")
+    return cells.where("value IS NOT NULL").selectExpr(
+        *keys, f"block_row * {BLOCK_EDGE} + row AS row_no", f"block_col * {BLOCK_EDGE} + place AS col_no", "value"
+    )
 
 
 def unpack(blocks: DataFrame, keys: Sequence[str] = RASTER) -> DataFrame:
@@ -68,6 +90,11 @@ def position_at(place: str) -> tuple[Column, Column]:
     )
 
 
+def fill_missing(blocks: DataFrame, value: int = 0) -> DataFrame:
+    """Blocks with `value` for each missing cell, for readers that know no null."""
+    return blocks.withColumn("cells", F.transform("cells", lambda cell: F.coalesce(cell, F.lit(value))))
+
+
 def read_window(blocks: DataFrame, rows: range, cols: range, keys: Sequence[str] = RASTER) -> DataFrame:
     """The cells in a window of each raster, unpacking only the blocks that the window meets."""
     met = blocks.where(
@@ -78,42 +105,34 @@ def read_window(blocks: DataFrame, rows: range, cols: range, keys: Sequence[str]
     return unpack(met, keys).where(inside)
 
 
+def is_first_block() -> Column:
+    """True for exactly one block of each stored raster."""
+    return F.expr("block_row = 0 AND block_col = 0")
+
+
 def stored_profiles(blocks: DataFrame) -> DataFrame:
     """The profile of each stored raster; the cells are not read."""
-    return blocks.where("block_row = 0 AND block_col = 0").drop(*FRAME, "cells")
+    return blocks.where(is_first_block()).drop(*FRAME, "cells")
 
 
-def block_totals(blocks: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """`block_count`, `cell_count` and `cell_sum` per key; `more` aggregates may use `place` and `value`."""
-    cells = blocks.select(*keys, _places())
-    return cells.groupBy(*keys).agg(
-        F.expr("count_if(place = 0) AS block_count"),
-        F.expr("count(value) AS cell_count"),
-        F.expr("coalesce(sum(value), 0) AS cell_sum"),
-        *more,
+def block_totals(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`block_count`, `cell_count` and `cell_sum` per key."""
+    return blocks.groupBy(*keys).agg(
+        F.count("*").alias("block_count"),
+        F.sum(cell_count("cells")).alias("cell_count"),
+        F.sum(cell_sum("cells")).alias("cell_sum"),
     )
 
 
 def checksums(blocks: DataFrame, keys: Sequence[str] = RASTER) -> DataFrame:
     """Each block's size, `cell_count`, `cell_sum`, and a `weighted_sum` that changes if cells change places."""
-    weighted = F.expr("coalesce(sum(value * (place + 1L)), 0) AS weighted_sum")
-    totals = block_totals(blocks, (*keys, *BLOCK, "block_width", "block_height"), weighted).drop("block_count")
-    return totals.withColumnsRenamed({"block_width": "width", "block_height": "height"})
-
-
-def lay_out(blocks: DataFrame, size: str = "block_height * block_width") -> DataFrame:
-    """Replace `runs`, a sorted array of (start, cells), by `cells` of `size` elements with null between runs."""
-    element = blocks.schema["runs"].dataType.elementType["cells"].dataType.elementType.simpleString()
-
-    def nulls(count: str) -> str:
-        return f"array_repeat(CAST(NULL AS {element}), {count})"
-
-    # The runs and the gaps between them stay separate arrays until one `flatten` copies them in compiled code.
-    room = f"(coalesce(get(runs, i + 1).start, {size}) - run.start)"
-    fitted = f"IF(size(run.cells) > {room}, slice(run.cells, 1, {room}), run.cells)"
-    parts = f"flatten(transform(runs, (run, i) -> array({fitted}, {nulls(f'{room} - size(run.cells)')})))"
-    before = nulls(f"coalesce(get(runs, 0).start, {size})")
-    return blocks.withColumn("cells", F.expr(f"flatten(concat(array({before}), {parts}))")).drop("runs")
+    size = F.col("block_width").alias("width"), F.col("block_height").alias("height")
+    places = blocks.select("*", _places()).groupBy(*keys, *BLOCK, *size)
+    return places.agg(
+        F.expr("count(value) AS cell_count"),
+        F.expr("coalesce(sum(value), 0) AS cell_sum"),
+        F.expr("coalesce(sum(value * (place + 1L)), 0) AS weighted_sum"),
+    )
 
 
 def _places() -> Column:
@@ -121,45 +140,64 @@ def _places() -> Column:
     return F.posexplode_outer("cells").alias("place", "value")
 
 
-def _pack(runs: DataFrame, profiles: DataFrame | None, keys: Sequence[str], edge: int, halo: int) -> DataFrame:
-    if not 0 <= halo < edge:
-        raise ValueError(f"a block edge of {edge} cannot have a halo of {halo}")
+def _as_runs(lines: DataFrame) -> DataFrame:
+    """A run is a row's `cells` from `col_no` on."""
+    return lines.withColumn("col_no", F.lit(0))
+
+
+def _pack(
+    runs: DataFrame, profiles: DataFrame | None, keys: Sequence[str], edge: int, halo: int, layers: Mapping[str, str]
+) -> DataFrame:
+    """Blocks with one array for each of `layers`, made of the runs that meet its SQL condition."""
     block_keys = [*keys, *BLOCK]
-    pieces = _cut(runs, keys, edge, halo).groupBy(*block_keys).agg(F.sort_array(F.collect_set("piece")).alias("pieces"))
+    grouped = _cut(runs, edge, halo).groupBy(*block_keys)
+    pieces = [F.expr(f"sort_array(collect_set(IF({where}, piece, NULL))) AS {name}") for name, where in layers.items()]
     if profiles is None:
-        sized = pieces.selectExpr(
-            "*",
-            f"block_row * {edge} - {halo} + element_at(pieces, -1).row + 1 AS height",
-            f"block_col * {edge} - {halo} + array_max(transform(pieces, p -> p.col + size(p.cells))) AS width",
+        in_own_rows = f"piece.row >= {halo} AND piece.row < {edge + halo}"
+        in_own_cols = f"piece.col + size(piece.cells) > {halo} AND piece.col < {edge + halo}"
+        sized = grouped.agg(
+            *pieces,
+            F.expr(f"block_row * {edge}L - {halo} + max(piece.row) + 1 AS height"),
+            F.expr(f"block_col * {edge}L - {halo} + max(piece.col + size(piece.cells)) AS width"),
+            F.expr(f"any({in_own_rows} AND {in_own_cols}) AS more_than_halo"),
         )
-        blocks = with_frame(sized, edge).where("least(block_height, block_width) > 0")
+        blocks = with_frame(sized.where("more_than_halo").drop("more_than_halo"), edge)
     else:
-        blocks = spread(block_frames(profiles, edge), *block_keys).hint("shuffle_hash").join(pieces, block_keys, "left")
+        frames = spread(block_frames(profiles, edge), *block_keys)
+        blocks = frames.hint("shuffle_hash").join(grouped.agg(*pieces), block_keys, "left")
 
-    span = f"(block_width + {2 * halo})"
-    room = f"(width - col_offset + {halo} - p.col)"
-    inside = f"filter(coalesce(pieces, array()), p -> p.row < height - row_offset + {halo} AND {room} > 0)"
-    clipped = f"IF(size(p.cells) > {room}, slice(p.cells, 1, {room}), p.cells)"
-    runs = F.expr(f"transform({inside}, p -> named_struct('start', p.row * {span} + p.col, 'cells', {clipped}))")
-    packed = lay_out(blocks.withColumn("runs", runs).drop("pieces"), f"(block_height + {2 * halo}) * {span}")
-    return packed.drop("width", "height") if profiles is None else packed
+    size = f"(block_height + {2 * halo}) * (block_width + {2 * halo})"
+    clipped = blocks.withColumns({name: _clipped(name, halo) for name in layers})
+    dropped = (*layers, "width", "height") if profiles is None else layers
+    return clipped.select(*clipped.drop(*dropped).columns, *(laid_out(name, size).alias(name) for name in layers))
 
 
-def _cut(runs: DataFrame, keys: Sequence[str], edge: int, halo: int) -> DataFrame:
-    """Cut runs of cells at block borders into a `piece` (row, col, cells) per block, counted from its halo."""
+def _cut(runs: DataFrame, edge: int, halo: int) -> DataFrame:
+    """Cut runs at block borders into a `piece` (row, col, cells) per block, counted from its halo."""
+    if not 0 <= halo < edge:
+        raise ValueError(f"a block edge of {edge} cannot have a halo of {halo}")
 
-    def blocks_between(first: str, last: str) -> str:
-        return f"explode(sequence(int(floor(({first} - {halo}L) / {edge})), int(floor(({last} + {halo}L) / {edge}))))"
+    def blocks_between(first: str, last: str) -> Column:
+        return F.expr(f"explode(sequence(int(floor(({first}) / {edge})), int(floor(({last}) / {edge}))))")
 
-    by_row = runs.where("size(cells) > 0").selectExpr("*", f"{blocks_between('row_no', 'row_no')} AS block_row")
-    by_block = by_row.selectExpr("*", f"{blocks_between('col_no', 'col_no + size(cells) - 1')} AS block_col")
+    block_rows = blocks_between(f"row_no - {halo}L", f"row_no + {halo}L")
+    block_cols = blocks_between(f"greatest(0, col_no - {halo})", f"col_no + size(cells) - 1 + {halo}")
+    by_block = runs.where("size(cells) > 0").withColumn("block_row", block_rows).withColumn("block_col", block_cols)
     left = f"(block_col * {edge} - {halo})"
     first = f"greatest(col_no, {left})"
     return by_block.selectExpr(
-        *keys,
-        *BLOCK,
+        "*",
         f"""named_struct(
-            'row', row_no - block_row * {edge} + {halo},
+            'row', int(row_no - block_row * {edge}L + {halo}),
             'col', {first} - {left},
             'cells', slice(cells, {first} - col_no + 1, {left} + {edge + 2 * halo} - {first})) AS piece""",
     )
+
+
+def _clipped(pieces: str, halo: int) -> Column:
+    """A block's pieces without what lies beyond its raster, as (start, cells) for `laid_out`."""
+    room = f"int(width - col_offset + {halo} - piece.col)"
+    inside = f"filter(coalesce({pieces}, array()), piece -> piece.row < height - row_offset + {halo} AND {room} > 0)"
+    start = f"piece.row * (block_width + {2 * halo}) + piece.col"
+    cells = f"IF(size(piece.cells) > {room}, slice(piece.cells, 1, {room}), piece.cells)"
+    return F.expr(f"transform({inside}, piece -> named_struct('start', {start}, 'cells', {cells}))")

@@ -27,7 +27,8 @@ def join_overlapping(left: DataFrame, left_box: str, right: DataFrame, right_box
     """
     left, right = _with_home(left, left_box, 0), materialize(_with_home(right, right_box, 1))
     homes = [home for (home,) in left.select("home").union(right.select("home")).distinct().collect()]
-    pairs = look_up(_in_bins(left, left_box, homes), _in_bins(right, right_box, homes), _BIN, spread_by=left.drop("home").columns)
+    left_bins, right_bins = _in_bins(left, left_box, homes), _in_bins(right, right_box, homes)
+    pairs = look_up(left_bins, right_bins, _BIN, spread_by=left.drop("home").columns)
     west, south = (f"greatest({left_box}.{side}, {right_box}.{side})" for side in ("west", "south"))
     east, north = (f"least({left_box}.{side}, {right_box}.{side})" for side in ("east", "north"))
     # Of the bins that two boxes share, only the one with their overlap's south-west corner reports them.

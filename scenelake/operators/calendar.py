@@ -22,9 +22,11 @@ def scene_calendar(rows: DataFrame) -> DataFrame:
         (F.sum("scenes").over(by_day) - F.col("scenes")).alias("scenes_before"),
         F.lag("last").over(by_day).alias("last_before"),
     )
-    pairs = F.expr("arrays_zip(times, slice(array_prepend(times, last_before), 1, size(times)))")
-    scenes = days.join(earlier, ["tile", "day"]).select("tile", "scenes_before", F.posexplode(pairs))
-    return scenes.selectExpr("tile", "col.times AS acquired_at", "scenes_before + pos AS scene_no", "col['1'] AS previous_at")
+    shifted = days.join(earlier, ["tile", "day"]).withColumns(
+        {"acquired_at": F.col("times"), "previous_at": F.expr("slice(array(last_before) || times, 1, size(times))")}
+    )
+    scenes = shifted.select("tile", "scenes_before", F.posexplode(F.arrays_zip("acquired_at", "previous_at")))
+    return scenes.selectExpr("tile", "col.acquired_at", "scenes_before + pos AS scene_no", "col.previous_at")
 
 
 def revisit_gaps(scenes: DataFrame) -> DataFrame:

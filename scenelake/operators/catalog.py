@@ -13,7 +13,7 @@ from scenelake.functions.georeference import GEOGRAPHIC_CRS
 from scenelake.functions.names import DELIVERY_CRS, acquisition_time, matches_scheme, name_fields, tile_crs
 from scenelake.functions.paths import join_path, output_name
 from scenelake.functions.spectral import RGB_BANDS
-from scenelake.functions.times import to_instant, to_utc_clock
+from scenelake.functions.times import name_stamp, to_instant, to_utc_clock
 from scenelake.keys import RASTER
 from scenelake.operators.lines import of_bands
 
@@ -32,7 +32,9 @@ def well_formed(files: DataFrame, name: Column | None = None, suffix: str = "jp2
     return with_name_fields(files, name, suffix).where("acquired_at IS NOT NULL")
 
 
-def parse_names(files: DataFrame, crs: str = DELIVERY_CRS, crs_from_tile: bool = False, strict: bool = False) -> DataFrame:
+def parse_names(
+    files: DataFrame, crs: str = DELIVERY_CRS, crs_from_tile: bool = False, strict: bool = False
+) -> DataFrame:
     """Add `tile`, `timestamp`, `band`, `resolution` and `crs` from `file_name`.
 
     `crs` is the declared one, or the one that the tile name implies if `crs_from_tile` is set.
@@ -108,7 +110,7 @@ def gold_rows(members: DataFrame, location: str, keys: Sequence[str] = ("tile",)
     pictures = members.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(layer, path, copies))) AS members"))
     name = F.col("tile")
     if "timestamp" in keys:
-        name = F.concat_ws("_", name, F.translate(to_utc_clock(F.col("timestamp")).cast("string"), " -:", "T"))
+        name = F.concat_ws("_", name, name_stamp(to_utc_clock(F.col("timestamp"))))
     paths = F.expr("flatten(transform(members, member -> array_repeat(member.path, int(member.copies))))")
     if strict:
         doubled = F.expr("size(array_distinct(members.layer)) < size(members) OR array_max(members.copies) > 1")
@@ -130,6 +132,11 @@ def bronze_images(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("acquired_at", to_utc_clock(F.col("timestamp")))
 
 
+def listed_profiles(bronze: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profiles that at least one bronze row names."""
+    return profiles.join(bronze_images(bronze).select(*IMAGE).distinct(), list(IMAGE), "left_semi")
+
+
 def silver_images(silver: DataFrame) -> DataFrame:
     """Silver rows with the `IMAGE` columns; time and resolution survive only in the file name."""
     fields = F.when(F.col("tile").isNotNull(), name_fields(F.col("silver_storage_filename")))

@@ -12,7 +12,9 @@ from scenelake.cluster import materialize
 EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, scope: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, scope: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """`component`, the smallest node it is connected to, for each `node` of the edges (`node`, `other`).
 
     Each value of the `scope` columns is a graph of its own. A graph with more than `edges_per_task`
@@ -46,7 +48,8 @@ def _components(edges: DataFrame, scope: list[str], edges_per_task: int, seed: i
 
     # Every node joins the member of its neighbourhood that comes first in a pseudo-random order.
     near = edges.selectExpr(*scope, "stack(4, node, node, node, other, other, node, other, other) AS (node, near)")
-    leaders = materialize(near.groupBy(*scope, "node").agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("leader")))
+    leader = F.min_by("near", F.xxhash64("near", F.lit(seed)))
+    leaders = materialize(near.groupBy(*scope, "node").agg(leader.alias("leader")))
     shrunk = (
         edges.join(leaders, [*scope, "node"])
         .join(leaders.toDF(*scope, "other", "other_leader"), [*scope, "other"])
@@ -55,8 +58,8 @@ def _components(edges: DataFrame, scope: list[str], edges_per_task: int, seed: i
         .distinct()
     )
     joined = _components(shrunk, scope, edges_per_task, seed + 1).toDF(*scope, "leader", "label")
-    members = leaders.join(joined, [*scope, "leader"], "left").selectExpr(*scope, "node", "coalesce(label, leader) AS label")
-    members = materialize(members)
+    members = leaders.join(joined, [*scope, "leader"], "left")
+    members = materialize(members.selectExpr(*scope, "node", "coalesce(label, leader) AS label"))
     smallest = members.groupBy(*scope, "label").agg(F.min("node").alias("component"))
     return members.join(smallest, [*scope, "label"]).drop("label")
 
@@ -67,4 +70,5 @@ def _label_graph(edges: pa.Table) -> pa.Table:
     roots = smallest_connected(nodes.size, *numbers.reshape(2, -1))
     scope = edges.drop_columns(["node", "other"])
     columns = {name: scope[name].take(np.zeros(nodes.size, np.int64)) for name in scope.column_names}
-    return pa.table(columns | {"node": pa.array(nodes, edges["node"].type), "component": pa.array(nodes[roots], edges["node"].type)})
+    nodes = pa.array(nodes, edges["node"].type)
+    return pa.table(columns | {"node": nodes, "component": nodes.take(roots)})

@@ -43,7 +43,9 @@ def name_collisions(files: DataFrame) -> DataFrame:
         sources.select("prefix", "file_name")
         .distinct()
         .groupBy(output_name(F.col("file_name")).alias("bronze_storage_filename"))
-        .agg(F.count("*").alias("source_count"), F.min(source).alias("first_source"), F.max(source).alias("last_source"))
+        .agg(
+            F.count("*").alias("source_count"), F.min(source).alias("first_source"), F.max(source).alias("last_source")
+        )
         .where("source_count > 1")
     )
 
@@ -52,7 +54,10 @@ def rgb_files(files: DataFrame, location: str) -> DataFrame:
     """Per delivery, the red, green and blue file in `location`, and whether a band is absent or doubled."""
     visible = of_bands(delivered_bands(files), *RGB_BANDS)
     visible = visible.withColumn("path", join_path(location, output_name(F.col("file_name"))))
-    paths = (F.expr(f"min(IF(band = '{band}', path, NULL)) AS {colour}_path") for band, colour in zip(RGB_BANDS, COLOURS))
+    paths = (
+        F.min(F.when(F.col("band") == band, F.col("path"))).alias(f"{colour}_path")
+        for band, colour in zip(RGB_BANDS, COLOURS)
+    )
     status = F.expr(
         """CASE WHEN red_path IS NULL OR green_path IS NULL OR blue_path IS NULL THEN 'incomplete'
                 WHEN file_count > 3 THEN 'duplicate' ELSE 'complete' END"""
@@ -83,7 +88,8 @@ def completeness(files: DataFrame, band_specs: DataFrame) -> DataFrame:
 def decode_backlog(files: DataFrame, profiles: DataFrame) -> DataFrame:
     """Images that are listed but not decoded, or decoded but not listed."""
     mentions = well_formed(files).selectExpr(*IMAGE, "true AS listed").union(profiles.selectExpr(*IMAGE, "false"))
-    images = mentions.groupBy(*IMAGE).agg(F.count_if("listed").alias("file_count"), F.expr("any(NOT listed) AS decoded"))
+    decoded = F.bool_or(~F.col("listed"))
+    images = mentions.groupBy(*IMAGE).agg(F.count_if("listed").alias("file_count"), decoded.alias("decoded"))
     return images.where("file_count = 0 OR NOT decoded").selectExpr(
         *IMAGE, "IF(decoded, 'not_listed', 'not_decoded') AS status", "file_count"
     )

@@ -46,7 +46,8 @@ def fill_gaps(lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) ->
 
 def _grow(blocks: DataFrame) -> DataFrame:
     adds = f"cells array<int>, filled {_FILLS}, rim {_FILLS}, exposed boolean, changed boolean"
-    return materialize(map_rows(blocks.select(*_BLOCK_COLUMNS, "cells", "heard", "rim"), _grow_block, _BLOCK_COLUMNS, adds))
+    informed = blocks.select(*_BLOCK_COLUMNS, "cells", "heard", "rim")
+    return materialize(map_rows(informed, _grow_block, _BLOCK_COLUMNS, adds))
 
 
 def _news(state: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
 """The geometry of placed rasters: their distinct grids, footprints and output grids in degrees.
 
 All bands and dates of a tile normally share one grid. Geometry is therefore worked out once per
-distinct grid and handed back to the rasters by a salted join.
+distinct grid and handed back to the rasters by a join that is safe for busy tiles.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.cluster import spread
 from scenelake.functions.arrays import indexes_below
 from scenelake.functions.georeference import grid_of_profile, is_placed
 from scenelake.functions.utm import with_degrees
 from scenelake.keys import RASTER
+from scenelake.operators.joins import look_up
 from scenelake.operators.lines import of_bands
 
 GRID = ("tile", "grid_id")
@@ -20,8 +24,6 @@ _STEPS = [step / 20 for step in range(20)]
 RIM_ACROSS = [*_STEPS, *[1.0] * 20, *(1 - step for step in _STEPS), *[0.0] * 20]
 RIM_DOWN = RIM_ACROSS[60:] + RIM_ACROSS[:60]
 
-_SALTS = 64
-
 
 def placed(profiles: DataFrame, band: str | None = None) -> DataFrame:
     """The placed profiles, of one band if given, with their `grid` and its `grid_id` within the tile."""
@@ -37,18 +39,16 @@ def latest_placed(profiles: DataFrame, band: str) -> DataFrame:
 
 
 def distinct_grids(rasters: DataFrame) -> DataFrame:
-    """One row per grid of `placed` rasters; `salts` must be passed on to `for_each_raster`."""
-    return rasters.groupBy(*GRID).agg(F.first("grid").alias("grid"), F.collect_set(_salt()).alias("salts"))
+    """One row per grid of `placed` rasters."""
+    return rasters.select(*GRID, "grid").dropDuplicates(list(GRID))
 
 
-def for_each_raster(findings: DataFrame, rasters: DataFrame) -> DataFrame:
+def for_each_raster(findings: DataFrame, rasters: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Repeat rows derived from `distinct_grids` for each raster on their grid.
 
-    The dates of a grid are spread over salts, and a finding is copied only to salts that are in use.
+    The columns `spread_by` tell the findings on one grid apart, so that a crowded grid is shared among tasks.
     """
-    salted = findings.withColumn("salt", F.explode("salts")).drop("salts")
-    members = rasters.select(*RASTER, "grid_id", _salt().alias("salt"))
-    return members.join(salted, [*GRID, "salt"]).drop("salt")
+    return look_up(spread(findings, *spread_by), rasters.select(*RASTER, "grid_id"), GRID, spread_by)
 
 
 def with_footprint(grids: DataFrame, grid: str = "grid") -> DataFrame:
@@ -82,7 +82,7 @@ def output_grids(profiles: DataFrame) -> DataFrame:
     rasters = placed(profiles)
     boxes = with_footprint(distinct_grids(rasters)).select("*", "box.*")
     sized = boxes.withColumn("cell_size", F.expr("hypot(east - west, north - south) / hypot(grid.width, grid.height)"))
-    return for_each_raster(sized, rasters).selectExpr(
+    return for_each_raster(sized, rasters, GRID).selectExpr(
         *RASTER,
         "box.*",
         "cell_size",
@@ -91,9 +91,5 @@ def output_grids(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _salt() -> Column:
-    return F.pmod(F.xxhash64("acquired_at"), F.lit(_SALTS)).cast("int")
-
-
 def _array_of(numbers: list[float]) -> str:
     return f"array({', '.join(f'{number!r}D' for number in numbers)})"

@@ -13,19 +13,25 @@ from scenelake.limits import BROADCAST_ROWS, ROWS_PER_KEY
 _HOT_KEYS = 10_000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if it is counted to be small, and for a sort-merge join if not.
 
     Deciding before the join starts spares the other side, usually cell data, its shuffle.
     """
-    return F.broadcast(table) if _is_small(table) else table.hint("merge")
+    return F.broadcast(table) if _is_small(table, row_count) else table.hint("merge")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Inner join with a narrow `table`: by broadcast if it is counted to be small, else as `join_salted`."""
+    """Inner join with a narrow `table`, in which a key may hold any share of either side.
+
+    The table is broadcast if it is counted to be small. If not, both sides are salted as in `join_salted`.
+    """
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys))
-    return join_salted(rows, table, keys, spread_by)
+    hot_in_rows, hot_in_table = _hot_keys(rows, keys), _hot_keys(table, keys)
+    rows, table = _salt(rows, table, hot_in_rows, spread_by, "row_salt")
+    table, rows = _salt(table, rows, hot_in_table, table.columns, "table_salt")
+    return rows.join(table.hint("merge"), [*keys, "row_salt", "table_salt"]).drop("row_salt", "table_salt")
 
 
 def join_salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -34,19 +40,27 @@ def join_salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str], sprea
     The keys are counted first. The rows of a hot key are dealt over several tasks by the columns
     `spread_by`, and only that key's partners are copied to each of them.
     """
-    keys, rows_per_key = list(keys), ROWS_PER_KEY.of(rows)
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > rows_per_key)
-    if crowded.isEmpty():
-        return rows.join(partners.hint("merge"), keys)
+    rows, partners = _salt(rows, partners, _hot_keys(rows, keys), spread_by, "salt")
+    return rows.join(partners.hint("merge"), [*keys, "salt"]).drop("salt")
+
 
-    shares = F.least(F.ceil(F.col("count") / rows_per_key), F.lit(parallelism(rows.sparkSession)))
-    hottest = crowded.orderBy(F.desc("count")).limit(_HOT_KEYS).select(*keys, shares.alias("shares"))
-    hot = F.broadcast(materialize(hottest))
-    shares = F.coalesce("shares", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("share", F.pmod(F.xxhash64(*spread_by), shares))
-    copied = partners.join(hot, keys, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "share"]).drop("share", "shares")
+def _is_small(table: DataFrame, row_count: int | None = None) -> bool:
+    return (table.count() if row_count is None else row_count) <= BROADCAST_ROWS.of(table)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and the number of `salts` that each needs."""
+    rows_per_key = ROWS_PER_KEY.of(rows)
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > rows_per_key)
+    salts = F.least(F.ceil(F.col("count") / rows_per_key), F.lit(parallelism(rows.sparkSession)))
+    return materialize(crowded.orderBy(F.desc("count")).limit(_HOT_KEYS).select(*keys, salts.alias("salts")))
 
 
-def _is_small(table: DataFrame) -> bool:
-    return table.count() <= BROADCAST_ROWS.of(table)
+def _salt(
+    dealt: DataFrame, copied: DataFrame, hot: DataFrame, spread_by: Sequence[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of `dealt` one of its key's salts, and repeat each row of `copied` for all of them."""
+    keys, salts = hot.drop("salts").columns, F.coalesce("salts", F.lit(1))
+    dealt = dealt.join(F.broadcast(hot), keys, "left").withColumn(name, F.pmod(F.xxhash64(*spread_by), salts))
+    copied = copied.join(F.broadcast(hot), keys, "left").withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("salts"), copied.drop("salts")

@@ -2,7 +2,7 @@
 
 Spark cuts, shuffles and orders the work; a *kernel* sees one block, or one sorted group, at a time.
 Rows travel in Arrow batches. A kernel gets named tuples, in which arrays of numbers are numpy arrays
-with `MISSING` for null, and yields dicts of the same kind.
+with `MISSING` for null and times are microseconds, and yields dicts of the same kind.
 """
 
 from collections import namedtuple
@@ -11,19 +11,21 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scenelake.cluster import spread
 
+Kernel = Callable[..., Iterable[dict]]
+
 MISSING = np.iinfo(np.int32).min
 
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 1 << 10
 
 
-def map_rows(rows: DataFrame, kernel: Callable[..., Iterable[dict]], keep: Sequence[str], adds: str) -> DataFrame:
+def map_rows(rows: DataFrame, kernel: Kernel, keep: Sequence[str], adds: str) -> DataFrame:
     """Call `kernel(row)` for each row; each dict it yields gives the `keep` columns and those of the DDL `adds`."""
 
     def run(records: Iterator[tuple]) -> Iterator[dict]:
@@ -36,7 +38,7 @@ def map_rows(rows: DataFrame, kernel: Callable[..., Iterable[dict]], keep: Seque
 
 
 def map_groups(
-    rows: DataFrame, kernel: Callable[..., Iterable[dict]], keys: Sequence[str], adds: str, order: Sequence[str] = ()
+    rows: DataFrame, kernel: Kernel, keys: Sequence[str], adds: str, order: Sequence[str | Column] = ()
 ) -> DataFrame:
     """Call `kernel(records)` with an iterator over each group, sorted by `order`; the keys are kept.
 
@@ -84,7 +86,8 @@ def _from_arrow(column: pa.Array) -> list:
         elements, offsets = _to_numpy(column.values), column.offsets.to_pylist()
         values = (elements[start:stop] for start, stop in zip(offsets, offsets[1:]))
     else:
-        return column.to_pylist()
+        plain = column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+        return plain.to_pylist() if plain.null_count else plain.to_numpy(zero_copy_only=False).tolist()
     if not column.null_count:
         return list(values)
     return [value if valid else None for value, valid in zip(values, column.is_valid().to_pylist())]
@@ -123,6 +126,7 @@ def _to_arrow(values: list, kind: pa.DataType) -> pa.Array:
 
 def _from_numpy(elements: np.ndarray, kind: pa.DataType) -> pa.Array:
     if pa.types.is_struct(kind):
-        return pa.StructArray.from_arrays([_from_numpy(column, field.type) for column, field in zip(elements.T, kind)], fields=list(kind))
+        fields = [_from_numpy(column, field.type) for column, field in zip(elements.T, kind)]
+        return pa.StructArray.from_arrays(fields, fields=list(kind))
     missing = elements == MISSING
     return pa.array(elements.astype(kind.to_pandas_dtype(), copy=False), mask=missing if missing.any() else None)

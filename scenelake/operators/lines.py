@@ -1,8 +1,8 @@
 """Scan lines: rasters as one array of cells per row.
 
 Cells cross the network packed in arrays and become rows of their own only after the last shuffle
-that needs them. Every shuffle key holds a row number or a range of them, so neither a tile with very
-many scenes nor one very large raster ends up in a single task.
+that needs them. Every shuffle key holds a row number, so neither a tile with very many scenes nor one
+very large raster ends up in a single task. Repeats of a line are merged before they are shuffled.
 """
 
 from collections.abc import Sequence
@@ -14,11 +14,9 @@ from pyspark.sql.types import ArrayType
 from scenelake.cluster import spread
 from scenelake.functions.arrays import indexes_below
 from scenelake.functions.spectral import CLASS_BAND, VEGETATION_BANDS, all_valid, is_clear, layer
-from scenelake.keys import LINE, RASTER, SCENE, SCENE_LINE
+from scenelake.keys import LINE, SCENE, SCENE_LINE
 from scenelake.operators.joins import broadcast_if_small
 
-BUNDLE_ROWS = 64
-
 
 def of_bands(frame: DataFrame, *bands: str) -> DataFrame:
     """The rows of the given bands."""
@@ -26,13 +24,18 @@ def of_bands(frame: DataFrame, *bands: str) -> DataFrame:
 
 
 def of_kind(frame: DataFrame, band_specs: DataFrame, kind: str = "reflectance") -> DataFrame:
-    """The rows whose band is of `kind`. `band_specs` has a row per sensor band and is broadcast."""
+    """The rows whose band is of `kind`. `band_specs` has just a row per sensor band, and is broadcast."""
     return frame.join(F.broadcast(band_specs.where(F.col("kind") == kind)), "band", "left_semi").select(frame.columns)
 
 
 def of_scenes(frame: DataFrame, scenes: DataFrame, keys: Sequence[str] = SCENE) -> DataFrame:
-    """The rows of the given scenes, picked before any shuffle if those are few enough."""
-    return frame.join(broadcast_if_small(scenes.select(*keys)), list(keys), "left_semi")
+    """The rows of the given scenes, picked before any shuffle if those are few enough.
+
+    Their time span is passed on as a filter, so an archive that is partitioned by time is read only there.
+    """
+    count, first, last = scenes.selectExpr("count(*)", "string(min(acquired_at))", "string(max(acquired_at))").first()
+    in_span = F.col("acquired_at").between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
+    return frame.where(in_span).join(broadcast_if_small(scenes.select(*keys), count), list(keys), "left_semi")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -40,35 +43,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE))
 
 
-def line_bundles(lines: DataFrame, rows: int = BUNDLE_ROWS, halo: int = 0) -> DataFrame:
-    """The distinct lines of each raster, `rows` at a time, as an array `lines` of (row_no, cells).
-
-    `halo` further lines on either side are repeated from the neighbouring bundles.
-    """
-    bundle = F.expr(f"explode(sequence(floor((row_no - {halo}L) / {rows}), floor((row_no + {halo}L) / {rows})))")
-    members = lines.select(*RASTER, bundle.alias("bundle"), F.struct("row_no", "cells").alias("line"))
-    return members.groupBy(*RASTER, "bundle").agg(F.collect_set("line").alias("lines"))
-
-
-def bundle_cells(bundles: DataFrame) -> DataFrame:
-    """One row with `row_no`, `col_no` and `value` per cell of `line_bundles`."""
-    return line_cells(bundles.select("*", F.inline("lines")).drop("lines"))
-
-
-def line_cells(lines: DataFrame) -> DataFrame:
-    """One row with `col_no` and `value` per cell of the lines; missing cells give none."""
-    cells = lines.select("*", F.posexplode("cells").alias("col_no", "value")).drop("cells")
-    return cells.where(F.col("value").isNotNull())
-
-
-def distinct_cells(lines: DataFrame) -> DataFrame:
-    """Each cell once. Neighbouring lines stay in one task, so aggregates shrink before their shuffle."""
-    return bundle_cells(line_bundles(lines)).drop("bundle")
-
-
 def scene_lines(lines: DataFrame, bands: Sequence[str]) -> DataFrame:
     """One row per scene and row number, with an array per band; repeated lines count once."""
-    arrays = [F.expr(f"first(IF(band = '{band}', cells, NULL), true)").alias(layer(band)) for band in bands]
+    arrays = [F.expr(f"first(cells) FILTER (WHERE band = '{band}')").alias(layer(band)) for band in bands]
     return of_bands(lines, *bands).groupBy(*SCENE_LINE).agg(*arrays)
 
 
@@ -106,7 +83,7 @@ def with_lines(requests: DataFrame, lines: DataFrame, keys: Sequence[str], how:
 
 
 def with_summary(lines: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give lines or bundles, unique in `keys`, the columns of a `summary` that has all keys but the last.
+    """Give lines, unique in `keys`, the columns of a `summary` that has all keys but the last, `row_no`.
 
     The summary is fanned out over the bare keys and then joined where the lines lie, so the cells
     are not shuffled again, and never by a key as coarse as a raster.

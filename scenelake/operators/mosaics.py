@@ -20,7 +20,9 @@ from scenelake.operators.grids import GRID, distinct_grids, latest_placed, place
 from scenelake.operators.lines import of_scenes, scene_lines, with_lines, within_profiles
 from scenelake.operators.time_series import latest_clear
 
+MAP_TILE = ("zoom", "map_x", "map_y")
 MAP_TILE_PIXELS = 256
+ZOOMS = (9, 10, 11)
 
 
 @dataclass(frozen=True)
@@ -54,31 +56,42 @@ class GlobalGrid:
         return (col + 0.5) / self.columns * 360 - 180, lat
 
 
+def newest_first() -> list[Column]:
+    """The order in which scenes win a cell of a mosaic: the latest, and of those the smallest tile."""
+    return [F.desc("acquired_at"), F.asc("tile")]
+
+
 def latest_clear_mosaic(lines: DataFrame, profiles: DataFrame, cell_size: float = 0.0005) -> DataFrame:
     """For each cell of a global grid in degrees, the latest clear true-colour observation of any tile."""
-    rasters = placed(profiles, RED)
-    stacked = within_profiles(rasters.select(*SCENE, "grid_id", "height"), scene_lines(lines, (CLASS_BAND, *RGB_BANDS)), SCENE_LINE)
-    lookups = _lookups(with_search_box(distinct_grids(rasters).drop("salts")), GlobalGrid(F.lit(round(360 / cell_size))))
-    offers = lookups.join(latest_clear(stacked, ["grid_id"], rasters).hint("merge"), [*GRID, *POSITION])
-    return _newest(offers).select("grid_row", "grid_col", *SCENE, *RGB_LAYERS)
+    rasters, stacked = placed(profiles, RED), scene_lines(lines, (CLASS_BAND, *RGB_BANDS))
+    on_grids = within_profiles(rasters.select(*SCENE, "grid_id", "height"), stacked, SCENE_LINE)
+    lookups = _lookups(with_search_box(distinct_grids(rasters)), GlobalGrid(F.lit(round(360 / cell_size))))
+    offers = lookups.join(latest_clear(on_grids, ["grid_id"], rasters).hint("merge"), [*POSITION, *GRID])
+    return _winners(offers, "grid_col", "grid_row").select("grid_row", "grid_col", *SCENE, *RGB_LAYERS)
 
 
-def web_map_pixels(lines: DataFrame, profiles: DataFrame, zooms: Sequence[int] = (9, 10, 11)) -> DataFrame:
-    """The coloured pixels of a web map of each tile's latest scene: their map tile, `place` in it and colours."""
+def web_map_offers(lines: DataFrame, profiles: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+    """The web map pixels that each tile's latest scene can colour: their `MAP_TILE`, `place` in it and colours."""
     latest = latest_placed(profiles, RED).select(*SCENE, "grid")
     sources = with_search_box(latest).withColumn("zoom", F.explode(F.lit(list(zooms))))
     lookups = _lookups(sources, GlobalGrid(F.expr(f"shiftleft({MAP_TILE_PIXELS}L, zoom)"), mercator=True))
     rows = with_lines(lookups, scene_lines(of_scenes(lines, latest), RGB_BANDS), SCENE_LINE, "inner")
     offers = rows.withColumns({name: F.get(name, "col_no") for name in RGB_LAYERS}).where(all_valid(*RGB_BANDS))
-    return _newest(offers, "zoom").select(
+    return offers.select(
         "zoom",
         F.expr(f"int(grid_col div {MAP_TILE_PIXELS}) AS map_x"),
         F.expr(f"int(grid_row div {MAP_TILE_PIXELS}) AS map_y"),
         F.expr(f"grid_row % {MAP_TILE_PIXELS} * {MAP_TILE_PIXELS} + grid_col % {MAP_TILE_PIXELS} AS place"),
         *(stretch(F.col(name), as_int=True).alias(colour) for name, colour in zip(RGB_LAYERS, COLOURS)),
+        *SCENE,
     )
 
 
+def web_map_pixels(lines: DataFrame, profiles: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+    """The web map as a table with one row per coloured pixel."""
+    return _winners(web_map_offers(lines, profiles, zooms), *MAP_TILE, "place").drop(*SCENE)
+
+
 def _lookups(sources: DataFrame, target: GlobalGrid) -> DataFrame:
     """For each target cell (`grid_row`, `grid_col`) whose centre lies on a source grid, the position holding it."""
     box = F.col("box")
@@ -92,7 +105,7 @@ def _lookups(sources: DataFrame, target: GlobalGrid) -> DataFrame:
     return held.dropna(subset=POSITION).drop("grid", "box", "x", "y")
 
 
-def _newest(offers: DataFrame, *keys: str) -> DataFrame:
-    """The latest offer for each target cell, from the smallest tile on ties."""
-    ranking = Window.partitionBy(*keys, "grid_row", "grid_col").orderBy(F.desc("acquired_at"), "tile")
-    return offers.withColumn("rank", F.row_number().over(ranking)).where("rank = 1")
+def _winners(offers: DataFrame, *cell: str) -> DataFrame:
+    """The winning offer for each target cell. Spark drops losers before the shuffle as well as after it."""
+    rank = F.row_number().over(Window.partitionBy(*cell).orderBy(*newest_first()))
+    return offers.withColumn("rank", rank).where("rank = 1").drop("rank")

@@ -1,128 +1,52 @@
-"""Values that depend on other positions of the same raster: focal filters and distances."""
+"""Focal filters: values from the 3 by 3 window around each cell. A halo around each block avoids seams."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import CLASS_BAND, CLEAR_CLASSES, CLOUD_CLASSES, SHADOW
-from scenelake.keys import LINE, POSITION, RASTER, SCENE, SCENE_LINE
-from scenelake.operators.kernels import MISSING, map_groups
-from scenelake.operators.lines import BUNDLE_ROWS, distinct_lines, line_bundles, of_bands, with_summary
+from scenelake.cluster import computed_once
+from scenelake.functions.arrays import indexes_below, median_of_sorted
+from scenelake.keys import POSITION, RASTER
+from scenelake.operators.blocks import BLOCK_EDGE, pack_lines
 
-_OBSCURED = (SHADOW, *CLOUD_CLASSES)
-_FAR = np.iinfo(np.int32).max
-_RESULTS_PER_ROW = 1 << 14
+# The cells of a window by compass direction, with their row and column in it.
+_WINDOW = {name: divmod(place, 3) for place, name in enumerate(("nw", "n", "ne", "w", "centre", "e", "sw", "s", "se"))}
 
 
-def focal_filters(lines: DataFrame) -> DataFrame:
-    """For every valid cell: count, mean and median of the valid cells in its 3 by 3 window, and its Sobel edge strength.
+def focal_filters(lines: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
+    """For every valid cell: count, mean and median of its window's valid cells, and the Sobel `edge_strength`.
 
     The edge strength is null unless all nine cells are valid.
     """
-    bundles = line_bundles(lines, halo=1).withColumn("lines", F.sort_array("lines"))
-
-    def neighbour(step: int) -> str:
-        return f"IF(get(lines, pos + {step}).row_no = col.row_no + {step}L, get(lines, pos + {step}).cells, NULL)"
-
-    rows = bundles.select("*", F.posexplode("lines")).where(f"bundle = floor(col.row_no / {BUNDLE_ROWS})")
-    rows = rows.selectExpr(*RASTER, "col.row_no", f"{neighbour(-1)} AS top", "col.cells AS middle", f"{neighbour(1)} AS bottom")
-    window = {
-        f"{line}_{side}": f"IF(get({line}, col_no + {step}) > 0, get({line}, col_no + {step}), NULL)"
-        for line in ("top", "middle", "bottom")
-        for side, step in (("left", -1), ("centre", 0), ("right", 1))
-    }
-    cells = rows.select("*", F.posexplode("middle").alias("col_no", "value")).where("value > 0")
-    cells = cells.selectExpr(*RASTER, *POSITION, *(f"{value} AS {name}" for name, value in window.items()))
-    rightwards = "top_right + 2 * middle_right + bottom_right - top_left - 2 * middle_left - bottom_left"
-    downwards = "bottom_left + 2 * bottom_centre + bottom_right - top_left - 2 * top_centre - top_right"
-    filled = [f"coalesce({name}, 0)" for name in window]
-    measured = cells.selectExpr(
+    windows = computed_once(
+        _windows(pack_lines(lines, None, edge=edge, halo=1)).where("centre > 0"),
+        F.sort_array(F.array_remove(F.array(*_WINDOW), 0)).alias("valid"),
+        F.expr(" + ".join(_WINDOW)).alias("total"),
+        F.expr("double(ne + 2 * e + se - nw - 2 * w - sw)").alias("rightwards"),
+        F.expr("double(sw + 2 * s + se - nw - 2 * n - ne)").alias("downwards"),
+    )
+    valid_count, slope = F.size("valid"), F.expr("sqrt(rightwards * rightwards + downwards * downwards)")
+    return windows.select(
         *RASTER,
         *POSITION,
-        " + ".join(f"int({name} IS NOT NULL)" for name in window) + " AS valid_count",
-        " + ".join(filled) + " AS total",
-        f"sort_array(array({', '.join(filled)})) AS rising",
-        f"sqrt(pow({rightwards}, 2) + pow({downwards}, 2)) AS edge_strength",
-    )
-    # Cells that are not valid were sorted to the front as zeros, so the median is counted from the back.
-    median = "(rising[8 - int(valid_count div 2)] + rising[8 - int((valid_count - 1) div 2)]) / 2"
-    return measured.selectExpr(
-        *RASTER, *POSITION, "valid_count", "total / valid_count AS mean_value", f"{median} AS median_value", "edge_strength"
-    )
-
-
-def cloud_distance(lines: DataFrame, strip_columns: int = 64) -> DataFrame:
-    """The chessboard `distance` from each clear position to its scene's nearest cloud or shadow; null if none.
-
-    The distance is exact at any range because it separates: first along each line, then down narrow
-    strips of columns. No task sees more than a line or a strip of a scene.
-    """
-    classes = of_bands(lines, CLASS_BAND).where("size(cells) > 0")
-    widths = classes.groupBy(*RASTER).agg(F.max(F.size("cells")).alias("width"))
-    # A short line gets empty strips up to its scene's width, since its clouds matter there too.
-    strips = with_summary(distinct_lines(classes), widths, LINE).select(
-        "*", F.expr(f"explode(sequence(0, width - 1, {strip_columns})) AS col_offset")
+        valid_count.alias("valid_count"),
+        (F.col("total") / valid_count).alias("mean_value"),
+        median_of_sorted("valid").alias("median_value"),
+        F.when(valid_count == len(_WINDOW), slope).alias("edge_strength"),
     )
-    strips = strips.withColumn("cells", F.expr(f"slice(cells, col_offset + 1, {strip_columns})"))
 
-    def first_cloud(cells: str) -> str:
-        return f"least({', '.join(f'nullif(array_position({cells}, {value}), 0)' for value in _OBSCURED)})"
 
-    along = Window.partitionBy(*LINE).orderBy("col_offset")
-    first, last = f"col_offset + {first_cloud('cells')} - 1", f"col_offset + size(cells) - {first_cloud('reverse(cells)')}"
-    informed = strips.select(
-        *SCENE_LINE,
+def _windows(blocks: DataFrame) -> DataFrame:
+    """One row per position of blocks with a halo, with a column for each cell of its window; 0 where missing."""
+    rows = blocks.select("*", indexes_below("block_height").alias("row")).selectExpr(
+        *RASTER,
+        "row_offset + row AS row_no",
         "col_offset",
-        "cells",
-        F.max(F.expr(last)).over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("cloud_before"),
-        F.min(F.expr(first)).over(along.rowsBetween(1, Window.unboundedFollowing)).alias("cloud_after"),
-    ).fillna({"cloud_before": -_FAR, "cloud_after": 2 * _FAR})
-    found = "found array<struct<row_no: int, col_no: int, distance: int>>"
-    return map_groups(informed, _measure_strip, (*SCENE, "col_offset"), found, ["row_no"]).select(*SCENE, F.inline("found"))
-
-
-def _is_any(cells: np.ndarray, classes: tuple[int, ...]) -> np.ndarray:
-    return np.logical_or.reduce([cells == value for value in classes])
-
-
-def _along_lines(lines: list, classes: np.ndarray) -> np.ndarray:
-    """The number of columns from each position to the nearest cloud of its own line."""
-    cols, obscured = lines[0].col_offset + np.arange(classes.shape[1]), _is_any(classes, _OBSCURED)
-    before = np.where(obscured, cols, [[line.cloud_before] for line in lines])
-    after = np.where(obscured, cols, [[line.cloud_after] for line in lines])
-    before, after = np.maximum.accumulate(before, axis=1), np.minimum.accumulate(after[:, ::-1], axis=1)[:, ::-1]
-    return np.minimum(np.minimum(cols - before, after - cols), _FAR).astype(np.int32)
-
-
-def _measure_strip(lines):
-    lines = list(lines)
-    row_nos = np.array([line.row_no for line in lines])
-    classes = np.zeros((len(lines), max(line.cells.size for line in lines)), np.int32)
-    for index, line in enumerate(lines):
-        classes[index, : line.cells.size] = line.cells
-    across = _along_lines(lines, classes)
-
-    # least[k, i] is the smallest `across` in the 2**k lines from line i on.
-    least = np.repeat(across[None], len(lines).bit_length(), axis=0)
-    for k in range(1, len(least)):
-        half = 1 << k - 1
-        np.minimum(least[k - 1, :-half], least[k - 1, half:], out=least[k, :-half])
-
-    clear = np.flatnonzero(_is_any(classes, CLEAR_CLASSES))
-    for start in range(0, clear.size, _RESULTS_PER_ROW):
-        rows, cols = np.divmod(clear[start : start + _RESULTS_PER_ROW], classes.shape[1])
-        distance = _smallest_radius(row_nos, least, rows, cols) if across.min() < _FAR else np.full(rows.size, MISSING)
-        yield {"found": np.stack([row_nos[rows], lines[0].col_offset + cols, distance], axis=1)}
-
-
-def _smallest_radius(row_nos: np.ndarray, least: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
-    """Bisect for the smallest r such that a line within r rows has a cloud within r columns."""
-    low = np.ones(rows.size, np.int64)
-    high = np.minimum(least[0, rows, cols], np.maximum(np.ptp(row_nos), least[0].min(axis=0))[cols])
-    while (unsure := np.flatnonzero(low < high)).size:
-        radius, centre, col = (low[unsure] + high[unsure]) // 2, row_nos[rows[unsure]], cols[unsure]
-        first, end = row_nos.searchsorted(centre - radius), row_nos.searchsorted(centre + radius, "right")
-        k = np.frexp(end - first)[1] - 1
-        reached = np.minimum(least[k, first, col], least[k, end - (1 << k), col]) <= radius
-        high[unsure[reached]], low[unsure[~reached]] = radius[reached], radius[~reached] + 1
-    return high
+        "block_width",
+        *(f"slice(cells, (row + {down}) * (block_width + 2) + 1, block_width + 2) AS line{down}" for down in range(3)),
+    )
+    return rows.select("*", indexes_below("block_width").alias("col")).selectExpr(
+        *RASTER,
+        "row_no",
+        "col_offset + col AS col_no",
+        *(f"nvl(get(line{down}, col + {right}), 0) AS {name}" for name, (down, right) in _WINDOW.items()),
+    )

@@ -27,7 +27,8 @@ def mosaic_groups(profiles: DataFrame) -> DataFrame:
     grouped = reach.join(connected_components(links.where("node < other")), "node", "left")
     grouped = materialize(grouped.withColumn("group_tile", F.coalesce("component", "node")))
     sizes = grouped.groupBy("group_tile").agg(F.sum("tiles").alias("group_size"))
-    return boxes.join(grouped, "box").join(sizes, "group_tile").select("tile", "group_tile", "group_size", "neighbour_count")
+    tiles = boxes.join(grouped, "box").join(sizes, "group_tile")
+    return tiles.select("tile", "group_tile", "group_size", "neighbour_count")
 
 
 def seam_differences(lines: DataFrame, profiles: DataFrame, band: str = RED) -> DataFrame:
@@ -35,11 +36,13 @@ def seam_differences(lines: DataFrame, profiles: DataFrame, band: str = RED) ->
     latest = materialize(with_search_box(latest_placed(profiles, band).select(*SCENE, "grid")))
     boxes = around_the_globe(latest, "box")
     others = boxes.toDF("other", "other_at", "other_grid", "other_box")
-    pairs = join_overlapping(boxes, "box", others, "other_box").where("tile != other").drop("box", "other_box").distinct()
+    overlapping = join_overlapping(boxes, "box", others, "other_box")
+    pairs = overlapping.where("tile != other").drop("box", "other_box").distinct()
 
     stacked = scene_lines(of_scenes(lines, latest), (CLASS_BAND, band))
     good = is_clear() & all_valid(band)
-    own = positions(within_profiles(pairs.select("*", "grid.height"), stacked, SCENE_LINE)).where(good).where("col_no < grid.width")
+    own_lines = within_profiles(pairs.select("*", "grid.height"), stacked, SCENE_LINE)
+    own = positions(own_lines).where(good).where("col_no < grid.width")
     in_degrees = with_degrees(own, centre_x(), centre_y(), F.col("grid.epsg"))
     projected = with_utm(in_degrees, F.col("lon"), F.col("lat"), F.col("other_grid.epsg"))
     same_zone = F.col("grid.epsg") == F.col("other_grid.epsg")
@@ -53,4 +56,5 @@ def seam_differences(lines: DataFrame, profiles: DataFrame, band: str = RED) ->
     )
     met = with_lines(probes.dropna(subset=POSITION), stacked, SCENE_LINE, "inner")
     both = met.withColumns({name: F.get(name, "col_no") for name in (layer(CLASS_BAND), layer(band))}).where(good)
-    return both.groupBy("source", "tile").agg(F.avg(F.col("value") - F.col(layer(band)))).toDF("tile", "other", "difference")
+    difference = F.avg(F.col("value") - F.col(layer(band)))
+    return both.groupBy("source", "tile").agg(difference).toDF("tile", "other", "difference")

@@ -10,7 +10,15 @@ from scenelake.functions.utm import arrays_to_degrees, in_utm_range
 from scenelake.keys import BLOCK, POSITION, SCENE, SCENE_LINE
 from scenelake.operators.blocks import BLOCK_EDGE, FRAME, block_frames
 from scenelake.operators.boxes import join_overlapping
-from scenelake.operators.grids import GRID, distinct_grids, for_each_raster, latest_placed, placed, with_footprint, with_search_box
+from scenelake.operators.grids import (
+    GRID,
+    distinct_grids,
+    for_each_raster,
+    latest_placed,
+    placed,
+    with_footprint,
+    with_search_box,
+)
 from scenelake.operators.kernels import map_rows, remembering
 from scenelake.operators.lines import vegetation_lines, with_lines
 
@@ -26,10 +34,12 @@ def usable_parcels(parcels: DataFrame) -> DataFrame:
 def search_scenes(parcels: DataFrame, profiles: DataFrame) -> DataFrame:
     """The scenes whose footprint box meets each parcel's box, and whether it `covers` all of it."""
     rasters = placed(profiles, RED)
-    met = join_overlapping(usable_parcels(parcels).drop("ring"), "extent", with_footprint(distinct_grids(rasters)), "box")
-    covers = "box.west <= extent.west AND extent.east <= box.east AND box.south <= extent.south AND extent.north <= box.north"
-    found = spread(met.selectExpr("parcel_id", *GRID, "salts", f"{covers} AS covers"), "parcel_id", *GRID)
-    return for_each_raster(found, rasters).select("parcel_id", *SCENE, "covers")
+    footprints = with_footprint(distinct_grids(rasters))
+    met = join_overlapping(usable_parcels(parcels).drop("ring"), "extent", footprints, "box")
+    covers = """box.west <= extent.west AND extent.east <= box.east
+                AND box.south <= extent.south AND extent.north <= box.north"""
+    found = met.selectExpr("parcel_id", *GRID, f"{covers} AS covers")
+    return for_each_raster(found, rasters, ("parcel_id", *GRID)).select("parcel_id", *SCENE, "covers")
 
 
 def covered_lines(parcels: DataFrame, grids: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
@@ -39,9 +49,10 @@ def covered_lines(parcels: DataFrame, grids: DataFrame, edge: int = BLOCK_EDGE)
     """
     block_grid = """struct(grid.x0 + grid.dx * col_offset AS x0, grid.y0 + grid.dy * row_offset AS y0,
                            grid.dx, grid.dy, block_width AS width, block_height AS height)"""
-    blocks = block_frames(grids.select("*", "grid.width", "grid.height"), edge).withColumn("block_grid", F.expr(block_grid))
-    boxes = with_search_box(spread(blocks, *GRID, *BLOCK), "block_grid")
-    pairs = join_overlapping(usable_parcels(parcels), "extent", boxes, "box").select("parcel_id", "ring", *GRID, "salts", "grid", *FRAME)
+    blocks = spread(block_frames(grids.select("*", "grid.width", "grid.height"), edge), *GRID, *BLOCK)
+    boxes = with_search_box(blocks.withColumn("block_grid", F.expr(block_grid)), "block_grid")
+    met = join_overlapping(usable_parcels(parcels), "extent", boxes, "box")
+    pairs = met.select("parcel_id", "ring", *GRID, "grid", *FRAME)
     # Ranges keep a block's parcels together, so its centres are projected once, yet split a crowded block.
     order = (*GRID, *BLOCK, "parcel_id")
     pairs = pairs.repartitionByRange(parallelism(pairs.sparkSession), *order).sortWithinPartitions(*order)
@@ -54,7 +65,7 @@ def covered_lines(parcels: DataFrame, grids: DataFrame, edge: int = BLOCK_EDGE)
         for row, col_nos in zip(rows[starts].tolist(), np.split(cols + pair.col_offset, starts[1:])):
             yield {"row_no": row + pair.row_offset, "col_nos": col_nos}
 
-    return map_rows(pairs, kernel, ("parcel_id", *GRID, "salts"), "row_no int, col_nos array<int>")
+    return map_rows(pairs, kernel, ("parcel_id", *GRID), "row_no int, col_nos array<int>")
 
 
 def rasterize(parcels: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
@@ -70,7 +81,7 @@ def rasterize(parcels: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -
 def zonal_vegetation(parcels: DataFrame, lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
     """Per parcel and scene: how many positions it covers, how many are seen clearly, and their vegetation index."""
     rasters = placed(profiles, RED)
-    requests = for_each_raster(covered_lines(parcels, distinct_grids(rasters), edge), rasters)
+    requests = for_each_raster(covered_lines(parcels, distinct_grids(rasters), edge), rasters, ("parcel_id", "row_no"))
     rows = with_lines(requests, vegetation_lines(lines), SCENE_LINE).withColumn("col_no", F.explode("col_nos"))
     cells = rows.withColumns({name: F.get(name, "col_no") for name in map(layer, (CLASS_BAND, *VEGETATION_BANDS))})
     return (

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import spread
 from scenelake.functions.georeference import centre_x, centre_y, col_holding, row_holding
 from scenelake.functions.spectral import CLASS_BAND, RED, VEGETATION_BANDS, all_valid, is_clear, layer, ndvi
 from scenelake.functions.times import month_of
@@ -13,14 +12,23 @@ from scenelake.functions.utm import in_utm_range, with_degrees, with_utm, zone_e
 from scenelake.keys import LINE, POSITION, RASTER, SCENE, SCENE_LINE
 from scenelake.operators.boxes import around_the_globe, join_overlapping
 from scenelake.operators.grids import GRID, distinct_grids, for_each_raster, placed, with_search_box
-from scenelake.operators.lines import distinct_lines, positions, scene_lines, vegetation_lines, with_lines, within_profiles
+from scenelake.operators.lines import (
+    distinct_lines,
+    positions,
+    scene_lines,
+    vegetation_lines,
+    with_lines,
+    within_profiles,
+)
 
 
 def project_points(points: DataFrame) -> DataFrame:
     """Each point once, with the `crs` of its UTM zone, `easting` and `northing`; null where UTM is not defined."""
     lon, lat = F.col("lon"), F.col("lat")
-    zoned = points.select("point_id", "lon", "lat").distinct().withColumn("epsg", F.when(in_utm_range(lon, lat), zone_epsg(lon, lat)))
-    return with_utm(zoned, lon, lat, F.col("epsg")).selectExpr("point_id", "'EPSG:' || epsg AS crs", "x AS easting", "y AS northing")
+    distinct = points.select("point_id", "lon", "lat").distinct()
+    zoned = distinct.withColumn("epsg", F.when(in_utm_range(lon, lat), zone_epsg(lon, lat)))
+    projected = with_utm(zoned, lon, lat, F.col("epsg"))
+    return projected.selectExpr("point_id", "'EPSG:' || epsg AS crs", "x AS easting", "y AS northing")
 
 
 def locate_points(points: DataFrame, rasters: DataFrame, keep: Sequence[str] = ("point_id",)) -> DataFrame:
@@ -30,9 +38,9 @@ def locate_points(points: DataFrame, rasters: DataFrame, keep: Sequence[str] = (
     spots = usable.withColumn("spot", F.expr("struct(lon AS west, lat AS south, lon AS east, lat AS north)"))
     near = join_overlapping(spots, "spot", around_the_globe(with_search_box(distinct_grids(rasters)), "box"), "box")
     held = with_utm(near, lon, lat, F.col("grid.epsg")).select(
-        *keep, *GRID, "salts", row_holding(F.col("y")).alias("row_no"), col_holding(F.col("x")).alias("col_no")
+        *keep, *GRID, row_holding(F.col("y")).alias("row_no"), col_holding(F.col("x")).alias("col_no")
     )
-    return for_each_raster(spread(held.dropna(subset=POSITION), *keep), rasters).select(*keep, *RASTER, *POSITION)
+    return for_each_raster(held.dropna(subset=POSITION), rasters, keep).select(*keep, *RASTER, *POSITION)
 
 
 def sample_points(points: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -41,7 +49,9 @@ def sample_points(points: DataFrame, lines: DataFrame, profiles: DataFrame) -> D
     return samples.select("point_id", *RASTER, *POSITION, F.get("cells", "col_no").alias("value"))
 
 
-def clear_spectra(points: DataFrame, lines: DataFrame, profiles: DataFrame, bands: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def clear_spectra(
+    points: DataFrame, lines: DataFrame, profiles: DataFrame, bands: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
     """One row with a column per band for each scene that shows a point clearly and has data in all `bands`."""
     located = locate_points(points, placed(profiles, RED), keep)
     samples = with_lines(located, scene_lines(lines, (CLASS_BAND, *bands)), SCENE_LINE, "inner")
@@ -59,9 +69,12 @@ def monthly_vegetation_grid(lines: DataFrame, profiles: DataFrame, cells_per_deg
     """The mean vegetation index of all clear observations per month and cell of a global grid."""
     observed = _on_grid(vegetation_lines(lines), profiles, RED).where(is_clear() & all_valid(*VEGETATION_BANDS))
     cell = [F.floor(cells_per_degree * F.col(name)).cast("int").alias(f"{name}_index") for name in ("lon", "lat")]
-    per_scene = _with_centre(observed).groupBy(*SCENE, *cell).agg(F.count("*").alias("seen"), F.sum(ndvi()).alias("total"))
+    located = _with_centre(observed)
+    per_scene = located.groupBy(*SCENE, *cell).agg(F.count("*").alias("seen"), F.sum(ndvi()).alias("total"))
     return per_scene.groupBy(month_of(F.col("acquired_at")).alias("month"), "lon_index", "lat_index").agg(
-        F.sum("seen").alias("observation_count"), F.count("*").alias("scene_count"), F.expr("sum(total) / sum(seen) AS mean_ndvi")
+        F.sum("seen").alias("observation_count"),
+        F.count("*").alias("scene_count"),
+        F.expr("sum(total) / sum(seen) AS mean_ndvi"),
     )
 
 

@@ -11,13 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import materialize, spread
+from scenelake.cluster import computed_once, materialize, spread
 from scenelake.functions.spectral import CLASS_BAND, SPECTRUM, SPECTRUM_LAYERS, WATER, layer
 from scenelake.keys import BLOCK, SCENE
-from scenelake.operators.blocks import BLOCK_EDGE, FRAME, pack_cells, pack_lines, position_at
+from scenelake.operators.blocks import BLOCK_EDGE, FRAME, pack_bands, pack_cells, position_at
 from scenelake.operators.components import connected_components, smallest_connected
 from scenelake.operators.kernels import MISSING, map_rows
-from scenelake.operators.lines import of_bands, scene_lines
+from scenelake.operators.lines import scene_lines
 from scenelake.operators.series import TILE_POSITION, Series, over_time
 
 REGION = ("first_row", "first_col")
@@ -26,12 +26,15 @@ REGION = ("first_row", "first_col")
 # The lowest bit is 0 for the first cell of a piece and 1 for a place where two pieces touch.
 _ROW_SHIFT = 32
 
+_PIECES = """pieces array<int>, firsts array<struct<node: bigint, linked: int>>,
+    links array<struct<node: bigint, other: bigint>>"""
+
 _SIDES = ((0, 1), (1, 0))
 _SIDES_AND_CORNERS = (*_SIDES, (1, 1), (1, -1))
 
 
-def _single_layer(block) -> np.ndarray:
-    return block.cells.reshape(block.block_height + 2, block.block_width + 2)
+def _with_halo(block, name: str = "cells") -> np.ndarray:
+    return getattr(block, name).reshape(block.block_height + 2, block.block_width + 2)
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class RegionRule:
 
     alike: Callable = np.equal
     diagonal: bool = False
-    values: Callable = _single_layer
+    values: Callable = _with_halo
     measures: Mapping[str, Callable] = field(default_factory=dict)
 
 
@@ -61,15 +64,15 @@ def label_regions(
         measured = {name: measure(values).ravel() for name, measure in rule.measures.items()}
         yield _find_pieces(block, values, rule) | measured
 
-    adds = ["pieces array<int>", "firsts array<bigint>", "links array<struct<node: bigint, other: bigint>>"]
-    adds += [f"{name} array<int>" for name in rule.measures]
-    labelled = materialize(map_rows(blocks, kernel, (*keys, *keep, *FRAME), ", ".join(adds)))
+    adds = ", ".join([_PIECES, *(f"{name} array<int>" for name in rule.measures)])
+    labelled = materialize(map_rows(blocks, kernel, (*keys, *keep, *FRAME), adds))
     merges = _merges(connected_components(labelled.select(*keys, F.inline("links")), keys), keys, edge)
 
-    of_pieces = F.expr("transform(firsts, first -> coalesce(try_element_at(merges, first), first))")
-    merged = labelled.join(merges, [*keys, *BLOCK], "left").withColumn("regions", of_pieces)
-    of_cells = F.expr("transform(pieces, piece -> regions[piece])").alias("region")
-    cells = merged.select(*keys, *keep, *FRAME, F.posexplode(F.arrays_zip(of_cells, *rule.measures)))
+    informed = spread(labelled.drop("links"), *keys, *BLOCK).join(merges.hint("shuffle_hash"), [*keys, *BLOCK], "left")
+    of_piece = "coalesce(IF(first.linked = 1, try_element_at(merges, first.node), NULL), first.node)"
+    merged = computed_once(informed, F.expr(f"transform(firsts, first -> {of_piece})").alias("regions"))
+    merged = merged.withColumn("region", F.expr("transform(pieces, piece -> regions[piece])"))
+    cells = merged.select(*keys, *keep, *FRAME, F.posexplode(F.arrays_zip("region", *rule.measures)))
     return cells.where("col.region IS NOT NULL").select(
         *keys,
         *keep,
@@ -107,15 +110,14 @@ def segment_scenes(
         return np.einsum("...i,...i", step, step) <= max_step**2
 
     def spectra(block) -> np.ndarray:
-        bands = (_single_layer(getattr(block, name)) for name in SPECTRUM_LAYERS)
-        return np.dstack([band[: block.block_height + 2, : block.block_width + 2] for band in bands])
+        return np.dstack([_with_halo(block, name) for name in SPECTRUM_LAYERS])
 
     def band_at(index: int) -> Callable:
         return lambda values: values[1:-1, 1:-1, index]
 
     measures = {name: band_at(index) for index, name in enumerate(SPECTRUM_LAYERS)} if with_spectra else {}
     rule = RegionRule(alike, values=spectra, measures=measures)
-    return label_regions(_spectral_blocks(lines, edge), SCENE, rule, edge)
+    return label_regions(pack_bands(lines, SPECTRUM, edge, halo=1), SCENE, rule, edge)
 
 
 def describe_segments(segments: DataFrame) -> DataFrame:
@@ -133,18 +135,6 @@ def _size_and_extent() -> list[Column]:
     ]
 
 
-def _spectral_blocks(lines: DataFrame, edge: int) -> DataFrame:
-    """The blocks that all five bands have, with each band's own block as a struct, framed by the smallest."""
-    blocks = spread(pack_lines(of_bands(lines, *SPECTRUM), None, edge=edge, halo=1), *SCENE, *BLOCK)
-    own = F.struct("block_height", "block_width", "cells")
-    stacked = blocks.groupBy(*SCENE, *BLOCK, "row_offset", "col_offset").agg(
-        F.min("block_height").alias("block_height"),
-        F.min("block_width").alias("block_width"),
-        *(F.first(F.when(F.col("band") == band, own), True).alias(layer(band)) for band in SPECTRUM),
-    )
-    return stacked.dropna(subset=SPECTRUM_LAYERS)
-
-
 def _merges(components: DataFrame, keys: Sequence[str], edge: int) -> DataFrame:
     """Per block, a map from the first cell of each piece to that of its region, where the two differ."""
     row, col = _position_of("node")
@@ -172,7 +162,11 @@ def _linked_neighbours(values: np.ndarray, valid: np.ndarray, rule: RegionRule)
 
 
 def _find_pieces(block, values: np.ndarray, rule: RegionRule) -> dict:
-    """`pieces`: each position's piece number. `firsts`: each piece's first cell. `links`: the border edges."""
+    """Divide one block into its connected pieces.
+
+    `pieces` has each position's piece number, `firsts` each piece's first cell and whether it is linked
+    to another block, and `links` the block's edges of the border graph.
+    """
     height, width = values.shape[:2]
     valid = (values > 0).reshape(height, width, -1).all(axis=2)
     first, second = _linked_neighbours(values, valid, rule)
@@ -195,6 +189,6 @@ def _find_pieces(block, values: np.ndarray, rule: RegionRule) -> dict:
     touching = own[roots[np.maximum(first_place, second_place)[crossing]]]
     return {
         "pieces": np.where(is_valid, starts_piece.cumsum()[roots] - 1, MISSING),
-        "firsts": node(own[starts_piece]),
+        "firsts": np.stack([node(own[starts_piece]), np.isin(own[starts_piece], touching)], axis=1),
         "links": np.stack([node(touching), node(first[crossing]) + 1], axis=1),
     }

@@ -128,7 +128,8 @@ def _sorted_medians(series: Series) -> DataFrame:
     layers = (_CLASSES, *RGB_LAYERS)
 
     def is_observation(cell: Column) -> Column:
-        return cell[_CLASSES].isin(*CLEAR_CLASSES) & (cell[RGB_LAYERS[0]] > 0) & (cell[RGB_LAYERS[1]] > 0) & (cell[RGB_LAYERS[2]] > 0)
+        red, green, blue = (cell[name] for name in RGB_LAYERS)
+        return cell[_CLASSES].isin(*CLEAR_CLASSES) & (red > 0) & (green > 0) & (blue > 0)
 
     def observations_at(col: Column) -> Column:
         cells = F.transform("scenes", lambda scene: F.struct(*(F.get(scene[name], col).alias(name) for name in layers)))

@@ -11,9 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.functions.arrays import laid_out
 from scenelake.functions.georeference import GEOGRAPHIC_CRS, is_placed
 from scenelake.keys import BLOCK, RASTER
-from scenelake.operators.blocks import BLOCK_EDGE, FRAME, lay_out, pack_lines, position_at, with_frame
+from scenelake.operators.blocks import BLOCK_EDGE, FRAME, pack_lines, position_at, with_frame
 from scenelake.operators.grids import placed
 from scenelake.operators.kernels import MISSING, map_rows, remembering
 from scenelake.operators.warp_geometry import OutputGrid, Share, output_grid, shares
@@ -24,7 +25,9 @@ _RUNS = """west double, north double, cell_size double, width int, height int, b
     starts array<int>, lengths array<int>, ends array<int>"""
 
 
-def warp_blocks(blocks: DataFrame, keys: Sequence[str] = RASTER, edge: int = BLOCK_EDGE, fill: int | None = None) -> DataFrame:
+def warp_blocks(
+    blocks: DataFrame, keys: Sequence[str] = RASTER, edge: int = BLOCK_EDGE, fill: int | None = None
+) -> DataFrame:
     """Reproject the placed rasters among `blocks` by nearest neighbour, giving blocks with their new profile.
 
     `keys` identify a raster and may include further columns to keep. Output cells outside the
@@ -36,14 +39,14 @@ def warp_blocks(blocks: DataFrame, keys: Sequence[str] = RASTER, edge: int = BLO
         F.sort_array(F.collect_list(F.struct("start", "cells"))).alias("runs"),
         *(F.first(name).alias(name) for name in OutputGrid._fields),
     )
-    return lay_out(with_frame(gathered, edge)).select(
+    return with_frame(gathered, edge).select(
         *keys,
         F.lit(GEOGRAPHIC_CRS).alias("crs"),
         F.expr("struct(cell_size AS a, 0D AS b, west AS c, 0D AS d, -cell_size AS e, north AS f) AS geotransform"),
         "width",
         "height",
         *FRAME,
-        "cells",
+        laid_out("runs", "block_height * block_width").alias("cells"),
     )
 
 

@@ -62,20 +62,29 @@ def shares(grid, target: OutputGrid, rows: range, cols: range, edge: int, tolera
     for block_row, target_rows in _by_block(window_rows, edge):
         for block_col, target_cols in _by_block(window_cols, edge):
             down, across = _locate(grid, target, target_rows, target_cols, stride)
-            owned = np.flatnonzero(_owns(rows, down, grid.height) & _owns(cols, across, grid.width))
-            if not owned.size:
-                continue
-            down, across = down.ravel()[owned], across.ravel()[owned]
-            inside = (down >= 0) & (down < grid.height) & (across >= 0) & (across < grid.width)
-            places = (down.astype(np.int32) - rows.start) * len(cols) + across.astype(np.int32) - cols.start
-            block_width = min(edge, target.width - block_col * edge)
-            spots = np.add.outer(target_rows % edge * block_width, target_cols % edge).ravel()[owned]
-            firsts = np.flatnonzero(np.diff(spots, prepend=-2) != 1)
-            lengths = np.diff(firsts, append=spots.size)
-            found.append(Share(block_row, block_col, spots[firsts], lengths, down, across, np.where(inside, places, -1)))
+            owned = _owns(rows, down, grid.height) & _owns(cols, across, grid.width)
+            if owned.any():
+                block_width = min(edge, target.width - block_col * edge)
+                starts, lengths = _runs(np.add.outer(target_rows % edge * block_width, target_cols % edge)[owned])
+                down, across = down[owned], across[owned]
+                places = _source_places(grid, rows, cols, down, across)
+                found.append(Share(block_row, block_col, starts, lengths, down, across, places))
     return found
 
 
+def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rising indexes as the starts and lengths of their unbroken runs."""
+    firsts = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    return places[firsts], np.diff(firsts, append=places.size)
+
+
+def _source_places(grid, rows: range, cols: range, down: np.ndarray, across: np.ndarray) -> np.ndarray:
+    """The index into the source block of the cell that holds each point, or -1 outside the raster."""
+    inside = (down >= 0) & (down < grid.height) & (across >= 0) & (across < grid.width)
+    places = (down.astype(np.int32) - rows.start) * len(cols) + across.astype(np.int32) - cols.start
+    return np.where(inside, places, -1)
+
+
 def _reach(span: range, size: int, before: float, after: float) -> tuple[float, float]:
     """The limits of what a block owns along one axis, given how far the output overhangs the raster."""
     return span.start if span.start > 0 else before, span.stop if span.stop < size else after
@@ -102,13 +111,15 @@ def _window(grid, target: OutputGrid, rows: range, cols: range) -> tuple[range,
 
     # In that range both projections are monotonic on either side of the meridian and of the equator,
     # so a rectangle's image is bounded by its corners and its crossings of those two lines.
-    lon, lat = _turning_points(target.west, east, utm.central_meridian(grid.epsg)), _turning_points(south, target.north, 0)
+    lon = _turning_points(target.west, east, utm.central_meridian(grid.epsg))
+    lat = _turning_points(south, target.north, 0)
     down, across = _in_source_cells(grid, lon, lat)
     top, bottom = _reach(rows, grid.height, min(0, down.min()), max(grid.height, down.max()))
     left, right = _reach(cols, grid.width, min(0, across.min()), max(grid.width, across.max()))
     slack = 1.0  # metres, well above the mismatch between the two series
     x = _turning_points(grid.x0 + left * grid.dx - slack, grid.x0 + right * grid.dx + slack, utm.FALSE_EASTING)
-    y = _turning_points(grid.y0 + bottom * grid.dy - slack, grid.y0 + top * grid.dy + slack, utm.false_northing(grid.epsg))
+    equator = utm.false_northing(grid.epsg)
+    y = _turning_points(grid.y0 + bottom * grid.dy - slack, grid.y0 + top * grid.dy + slack, equator)
     lon, lat = utm.arrays_to_degrees(x, y[:, None], grid.epsg)
     return (
         _covering((target.north - lat) / target.cell_size, target.height),

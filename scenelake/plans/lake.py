@@ -1,5 +1,6 @@
 """The parameters of a lake: where its tables are registered and where its rasters are stored."""
 
+import hashlib
 import posixpath
 from dataclasses import dataclass
 
@@ -7,16 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scenelake.cluster import fresh_folder, unique_name
 from scenelake.sinks import tables
+from scenelake.sinks.tables import BLOCK_STORAGE, Version
 
 STAGES = ("raw", "bronze", "silver", "gold")
 BRONZE_LOCATION, SILVER_LOCATION, GOLD_LOCATION = "/lake/bronze", "/lake/silver", "/lake/gold"
 
+# Every stage after raw publishes its rasters too, as a table of blocks.
+BLOCK_TABLES = {"bronze": "bronze_blocks", "silver": "silver_blocks", "gold": "gold_blocks"}
+
 
 @dataclass(frozen=True)
 class Lake:
     """A schema of stage tables, and a location for the rasters of each stage after raw.
 
     Locations are paths on the store that `root` names, and the tables show them without it.
+    Under a `run_id`, each table is written only once, however often the run is started.
     """
 
     spark: SparkSession
@@ -26,9 +32,10 @@ class Lake:
     bronze_location: str = BRONZE_LOCATION
     silver_location: str = SILVER_LOCATION
     gold_location: str = GOLD_LOCATION
+    run_id: str | None = None
 
     def __post_init__(self):
-        if len({self.folder(self.location(stage)) for stage in STAGES[1:]}) < len(STAGES[1:]):
+        if len(set(self._block_folders().values())) < len(BLOCK_TABLES):
             raise ValueError("the bronze, silver and gold locations must all be different")
 
     @classmethod
@@ -36,10 +43,6 @@ class Lake:
         """A new, empty lake in the cluster's shared folder."""
         return cls(spark, fresh_folder(spark, "lake"), unique_name("lake"), spark.catalog.currentCatalog())
 
-    def location(self, stage: str) -> str:
-        """Where a stage's rasters go."""
-        return {"bronze": self.bronze_location, "silver": self.silver_location, "gold": self.gold_location}[stage]
-
     def folder(self, *path: str) -> str:
         """The full name of a path on the store."""
         return self.root.rstrip("/") + posixpath.normpath("/" + "/".join(path).lstrip("/"))
@@ -52,15 +55,37 @@ class Lake:
         """Select the catalog and create the schema if it is missing."""
         tables.ensure_schema(self.spark, self.catalog, self.schema, self.folder("tables"))
 
-    def publish(self, table: str, rows: DataFrame) -> None:
-        """Replace a table of the schema."""
+    def write(self, table: str, rows: DataFrame) -> Version:
+        """Write a version of a table without publishing it; blocks go to their stage's location, compressed."""
+        if tables.marked_folders(self.spark, self.folder("streams"), table, mark="_spark_metadata"):
+            raise ValueError(f"table {table} belongs to a stream, whose checkpoint would no longer fit it")
+        if written := self._written_in_this_run(table):
+            return written
+        path = f"{self._versions(table)}/{unique_name(self._run_label())}"
+        options = BLOCK_STORAGE if table in BLOCK_TABLES.values() else None
+        return Version(self.table_name(table), path, tables.store(rows, path, options=options))
+
+    def publish_versions(self, *versions: Version) -> None:
+        """Make written versions the current tables, in the order given."""
         self.prepare()
-        tables.publish(rows, self.table_name(table), self.folder("versions", table))
+        for version in versions:
+            version.publish()
 
-    def publish_rasters(self, stage: str, blocks: DataFrame) -> None:
-        """Replace a stage's rasters: compressed blocks at its location, registered as table STAGE_blocks."""
-        self.prepare()
-        tables.publish(blocks, self.table_name(f"{stage}_blocks"), self.folder(self.location(stage)), tables.DEFLATE)
+    def publish(self, table: str, rows: DataFrame) -> None:
+        """Replace a table of the schema; `rows` may be read from the table that they replace."""
+        self.publish_versions(self.write(table, rows))
+
+    def restore(self, stage: str) -> bool:
+        """Whether this run has finished a stage before; if so, what it wrote then is the current version again."""
+        names = (BLOCK_TABLES[stage], stage) if stage in BLOCK_TABLES else (stage,)
+        versions = [self._written_in_this_run(table) for table in names]
+        if all(versions):
+            self.publish_versions(*versions)
+        return all(versions)
+
+    def has_versions(self, table: str) -> bool:
+        """Whether a batch job has ever written a table."""
+        return bool(tables.marked_folders(self.spark, self._versions(table)))
 
     def table(self, table: str, *required: str) -> DataFrame:
         """A published table, checked for the `required` columns."""
@@ -68,9 +93,32 @@ class Lake:
 
     def rasters(self, stage: str) -> DataFrame:
         """The blocks that a stage stored."""
-        return self.table(f"{stage}_blocks")
+        return self.table(BLOCK_TABLES[stage])
+
+    def preview(self, table: str, rows: int = 20) -> DataFrame:
+        """A few rows of a published table. They are read from the store, so the job that made them is not run again."""
+        return self.table(table).limit(rows)
 
     def drop_stages(self) -> None:
         """Take all stage tables out of the catalog."""
-        for table in (*STAGES, *(f"{stage}_blocks" for stage in STAGES[1:])):
+        for table in (*STAGES, *BLOCK_TABLES.values()):
             tables.drop_table(self.spark, self.table_name(table))
+
+    def _block_folders(self) -> dict[str, str]:
+        locations = (self.bronze_location, self.silver_location, self.gold_location)
+        return dict(zip(BLOCK_TABLES.values(), map(self.folder, locations)))
+
+    def _versions(self, table: str) -> str:
+        return self._block_folders().get(table) or self.folder("versions", table)
+
+    def _run_label(self) -> str:
+        return "version" if self.run_id is None else f"run_{hashlib.sha256(self.run_id.encode()).hexdigest()[:16]}"
+
+    def _written_in_this_run(self, table: str) -> Version | None:
+        if self.run_id is None:
+            return None
+        complete = tables.marked_folders(self.spark, self._versions(table), f"{self._run_label()}_*")
+        if not complete:
+            return None
+        path = f"{self._versions(table)}/{complete[0]}"
+        return Version(self.table_name(table), path, self.spark.read.parquet(path))

@@ -7,7 +7,7 @@ from scenelake.functions.spectral import SPECTRUM, SPECTRUM_LAYERS
 from scenelake.models import clouds, land_cover
 from scenelake.models.clusters import fit_clusters
 from scenelake.operators.lines import clear_positions
-from scenelake.sinks.tables import store
+from scenelake.sinks.tables import write
 
 
 def classify_land_cover(points: DataFrame, lines: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
@@ -16,7 +16,7 @@ def classify_land_cover(points: DataFrame, lines: DataFrame, profiles: DataFrame
     model = land_cover.fit_land_cover(described)
     model.save(points.sparkSession, f"{folder}/model")
     labelled = described.withColumn("predicted", model.predict())
-    store(land_cover.accuracy(labelled), f"{folder}/report")
+    write(land_cover.accuracy(labelled), f"{folder}/report")
     return labelled
 
 
@@ -29,7 +29,7 @@ def classify_clouds(lines: DataFrame, folder: str) -> DataFrame:
     def masked(scenes: DataFrame) -> DataFrame:
         return clouds.cloud_examples(scenes).withColumn("predicted", tree.predict())
 
-    store(clouds.balanced_accuracy(masked(lines.where(held_out))), f"{folder}/report")
+    write(clouds.balanced_accuracy(masked(lines.where(held_out))), f"{folder}/report")
     return masked(lines)
 
 

@@ -30,7 +30,8 @@ NAME_QUARANTINE = statement("""
 OUTPUT_NAME_COLLISIONS = statement("""
     SELECT output_name AS bronze_storage_filename, count(*) AS source_count,
            min(prefix || '/' || file_name) AS first_source, max(prefix || '/' || file_name) AS last_source
-    FROM (SELECT DISTINCT prefix, file_name, output_name FROM named WHERE prefix IS NOT NULL AND output_name IS NOT NULL)
+    FROM (SELECT DISTINCT prefix, file_name, output_name FROM named
+          WHERE prefix IS NOT NULL AND output_name IS NOT NULL)
     GROUP BY 1 HAVING count(*) > 1""")
 
 GOLD_SCENE_CATALOG = statement("""
@@ -38,7 +39,8 @@ GOLD_SCENE_CATALOG = statement("""
            '/lake/silver/' || min(output_name) FILTER (band = 'B04') AS red_path,
            '/lake/silver/' || min(output_name) FILTER (band = 'B03') AS green_path,
            '/lake/silver/' || min(output_name) FILTER (band = 'B02') AS blue_path,
-           CASE WHEN count(DISTINCT band) < 3 THEN 'incomplete' WHEN count(*) > 3 THEN 'duplicate' ELSE 'complete' END AS status
+           CASE WHEN count(DISTINCT band) < 3 THEN 'incomplete' WHEN count(*) > 3 THEN 'duplicate'
+                ELSE 'complete' END AS status
     FROM well_formed WHERE band IN ('B02', 'B03', 'B04') GROUP BY 1, 2, 3""")
 
 SCENE_COMPLETENESS = statement("""
@@ -46,7 +48,8 @@ SCENE_COMPLETENESS = statement("""
            (count(band) FILTER (list_contains(found, band)))::INT AS present_count,
            (len(found) - present_count)::INT AS unexpected_count,
            coalesce(string_agg(band, ',' ORDER BY band) FILTER (NOT list_contains(found, band)), '') AS missing_bands
-    FROM (SELECT tile, acquired_at, lower(resolution) AS resolution, list(DISTINCT band) AS found FROM well_formed GROUP BY 1, 2, 3)
+    FROM (SELECT tile, acquired_at, lower(resolution) AS resolution, list(DISTINCT band) AS found FROM well_formed
+          GROUP BY 1, 2, 3)
     LEFT JOIN (SELECT band, unnest(resolutions) AS resolution FROM band_specs) USING (resolution)
     GROUP BY tile, acquired_at, resolution, found""")
 

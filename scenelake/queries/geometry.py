@@ -92,8 +92,8 @@ def mosaic_latest_clear(spark: SparkSession, archive_dir: str) -> DataFrame:
 def web_map_tiles(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Store the newest imagery as PNG map tiles at zoom 9 to 11; one row of totals per stored tile."""
     archive = Archive(spark, archive_dir)
-    pixels = mosaics.web_map_pixels(archive.lines, archive.profiles)
-    return store_map_tiles(pixels, fresh_folder(spark, "map_tiles")).drop("png")
+    offers = mosaics.web_map_offers(archive.lines, archive.profiles)
+    return store_map_tiles(offers, fresh_folder(spark, "map_tiles")).drop("png")
 
 
 def mosaic_groups(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -1,6 +1,15 @@
 """The results of the geometry jobs in DuckDB SQL."""
 
-from scenelake.queries.shared_sql import INSIDE, brightness, centres, checksums, every_position, holding, statement, to_utm
+from scenelake.queries.shared_sql import (
+    INSIDE,
+    brightness,
+    centres,
+    checksums,
+    every_position,
+    holding,
+    statement,
+    to_utm,
+)
 
 _USABLE = "lon BETWEEN -180 AND 180 AND lat BETWEEN -80 AND 84 AND NOT isnan(lon + lat)"
 
@@ -30,7 +39,8 @@ def _covered(rasters: str) -> str:
 
 
 WARP_GRID = statement("""
-    SELECT tile, acquired_at, band, west, south, east, north, cell_size, out_width AS width, out_height AS height FROM footprints""")
+    SELECT tile, acquired_at, band, west, south, east, north, cell_size, out_width AS width, out_height AS height
+    FROM footprints""")
 
 WARP_NEAREST = statement("SELECT tile, acquired_at, band, row_no, col_no, value FROM warped")
 
@@ -38,16 +48,19 @@ WARP_NEAREST_BLOCKS = statement(checksums("FROM warped"))
 
 # Where each output centre truly lies, in source cells: what the approximate warp must come close to.
 EXACT_SOURCE_POSITIONS = statement("""
-    SELECT tile, acquired_at, band, out_row AS row_no, out_col AS col_no, (y - f) / e AS down, (x - c) / a AS across FROM targets""")
+    SELECT tile, acquired_at, band, out_row AS row_no, out_col AS col_no, (y - f) / e AS down, (x - c) / a AS across
+    FROM targets""")
 
 WARP_BILINEAR = statement(f"""
     WITH valid AS (
         SELECT tile, acquired_at, band, row_no, col_no, value
-        FROM cells JOIN placed USING (tile, acquired_at, band) SEMI JOIN reflectance USING (band) WHERE value > 0 AND {INSIDE}),
+        FROM cells JOIN placed USING (tile, acquired_at, band) SEMI JOIN reflectance USING (band)
+        WHERE value > 0 AND {INSIDE}),
     on_data AS (
         SELECT tile, acquired_at, band, out_row, out_col, (x - c) / a - 0.5e0 AS u, (y - f) / e - 0.5e0 AS v
         FROM targets SEMI JOIN valid USING (tile, acquired_at, band, row_no, col_no)),
-    around AS (SELECT *, floor(v) + unnest([0, 0, 1, 1]) AS row_no, floor(u) + unnest([0, 1, 0, 1]) AS col_no FROM on_data)
+    around AS (SELECT *, floor(v) + unnest([0, 0, 1, 1]) AS row_no, floor(u) + unnest([0, 1, 0, 1]) AS col_no
+               FROM on_data)
     SELECT tile, acquired_at, band, out_row AS row_no, out_col AS col_no, sum(weight * value) / sum(weight) AS value
     FROM (SELECT *, (1 - abs(u - col_no)) * (1 - abs(v - row_no)) AS weight
           FROM around JOIN valid USING (tile, acquired_at, band, row_no, col_no))
@@ -57,26 +70,31 @@ POINTS_TO_UTM = f"""
     SELECT point_id, 'EPSG:' || (if(lat >= 0, 32600, 32700) + zone) AS crs, x AS easting, y AS northing
     FROM (SELECT DISTINCT point_id FROM ground_points)
     LEFT JOIN ({to_utm(f'''
-        SELECT DISTINCT point_id, lon, lat, least(floor((lon + 180) / 6) + 1, 60)::INT AS zone, if(lat >= 0, 0, 1e7) AS y_zero
+        SELECT DISTINCT point_id, lon, lat, least(floor((lon + 180) / 6) + 1, 60)::INT AS zone,
+               if(lat >= 0, 0, 1e7) AS y_zero
         FROM ground_points WHERE {_USABLE}''')}) USING (point_id)"""
 
 CELLS_TO_LONLAT = statement(f"""
     SELECT tile, acquired_at, row_no, col_no, lon, lat, value
-    FROM ({centres(f"FROM cells JOIN placed USING (tile, acquired_at, band) WHERE band = 'B04' AND value > 0 AND {INSIDE}")})""")
+    FROM ({centres(f'''FROM cells JOIN placed USING (tile, acquired_at, band)
+                       WHERE band = 'B04' AND value > 0 AND {INSIDE}''')})""")
 
 POINT_SAMPLING = statement(f"""
     SELECT point_id, tile, acquired_at, band, row_no, col_no, value
     FROM ({LOCATED_POINTS}) LEFT JOIN cells USING (tile, acquired_at, band, row_no, col_no)""")
 
 GEO_GRID_MONTHLY = statement(f"""
-    SELECT strftime(acquired_at, '%Y-%m') AS month, floor(100 * lon)::INT AS lon_index, floor(100 * lat)::INT AS lat_index,
+    SELECT strftime(acquired_at, '%Y-%m') AS month, floor(100 * lon)::INT AS lon_index,
+           floor(100 * lat)::INT AS lat_index,
            count(*) AS observation_count, count(DISTINCT (tile, acquired_at)) AS scene_count, avg(ndvi) AS mean_ndvi
     FROM ({centres(f"FROM vegetation JOIN placed USING (tile, acquired_at) WHERE band = 'B04' AND {INSIDE}")})
     GROUP BY 1, 2, 3""")
 
 PARCEL_SCENE_SEARCH = statement(f"""
-    SELECT parcel_id, tile, acquired_at, west <= p_west AND p_east <= east AND south <= p_south AND p_north <= north AS covers
-    FROM ({_PARCELS}) JOIN red_footprints ON p_west <= east AND west <= p_east AND p_south <= north AND south <= p_north""")
+    SELECT parcel_id, tile, acquired_at,
+           west <= p_west AND p_east <= east AND south <= p_south AND p_north <= north AS covers
+    FROM ({_PARCELS}) JOIN red_footprints
+      ON p_west <= east AND west <= p_east AND p_south <= north AND south <= p_north""")
 
 PARCEL_RASTERIZE = statement(f"""
     SELECT tile, row_no, col_no, min(parcel_id) AS parcel_id, count(*)::INT AS parcel_count
@@ -85,16 +103,20 @@ PARCEL_RASTERIZE = statement(f"""
 PARCEL_ZONAL_SERIES = statement(f"""
     SELECT parcel_id, tile, acquired_at, count(*) AS cell_count, count(ndvi) AS observed_count,
            avg(ndvi) AS mean_ndvi, min(ndvi) AS min_ndvi, max(ndvi) AS max_ndvi
-    FROM ({_covered("FROM red_footprints")}) LEFT JOIN vegetation USING (tile, acquired_at, row_no, col_no) GROUP BY ALL""")
+    FROM ({_covered("FROM red_footprints")}) LEFT JOIN vegetation USING (tile, acquired_at, row_no, col_no)
+    GROUP BY ALL""")
 
 MOSAIC_LATEST_CLEAR = statement(f"""
     WITH grid_rows AS (
-        SELECT *, unnest(range(((90 - north) * 2000)::INT - 3, ((90 - south) * 2000)::INT + 3))::INT AS grid_row FROM red_footprints),
+        SELECT *, unnest(range(((90 - north) * 2000)::INT - 3, ((90 - south) * 2000)::INT + 3))::INT AS grid_row
+        FROM red_footprints),
     grid_cells AS (
-        SELECT *, (unnest(range(((west + 540) * 2000)::INT - 3, ((east + 540) * 2000)::INT + 3)) % 720000)::INT AS grid_col
+        SELECT *, (unnest(range(((west + 540) * 2000)::INT - 3,
+                                ((east + 540) * 2000)::INT + 3)) % 720000)::INT AS grid_col
         FROM grid_rows)
     SELECT grid_row, grid_col, tile, acquired_at, b04, b03, b02
-    FROM ({holding("SELECT *, -180 + (grid_col + 0.5e0) * 5e-4 AS lon, 90 - (grid_row + 0.5e0) * 5e-4 AS lat FROM grid_cells")})
+    FROM ({holding('''SELECT *, -180 + (grid_col + 0.5e0) * 5e-4 AS lon, 90 - (grid_row + 0.5e0) * 5e-4 AS lat
+                      FROM grid_cells''')})
     JOIN clear_colour USING (tile, acquired_at, row_no, col_no) WHERE {INSIDE}
     QUALIFY row_number() OVER (PARTITION BY grid_row, grid_col ORDER BY acquired_at DESC, tile) = 1""")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenelake.operators import gap_fill, neighbourhoods, polygons, regions, time_series
+from scenelake.operators import distances, gap_fill, polygons, regions, time_series
 from scenelake.operators.lines import of_kind
 from scenelake.sources.archive import Archive
 
@@ -34,7 +34,7 @@ def class_transitions(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def cloud_distance(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Measure how far each clear position is from cloud or shadow."""
-    return neighbourhoods.cloud_distance(Archive(spark, archive_dir).lines)
+    return distances.cloud_distance(Archive(spark, archive_dir).lines)
 
 
 def spatial_gap_fill(spark: SparkSession, archive_dir: str) -> DataFrame:

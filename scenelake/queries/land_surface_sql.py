@@ -9,10 +9,12 @@ MEDIAN_COMPOSITE = statement("""
 
 GREENEST_COMPOSITE = statement("""
     SELECT tile, year(acquired_at)::INT AS year, row_no, col_no, acquired_at, ndvi, b04, b03, b02 FROM vegetation
-    QUALIFY row_number() OVER (PARTITION BY tile, year(acquired_at), row_no, col_no ORDER BY ndvi DESC, acquired_at) = 1""")
+    QUALIFY row_number() OVER (PARTITION BY tile, year(acquired_at), row_no, col_no
+                               ORDER BY ndvi DESC, acquired_at) = 1""")
 
 VEGETATION_LOSS = statement("""
-    SELECT tile, acquired_at, row_no, col_no, lag(acquired_at) OVER series AS previous_at, lag(ndvi) OVER series AS previous_ndvi, ndvi
+    SELECT tile, acquired_at, row_no, col_no, lag(acquired_at) OVER series AS previous_at,
+           lag(ndvi) OVER series AS previous_ndvi, ndvi
     FROM vegetation WINDOW series AS (PARTITION BY tile, row_no, col_no ORDER BY acquired_at)
     QUALIFY previous_ndvi - ndvi > 0.2e0""")
 
@@ -22,17 +24,20 @@ TEMPORAL_GAP_FILL = statement("""
                lead(acquired_at) OVER series AS next_at, lead(ndvi) OVER series AS next_seen
         FROM vegetation WINDOW series AS (PARTITION BY tile, row_no, col_no ORDER BY acquired_at))
     SELECT tile, acquired_at, row_no, col_no,
-           if(acquired_at = seen_at, seen, seen + (next_seen - seen) * epoch(acquired_at - seen_at) / epoch(next_at - seen_at)) AS ndvi,
+           if(acquired_at = seen_at, seen,
+              seen + (next_seen - seen) * epoch(acquired_at - seen_at) / epoch(next_at - seen_at)) AS ndvi,
            acquired_at != seen_at AS filled
     FROM spans JOIN (SELECT DISTINCT tile, acquired_at FROM raster_lines) USING (tile)
     WHERE acquired_at = seen_at OR (acquired_at > seen_at AND acquired_at < next_at)""")
 
 CLASS_TRANSITIONS = statement("""
     WITH yearly AS (
-        FROM (SELECT tile, row_no, col_no, year(acquired_at)::INT AS year, scl, count(*) AS times FROM clear GROUP BY ALL)
+        FROM (SELECT tile, row_no, col_no, year(acquired_at)::INT AS year, scl, count(*) AS times FROM clear
+              GROUP BY ALL)
         QUALIFY row_number() OVER (PARTITION BY tile, row_no, col_no, year ORDER BY times DESC, scl) = 1)
     SELECT tile, later.year, earlier.scl AS from_class, later.scl AS to_class, count(*) AS cell_count
-    FROM yearly later JOIN yearly earlier USING (tile, row_no, col_no) WHERE later.year = earlier.year + 1 GROUP BY ALL""")
+    FROM yearly later JOIN yearly earlier USING (tile, row_no, col_no) WHERE later.year = earlier.year + 1
+    GROUP BY ALL""")
 
 CLOUD_DISTANCE = statement("""
     SELECT tile, acquired_at, clear.row_no, clear.col_no,

@@ -7,7 +7,7 @@ from scenelake.functions.spectral import CLASS_BAND, NEAR_INFRARED, RED, RGB_BAN
 from scenelake.keys import SCENE
 from scenelake.operators import audits, bands, blocks, neighbourhoods, pyramids, statistics
 from scenelake.operators.lines import of_bands, of_kind
-from scenelake.sinks.tables import DEFLATE, store
+from scenelake.sinks.tables import BLOCK_STORAGE, store
 from scenelake.sources.archive import Archive
 
 
@@ -121,7 +121,7 @@ def raster_integrity_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def _stored_blocks(archive: Archive) -> DataFrame:
     packed = blocks.pack_lines(archive.lines, archive.profiles)
-    return store(packed, fresh_folder(archive.spark, "blocks"), compression=DEFLATE)
+    return store(packed, fresh_folder(archive.spark, "blocks"), options=BLOCK_STORAGE)
 
 
 def _reflectance_lines(archive: Archive) -> DataFrame:

@@ -12,20 +12,24 @@ BLOCK_BAND_READ = statement(f"""
     SELECT tile, acquired_at, row_no, col_no, value {_PROFILE_CELLS} WHERE band = 'B04' AND value IS NOT NULL""")
 
 STRETCH_BLOCKS = statement(checksums(f"""
-    SELECT * REPLACE (floor({brightness("value")})::INT AS value) {_PROFILE_CELLS} WHERE band IN ('B02', 'B03', 'B04')"""))
+    SELECT * REPLACE (floor({brightness("value")})::INT AS value) {_PROFILE_CELLS}
+    WHERE band IN ('B02', 'B03', 'B04')"""))
 
 OVERVIEW_PYRAMID = statement("""
     SELECT tile, acquired_at, band, level, row_no // (1 << level) AS row_no, col_no // (1 << level) AS col_no, value
-    FROM (FROM (SELECT *, unnest([1, 2, 3, 4]) AS level FROM cells) WHERE row_no % (1 << level) = 0 AND col_no % (1 << level) = 0)""")
+    FROM (FROM (SELECT *, unnest([1, 2, 3, 4]) AS level FROM cells)
+          WHERE row_no % (1 << level) = 0 AND col_no % (1 << level) = 0)""")
 
 DOWNSAMPLE_RASTERS = statement("""
     SELECT tile, acquired_at, band, row_no, col_no, sum(times)::INT AS valid_count,
            if(band = 'SCL', first(value ORDER BY times DESC, value), sum(value * times) / sum(times)) AS value
-    FROM (SELECT tile, acquired_at, band, floor(row_no / 3)::INT AS row_no, col_no // 3 AS col_no, value, count(*) AS times
+    FROM (SELECT tile, acquired_at, band, floor(row_no / 3)::INT AS row_no, col_no // 3 AS col_no, value,
+                 count(*) AS times
           FROM cells WHERE value > 0 GROUP BY 1, 2, 3, 4, 5, 6)
     GROUP BY 1, 2, 3, 4, 5""")
 
-REFLECTANCE_STRETCH = statement(f"SELECT *, {brightness('value')} AS brightness FROM cells SEMI JOIN reflectance USING (band)")
+REFLECTANCE_STRETCH = statement(f"""
+    SELECT *, {brightness("value")} AS brightness FROM cells SEMI JOIN reflectance USING (band)""")
 
 PERCENTILE_STRETCH = statement("""
     WITH valid AS (FROM cells WHERE value > 0 AND band IN ('B02', 'B03', 'B04')),
@@ -49,8 +53,10 @@ ALIGN_TO_REFERENCE = statement(f"""
      AND cells.col_no = floor((r.c + r.a * (r.col_no + 0.5e0) - o.c) / o.a)""")
 
 RGB_COMPOSITE = statement(f"""
-    SELECT tile, acquired_at, row_no, col_no, {brightness("b04")} AS red, {brightness("b03")} AS green, {brightness("b02")} AS blue
-    FROM ({every_position("FROM raster_profiles WHERE band = 'B04'")}) LEFT JOIN stack USING (tile, acquired_at, row_no, col_no)""")
+    SELECT tile, acquired_at, row_no, col_no, {brightness("b04")} AS red, {brightness("b03")} AS green,
+           {brightness("b02")} AS blue
+    FROM ({every_position("FROM raster_profiles WHERE band = 'B04'")})
+    LEFT JOIN stack USING (tile, acquired_at, row_no, col_no)""")
 
 SPECTRAL_INDICES = statement("""
     SELECT tile, acquired_at, row_no, col_no,
@@ -64,7 +70,8 @@ FOCAL_FILTERS = statement("""
     around AS (SELECT *, unnest([-1, 0, 1]) AS dx FROM (SELECT *, unnest([-1, 0, 1]) AS dy FROM valid))
     SELECT a.tile, a.acquired_at, a.row_no, a.col_no, count(*)::INT AS valid_count, avg(v.value) AS mean_value,
            median(v.value) AS median_value,
-           if(count(*) = 9, sqrt(sum(v.value * dx * (2 - abs(dy)))^2 + sum(v.value * dy * (2 - abs(dx)))^2), NULL) AS edge_strength
+           if(count(*) = 9, sqrt(sum(v.value * dx * (2 - abs(dy)))^2 + sum(v.value * dy * (2 - abs(dx)))^2),
+              NULL) AS edge_strength
     FROM around a JOIN valid v
       ON v.tile = a.tile AND v.acquired_at = a.acquired_at AND v.row_no = a.row_no + dy AND v.col_no = a.col_no + dx
     GROUP BY 1, 2, 3, 4""")
@@ -92,15 +99,18 @@ MONTHLY_VALUES = statement("""
     FROM cells SEMI JOIN reflectance USING (band) WHERE value > 0 GROUP BY ALL""")
 
 CLOUD_COVER = statement("""
-    SELECT tile, acquired_at, count(*) FILTER (scl > 0) AS valid_count, count(*) FILTER (scl IN (8, 9, 10)) AS cloud_count,
+    SELECT tile, acquired_at, count(*) FILTER (scl > 0) AS valid_count,
+           count(*) FILTER (scl IN (8, 9, 10)) AS cloud_count,
            count(*) FILTER (scl = 3) AS shadow_count, count(*) FILTER (scl = 11) AS snow_count,
            count(*) FILTER (scl IN (4, 5, 6)) AS clear_count, cloud_count / nullif(valid_count, 0) AS cloud_share
-    FROM (SELECT DISTINCT tile, acquired_at FROM raster_lines WHERE band = 'SCL') LEFT JOIN stack USING (tile, acquired_at)
+    FROM (SELECT DISTINCT tile, acquired_at FROM raster_lines WHERE band = 'SCL')
+    LEFT JOIN stack USING (tile, acquired_at)
     GROUP BY 1, 2""")
 
 CLEAREST_SCENE_PER_MONTH = statement("""
     SELECT *, count(*) OVER (PARTITION BY tile, month) AS candidate_count
-    FROM (SELECT tile, strftime(acquired_at, '%Y-%m') AS month, acquired_at, count(*) AS usable_count FROM clear_colour GROUP BY ALL)
+    FROM (SELECT tile, strftime(acquired_at, '%Y-%m') AS month, acquired_at, count(*) AS usable_count FROM clear_colour
+          GROUP BY ALL)
     QUALIFY row_number() OVER (PARTITION BY tile, month ORDER BY usable_count DESC, acquired_at DESC) = 1""")
 
 GEOREFERENCE_AUDIT = statement(f"""

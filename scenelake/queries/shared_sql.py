@@ -49,7 +49,8 @@ def centres(cells: str) -> str:
 
 def every_position(rasters: str) -> str:
     """The rows of a query with width and height, once for each row_no and col_no."""
-    return f"SELECT *, unnest(range(width))::INT AS col_no FROM (SELECT *, unnest(range(height))::INT AS row_no FROM ({rasters}))"
+    rows = f"SELECT *, unnest(range(height))::INT AS row_no FROM ({rasters})"
+    return f"SELECT *, unnest(range(width))::INT AS col_no FROM ({rows})"
 
 
 def parsed(files: str) -> str:
@@ -99,7 +100,8 @@ named AS (
 well_formed AS (FROM named WHERE acquired_at IS NOT NULL),
 puts AS ({parsed("SELECT *, regexp_extract(path, '[^/]*$') AS file_name FROM file_events WHERE event_type = 'put'")}),
 cells AS (
-    FROM (SELECT tile, acquired_at, band, row_no, (generate_subscripts(cells, 1) - 1)::INT AS col_no, unnest(cells) AS value
+    FROM (SELECT tile, acquired_at, band, row_no, (generate_subscripts(cells, 1) - 1)::INT AS col_no,
+                 unnest(cells) AS value
           FROM (SELECT DISTINCT * FROM raster_lines))
     WHERE value IS NOT NULL),
 reflectance AS (SELECT band FROM band_specs WHERE kind = 'reflectance'),
@@ -121,7 +123,8 @@ footprints AS (
     SELECT *, sqrt((east - west)^2 + (north - south)^2) / sqrt(width^2 + height^2) AS cell_size,
            greatest(1, floor((east - west) / cell_size + 0.5e0))::INT AS out_width,
            greatest(1, floor((north - south) / cell_size + 0.5e0))::INT AS out_height
-    FROM placed JOIN (SELECT tile, acquired_at, band, min(lon) AS west, min(lat) AS south, max(lon) AS east, max(lat) AS north
+    FROM placed JOIN (SELECT tile, acquired_at, band, min(lon) AS west, min(lat) AS south, max(lon) AS east,
+                             max(lat) AS north
                       FROM ({to_degrees(_RIM)}) GROUP BY ALL) USING (tile, acquired_at, band)),
 red_footprints AS (FROM footprints WHERE band = 'B04'),
 latest_red AS (FROM red_footprints QUALIFY acquired_at = max(acquired_at) OVER (PARTITION BY tile)),

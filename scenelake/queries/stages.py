@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.plans import stages
+from scenelake.plans import stage_reports, stages
 from scenelake.plans.lake import Lake
 from scenelake.sources.archive import Archive
 
@@ -16,24 +16,29 @@ def raw_stage(spark: SparkSession, archive_dir: str) -> DataFrame:
 def bronze_stage(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Parse every file name and store its raster in compressed blocks; one row per raw row."""
     lake = _run(Lake.scratch(spark), archive_dir, until="bronze")
-    return stages.describe_bronze(lake.table("bronze"), lake.rasters("bronze"))
+    return stage_reports.describe_bronze(lake.table("bronze"), lake.rasters("bronze"))
 
 
 def silver_stage(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Reproject every placed bronze raster to EPSG:4326; one row per bronze row."""
-    return stages.describe_silver(_run(Lake.scratch(spark), archive_dir, until="silver"))
+    return stage_reports.describe_silver(_run(Lake.scratch(spark), archive_dir, until="silver"))
 
 
 def gold_stage(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Make each tile's true-colour picture; one row per tile, its silver paths joined by '|'."""
-    gold = stages.describe_gold(_run(Lake.scratch(spark), archive_dir, until="gold"))
+    gold = stage_reports.describe_gold(_run(Lake.scratch(spark), archive_dir, until="gold"))
     return gold.withColumn("silver_storage_paths", F.array_join("silver_storage_paths", "|"))
 
 
 def all_stages_run(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Run all four stages, stopping after bronze and resuming; one summary row per stage."""
     lake = _run(Lake.scratch(spark), archive_dir, until="bronze")
-    return stages.summarize(_run(lake, archive_dir, until="gold"))
+    return stage_reports.summarize(_run(lake, archive_dir, until="gold"))
+
+
+def gold_picture_files(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Run all four stages and deliver each tile's picture as a GeoTIFF; one row per file, as read back."""
+    return stages.export_pictures(_run(Lake.scratch(spark), archive_dir, until="gold"))
 
 
 def _run(lake: Lake, archive_dir: str, until: str) -> Lake:

@@ -19,7 +19,8 @@ silver_rasters AS (
     SELECT {_IMAGE}, width, height, count(value) AS cell_count, coalesce(sum(value), 0)::BIGINT AS cell_sum
     FROM warped SEMI JOIN named USING ({_IMAGE}) GROUP BY ALL),
 complete_scenes AS (
-    SELECT tile, acquired_at, max(width) FILTER (band = 'B04') AS red_width, max(height) FILTER (band = 'B04') AS red_height
+    SELECT tile, acquired_at, max(width) FILTER (band = 'B04') AS red_width,
+           max(height) FILTER (band = 'B04') AS red_height
     FROM silver_rasters WHERE band IN ('B02', 'B03', 'B04') GROUP BY ALL HAVING count(*) = 3),
 pictures AS (
     SELECT tile, acquired_at AS picture_time,
@@ -49,6 +50,11 @@ GOLD_STAGE = statement(f"""{_STORED}
     SELECT gold_storage_path, silver_storage_paths, picture_time, red_sum, green_sum, blue_sum
     FROM ({GOLD_ROWS}) LEFT JOIN pictures USING (tile)""")
 
+GOLD_PICTURE_FILES = statement(f"""{_STORED}
+    SELECT gold_storage_path, picture_time, out_width AS width, out_height AS height, west, north, cell_size,
+           red_sum, green_sum, blue_sum
+    FROM ({GOLD_ROWS}) JOIN pictures USING (tile) JOIN red_footprints USING (tile) WHERE acquired_at = picture_time""")
+
 ALL_STAGES_RUN = statement(f"""{_STORED}
     SELECT stage, row_count, raster_count::BIGINT AS raster_count, coalesce(cell_sum, 0)::BIGINT AS cell_sum
     FROM (SELECT 'raw' AS stage, count(*) AS row_count, 0 AS raster_count, 0 AS cell_sum FROM raw_files

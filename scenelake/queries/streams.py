@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.plans.lake import Lake
-from scenelake.plans.stages import describe_bronze
+from scenelake.plans.stage_reports import describe_bronze
 from scenelake.sources.archive import Archive
 from scenelake.streaming import deliveries, ingest, rasters
 
@@ -16,8 +16,8 @@ def raw_ingest_stream(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def bronze_append_stream(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Build bronze incrementally from the file list, storing each raster once."""
-    archive = Archive(spark, archive_dir)
-    rows, blocks = ingest.append_bronze(archive.stream("raw_files"), archive.lines, archive.profiles, Lake.scratch(spark))
+    archive, lake = Archive(spark, archive_dir), Lake.scratch(spark)
+    rows, blocks = ingest.append_bronze(archive.stream("raw_files"), archive.lines, archive.profiles, lake)
     return describe_bronze(rows, blocks)
 
 

@@ -26,8 +26,10 @@ STREAM_GOLD_UPSERT = statement(GOLD_ROWS)
 
 STREAM_RASTER_REPROJECT = statement("""
     SELECT tile, acquired_at, band, lines_received, if(complete, 'published', 'waiting') AS status,
-           if(complete, count(value), NULL) AS cell_count, if(complete, coalesce(sum(value), 0), NULL)::BIGINT AS cell_sum
-    FROM (SELECT tile, acquired_at, band, (count(DISTINCT row_no) FILTER (row_no BETWEEN 0 AND height - 1))::INT AS lines_received,
+           if(complete, count(value), NULL) AS cell_count,
+           if(complete, coalesce(sum(value), 0), NULL)::BIGINT AS cell_sum
+    FROM (SELECT tile, acquired_at, band,
+                 (count(DISTINCT row_no) FILTER (row_no BETWEEN 0 AND height - 1))::INT AS lines_received,
                  lines_received = height AS complete
           FROM placed LEFT JOIN raster_lines USING (tile, acquired_at, band) GROUP BY 1, 2, 3, height)
     JOIN warped USING (tile, acquired_at, band) GROUP BY 1, 2, 3, 4, complete""")

@@ -1,27 +1,52 @@
-"""A Spark session with settings that suit raster work."""
+"""A Spark session with settings that suit raster work. The jobs give the same results in any other session."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# Settings that are fixed when the application starts.
+STARTUP = {
     "spark.ui.enabled": "false",
-    # Rows are whole scan lines or blocks, so a few hundred of them already fill a reader batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Blocks flow to and from the Python workers at once, which can stall a loopback TCP connection.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
+# Settings that give way to those of the cluster and of ``spark-submit``.
+TUNING = {
+    "spark.sql.session.timeZone": "UTC",
+    # Rows are whole scan lines, blocks or files, so a few hundred of them already fill a reader batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A byte of packed cells unfolds into far more work than a byte of ordinary rows.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Blocks flow to and from the Python workers at once, which can stall a loopback TCP connection.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session; `settings` override the defaults above."""
-    conf = SparkConf().setAppName("scenelake").setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session; `settings` override all of the above."""
+    builder = SparkSession.builder.appName("scenelake").config(map={**STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_missing(spark, TUNING)
+    return spark
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the time being, those `settings` for which the session has no value of its own."""
+    applied = _set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

@@ -1,4 +1,4 @@
-"""Parquet tables that grow batch by batch, each batch exactly once.
+"""Idempotent sinks for ``foreachBatch``: Parquet tables that take each numbered batch exactly once.
 
 Every attempt at a batch writes a folder of its own, which counts once Spark has marked it complete.
 A replayed batch finds that mark and writes nothing, and a failed attempt is never read. Nothing is
@@ -6,22 +6,23 @@ overwritten, renamed or deleted, so this holds on object stores too.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scenelake.cluster import unique_name
+from scenelake.sinks import tables
 
 _FOLDER = re.compile(r"(batch|snapshot)_(-?\d+)_\w+")
 
 
 class BatchTable:
-    """A table to which numbered batches append rows."""
+    """A table to which numbered batches append rows; `options` go to the Parquet writer."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, compression: str = "snappy"):
-        self.spark, self.path, self.compression = spark, path, compression
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, options: Mapping | None = None):
+        self.spark, self.path, self.options = spark, path, options
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def last_batch(self) -> int | None:
@@ -46,14 +47,12 @@ class BatchTable:
             self._commit(keep(self.read()), "snapshot", self.last_batch())
 
     def _commit(self, rows: DataFrame, kind: str, batch: int) -> None:
-        writer = rows.select(self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{unique_name(f'{kind}_{batch}')}", compression=self.compression)
+        attempt = unique_name(f"{kind}_{batch}")
+        tables.write(rows.select(self.schema.names), f"{self.path}/{attempt}", options=self.options)
 
     def _committed(self) -> dict[tuple[int, str], str]:
         """The folder of each (number, kind), in order."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        marks = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        names = filter(None, (_FOLDER.fullmatch(mark.getPath().getParent().getName()) for mark in marks))
+        names = filter(None, map(_FOLDER.fullmatch, tables.marked_folders(self.spark, self.path)))
         return dict(sorted(((int(name[2]), name[1]), f"{self.path}/{name[0]}") for name in names))
 
     def _live(self, before: int | None) -> list[str]:
@@ -65,9 +64,11 @@ class BatchTable:
         return folders
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if folders:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        # The limit lets the optimizer see that there are no rows, and leave out joins with them.
+        return self.spark.range(0).select(*nulls).limit(0)
 
 
 class KeyedTable(BatchTable):
@@ -77,7 +78,9 @@ class KeyedTable(BatchTable):
     brought it. A batch thus costs only its own size, and the merge happens on reading and compacting.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], precedence: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], precedence: Sequence[str]
+    ):
         super().__init__(spark, path, schema)
         self.keys, self.precedence = list(keys), list(precedence)
 
@@ -88,6 +91,6 @@ class KeyedTable(BatchTable):
         if matching is not None:
             rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
         if len(folders) > 1:
-            row = F.struct(*self.schema.names)
-            rows = rows.groupBy(*self.keys).agg(F.max_by(row, F.struct(*self.precedence)).alias("row")).select("row.*")
+            current = F.max_by(F.struct(*self.schema.names), F.struct(*self.precedence))
+            rows = rows.groupBy(*self.keys).agg(current.alias("row")).select("row.*")
         return rows.select(self.schema.names)

@@ -6,28 +6,36 @@ from pyspark.sql import functions as F
 
 from scenelake.formats.png import encode_png
 from scenelake.functions.spectral import COLOURS
-from scenelake.operators.kernels import map_rows
-from scenelake.operators.mosaics import MAP_TILE_PIXELS
+from scenelake.keys import SCENE
+from scenelake.operators.kernels import map_groups
+from scenelake.operators.mosaics import MAP_TILE, MAP_TILE_PIXELS, newest_first
 from scenelake.sinks.tables import store
 
-MAP_TILE = ("zoom", "map_x", "map_y")
+_OPAQUE = 255
 
 
-def store_map_tiles(pixels: DataFrame, path: str) -> DataFrame:
-    """Store a table with a `png` per map tile, transparent where it has no pixel, and return it as read back.
+def store_map_tiles(offers: DataFrame, path: str) -> DataFrame:
+    """Store a table with a `png` per map tile of `web_map_offers`, and return it as read back.
 
-    Each row also has the tile's `pixel_count` and the sum of each colour.
+    Where scenes overlap, the newest one shows; where there is none, the image is transparent. Each row
+    also has the tile's `pixel_count` and the sum of each colour.
     """
-    tiles = pixels.groupBy(*MAP_TILE).agg(
-        F.count("*").alias("pixel_count"),
-        *(F.sum(colour).alias(f"{colour}_sum") for colour in COLOURS),
-        F.collect_list(F.struct("place", *COLOURS)).alias("pixels"),
-    )
-    return store(map_rows(tiles, _paint, tiles.columns[:-1], "png binary"), path, partition_by=("zoom",))
+    # A pixel travels as one number: a byte for each colour, and its place above them.
+    pixel = F.expr("shiftleft(bigint(place), 24) + shiftleft(blue, 16) + shiftleft(green, 8) + red")
+    coats = offers.groupBy(*MAP_TILE, *SCENE).agg(F.collect_list(pixel).alias("pixels"))
+    adds = ", ".join(["pixel_count bigint", *(f"{colour}_sum bigint" for colour in COLOURS), "png binary"])
+    return store(map_groups(coats, _paint, MAP_TILE, adds, newest_first()), path, partition_by=["zoom"])
 
 
-def _paint(tile):
+def _paint(coats):
+    """Paint one map tile; each coat reaches only the pixels that those before it left bare."""
     image = np.zeros((MAP_TILE_PIXELS**2, 4), np.uint8)
-    places = tile.pixels[:, 0]
-    image[places, :3], image[places, 3] = tile.pixels[:, 1:], 255
-    yield {"png": encode_png(image.reshape(MAP_TILE_PIXELS, MAP_TILE_PIXELS, 4))}
+    for coat in coats:
+        pixels = coat.pixels[image[coat.pixels >> 24, 3] != _OPAQUE]
+        image[pixels >> 24, :3] = pixels[:, None] >> np.array([0, 8, 16]) & 255
+        image[pixels >> 24, 3] = _OPAQUE
+    yield {
+        "pixel_count": np.count_nonzero(image[:, 3]),
+        **{f"{colour}_sum": int(image[:, index].sum()) for index, colour in enumerate(COLOURS)},
+        "png": encode_png(image.reshape(MAP_TILE_PIXELS, MAP_TILE_PIXELS, 4)),
+    }

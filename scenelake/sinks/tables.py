@@ -1,11 +1,61 @@
-"""Publishing DataFrames as Parquet tables."""
+"""Storing DataFrames as Parquet folders and publishing them in the catalog.
+
+A folder is written once and never changed. To replace a table, its rows go to a new folder, a
+*version*, and the catalog is switched afterwards. A failed job therefore leaves the old table as it
+was and running readers are not disturbed. Old versions are left to the store's retention rules.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenelake.cluster import unique_name
+# Writer options for tables of blocks. "gzip" is Parquet's name for DEFLATE, whose higher levels gain next
+# to nothing on imagery. Row groups are small because a reader unpacks up to a whole one in memory, and
+# so that reading a window can skip most of them.
+BLOCK_STORAGE = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "parquet.block.size": str(8 << 20),
+    "parquet.block.row.count.limit": "1024",
+}
+
+_COMPLETE = "_SUCCESS"
+_MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+@dataclass(frozen=True)
+class Version:
+    """The completely written `rows` of a table, which its readers see only once they are published."""
+
+    table: str
+    path: str
+    rows: DataFrame
+
+    def publish(self) -> None:
+        """Replace the catalog's table by this version, rows and columns alike."""
+        spark = self.rows.sparkSession
+        drop_table(spark, self.table)
+        spark.catalog.createTable(self.table, path=self.path, source="parquet", schema=self.rows.schema)
+
+
+def write(frame: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping | None = None) -> None:
+    """Write `frame` to a folder that does not exist yet, and mark the folder as complete."""
+    frame.write.options(**_MARK_WHEN_COMPLETE, **(options or {})).parquet(path, partitionBy=list(partition_by))
+
+
+def store(frame: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping | None = None) -> DataFrame:
+    """`write` a frame and return it as read back."""
+    write(frame, path, partition_by, options)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
-# Parquet's name for DEFLATE, the compression of all stored rasters.
-DEFLATE = "gzip"
+
+def marked_folders(spark: SparkSession, parent: str, names: str = "*", mark: str = _COMPLETE) -> list[str]:
+    """The names of the folders in `parent` that match the glob `names` and hold `mark`: the complete ones."""
+    # Spark's readers hide such marks, so they are looked up in the file system that Spark is configured with.
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/{names}/{mark}")
+    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(found.getPath().getParent().getName() for found in marks or [])
 
 
 def quoted(*parts: str) -> str:
@@ -19,46 +69,14 @@ def ensure_schema(spark: SparkSession, catalog: str, schema: str, location: str)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(catalog, schema)} LOCATION :location", {"location": location})
 
 
-def store(frame: DataFrame, path: str, partition_by: tuple[str, ...] = (), compression: str = "snappy") -> DataFrame:
-    """Write `frame` to a folder that does not exist yet, and return it as read back."""
-    frame.write.parquet(path, partitionBy=list(partition_by), compression=compression)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
-
-
-def publish(frame: DataFrame, table: str, folder: str, compression: str = "snappy") -> None:
-    """Replace a catalog table, rows and columns alike.
-
-    The rows go to a new version below `folder` and the catalog is switched only afterwards. A failed
-    job therefore leaves the old table as it was, running readers are not disturbed, and `frame` may
-    read the table that it replaces. Old versions are left to the store's retention rules.
-    """
-    spark = frame.sparkSession
-    version = f"{folder}/{unique_name('version')}"
-    frame.write.parquet(version, compression=compression)
-    drop_table(spark, table)
-    spark.catalog.createTable(table, path=version, source="parquet", schema=frame.schema)
-
-
 def drop_table(spark: SparkSession, table: str) -> None:
     """Take a table out of the catalog if it is there; published files stay."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def read_table(spark: SparkSession, table: str, required: tuple[str, ...] = ()) -> DataFrame:
+def read_table(spark: SparkSession, table: str, required: Sequence[str] = ()) -> DataFrame:
     """Scan a catalog table, refusing one that lacks a required column."""
     frame = spark.table(table)
     if missing := [name for name in required if name not in frame.columns]:
         raise ValueError(f"table {table} lacks the columns {missing}")
     return frame
-
-
-def set_property(spark: SparkSession, table: str, key: str, value: str) -> None:
-    """Attach a note to a table; it goes away when the table is replaced."""
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({quoted(key)} = :value)", {"value": value})
-
-
-def get_property(spark: SparkSession, table: str, key: str) -> str | None:
-    """A table's note, or None if the note or the table is missing."""
-    if not spark.catalog.tableExists(table):
-        return None
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(key)

@@ -5,7 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenelake.cluster import spread
+from scenelake.files import open_file
 from scenelake.functions.paths import base_name, folder_of, mounted
+from scenelake.operators.kernels import map_rows
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 NEVER_TOO_OLD = "36500d"
@@ -39,6 +42,16 @@ def load_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     return _scan(spark.read, folder, glob).select("path", "content")
 
 
+def load_paths(paths: DataFrame) -> DataFrame:
+    """`load_folder` for the files that a table names by `path`. The executors open them, so nothing is listed."""
+
+    def load(file):
+        with open_file(file.path) as content:
+            yield {"content": content[:]}
+
+    return map_rows(spread(paths.select("path"), "path"), load, ["path"], "content binary")
+
+
 def _scan(reader, folder: str, glob: str) -> DataFrame:
     return reader.load(folder, format="binaryFile", schema=_LISTING, recursiveFileLookup=True, pathGlobFilter=glob)
 

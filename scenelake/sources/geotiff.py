@@ -3,8 +3,10 @@
 A file that cannot be read never fails the job: it gets a status among the headers, and no blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from scenelake.formats import tiff
@@ -12,7 +14,12 @@ from scenelake.functions.georeference import GEOTRANSFORM
 from scenelake.operators.blocks import BLOCK_EDGE, with_frame
 from scenelake.operators.kernels import map_rows
 
-IMAGE_COLUMNS = "width int, height int, layer_count int, dtype string"
+_SIZE_COLUMNS = "width int, height int, layer_count int, dtype string"
+
+# What is known about a whole image, and about one block of one of its layers.
+PROFILE = ("width", "height", "layer_count", "dtype", "crs", "geotransform")
+PROFILE_COLUMNS = f"{_SIZE_COLUMNS}, crs string, geotransform {GEOTRANSFORM}"
+BLOCK_COLUMNS = "layer int, block_row int, block_col int, cells array<int>"
 
 
 def read_headers(files: DataFrame, keep: Sequence[str] = ("path",), verify: bool = False) -> DataFrame:
@@ -37,12 +44,14 @@ def read_headers(files: DataFrame, keep: Sequence[str] = ("path",), verify: bool
             "crs": None if image.epsg is None or tiff.is_geographic(image.epsg) else f"EPSG:{image.epsg}",
         }
 
-    adds = f"""status string, {IMAGE_COLUMNS}, compression string, tiled boolean,
+    adds = f"""status string, {_SIZE_COLUMNS}, compression string, tiled boolean,
         crs string, origin_x double, origin_y double, cell_width double, cell_height double"""
     return map_rows(files.select(*keep, "content"), kernel, keep, adds)
 
 
-def read_blocks(files: DataFrame, keep: Sequence[str] = ("path",), all_layers: bool = False, edge: int = BLOCK_EDGE) -> DataFrame:
+def read_blocks(
+    files: DataFrame, keep: Sequence[str] = ("path",), all_layers: bool = False, edge: int = BLOCK_EDGE
+) -> DataFrame:
     """The blocks of each readable file's first layer, or of every `layer`, with the file's profile.
 
     A file is decoded a row of blocks at a time. Spread the blocks before heavy work, so that a
@@ -56,13 +65,19 @@ def read_blocks(files: DataFrame, keep: Sequence[str] = ("path",), all_layers: b
             return
         profile = profile_of(image)
         for block_row, rows in enumerate(tiff.read_rows(file.content, image, layout, edge)):
-            for block_col, left in enumerate(range(0, image.width, edge)):
-                for layer in range(image.layer_count if all_layers else 1):
-                    cells = rows[:, left : left + edge, layer].astype("int32").ravel()
-                    yield profile | {"layer": layer, "block_row": block_row, "block_col": block_col, "cells": cells}
+            for block in cut_into_blocks(rows if all_layers else rows[..., :1], block_row * edge, 0, edge):
+                yield profile | block
+
+    blocks = map_rows(files.select(*keep, "content"), kernel, keep, f"{PROFILE_COLUMNS}, {BLOCK_COLUMNS}")
+    return with_frame(blocks, edge)
+
 
-    adds = f"{IMAGE_COLUMNS}, crs string, geotransform {GEOTRANSFORM}, layer int, block_row int, block_col int, cells array<int>"
-    return with_frame(map_rows(files.select(*keep, "content"), kernel, keep, adds), edge)
+def cut_into_blocks(window: np.ndarray, top: int, left: int, edge: int) -> Iterator[dict]:
+    """The `BLOCK_COLUMNS` of a window of (row, column, layer) that starts at the corner of a block."""
+    height, width, layers = window.shape
+    for row, col, layer in product(range(0, height, edge), range(0, width, edge), range(layers)):
+        cells = window[row : row + edge, col : col + edge, layer].astype(np.int32).ravel()
+        yield {"layer": layer, "block_row": (top + row) // edge, "block_col": (left + col) // edge, "cells": cells}
 
 
 def profile_of(image: tiff.Image) -> dict:

@@ -1,0 +1,73 @@
+"""Images that a table only names by `path`, such as the JPEG 2000 files of the raw list.
+
+Decoding is left to a library on the executors, by default the optional package rasterio. Spark cuts
+each image into windows and spreads them over the cluster, so a large file is decoded by many tasks.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from scenelake.cluster import spread
+from scenelake.keys import BLOCK
+from scenelake.operators.blocks import BLOCK_EDGE, block_frames, with_frame
+from scenelake.operators.kernels import map_rows
+from scenelake.sources.geotiff import BLOCK_COLUMNS, PROFILE, PROFILE_COLUMNS, cut_into_blocks
+
+# Blocks along the side of a window. 8 times 128 cells is the usual size of a JPEG 2000 tile.
+WINDOW_BLOCKS = 8
+
+_SAMPLE_TYPES = ({"uint8"}, {"uint16"})
+
+
+def open_with_rasterio(path: str):
+    """The default way to open an image.
+
+    Any other must likewise return a context manager with `width`, `height`, `count`, `dtypes`, `crs`,
+    `transform` and ``read(window=...)``, and raise ``OSError`` for a file that it cannot read.
+    """
+    try:
+        import rasterio
+    except ImportError as error:
+        raise RuntimeError("decoding JPEG 2000 needs rasterio on the executors: install scenelake[jp2]") from error
+    return rasterio.open(path)
+
+
+def read_listed_blocks(
+    files: DataFrame, keep: Sequence[str] = (), open_image: Callable = open_with_rasterio, edge: int = BLOCK_EDGE
+) -> DataFrame:
+    """The blocks of every `layer` of each image, with the image's profile.
+
+    A file that is absent, cannot be opened, is rotated or has another sample type than unsigned 8 or
+    16 bits gives no blocks, and neither does a window that cannot be decoded.
+    """
+
+    def read_profile(file):
+        try:
+            with open_image(file.path) as image:
+                if set(image.dtypes) in _SAMPLE_TYPES and image.transform[1] == image.transform[3] == 0:
+                    yield _profile_of(image)
+        except OSError:
+            return
+
+    def read_window(window):
+        rows = window.row_offset, window.row_offset + window.block_height
+        cols = window.col_offset, window.col_offset + window.block_width
+        try:
+            with open_image(window.path) as image:
+                layers = image.read(window=(rows, cols))
+        except OSError:
+            return
+        yield from cut_into_blocks(np.moveaxis(layers, 0, -1), window.row_offset, window.col_offset, edge)
+
+    named = spread(files.select("path", *keep), "path")
+    windows = block_frames(map_rows(named, read_profile, named.columns, PROFILE_COLUMNS), edge * WINDOW_BLOCKS)
+    blocks = map_rows(spread(windows, "path", *BLOCK), read_window, (*named.columns, *PROFILE), BLOCK_COLUMNS)
+    return with_frame(blocks, edge)
+
+
+def _profile_of(image) -> dict:
+    epsg = image.crs.to_epsg() if image.crs else None
+    profile = {"width": image.width, "height": image.height, "layer_count": image.count, "dtype": image.dtypes[0]}
+    return profile | ({"crs": f"EPSG:{epsg}", "geotransform": tuple(image.transform)[:6]} if epsg else {})

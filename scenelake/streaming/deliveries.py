@@ -16,6 +16,9 @@ from scenelake.sinks.batches import BatchTable, KeyedTable
 from scenelake.sources.folders import split_paths
 from scenelake.streaming.runner import for_each_batch, keep_current, with_batch
 
+_MEMBERS = "tile string, layer bigint, path string, copies bigint, batch bigint"
+_GOLD = "tile string, gold_storage_path string, silver_storage_paths array<string>, batch bigint"
+
 
 def announce_ready_scenes(events: DataFrame, lake: Lake) -> DataFrame:
     """Keep a table of the deliveries whose red, green and blue files are all in, and when the first and last came.
@@ -27,7 +30,9 @@ def announce_ready_scenes(events: DataFrame, lake: Lake) -> DataFrame:
     scenes = puts.groupBy(*DELIVERY).agg(
         *(F.expr(f"min(IF(band = '{band}', received_at, NULL))").alias(name) for band, name in zip(RGB_BANDS, arrivals))
     )
-    ready = scenes.dropna(subset=arrivals).select(*DELIVERY, F.least(*arrivals).alias("first_at"), F.greatest(*arrivals).alias("ready_at"))
+    ready = scenes.dropna(subset=arrivals).select(
+        *DELIVERY, F.least(*arrivals).alias("first_at"), F.greatest(*arrivals).alias("ready_at")
+    )
     return keep_current(ready, lake, "ready_scenes", DELIVERY)
 
 
@@ -46,10 +51,8 @@ def monitor_arrivals(events: DataFrame, lake: Lake) -> DataFrame:
 
 def upsert_gold(raw: DataFrame, lake: Lake) -> DataFrame:
     """Keep the gold table current as raw rows arrive, rewriting only the tiles that a batch touches."""
-    spark = lake.spark
-    members = BatchTable(spark, lake.folder("streams", "gold_members"), "tile string, layer bigint, path string, copies bigint, batch bigint")
-    schema = "tile string, gold_storage_path string, silver_storage_paths array<string>, batch bigint"
-    gold = KeyedTable(spark, lake.folder("streams", "gold"), schema, ["tile"], ["batch"])
+    members = BatchTable(lake.spark, lake.folder("streams", "gold_members"), _MEMBERS)
+    gold = KeyedTable(lake.spark, lake.folder("streams", "gold"), _GOLD, ["tile"], ["batch"])
 
     def upsert(arrived: DataFrame, batch: int) -> None:
         members.write(with_batch(catalog.gold_members(arrived), batch), batch)

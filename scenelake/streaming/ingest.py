@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame
 from scenelake.cluster import materialize
 from scenelake.keys import RASTER
 from scenelake.operators.blocks import pack_lines, stored_profiles
-from scenelake.operators.catalog import bronze_catalog
+from scenelake.operators.catalog import bronze_catalog, listed_profiles
 from scenelake.operators.lines import of_scenes
 from scenelake.plans.lake import Lake
-from scenelake.plans.stages import listed_profiles
 from scenelake.sinks.batches import BatchTable
-from scenelake.sinks.tables import DEFLATE
+from scenelake.sinks.tables import BLOCK_STORAGE
 from scenelake.sources.folders import split_paths, watch_folder
 from scenelake.streaming.runner import append_to_table, for_each_batch
 
@@ -30,7 +29,8 @@ def append_bronze(raw: DataFrame, lines: DataFrame, profiles: DataFrame, lake: L
     """Append a bronze row per streamed raw row, store the rasters not stored yet, and return both tables."""
     bronze = bronze_catalog(raw, lake.bronze_location)
     rows = BatchTable(lake.spark, lake.folder("streams", "bronze"), bronze.schema)
-    blocks = BatchTable(lake.spark, lake.folder(lake.bronze_location, "stream"), pack_lines(lines, profiles).schema, DEFLATE)
+    block_schema = pack_lines(lines, profiles).schema
+    blocks = BatchTable(lake.spark, lake.folder(lake.bronze_location, "stream"), block_schema, BLOCK_STORAGE)
 
     def append(arrived: DataFrame, batch: int) -> None:
         stored = stored_profiles(blocks.read(before=batch))

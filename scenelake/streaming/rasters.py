@@ -7,9 +7,9 @@ than any one task should hold, and tables let a completed one be processed acros
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import materialize
+from scenelake.cluster import concurrently, materialize
 from scenelake.functions.georeference import is_placed
-from scenelake.functions.spectral import CLASS_BAND, RGB_BANDS, RGB_LAYERS, layer
+from scenelake.functions.spectral import CLASS_BAND, RGB_BANDS, layer
 from scenelake.keys import LINE, POSITION, RASTER, SCENE_LINE
 from scenelake.operators.blocks import block_totals, pack_lines
 from scenelake.operators.lines import of_scenes, scene_lines
@@ -17,9 +17,14 @@ from scenelake.operators.time_series import latest_clear
 from scenelake.operators.warp import warp_blocks
 from scenelake.plans.lake import Lake
 from scenelake.sinks.batches import BatchTable, KeyedTable
-from scenelake.sinks.tables import DEFLATE
+from scenelake.sinks.tables import BLOCK_STORAGE
 from scenelake.streaming.runner import for_each_batch, with_batch
 
+_PROGRESS = "tile string, acquired_at timestamp_ntz, band string, lines_received int, published boolean"
+_PICTURE = "tile string, row_no int, col_no int, acquired_at timestamp_ntz, b04 int, b03 int, b02 int"
+_WAITING_BANDS = """tile string, acquired_at timestamp_ntz, row_no int,
+    scl array<int>, b04 array<int>, b03 array<int>, b02 array<int>, batch bigint"""
+
 
 def reproject_when_complete(lines: DataFrame, profiles: DataFrame, lake: Lake) -> DataFrame:
     """Reproject and store each placed raster in the batch that brings its last line.
@@ -28,31 +33,33 @@ def reproject_when_complete(lines: DataFrame, profiles: DataFrame, lake: Lake) -
     """
     spark, rasters = lake.spark, profiles.where(is_placed())
     waiting = BatchTable(spark, lake.folder("streams", "waiting_lines"), lines.schema)
-    warped = warp_blocks(pack_lines(waiting.read(), rasters)).schema
-    blocks = BatchTable(spark, lake.folder(lake.silver_location, "stream"), warped, DEFLATE)
-    counts = "tile string, acquired_at timestamp_ntz, band string, lines_received int, published boolean"
-    progress = KeyedTable(spark, lake.folder("streams", "raster_progress"), counts, RASTER, ["lines_received"])
+    progress = KeyedTable(spark, lake.folder("streams", "raster_progress"), _PROGRESS, RASTER, ["lines_received"])
+    block_schema = warp_blocks(pack_lines(waiting.read(), rasters)).schema
+    blocks = BatchTable(spark, lake.folder(lake.silver_location, "stream"), block_schema, BLOCK_STORAGE)
 
     def advance(arrived: DataFrame, batch: int) -> None:
-        touched = arrived.select(*RASTER).distinct()
+        at_hand = waiting.read(before=batch).unionByName(arrived.withColumn("is_new", F.lit(True)), True)
+        touched = materialize(_count_lines(at_hand, rasters))
         finished = progress.read(before=batch, matching=touched).where("published")
-        growing = rasters.join(touched, list(RASTER), "left_semi").join(finished, list(RASTER), "left_anti")
-        at_hand = waiting.read(before=batch).unionByName(arrived)
-        received = at_hand.select(*LINE).distinct().join(growing, list(RASTER)).where("row_no >= 0 AND row_no < height")
-        state = materialize(
-            received.groupBy(*rasters.columns).agg(F.expr("int(count(*)) AS lines_received"), F.expr("count(*) = height AS published"))
+        growing = touched.join(finished, list(RASTER), "left_anti")
+        complete = growing.where("published").select(rasters.columns)
+        concurrently(
+            spark,
+            lambda: blocks.write(warp_blocks(pack_lines(of_scenes(at_hand, complete, RASTER), complete)), batch),
+            lambda: waiting.write(of_scenes(arrived, growing.where("NOT published"), RASTER), batch),
         )
-        complete = state.where("published").select(rasters.columns)
-        blocks.write(warp_blocks(pack_lines(of_scenes(at_hand, complete, RASTER), complete)), batch)
-        waiting.write(of_scenes(arrived, state.where("NOT published"), RASTER), batch)
-        progress.write(state, batch)
+        progress.write(growing, batch)
         progress.compact()
         waiting.compact(keep=lambda held: of_scenes(held, progress.read().where("NOT published"), RASTER))
 
     for_each_batch(lines, lake, "silver", advance)
-    described = rasters.join(progress.read(), list(RASTER), "left").join(block_totals(blocks.read(), RASTER), list(RASTER), "left")
-    return described.selectExpr(
-        *RASTER, "coalesce(lines_received, 0) AS lines_received", "IF(published, 'published', 'waiting') AS status", "cell_count", "cell_sum"
+    tracked = rasters.join(progress.read(), list(RASTER), "left")
+    return tracked.join(block_totals(blocks.read(), RASTER), list(RASTER), "left").selectExpr(
+        *RASTER,
+        "coalesce(lines_received, 0) AS lines_received",
+        "IF(published, 'published', 'waiting') AS status",
+        "cell_count",
+        "cell_sum",
     )
 
 
@@ -62,26 +69,35 @@ def keep_latest_clear(lines: DataFrame, lake: Lake) -> DataFrame:
     A scene's line waits until it has arrived in all four bands. Precedence is by acquisition time, so
     an old scene that comes late only fills positions that nothing newer shows.
     """
-    bands = (CLASS_BAND, *RGB_BANDS)
+    spark, bands = lake.spark, (CLASS_BAND, *RGB_BANDS)
+    waiting = KeyedTable(spark, lake.folder("streams", "waiting_bands"), _WAITING_BANDS, SCENE_LINE, ["batch"])
+    picture = KeyedTable(spark, lake.folder("streams", "latest_clear"), _PICTURE, ("tile", *POSITION), ["acquired_at"])
     layers = [layer(band) for band in bands]
-    held = f"tile string, acquired_at timestamp_ntz, row_no int, {', '.join(f'{name} array<int>' for name in layers)}, batch bigint"
-    waiting = KeyedTable(lake.spark, lake.folder("streams", "waiting_bands"), held, SCENE_LINE, ["batch"])
-    shown = f"tile string, row_no int, col_no int, acquired_at timestamp_ntz, {', '.join(f'{name} int' for name in RGB_LAYERS)}"
-    picture = KeyedTable(lake.spark, lake.folder("streams", "latest_clear"), shown, ("tile", *POSITION), ["acquired_at"])
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in layers))
 
     def update(arrived: DataFrame, batch: int) -> None:
         earlier = waiting.read(before=batch, matching=arrived).select(*SCENE_LINE, F.struct(*layers).alias("earlier"))
-        merged = scene_lines(arrived, bands).join(earlier, list(SCENE_LINE), "left").selectExpr(
-            *SCENE_LINE, *(f"coalesce({name}, earlier.{name}) AS {name}" for name in layers), "earlier IS NOT NULL AS waited"
-        )
-        merged = materialize(merged)
+        met = scene_lines(arrived, bands).join(earlier, list(SCENE_LINE), "left")
+        known = (f"coalesce({name}, earlier.{name}) AS {name}" for name in layers)
+        merged = materialize(met.selectExpr(*SCENE_LINE, *known, "earlier IS NOT NULL AS waited"))
         picture.write(latest_clear(merged.where(complete)), batch)
         # A completed line that had been waiting is overwritten by an empty one, which compaction drops.
-        changed = merged.where(~complete | F.col("waited")).withColumns({name: F.when(~complete, F.col(name)) for name in layers})
-        waiting.write(with_batch(changed, batch), batch)
+        still_needed = {name: F.when(~complete, F.col(name)) for name in layers}
+        waiting.write(with_batch(merged.where(~complete | F.col("waited")).withColumns(still_needed), batch), batch)
         picture.compact()
         waiting.compact(keep=lambda rows: rows.dropna(how="all", subset=layers))
 
     for_each_batch(lines, lake, "latest_clear", update)
     return picture.read()
+
+
+def _count_lines(at_hand: DataFrame, rasters: DataFrame) -> DataFrame:
+    """The rasters that got a new line, with `lines_received` and whether those are all, so that it is `published`."""
+    distinct = at_hand.groupBy(*LINE).agg(F.bool_or("is_new").alias("is_new"))
+    expected = distinct.join(rasters, list(RASTER)).where("row_no >= 0 AND row_no < height")
+    counted = expected.groupBy(*rasters.columns).agg(
+        F.expr("int(count(*)) AS lines_received"),
+        F.expr("count(*) = height AS published"),
+        F.bool_or("is_new").alias("is_new"),
+    )
+    return counted.where("is_new")

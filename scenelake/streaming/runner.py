@@ -1,26 +1,45 @@
 """Running a stream until nothing is left."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scenelake.plans.lake import Lake
+from scenelake.cluster import parallelism
+from scenelake.plans.lake import STAGES, Lake
+from scenelake.session import unless_set
 from scenelake.sinks.batches import KeyedTable
 
+# No notification is too late to count, so state is never evicted. It is therefore kept on disk, not on
+# the executors' heaps, and a batch checkpoints only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def append_to_table(rows: DataFrame, lake: Lake, table: str) -> DataFrame:
     """Append what is available to a catalog table that only this stream writes, and return the table."""
+    if table in STAGES or lake.has_versions(table):
+        raise ValueError(f"table {table} belongs to a batch job, which replaces all its rows")
     lake.prepare()
-    _available_now(rows, lake, table).toTable(lake.table_name(table), format="parquet").awaitTermination()
+    with _available_now(rows, lake, table) as writer:
+        writer.toTable(lake.table_name(table), "parquet", path=lake.folder("streams", table)).awaitTermination()
     lake.spark.catalog.refreshTable(lake.table_name(table))
     return lake.table(table)
 
 
-def for_each_batch(rows: DataFrame, lake: Lake, job: str, apply: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def for_each_batch(
+    rows: DataFrame, lake: Lake, job: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
     """Hand what is available to `apply`. After a stop, the last batch may come again with the same number."""
-    _available_now(rows, lake, job).outputMode(mode).foreachBatch(apply).start().awaitTermination()
+    with _available_now(rows, lake, job) as writer:
+        writer.outputMode(mode).foreachBatch(apply).start().awaitTermination()
 
 
 def keep_current(aggregate: DataFrame, lake: Lake, job: str, keys: Sequence[str]) -> DataFrame:
@@ -40,5 +59,9 @@ def with_batch(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn("batch", F.lit(batch).cast("bigint"))
 
 
-def _available_now(rows: DataFrame, lake: Lake, job: str) -> DataStreamWriter:
-    return rows.writeStream.trigger(availableNow=True).option("checkpointLocation", lake.folder("checkpoints", job))
+@contextmanager
+def _available_now(rows: DataFrame, lake: Lake, job: str) -> Iterator[DataStreamWriter]:
+    # By default, Spark lists a batch's files with a task for each of them.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(lake.spark))}
+    with unless_set(lake.spark, _STATE_ON_DISK | listing):
+        yield rows.writeStream.trigger(availableNow=True).option("checkpointLocation", lake.folder("checkpoints", job))

@@ -52,7 +52,10 @@ def grow_into_gaps(cells: dict, width: int, height: int) -> dict:
     filled, step = {}, 0
     while True:
         step += 1
-        around = {gap: [known[near] for down, right in SIDES if (near := (gap[0] + down, gap[1] + right)) in known] for gap in gaps}
+        around = {
+            gap: [known[near] for down, right in SIDES if (near := (gap[0] + down, gap[1] + right)) in known]
+            for gap in gaps
+        }
         new = {gap: sum(values) // len(values) for gap, values in around.items() if values}
         if not new:
             return filled

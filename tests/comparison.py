@@ -29,7 +29,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert found.is_null().equals(wanted.is_null()), f"nulls differ in {field.name}"
             np.testing.assert_allclose(found, wanted, rtol=tolerance, atol=tolerance, err_msg=field.name)
         elif not found.equals(wanted):
-            row = next(index for index, pair in enumerate(zip(found.to_pylist(), wanted.to_pylist())) if pair[0] != pair[1])
+            row = next(
+                index for index, pair in enumerate(zip(found.to_pylist(), wanted.to_pylist())) if pair[0] != pair[1]
+            )
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} is not {expected.slice(row, 1).to_pylist()}")
 
 
@@ -39,4 +41,6 @@ def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     kinds = (pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema)
     table = table.cast(pa.schema(zip(table.column_names, kinds)))
     keys = [field for field in table.schema if not pa.types.is_nested(field.type)]
-    return table.sort_by([(field.name, "ascending") for field in sorted(keys, key=lambda field: pa.types.is_floating(field.type))])
+    return table.sort_by(
+        [(field.name, "ascending") for field in sorted(keys, key=lambda field: pa.types.is_floating(field.type))]
+    )

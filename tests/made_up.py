@@ -146,7 +146,15 @@ def profile_of(width, height, band="B04", tile="T32UAA", at=NOON, epsg=32632, x=
     return tile, at, band, f"{size:.0f}m", f"EPSG:{epsg}", (size, 0.0, x, 0.0, -size, y), width, height, "uint16"
 
 
-def tiff_bytes(cells, order="<", strip=None, tile=None, deflate=False, predictor=False, place=None, extra=None) -> bytes:
+def noise(height: int, width: int, layers: int = 1, dtype: str = "uint16") -> np.ndarray:
+    """Random cells as (row, column, layer), the same for the same size."""
+    rng = np.random.default_rng(height * width)
+    return rng.integers(0, np.iinfo(dtype).max, (height, width, layers), dtype, endpoint=True)
+
+
+def tiff_bytes(
+    cells, order="<", strip=None, tile=None, deflate=False, predictor=False, place=None, extra=None
+) -> bytes:
     """A TIFF of (row, column, layer) cells with its directory last; `place` is (EPSG code, x, y, cell size)."""
     height, width, layers = cells.shape
     rows, cols = (tile, tile) if tile else (strip or height, width)
@@ -189,7 +197,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     names = [f"{tile}_{at:%Y%m%dT%H%M%S}_{band}_{resolution}.jp2" for tile, at, band, resolution, *_ in profiles]
     names = [name for name in names if rng.random() < 0.97] + ODD_NAMES
     files = [("/landing", name) for name in names + names[::9]]
-    files += [(prefix, name) for prefix in (None, "", "/landing/again", "/übergabe") for name in names[::31] + ODD_NAMES]
+    odd_prefixes = (None, "", "/landing/again", "/übergabe")
+    files += [(prefix, name) for prefix in odd_prefixes for name in names[::31] + ODD_NAMES]
     specs = [(band, "reflectance", ["20m", "60m"]) for band in (*SPECTRUM, "B05", "B12")] + [("SCL", "class", ["60m"])]
     return {
         "raw_files": files,
@@ -220,13 +229,17 @@ def _rasters(rng) -> tuple[list[tuple], list[tuple]]:
         for number, at in enumerate(DATES[-scenes:]):
             sky = _patches(rng, [-1] * 24 + [0, 3, 5, 6, 7, 8, 9, 10, 11], height, width, 3)
             classes = np.where(sky < 0, ground, sky)
-            rasters = {band: 900 + classes * (70 + 60 * k) + rng.integers(0, 90, classes.shape) for k, band in enumerate(SPECTRUM)}
+            rasters = {
+                band: 900 + classes * (70 + 60 * k) + rng.integers(0, 90, classes.shape)
+                for k, band in enumerate(SPECTRUM)
+            }
             rasters["B8A"] = rasters["B8A"] * _patches(rng, [1, 1, 3], height, width, 5)
             rasters |= {"SCL": classes}
             for band, cells in rasters.items():
                 # One scene has moved, and in the last the green band is larger and the blue band smaller.
                 grown = {"B03": 3, "B02": -2}.get(band, 0) if at == DATES[-1] and width > 2 else 0
-                profiles.append(profile_of(width + grown, height + grown, band, tile, at, epsg, x + 90 * (number == 2), y))
+                moved = 90 if number == 2 else 0
+                profiles.append(profile_of(width + grown, height + grown, band, tile, at, epsg, x + moved, y))
                 lines += _damaged(rng, lines_of(cells, band, tile, at))
             if number == 1:
                 profiles.append(profile_of(2 * width, 4 * height, "B05", tile, at, epsg, x + 50, y - 70, 20.0))
@@ -235,15 +248,18 @@ def _rasters(rng) -> tuple[list[tuple], list[tuple]]:
     upright = (60.0, 0.0, 5e5, 0.0, -60.0, 5e6)
     unplaced = [(crs, upright) for crs in (None, "epsg:32632", "EPSG:32661", "EPSG:32600", "EPSG:3035", "EPSG:32632\n")]
     changes = [(0, -60.0), (1, 1.5), (2, math.nan), (2, None), (3, None), (4, 60.0), (5, math.inf), (0, math.nan)]
-    unplaced += [("EPSG:32632", None), *(("EPSG:32632", (*upright[:at], new, *upright[at + 1 :])) for at, new in changes)]
+    unplaced += [("EPSG:32632", None)]
+    unplaced += [("EPSG:32632", (*upright[:at], new, *upright[at + 1 :])) for at, new in changes]
     for number, (crs, geotransform) in enumerate(unplaced):
         at = NOON + timedelta(seconds=number, microseconds=250 * (number % 2))
-        for band, value in (("B04", 1500), ("B03", 0), ("B02", 65535), ("B8A", 1500 + number), ("SCL", (4, 9)[number % 3 == 1])):
+        values = {"B04": 1500, "B03": 0, "B02": 65535, "B8A": 1500 + number, "SCL": 9 if number % 3 == 1 else 4}
+        for band, value in values.items():
             profiles.append(("T32TAA", at, band, "60m", crs, geotransform, 4, 3, "uint16"))
             lines += lines_of(np.full((3, 4), value), band, "T32TAA", at)
     profiles += [profile_of(5, 4, band, "T32UZZ") for band in ("B02", "B03", "B04", "SCL")]
     lines += lines_of([[4, 6, 6], [6, 0, 5]], "SCL", "T32UYY") + lines_of([[1, 2]], "b04", "T32UYY")
-    lines += [("T32UYY", NOON, "SCL", row, cells) for row, cells in ((-1, [6, 4]), (-4, [4, 9]), (2_000_000_000, [6, 4]))]
+    stray = {-1: [6, 4], -4: [4, 9], 2_000_000_000: [6, 4]}
+    lines += [("T32UYY", NOON, "SCL", row, cells) for row, cells in stray.items()]
     return profiles, [*lines, ("T32UXX", NOON, "SCL", 0, None)]
 
 
@@ -261,7 +277,8 @@ def _damaged(rng, lines: list[tuple]) -> list[tuple]:
 
 
 def _events(rng, names: list[str]) -> list[tuple]:
-    paths = [f"dbfs:/landing/{name}" for name in names] + ["bare.jp2", "dbfs:/a/dbfs:/b/c%20d.jp2", f"/other/{names[0]}"]
+    paths = [f"dbfs:/landing/{name}" for name in names]
+    paths += ["bare.jp2", "dbfs:/a/dbfs:/b/c%20d.jp2", f"/other/{names[0]}"]
     events = []
     for number, path in enumerate(paths * 2):
         modified = DATES[rng.integers(len(DATES))] + timedelta(minutes=30 * int(rng.integers(3)))
@@ -281,15 +298,19 @@ def _spots(rng, count: int):
 
 
 def _points(rng) -> list[tuple]:
-    odd = [(None, 1.0), (1.0, None), (math.nan, 1.0), (1.0, math.inf), (0.0, 0.0), (180.0, 84.0), (-180.0, -80.0), (52.0, 190.0)]
+    odd = [(None, 1.0), (1.0, None), (math.nan, 1.0), (1.0, math.inf)]
+    odd += [(0.0, 0.0), (180.0, 84.0), (-180.0, -80.0), (52.0, 190.0)]
     labels = ["crop", "Crop", "water", "it's bare", None]
-    points = [(number - 3, *spot, None, labels[rng.integers(5)], "") for number, spot in enumerate([*_spots(rng, 12), *odd])]
+    spots = [*_spots(rng, 12), *odd]
+    points = [(number - 3, *spot, None, labels[rng.integers(5)], "") for number, spot in enumerate(spots)]
     return points + points[::7]
 
 
 def _parcels(rng) -> list[tuple]:
-    rings = [None, [], [(12.0, 52.0), (12.1, 51.9)], [(12.0, 52.0), (None, 51.9), (12.1, 51.9)], [(12.0, 52.0), None, (12.1, 51.9)]]
-    rings += [[(12.0, 52.0), (12.1, 85.0), (12.1, 51.9)], [(-170.0, 40.0), (170.0, 40.0), (170.0, 84.0), (12.005, 51.99)]]
+    rings = [None, [], [(12.0, 52.0), (12.1, 51.9)]]
+    rings += [[(12.0, 52.0), (None, 51.9), (12.1, 51.9)], [(12.0, 52.0), None, (12.1, 51.9)]]
+    rings += [[(12.0, 52.0), (12.1, 85.0), (12.1, 51.9)]]
+    rings += [[(-170.0, 40.0), (170.0, 40.0), (170.0, 84.0), (12.005, 51.99)]]
     for lon, lat in _spots(rng, 5):
         # Vertices in random order make a ring that crosses itself.
         angles = rng.uniform(0, math.tau, rng.choice([3, 5, 60]))

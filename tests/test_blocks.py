@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from scenelake.keys import RASTER
 from scenelake.operators import blocks, parcels, pyramids, warp
-from scenelake.operators.lines import distinct_cells
-from scenelake.operators.mosaics import web_map_pixels
-from scenelake.queries import geometry_sql
+from scenelake.operators.bands import align_bands, stretch_between_percentiles
+from scenelake.operators.lines import of_bands
+from scenelake.operators.mosaics import web_map_offers, web_map_pixels
+from scenelake.operators.neighbourhoods import focal_filters
+from scenelake.queries import geometry_sql, rasters_sql
 from scenelake.queries.shared_sql import INSIDE, statement
 from scenelake.sinks.map_tiles import store_map_tiles
 from scenelake.sources.archive import Archive
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import frame, lines_of, profile_of, write_archive
+from tests.made_up import NOON, frame, lines_of, profile_of, write_archive
 
 KEPT_CELLS = f"SELECT cells.* FROM cells JOIN raster_profiles USING (tile, acquired_at, band) WHERE {INSIDE}"
 
@@ -28,7 +30,7 @@ def test_unpacking_gives_back_the_cells(awkward, edge):
 
 
 def test_cells_and_lines_pack_alike_with_or_without_profiles(awkward):
-    cells, sizes = distinct_cells(awkward.lines), awkward.profiles.select(*RASTER, "width", "height")
+    cells, sizes = blocks.distinct_cells(awkward.lines), awkward.profiles.select(*RASTER, "width", "height")
     assert_same_rows(blocks.pack_cells(cells, sizes, edge=16), blocks.pack_lines(awkward.lines, sizes, edge=16))
     assert_same_rows(blocks.unpack(blocks.pack_lines(awkward.lines, None, edge=16)), cells)
 
@@ -36,14 +38,51 @@ def test_cells_and_lines_pack_alike_with_or_without_profiles(awkward):
 def test_a_halo_shows_the_neighbours_but_nothing_beyond_the_profile(spark):
     lines = frame(spark, "raster_lines", lines_of(np.arange(16).reshape(4, 4)))
     profiles = frame(spark, "raster_profiles", [profile_of(3, 3)])
-    packed = {(row.block_row, row.block_col): row.cells for row in blocks.pack_lines(lines, profiles, edge=2, halo=1).collect()}
+    packed = {
+        (row.block_row, row.block_col): row.cells
+        for row in blocks.pack_lines(lines, profiles, edge=2, halo=1).collect()
+    }
     assert packed[0, 0] == [None] * 5 + [0, 1, 2, None, 4, 5, 6, None, 8, 9, 10]
     assert packed[1, 1] == [5, 6, None, 9, 10, None, None, None, None]
 
 
+def test_a_halo_alone_makes_no_block(spark):
+    packed = blocks.pack_lines(frame(spark, "raster_lines", lines_of(np.ones((8, 3)))), None, edge=4, halo=1)
+    assert sorted(packed.select(*blocks.FRAME).collect()) == [(0, 0, 0, 0, 4, 3), (1, 0, 4, 0, 4, 3)]
+
+
+def test_the_bands_of_a_scene_share_one_frame(spark):
+    lines = frame(spark, "raster_lines", lines_of([[1, 2]], "B02") * 2 + lines_of([[3], [4]], "B03"))
+    (block,) = blocks.pack_bands(lines, ["B02", "B03", "B04"]).collect()
+    assert (block.b02, block.b03, block.b04) == ([1, 2, None, None], [3, None, 4, None], [None] * 4)
+
+
+def test_filling_missing_cells(spark):
+    packed = blocks.pack_lines(frame(spark, "raster_lines", lines_of([[1, -1], [0]])), None)
+    assert blocks.fill_missing(packed, 9).first().cells == [1, 9, 0, 9]
+
+
+def test_focal_filters_and_percentiles_do_not_depend_on_the_block_size(awkward):
+    filtered = focal_filters(of_bands(awkward.lines, "B8A"), edge=5).drop("band")
+    assert_same_rows(filtered, run_sql(awkward.folder, rasters_sql.FOCAL_FILTERS))
+    stretched = stretch_between_percentiles(of_bands(awkward.lines, "B02", "B03", "B04"), edge=9)
+    assert_same_rows(stretched, run_sql(awkward.folder, rasters_sql.PERCENTILE_STRETCH))
+
+
+def test_one_scene_can_lend_its_grid_to_all_others(spark):
+    lines = frame(spark, "raster_lines", lines_of([[1, 2]]) + lines_of([[3, 4]], tile="EAST"))
+    others = [profile_of(2, 1, tile="EAST", x=600060.0), profile_of(2, 1, tile="FAR", epsg=32633)]
+    aligned = align_bands(lines, frame(spark, "raster_profiles", [profile_of(2, 1), *others]), "B04", ("T32UAA", NOON))
+    expected = [("EAST", 0, None), ("EAST", 1, 3), ("T32UAA", 0, 1), ("T32UAA", 1, 2)]
+    assert sorted(aligned.select("tile", "col_no", "value").collect()) == expected
+
+
 def test_reading_a_window(awkward):
     found = blocks.read_window(blocks.pack_lines(awkward.lines, awkward.profiles, edge=8), range(8, 17), range(7, 16))
-    assert_same_rows(found, run_sql(awkward.folder, statement(f"{KEPT_CELLS} AND row_no BETWEEN 8 AND 16 AND col_no BETWEEN 7 AND 15")))
+    assert_same_rows(
+        found,
+        run_sql(awkward.folder, statement(f"{KEPT_CELLS} AND row_no BETWEEN 8 AND 16 AND col_no BETWEEN 7 AND 15")),
+    )
 
 
 def test_overviews_of_blocks_equal_overviews_of_cells(awkward):
@@ -55,7 +94,9 @@ def test_warping_does_not_depend_on_the_block_size(awkward):
     lines, profiles = awkward.lines, awkward.profiles
     nearest = warp.warp_nearest(lines, profiles)
     assert_same_rows(warp.warp_nearest(lines, profiles, edge=9), nearest)
-    assert_same_rows(blocks.unpack(warp.warp_blocks(blocks.pack_lines(lines, profiles, edge=9), edge=14)), nearest.dropna())
+    assert_same_rows(
+        blocks.unpack(warp.warp_blocks(blocks.pack_lines(lines, profiles, edge=9), edge=14)), nearest.dropna()
+    )
     assert_same_rows(warp.warp_bilinear(lines, profiles, edge=9), warp.warp_bilinear(lines, profiles))
     assert_same_rows(warp.warp_approximate(lines, profiles, edge=9), warp.warp_approximate(lines, profiles))
 
@@ -75,17 +116,23 @@ def test_warping_far_from_where_a_zone_is_meant_to_be_used(spark, tmp_path):
         "raster_profiles": [profile_of(40, 30, tile=tile, **place) for tile, place in places.items()],
     }
     archive = Archive(spark, write_archive(tmp_path, rows))
-    assert_same_rows(warp.warp_nearest(archive.lines, archive.profiles, edge=8), run_sql(archive.folder, geometry_sql.WARP_NEAREST))
+    assert_same_rows(
+        warp.warp_nearest(archive.lines, archive.profiles, edge=8), run_sql(archive.folder, geometry_sql.WARP_NEAREST)
+    )
 
 
 def test_parcel_masks_do_not_depend_on_the_block_size(awkward):
-    assert_same_rows(parcels.rasterize(awkward.parcels, awkward.profiles, edge=11), run_sql(awkward.folder, geometry_sql.PARCEL_RASTERIZE))
+    assert_same_rows(
+        parcels.rasterize(awkward.parcels, awkward.profiles, edge=11),
+        run_sql(awkward.folder, geometry_sql.PARCEL_RASTERIZE),
+    )
 
 
 def test_map_tiles_are_pngs_of_their_pixels(awkward, tmp_path):
-    pixels = web_map_pixels(awkward.lines, awkward.profiles, zooms=[10]).cache()
+    pixels = web_map_pixels(awkward.lines, awkward.profiles, zooms=[10])
+    offers = web_map_offers(awkward.lines, awkward.profiles, zooms=[10])
     shown = []
-    for tile in store_map_tiles(pixels, str(tmp_path / "tiles")).collect():
+    for tile in store_map_tiles(offers, str(tmp_path / "tiles")).collect():
         assert tile.png.startswith(b"\x89PNG\r\n\x1a\n") and tile.png.endswith(b"IEND\xaeB`\x82")
         assert struct.unpack_from(">4sIIBB", tile.png, 12) == (b"IHDR", 256, 256, 8, 6)
         image = np.frombuffer(zlib.decompress(tile.png[41:-16]), np.uint8).reshape(256, -1)[:, 1:].reshape(-1, 4)

@@ -22,7 +22,9 @@ def evaluate(spark, function, values: list, kind: str = "string") -> list:
 
 
 def test_stretch(spark):
-    expected = {-5.0: 1, 0.0: 1, 1102.0: 1, 1103.0: 1.081, 1500.0: 51.5, 2000.0: 115, 65535.0: 115, None: None, math.nan: None}
+    expected = {
+        -5.0: 1, 0.0: 1, 1102.0: 1, 1103.0: 1.081, 1500.0: 51.5, 2000.0: 115, 65535.0: 115, None: None, math.nan: None
+    }
     assert evaluate(spark, stretch, list(expected), "double") == pytest.approx(list(expected.values()), abs=1e-9)
     assert evaluate(spark, lambda value: stretch(value, 0.4, as_int=True), [3000, 4000, None], "int") == [51, 115, None]
     assert evaluate(spark, lambda value: stretch(value, 1.25), [10000, 20000], "int") == pytest.approx([64.2, 64.2])
@@ -33,7 +35,8 @@ def test_stretch(spark):
 def test_suffixes_change_as_in_pathlib(spark):
     names = ["a.jp2", "x.y.jp2", "none", ".hidden", "a.b/c", "a.b/.c", "a b.JP2\n"]
     assert evaluate(spark, paths.swap_suffix, names) == [str(PurePosixPath(name).with_suffix(".tif")) for name in names]
-    assert evaluate(spark, paths.output_name, ["a/b.jp2", "x.", "a/", "", None]) == ["b.tif", "x..tif", None, None, None]
+    expected = {"a/b.jp2": "b.tif", "x.": "x..tif", "a/": None, "": None, None: None}
+    assert evaluate(spark, paths.output_name, list(expected)) == list(expected.values())
 
 
 def test_folders(spark):
@@ -41,7 +44,14 @@ def test_folders(spark):
 
 
 def test_tile_crs(spark):
-    expected = {"T32UME": "EPSG:32632", "T01M": "EPSG:32701", "T60NAA": "EPSG:32660", "T61UAA": None, "T32YAA": None, "t32UME": None}
+    expected = {
+        "T32UME": "EPSG:32632",
+        "T01M": "EPSG:32701",
+        "T60NAA": "EPSG:32660",
+        "T61UAA": None,
+        "T32YAA": None,
+        "t32UME": None,
+    }
     assert evaluate(spark, tile_crs, list(expected)) == list(expected.values())
 
 
@@ -58,7 +68,8 @@ def test_known_points_of_the_projection():
 
 
 def test_points_come_back_from_their_zone(spark):
-    spots = np.random.default_rng(2).uniform((-180, -80), (180, 84), (500, 2)).tolist() + [[180.0, 84.0], [-180.0, -80.0]]
+    spots = np.random.default_rng(2).uniform((-180, -80), (180, 84), (500, 2)).tolist()
+    spots += [[180.0, 84.0], [-180.0, -80.0]]
     points = spark.createDataFrame(spots, "east double, north double")
     points = points.withColumn("epsg", utm.zone_epsg(points.east, points.north))
     projected = utm.with_utm(points, points.east, points.north, points.epsg)
@@ -68,15 +79,21 @@ def test_points_come_back_from_their_zone(spark):
 
 
 def test_strict_parsing_fails_on_an_impossible_time_only(spark):
-    files = file_list(spark, "/landing", ["T32UAA_20250101T000000_B04_60m.jp2", "other", "T32UAA_20251301T000000_B04_60m.jp2"])
+    files = file_list(
+        spark, "/landing", ["T32UAA_20250101T000000_B04_60m.jp2", "other", "T32UAA_20251301T000000_B04_60m.jp2"]
+    )
     assert [row.crs for row in catalog.parse_names(files.limit(2), strict=True).collect()] == ["EPSG:32632", None]
     with pytest.raises(PySparkException, match="impossible time in T32UAA_20251301"):
         catalog.parse_names(files, strict=True).collect()
 
 
 def test_gold_can_keep_scenes_apart_and_refuse_doubled_bands(spark):
-    names = [f"T32UAA_{stamp}_{band}_60m.jp2" for stamp in ("20250330T023000", "20250601T120000") for band in ("B02", "B04")]
-    silver = catalog.silver_catalog(catalog.bronze_catalog(file_list(spark, "/in", names), "/b"), "/s", keep=["timestamp"])
+    names = [
+        f"T32UAA_{stamp}_{band}_60m.jp2" for stamp in ("20250330T023000", "20250601T120000") for band in ("B02", "B04")
+    ]
+    silver = catalog.silver_catalog(
+        catalog.bronze_catalog(file_list(spark, "/in", names), "/b"), "/s", keep=["timestamp"]
+    )
     per_scene = catalog.gold_catalog(silver, "/g", per_scene=True, strict=True)
     assert min(per_scene.select("gold_storage_path", "silver_storage_paths").collect()) == (
         "/g/T32UAA_20250330T023000_rgb.tif",

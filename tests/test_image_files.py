@@ -1,8 +1,6 @@
 """GeoTIFF reading and writing. The files, also the damaged ones, are made up for these tests."""
 
 import itertools
-import struct
-import zlib
 from pathlib import Path
 
 import numpy as np
@@ -10,23 +8,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from scenelake.files import write_file
 from scenelake.formats import tiff
 from scenelake.plans import image_files
 from scenelake.queries import geometry_sql
 from scenelake.queries import image_files as jobs
-from scenelake.sinks.files import write_file
 from scenelake.sources.folders import load_folder
 from scenelake.sources.geotiff import read_headers
 from tests.comparison import run_sql
-from tests.made_up import lines_of, profile_of, tiff_bytes, write_archive
+from tests.made_up import lines_of, noise, profile_of, tiff_bytes, write_archive
+from tests.written_files import read_levels
 
 PLACE = (32632, 700000.0, 5800000.0, 60.0)
 
 
-def noise(height: int, width: int, layers: int = 1, dtype: str = "uint16") -> np.ndarray:
-    return np.random.default_rng(height * width).integers(0, np.iinfo(dtype).max, (height, width, layers), dtype, endpoint=True)
-
-
 def unreadable() -> dict[str, bytes]:
     good = tiff_bytes(noise(200, 9), strip=8, deflate=True, place=PLACE)
     middle = len(good) * 3 // 4
@@ -42,32 +37,18 @@ def unreadable() -> dict[str, bytes]:
     }
 
 
-def as_files(spark, contents: dict[str, bytes]):
-    return spark.createDataFrame(list(contents.items()), "path string, content binary")
+def stretched(cells: np.ndarray) -> np.ndarray:
+    return np.floor(1 + np.maximum(0, np.minimum(cells / 10000, 0.2) / 0.2 * 254 - 140))
 
 
-def read_levels(path: str) -> list[tuple[dict, np.ndarray]]:
-    """Tags and cells of each image in a written file, checking that all directories precede the cell data."""
-    content, levels = Path(path).read_bytes(), []
-    (start,), directories_end = struct.unpack_from("<I", content, 4), 0
-    while start:
-        (count,), tags = struct.unpack_from("<H", content, start), {}
-        for tag, kind, size, field in struct.iter_unpack("<HHI4s", content[start + 2 : start + 2 + 12 * count]):
-            layout = f"<{size}{ {3: 'H', 4: 'I', 12: 'd'}[kind] }"
-            tags[tag] = struct.unpack_from(layout, field if struct.calcsize(layout) <= 4 else content[int.from_bytes(field, "little") :])
-        (width,), (height,), (edge,), (layers,) = tags[256], tags[257], tags[322], tags[277]
-        data = b"".join(zlib.decompress(content[offset : offset + size]) for offset, size in zip(tags[324], tags[325]))
-        tiles = np.frombuffer(data, f"<u{tags[258][0] // 8}").reshape(-(-height // edge), -(-width // edge), edge, edge, layers)
-        levels.append((tags, np.hstack(np.hstack(tiles))[:height, :width]))
-        directories_end = start + 2 + 12 * count
-        (start,) = struct.unpack_from("<I", content, directories_end)
-    assert directories_end < min(min(tags[324]) for tags, _ in levels)
-    return levels
+def as_files(spark, contents: dict[str, bytes]):
+    return spark.createDataFrame(list(contents.items()), "path string, content binary")
 
 
 @pytest.mark.parametrize("layout", [{}, {"strip": 1}, {"strip": 7}, {"strip": 500}, {"tile": 16}])
 def test_every_layout_decodes_to_the_same_cells(layout):
-    for order, dtype, layers, deflate, predictor in itertools.product("<>", ("uint8", "uint16"), (1, 3), *[(False, True)] * 2):
+    kinds = itertools.product("<>", ("uint8", "uint16"), (1, 3), (False, True), (False, True))
+    for order, dtype, layers, deflate, predictor in kinds:
         cells = noise(37, 21, layers, dtype)
         content = tiff_bytes(cells, order, deflate=deflate, predictor=predictor, **layout)
         bands = list(tiff.read_rows(content, *tiff.read_header(content), rows=10))
@@ -85,7 +66,9 @@ def test_a_file_cut_anywhere_is_broken():
 @settings(max_examples=1000, deadline=None)
 @given(st.booleans(), st.lists(st.tuples(st.integers(-260, 7), st.integers(0, 255)), min_size=1, max_size=3))
 def test_a_garbled_file_is_read_or_called_broken(tiled, changes):
-    content = bytearray(tiff_bytes(noise(20, 20), deflate=True, place=PLACE, **({"tile": 16} if tiled else {"strip": 8})))
+    content = bytearray(
+        tiff_bytes(noise(20, 20), deflate=True, place=PLACE, **({"tile": 16} if tiled else {"strip": 8}))
+    )
     for at, byte in changes:
         content[at] = byte
     try:
@@ -118,8 +101,13 @@ def test_cells_come_from_readable_files_only(spark, tmp_path):
 
 
 def test_conversion_keeps_everything_and_adds_overviews(spark, tmp_path):
-    images = {"a/same.tif": noise(131, 513, 2), "b/same.tif": noise(128, 1, 3, "uint8"), "ö ?/" + "x" * 400: noise(129, 7)}
-    contents = {path: tiff_bytes(cells, ">", strip=50, place=PLACE if "same" in path else None) for path, cells in images.items()}
+    images = {
+        "a/same.tif": noise(131, 513, 2), "b/same.tif": noise(128, 1, 3, "uint8"), "ö ?/" + "x" * 400: noise(129, 7)
+    }
+    contents = {
+        path: tiff_bytes(cells, ">", strip=50, place=PLACE if "same" in path else None)
+        for path, cells in images.items()
+    }
     files, folder = as_files(spark, contents | unreadable()), tmp_path / "not" / "there yet"
     found = {row.path: row for row in image_files.convert_to_cog(files, str(folder)).collect()}
 
@@ -132,25 +120,36 @@ def test_conversion_keeps_everything_and_adds_overviews(spark, tmp_path):
         assert all(np.array_equal(level, cells[:: 2**k, :: 2**k]) for k, (_, level) in enumerate(levels))
         assert levels[0][0].get(33922) == ((0, 0, 0, 700000, 5800000, 0) if "same" in path else None)
 
-    written = {path.name: path.read_bytes() for path in folder.iterdir()}
+    written = {path: path.read_bytes() for path in folder.glob("*/*")}
     image_files.convert_to_cog(files.repartition(2), str(folder))
-    assert len(written) == 3 and written == {path.name: path.read_bytes() for path in folder.iterdir()}
-    headers = read_headers(load_folder(spark, str(folder))).select("compression", "tiled", "crs", "cell_height").collect()
-    assert set(headers) == {("deflate", True, "EPSG:32632", 60), ("deflate", True, None, None)}
+    assert len(written) == 3 and written == {path: path.read_bytes() for path in folder.glob("*/*")}
+    headers = read_headers(load_folder(spark, str(folder))).select("compression", "tiled", "crs", "cell_height")
+    assert set(headers.collect()) == {("deflate", True, "EPSG:32632", 60), ("deflate", True, None, None)}
 
 
 def test_reprojected_files_equal_the_sql_warp(spark, tmp_path):
     cells = noise(140, 150, 2, "uint8")
-    contents = {"placed": tiff_bytes(cells, place=PLACE), "bare": tiff_bytes(cells), "other": tiff_bytes(cells, place=(3035, *PLACE[1:]))}
-    found = {row.path: row for row in image_files.reproject_files(as_files(spark, contents | unreadable()), str(tmp_path / "out")).collect()}
+    contents = {
+        "placed": tiff_bytes(cells, place=PLACE),
+        "bare": tiff_bytes(cells),
+        "other": tiff_bytes(cells, place=(3035, *PLACE[1:])),
+    }
+    report = image_files.reproject_files(as_files(spark, contents | unreadable()), str(tmp_path / "out"))
+    found = {row.path: row for row in report.collect()}
 
-    archive = write_archive(tmp_path, {"raster_lines": lines_of(cells[..., 0]), "raster_profiles": [profile_of(150, 140, x=700000.0)]})
+    archive = write_archive(
+        tmp_path, {"raster_lines": lines_of(cells[..., 0]), "raster_profiles": [profile_of(150, 140, x=700000.0)]}
+    )
     (grid,) = run_sql(archive, geometry_sql.WARP_GRID).to_pandas().itertuples()
-    expected = run_sql(archive, geometry_sql.WARP_NEAREST).to_pandas().pivot(index="row_no", columns="col_no", values="value").fillna(0).to_numpy()
+    warped = run_sql(archive, geometry_sql.WARP_NEAREST).to_pandas()
+    expected = warped.pivot(index="row_no", columns="col_no", values="value").fillna(0).to_numpy()
     placed = found.pop("placed")
     ((tags, written),) = read_levels(placed.output_path)
-    assert written.dtype == np.uint8 and np.array_equal(written[..., 0], expected) and tags[34735][-4:] == (2048, 0, 1, 4326)
-    described = (grid.width, grid.height, grid.west, grid.north, grid.cell_size, np.count_nonzero(expected), expected.sum())
+    assert written.dtype == np.uint8 and np.array_equal(written[..., 0], expected)
+    assert tags[34735][-4:] == (2048, 0, 1, 4326)
+    described = (
+        grid.width, grid.height, grid.west, grid.north, grid.cell_size, np.count_nonzero(expected), expected.sum()
+    )
     assert placed.status == "written" and placed[2:9] == pytest.approx(described, rel=1e-11)
     assert {path: row[1:] for path, row in found.items()} == {
         path: ("not_placed" if path in contents else "unreadable", *[None] * 8) for path in found
@@ -167,11 +166,17 @@ def test_rgb_files(spark, tmp_path):
         "UNEVEN": good | {"B03_60m": tiff_bytes(noise(130, 21))},
         "GARBLED": good | {"B02_60m": unreadable()["garbled"]},
     }
-    files = {f"in/{tile}_20250330T023000_{name}.tif": content for tile, scene in scenes.items() for name, content in scene.items()}
-    found = {row.tile: row for row in image_files.compose_rgb_files(as_files(spark, files | unreadable()), str(tmp_path)).collect()}
+    files = {
+        f"in/{tile}_20250330T023000_{name}.tif": content
+        for tile, scene in scenes.items()
+        for name, content in scene.items()
+    }
+    found = {
+        row.tile: row
+        for row in image_files.compose_rgb_files(as_files(spark, files | unreadable()), str(tmp_path)).collect()
+    }
 
-    stacked = np.dstack([cells[..., 0] for cells in bands.values()])
-    expected = np.floor(1 + np.maximum(0, np.minimum(stacked / 10000, 0.2) / 0.2 * 254 - 140))
+    expected = stretched(np.dstack([cells[..., 0] for cells in bands.values()]))
     accepted = found.pop("GOOD")
     ((tags, written),) = read_levels(accepted.output_path)
     assert np.array_equal(written, expected) and tags[34735][-1] == 32632
@@ -179,7 +184,38 @@ def test_rgb_files(spark, tmp_path):
     assert {tile: row[2:] for tile, row in found.items()} == {
         tile: (len(scene), "rejected", *[None] * 6) for tile, scene in scenes.items() if tile != "GOOD"
     }
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(list(tmp_path.glob("*/*"))) == 1
+
+
+def test_no_two_sources_share_an_output_and_safe_names_are_kept(spark, tmp_path):
+    kept = ["a.tif", "/a.tif", "in/a.tif", "in//a.tif", "in/a.TIF", "in/a", "in.tif/a", "in/a-b.tif"]
+    changed = [
+        "in/a b.tif", "in/a?b.tif", "in/a.b.tif", "in/", "in/..", "in/_a.tif", "in/" + "a" * 300, "in/" + "a" * 301
+    ]
+    files = as_files(spark, dict.fromkeys(kept + changed, tiff_bytes(noise(2, 2))))
+    outputs = {row.path: Path(row.output_path) for row in image_files.convert_to_cog(files, str(tmp_path)).collect()}
+    assert sorted(outputs.values()) == sorted(tmp_path.glob("*/[!._]*.tif"))
+    assert [outputs[path].stem for path in kept] == [Path(path).stem for path in kept]
+
+
+def test_the_three_file_stages_in_turn(spark, tmp_path):
+    bands = {band: noise(40, 140) % limit for band, limit in (("B04", 2500), ("B03", 1900), ("B02", 1300))}
+    files = {
+        f"in/{tile}_20250601T120000_{band}_60m.tif": tiff_bytes(cells, place=place)
+        for tile, place in (("PLACED", PLACE), ("BARE", None))
+        for band, cells in bands.items()
+    }
+    (picture,) = image_files.run_file_stages(as_files(spark, files | unreadable()), f"{tmp_path}/out").collect()
+
+    tables = {
+        "raster_lines": [line for band, cells in bands.items() for line in lines_of(cells[..., 0], band)],
+        "raster_profiles": [profile_of(140, 40, band, x=700000.0) for band in bands],
+    }
+    warped = run_sql(write_archive(tmp_path, tables), geometry_sql.WARP_NEAREST).to_pandas().fillna(0)
+    layers = warped.pivot(index=["band", "row_no"], columns="col_no", values="value")
+    ((tags, written),) = read_levels(picture.output_path)
+    assert picture.tile == "PLACED" and tags[34735][-1] == 4326
+    assert np.array_equal(written, stretched(np.dstack([layers.loc[band] for band in bands])))
 
 
 def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):

@@ -1,0 +1,66 @@
+"""Converting the images that a raw list names. The image format and its decoder are made up for these tests."""
+
+import importlib.util
+from contextlib import nullcontext
+from pathlib import Path
+from types import SimpleNamespace
+
+import numpy as np
+import pytest
+from pyspark.errors import PySparkException
+
+from scenelake.plans.image_files import convert_listed_to_cog
+from scenelake.sources.folders import file_list
+from tests.made_up import noise
+from tests.written_files import read_levels
+
+
+@pytest.fixture
+def open_image():
+    """Opens a numpy file of (layer, row, column) as an image library would; its name says what is wrong with it."""
+
+    def open_numpy_file(path: str):
+        layers = np.load(path)
+
+        def read(window):
+            (top, bottom), (left, right) = window
+            if "damaged" in path and left > 0:
+                raise OSError("cannot decode this window")
+            return layers[:, top:bottom, left:right]
+
+        image = SimpleNamespace(read=read, dtypes=[layers.dtype.name] * len(layers))
+        image.count, image.height, image.width = layers.shape
+        image.crs = None if "bare" in path else SimpleNamespace(to_epsg=lambda: 32632)
+        image.transform = (60.0, 2.0 if "rotated" in path else 0.0, 700000.0, 0.0, -60.0, 5800000.0, 0.0, 0.0, 1.0)
+        return nullcontext(image)
+
+    return open_numpy_file
+
+
+def deliver(folder: Path, images: dict[str, np.ndarray]) -> None:
+    for name, cells in images.items():
+        with (folder / name).open("wb") as stream:
+            np.save(stream, np.moveaxis(cells, -1, 0))
+
+
+def test_listed_images_are_converted_window_by_window(spark, tmp_path, open_image):
+    good = {"large.jp2": noise(150, 270, 3, "uint8"), "large.j2k": noise(3, 2), "bare.jp2": noise(1, 1)}
+    bad = {"damaged.jp2": noise(20, 200), "rotated.jp2": noise(4, 4), "signed.jp2": noise(4, 4, 1, "int16")}
+    deliver(tmp_path, good | bad)
+    raw = file_list(spark, str(tmp_path), [*good, *good, *bad, "absent.jp2", None])
+    found = convert_listed_to_cog(raw, f"{tmp_path}/out", open_image, edge=16).collect()
+
+    statuses = [(name, "written" if name in good else "unreadable") for name in (*good, *bad, "absent.jp2")]
+    assert sorted((Path(row.path).name, row.status) for row in found) == sorted(statuses)
+    assert len(list(tmp_path.glob("out/*/*"))) == len(good)
+    for row in found:
+        if row.status == "written":
+            tags, cells = read_levels(row.output_path)[0]
+            assert np.array_equal(cells, good[Path(row.path).name]) and row.cell_sum == cells.sum()
+            assert tags.get(33922) == (None if "bare" in row.path else (0, 0, 0, 700000, 5800000, 0))
+
+
+@pytest.mark.skipif(importlib.util.find_spec("rasterio") is not None, reason="the decoder is installed")
+def test_without_a_decoder_the_job_fails_and_says_why(spark, tmp_path):
+    with pytest.raises(PySparkException, match="needs rasterio"):
+        convert_listed_to_cog(file_list(spark, str(tmp_path), ["any.jp2"]), f"{tmp_path}/out")

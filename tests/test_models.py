@@ -49,14 +49,20 @@ def test_season_model_is_the_ridge_solution(spark, archive_dir):
         if len(rows) >= 3:
             terms, ndvi = design[rows], series.ndvi.to_numpy()[rows]
             fit = np.linalg.solve(terms.T @ terms + np.diag([0, 0.1, 0.1, 0.1]), terms.T @ ndvi)
-            assert found.pop(position) == pytest.approx((len(rows), *fit, np.sqrt(np.mean((terms @ fit - ndvi) ** 2))), abs=1e-9)
+            assert found.pop(position) == pytest.approx(
+                (len(rows), *fit, np.sqrt(np.mean((terms @ fit - ndvi) ** 2))), abs=1e-9
+            )
     assert not found
 
 
 def dense_corrections(tiles: list[str], seams: list[tuple]) -> list[tuple]:
     incidence = np.array([[(tile == first) - (tile == second) for tile in tiles] for first, second, _ in seams])
-    solution = np.linalg.solve(incidence.T @ incidence + 0.1 * np.eye(len(tiles)), -incidence.T @ [seam[2] for seam in seams])
-    return [(tile, sum(seam[0] == tile for seam in seams), pytest.approx(k, abs=1e-4)) for tile, k in zip(tiles, solution)]
+    solution = np.linalg.solve(
+        incidence.T @ incidence + 0.1 * np.eye(len(tiles)), -incidence.T @ [seam[2] for seam in seams]
+    )
+    return [
+        (tile, sum(seam[0] == tile for seam in seams), pytest.approx(k, abs=1e-4)) for tile, k in zip(tiles, solution)
+    ]
 
 
 def test_seam_balance(spark, archive_dir):
@@ -70,7 +76,9 @@ def test_seam_balance(spark, archive_dir):
 def test_seam_balance_by_joins_when_there_are_too_many_seams_for_one_task(spark):
     seams = [("A", "B", 100.0), ("B", "A", -90.0), ("B", "C", 40.0), ("C", "A", 7.0), ("D", "E", -300.0)]
     tiles = spark.createDataFrame(list("ABCDEF"), "string").toDF("tile")
-    found = balance_seams(tiles, spark.createDataFrame(seams, "tile string, other string, difference double"), seams_per_task=2)
+    found = balance_seams(
+        tiles, spark.createDataFrame(seams, "tile string, other string, difference double"), seams_per_task=2
+    )
     assert sorted(found.collect()) == dense_corrections(list("ABCDEF"), seams)
 
 
@@ -102,20 +110,25 @@ def test_every_cluster_is_used_even_if_spectra_barely_differ(spark, distinct):
 
 def test_cloud_mask_covers_all_positions_with_data(spark, archive_dir):
     found = learning.cloud_classify(spark, archive_dir).toArrow()
-    assert_same_rows(found.drop_columns("predicted"), run_sql(archive_dir, learning_sql.CLOUD_EXAMPLES).drop_columns(LAYERS))
+    assert_same_rows(
+        found.drop_columns("predicted"), run_sql(archive_dir, learning_sql.CLOUD_EXAMPLES).drop_columns(LAYERS)
+    )
     assert found["predicted"].null_count == 0
 
 
 def test_saved_cloud_mask_beats_a_brightness_rule_on_held_out_scenes(spark, sample_dir, tmp_path):
     masked = training.classify_clouds(Archive(spark, sample_dir).lines, str(tmp_path))
-    held_out = masked.withColumn("again", CloudTree.load(spark, str(tmp_path / "model")).predict()).where("split = 'test'").toPandas()
+    saved = CloudTree.load(spark, str(tmp_path / "model"))
+    held_out = masked.withColumn("again", saved.predict()).where("split = 'test'").toPandas()
 
     def balanced_accuracy(predicted: pd.Series) -> float:
         return (predicted == held_out.is_cloud).groupby(held_out.is_cloud).mean().mean()
 
     assert held_out.again.equals(held_out.predicted)
     assert balanced_accuracy(held_out.predicted) > balanced_accuracy(held_out.b02 > 2500)
-    assert spark.read.parquet(str(tmp_path / "report")).first() == (len(held_out), pytest.approx(balanced_accuracy(held_out.predicted)))
+    assert spark.read.parquet(str(tmp_path / "report")).first() == (
+        len(held_out), pytest.approx(balanced_accuracy(held_out.predicted))
+    )
 
 
 def test_cloud_mask_learns_nothing_from_held_out_scenes(awkward):
@@ -126,7 +139,9 @@ def test_cloud_mask_learns_nothing_from_held_out_scenes(awkward):
 
 def test_land_cover_labels_all_points_that_were_seen(spark, archive_dir):
     found = learning.land_cover_classify(spark, archive_dir).toArrow()
-    assert_same_rows(found.drop_columns("predicted"), run_sql(archive_dir, learning_sql.POINT_SPECTRA).drop_columns(LAYERS))
+    assert_same_rows(
+        found.drop_columns("predicted"), run_sql(archive_dir, learning_sql.POINT_SPECTRA).drop_columns(LAYERS)
+    )
     points = found.to_pandas()
     assert set(points.predicted) <= set(points.land_cover[points.split == "train"])
 
@@ -137,7 +152,8 @@ def test_saved_land_cover_model_matches_nearest_centroid_on_held_out_points(spar
     assert labelled.where(Discriminant.load(spark, str(tmp_path / "model")).predict() != labelled.predicted).isEmpty()
 
     points = run_sql(sample_dir, learning_sql.POINT_SPECTRA).to_pandas()
-    centroids, held_out = points[points.split == "train"].groupby("land_cover")[LAYERS].mean(), points[points.split == "test"]
+    centroids = points[points.split == "train"].groupby("land_cover")[LAYERS].mean()
+    held_out = points[points.split == "test"]
     nearest = ((held_out[LAYERS].to_numpy()[:, None] - centroids.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)
     report = spark.read.parquet(str(tmp_path / "report")).first()
     assert report.test_count == len(held_out) >= 100

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
+from scenelake.operators.distances import cloud_distance
 from scenelake.operators.gap_fill import fill_gaps
-from scenelake.operators.neighbourhoods import cloud_distance
 from scenelake.queries import land_surface, land_surface_sql
 from tests.brute_force import as_rasters, fetch, grow_into_gaps
 from tests.comparison import assert_same_rows, run_sql
@@ -13,7 +13,10 @@ from tests.made_up import NOON, frame, lines_of, profile_of
 
 def test_gap_fill(spark, archive_dir):
     cells = as_rasters(fetch(archive_dir, "FROM cells"), 3)
-    sizes = fetch(archive_dir, "SELECT width, height, tile, acquired_at, band FROM raster_profiles SEMI JOIN reflectance USING (band)")
+    sizes = fetch(
+        archive_dir,
+        "SELECT width, height, tile, acquired_at, band FROM raster_profiles SEMI JOIN reflectance USING (band)",
+    )
     expected = {size[2:]: grow_into_gaps(cells.get(size[2:], {}), *size[:2]) for size in sizes}
     found = as_rasters(land_surface.spatial_gap_fill(spark, archive_dir).collect(), 3)
     assert found == {raster: filled for raster, filled in expected.items() if filled}
@@ -26,7 +29,9 @@ def test_gaps_that_span_many_blocks_and_wind_around_cells_without_data(spark):
     lone_cell[12, 0] = 777
     rasters = {"B02": maze, "B03": lone_cell, "B04": np.full((7, 7), -1)}
     lines = frame(spark, "raster_lines", [line for band, cells in rasters.items() for line in lines_of(cells, band)])
-    profiles = frame(spark, "raster_profiles", [profile_of(*cells.shape[::-1], band) for band, cells in rasters.items()])
+    profiles = frame(
+        spark, "raster_profiles", [profile_of(*cells.shape[::-1], band) for band, cells in rasters.items()]
+    )
     found = as_rasters(fill_gaps(lines, profiles, edge=5).collect(), 3)
     for band, cells in rasters.items():
         present = {position: int(value) for position, value in np.ndenumerate(cells) if value >= 0}
@@ -36,7 +41,9 @@ def test_gaps_that_span_many_blocks_and_wind_around_cells_without_data(spark):
 
 @pytest.mark.parametrize("strip_columns", [3, 50])
 def test_cloud_distance_does_not_depend_on_the_strip_width(awkward, strip_columns):
-    assert_same_rows(cloud_distance(awkward.lines, strip_columns), run_sql(awkward.folder, land_surface_sql.CLOUD_DISTANCE))
+    assert_same_rows(
+        cloud_distance(awkward.lines, strip_columns), run_sql(awkward.folder, land_surface_sql.CLOUD_DISTANCE)
+    )
 
 
 def test_a_single_cloud_in_a_short_line_is_seen_from_everywhere(spark):

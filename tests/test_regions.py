@@ -45,7 +45,9 @@ def test_components_of_a_chain_a_star_and_a_sparse_graph(spark, edges_per_task):
         "sparse": [(7, 7), *map(tuple, rng.integers(0, 300, (150, 2)).tolist())],
     }
     rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
-    found = connected_components(spark.createDataFrame(rows, "graph string, node long, other long"), ["graph"], edges_per_task)
+    found = connected_components(
+        spark.createDataFrame(rows, "graph string, node long, other long"), ["graph"], edges_per_task
+    )
     expected = [(name, *label) for name, edges in graphs.items() for label in smallest_by_repetition(edges).items()]
     assert sorted(found.select("graph", "node", "component").collect()) == sorted(expected)
 
@@ -53,7 +55,9 @@ def test_components_of_a_chain_a_star_and_a_sparse_graph(spark, edges_per_task):
 def test_water_bodies(spark, archive_dir):
     lasting = "SELECT tile, row_no, col_no, 6 FROM clear GROUP BY ALL HAVING avg((scl = 6)::INT) >= 0.5"
     tiles = as_rasters(fetch(archive_dir, lasting), 1)
-    expected = [(*tile, *extent(body)) for tile, cells in tiles.items() for body in flood(cells, operator.eq, SIDES_AND_CORNERS)]
+    expected = [
+        (*tile, *extent(body)) for tile, cells in tiles.items() for body in flood(cells, operator.eq, SIDES_AND_CORNERS)
+    ]
     assert sorted(land_surface.water_bodies(spark, archive_dir).collect()) == sorted(expected)
 
 
@@ -68,7 +72,9 @@ def test_regions_do_not_depend_on_the_block_size(awkward):
     assert_same_rows(water_bodies(awkward.lines, edge=5), water_bodies(awkward.lines))
     segments = [segment_scenes(awkward.lines, edge=edge, with_spectra=True) for edge in (7, 128)]
     assert_same_rows(*segments)
-    assert_same_rows(class_polygons(awkward.lines, awkward.profiles, edge=6), class_polygons(awkward.lines, awkward.profiles))
+    assert_same_rows(
+        class_polygons(awkward.lines, awkward.profiles, edge=6), class_polygons(awkward.lines, awkward.profiles)
+    )
 
 
 def test_segments_and_their_features(spark, archive_dir):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scenelake.limits import BROADCAST_ROWS, ROWS_PER_KEY, SCENES_PER_SLICE
+from scenelake.limits import BROADCAST_ROWS, CELLS_PER_STRIP, ROWS_PER_KEY, SCENES_PER_SLICE
 from scenelake.operators.joins import join_salted, look_up
 from scenelake.operators.lines import scene_lines
 from scenelake.operators.series import STRIP, over_time
@@ -22,7 +22,7 @@ SALTED = ["radiometric_normalise", "point_sampling", "parcel_rasterize", "mosaic
 @pytest.fixture
 def tighten(spark):
     """A function that lowers the limits until the test ends: nothing is small, and most keys are hot."""
-    lowest = {BROADCAST_ROWS: 0, ROWS_PER_KEY: 2, SCENES_PER_SLICE: 2}
+    lowest = {BROADCAST_ROWS: 0, ROWS_PER_KEY: 2, SCENES_PER_SLICE: 2, CELLS_PER_STRIP: 100}
 
     def lower():
         for limit, value in lowest.items():
@@ -33,7 +33,7 @@ def tighten(spark):
         spark.conf.unset(limit.key)
 
 
-@pytest.mark.parametrize("name", ALONG_TIME + SALTED)
+@pytest.mark.parametrize("name", [*ALONG_TIME, *SALTED, "cloud_distance", "gold_stage"])
 def test_job_equals_its_sql_under_tight_limits(spark, awkward_dir, tighten, name):
     tighten()
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
@@ -71,3 +71,10 @@ def test_a_hot_key_is_dealt_over_several_tasks(spark, tighten):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert placed.task[placed.key == 0].nunique() > 1
+
+
+def test_a_key_may_be_hot_on_both_sides(spark, tighten):
+    rows = spark.range(90).selectExpr("id", "IF(id < 30, 0, id) AS key")
+    table = spark.range(120).selectExpr("id AS partner", "IF(id < 80, id % 2 * 50, id) AS key")
+    tighten()
+    assert_same_rows(look_up(rows, table, ["key"], ["id"]), rows.join(table, "key"))

@@ -9,7 +9,9 @@ from pyspark.errors import PySparkException
 
 from scenelake.plans import stages
 from scenelake.plans.lake import STAGES
+from scenelake.plans.stage_reports import summarize
 from scenelake.sources.folders import file_list
+from scenelake.streaming.ingest import ingest_folder
 from tests.made_up import frame, lines_of, profile_of
 
 BANDS = "AOT B01 B02 B03 B04 B05 B06 B07 B09 B11 B12 B8A SCL TCI WVP".split()
@@ -27,7 +29,8 @@ def scene(spark):
 
 def test_one_scene_from_file_list_to_picture(lake, scene):
     assert stages.run_stages(lake, *scene, run_id="june") == list(STAGES)
-    assert sorted(stages.summarize(lake).collect()) == [("bronze", 15, 15, 3584), ("gold", 1, 1, 167), ("raw", 15, 0, 0), ("silver", 15, 15, 3584)]
+    expected = {"raw": (15, 0, 0), "bronze": (15, 15, 3584), "silver": (15, 15, 3584), "gold": (1, 1, 167)}
+    assert {row.stage: row[1:] for row in summarize(lake).collect()} == expected
     assert set(lake.table("bronze").toArrow()["timestamp"].to_pylist()) == {datetime(2025, 6, 1, 12, tzinfo=UTC)}
     paths = [f"/lake/silver/T32UAA_20250601T120000_{band}_60m.tif" for band in ("B04", "B03", "B02")]
     assert lake.table("gold").collect() == [("/lake/gold/T32UAA_rgb.tif", paths)]
@@ -35,7 +38,8 @@ def test_one_scene_from_file_list_to_picture(lake, scene):
     for stage in STAGES[1:]:
         stored = [name.removeprefix("file://") for name in lake.rasters(stage).inputFiles()]
         assert all(name.startswith(f"{lake.root}/lake/{stage}/") for name in stored)
-        assert {footer.row_group(0).column(0).compression for footer in map(pq.read_metadata, stored) if footer.num_rows} == {"GZIP"}
+        footers = [footer for footer in map(pq.read_metadata, stored) if footer.num_rows]
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"GZIP"}
 
     lake.drop_stages()
     assert lake.spark.catalog.listTables(lake.schema) == []
@@ -44,14 +48,33 @@ def test_one_scene_from_file_list_to_picture(lake, scene):
 def test_a_failed_stage_stops_the_run_and_a_restart_resumes_there(lake, scene):
     files, lines, profiles = scene
     with pytest.raises(PySparkException, match="store is down"):
-        stages.run_stages(lake, files, lines.where("assert_true(row_no < 0, 'store is down') IS NULL"), profiles, "it's june")
+        stages.run_stages(
+            lake, files, lines.where("assert_true(row_no < 0, 'store is down') IS NULL"), profiles, "it's june"
+        )
     assert [found.name for found in lake.spark.catalog.listTables(lake.schema)] == ["raw"]
     assert stages.run_stages(lake, *scene, "it's june", until="bronze") == ["bronze"]
     assert stages.run_stages(lake, *scene, "it's june") == ["silver", "gold"]
-    finished = sorted(stages.summarize(lake).collect())
+    finished = sorted(summarize(lake).collect())
     assert stages.run_stages(lake, *scene, "it's june") == []
     assert stages.run_stages(lake, *scene, "july") == list(STAGES)
-    assert sorted(stages.summarize(lake).collect()) == finished
+    assert sorted(summarize(lake).collect()) == finished
+
+
+def test_a_run_resumes_from_the_store_when_the_catalog_has_forgotten_it(lake, scene):
+    stages.run_stages(lake, *scene, "june", until="bronze")
+    lake.drop_stages()
+    assert stages.run_stages(lake, *scene, "june") == ["silver", "gold"]
+    assert lake.preview("bronze", 4).count() == 4 and lake.rasters("gold").count() == 1
+
+
+def test_batch_jobs_and_streams_keep_off_each_others_tables(spark, lake, tmp_path):
+    ingest_folder(str(tmp_path), lake, table="landed")
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        lake.publish("landed", spark.range(1))
+    lake.publish("listed", spark.range(1))
+    for table in ("raw", "listed"):
+        with pytest.raises(ValueError, match="belongs to a batch job"):
+            ingest_folder(str(tmp_path), lake, table=table)
 
 
 def test_publishing_replaces_rows_and_columns_or_nothing(spark, lake):
