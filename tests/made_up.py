@@ -96,7 +96,7 @@ ODD_NAMES = [
     "T32UAA_20240229T100001_B04_60m.jp2\n",
     "T32UAA_20240229T100001_B04_60m.jp2\n\n",
     "T32UAA_20240229T100001_B04_60m.jp2\r\n",
-    "T32UAA_20240229T100001_B04_60m.jp2 ",
+    "T32UAA_20240229T100001_B04_60m.jp2\u2028",
     " T32UAA_20240229T100001_B04_60m.jp2",
     "T32UAA_20240229T100001_B04_60m.JP2",
     "T32UAA_20240229T100001_B04_60m.tif",
@@ -105,7 +105,7 @@ ODD_NAMES = [
     "T32UAA_20240229T100001_B99_60m.jp2",
     "t32uaa_20240229T100001_B04_60m.jp2",
     "again/T32UAA_20240229T100001_B04_60m.jp2",
-    "T32UAA_２0240229T100001_B04_60m.jp2",
+    "T32UAA_\uff120240229T100001_B04_60m.jp2",
     "T32UAA_20250229T100001_B04_60m.jp2",
     "T32UAA_20241301T100001_B03_60m.jp2",
     "T32UAA_20240229T240000_B03_60m.jp2",
