@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SPARK_DEFAULT_PARTITIONS = 200
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="scenelake-")
     if context.getCheckpointDir() is None:
@@ -44,9 +46,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles start with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions to shuffle into: the session's choice, or else at least one per core."""
+    for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
+        if chosen := spark.conf.get(setting, None):
+            return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may not have all its executors yet.
+    return cores if _is_local(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS)
 
 
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
@@ -74,3 +80,7 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(in_job_group(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -1,4 +1,9 @@
-"""A trend and a yearly cycle for the vegetation of every position."""
+"""A trend and a yearly cycle for the vegetation of every position.
+
+A series of any length is reduced to sums of products, from which the fit follows in closed form. In
+column names, t is the time, c and s are the cosine and sine of the season, and y is the vegetation
+index; two letters are the sum of their product after centring, which takes the level out of the equations.
+"""
 
 from itertools import combinations_with_replacement
 
@@ -14,42 +19,48 @@ from scenelake.operators.series import TILE_POSITION, Series, over_time
 TIME_ZERO = "TIMESTAMP_NTZ '2025-01-01 00:00:00'"
 SECONDS_PER_YEAR = 365.25 * 86400
 
+_COEFFICIENTS = {"t": "trend", "c": "cos_term", "s": "sin_term"}
+
 
 def fit_seasons(lines: DataFrame, damping: float = 0.1, min_observations: int = 3) -> DataFrame:
     """Per position, the ridge fit of ndvi = level + trend·t + cos_term·cos 2πt + sin_term·sin 2πt, and its `rmse`.
 
     t counts years from `TIME_ZERO`; `damping` weighs the squares of all coefficients but the level.
-    A series of any length is reduced to sums of products, from which the fit follows in closed form.
     """
     years = seconds_between(F.expr(TIME_ZERO), F.col("acquired_at")).cast("double") / SECONDS_PER_YEAR
     timed = vegetation_lines(lines).withColumn("t", years)
     terms = timed.selectExpr("*", "cos(2 * pi() * t) AS c", "sin(2 * pi() * t) AS s")
     sums = over_time(terms, VEGETATION_BANDS, _centred_sums).where(F.col("n") >= min_observations)
-    # Centring removed the level. Gaussian elimination removes t, then c, from the other three equations.
-    ridge = f"{damping}D"
-    steps = (
-        (f"tc / (tt + {ridge}) AS c_by_t", f"ts / (tt + {ridge}) AS s_by_t"),
-        (f"cc + {ridge} - c_by_t * tc AS cc1", "cs - c_by_t * ts AS cs1", "cy - c_by_t * ty AS cy1"),
-        (f"(sy - s_by_t * ty - cs1 * cy1 / cc1) / (ss + {ridge} - s_by_t * ts - cs1 * cs1 / cc1) AS sin_term",),
-        ("(cy1 - cs1 * sin_term) / cc1 AS cos_term",),
-        (f"(ty - tc * cos_term - ts * sin_term) / (tt + {ridge}) AS trend",),
-    )
-    for step in steps:
-        sums = sums.selectExpr("*", *step)
-    coefficients = {"t": "trend", "c": "cos_term", "s": "sin_term"}
-    explained = " + ".join(f"{name} * ({term}y + {ridge} * {name})" for term, name in coefficients.items())
-    return sums.selectExpr(
+    explained = " + ".join(f"{name} * ({term}y + ridge * {name})" for term, name in _COEFFICIENTS.items())
+    return _solve(sums.withColumn("ridge", F.lit(damping))).selectExpr(
         "tile",
         *POSITION,
         "n AS observation_count",
         "(sum_y - trend * sum_t - cos_term * sum_c - sin_term * sum_s) / n AS level",
-        "trend",
-        "cos_term",
-        "sin_term",
+        *_COEFFICIENTS.values(),
         f"sqrt(greatest(0D, yy - ({explained})) / n) AS rmse",
     )
 
 
+def _solve(sums: DataFrame) -> DataFrame:
+    """Add the three damped coefficients: eliminate t and then c from the normal equations, and substitute back."""
+    factors = sums.selectExpr("*", "tc / (tt + ridge) AS c_by_t", "ts / (tt + ridge) AS s_by_t")
+    without_t = factors.selectExpr(
+        "*",
+        "cc + ridge - c_by_t * tc AS cc_rest",
+        "cs - c_by_t * ts AS cs_rest",
+        "cy - c_by_t * ty AS cy_rest",
+        "ss + ridge - s_by_t * ts AS ss_rest",
+        "sy - s_by_t * ty AS sy_rest",
+    )
+    sin_term = "(sy_rest - cs_rest * cy_rest / cc_rest) / (ss_rest - cs_rest * cs_rest / cc_rest)"
+    return (
+        without_t.withColumn("sin_term", F.expr(sin_term))
+        .withColumn("cos_term", F.expr("(cy_rest - cs_rest * sin_term) / cc_rest"))
+        .withColumn("trend", F.expr("(ty - tc * cos_term - ts * sin_term) / (tt + ridge)"))
+    )
+
+
 def _centred_sums(series: Series) -> DataFrame:
     """Per position, `n`, the sum of each of t, c, s and the index y, and the centred sum of each product of two."""
     products = combinations_with_replacement("tcsy", 2)

@@ -5,7 +5,7 @@ a window finds the nearest cloud along each line, and a kernel then looks up and
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import CLASS_BAND, CLEAR_CLASSES, CLOUD_CLASSES, SHADOW
@@ -21,23 +21,9 @@ _RESULTS_PER_ROW = 1 << 14
 
 def cloud_distance(lines: DataFrame, strip_columns: int = 256) -> DataFrame:
     """The chessboard `distance` from each clear position to its scene's nearest cloud or shadow; null if none."""
-
-    def first_cloud(cells: str) -> str:
-        return f"least({', '.join(f'nullif(array_position({cells}, {value}), 0)' for value in _OBSCURED)})"
-
-    strips = _cut_into_strips(of_bands(lines, CLASS_BAND).where("size(cells) > 0"), strip_columns)
-    first = F.expr(f"col_offset + {first_cloud('cells')} - 1")
-    last = F.expr(f"col_offset + size(cells) - {first_cloud('backwards')}")
-    along = Window.partitionBy(*LINE).rowsBetween(Window.unboundedPreceding, -1)
-    informed = strips.withColumn("backwards", F.reverse("cells")).select(
-        *SCENE_LINE,
-        "col_offset",
-        "cells",
-        F.coalesce(F.max(last).over(along.orderBy("col_offset")), F.lit(-_FAR)).alias("cloud_before"),
-        F.coalesce(F.min(first).over(along.orderBy(F.desc("col_offset"))), F.lit(2 * _FAR)).alias("cloud_after"),
-    )
+    strips = _with_clouds_beside(_cut_into_strips(of_bands(lines, CLASS_BAND), strip_columns))
     found = "found array<struct<row_no: int, col_no: int, distance: int>>"
-    measured = map_groups(informed, _measure_strip, (*SCENE, "col_offset"), found, ["row_no"])
+    measured = map_groups(strips, _measure_strip, (*SCENE, "col_offset"), found, ["row_no"])
     return measured.select(*SCENE, F.inline("found"))
 
 
@@ -45,13 +31,32 @@ def _cut_into_strips(classes: DataFrame, widest: int) -> DataFrame:
     """Cut each line at every `col_offset`. The more lines a scene has, the narrower its strips, to bound their size."""
     line_count = "least(count(*), max(row_no) + 1L - min(row_no))"
     shapes = classes.groupBy(*RASTER).agg(
-        F.max(F.size("cells")).alias("width"),
+        F.max(F.array_size("cells")).alias("width"),
         F.expr(f"int(greatest(1, least({widest}, {CELLS_PER_STRIP.of(classes)} div {line_count}))) AS strip_width"),
     )
     # A short line gets empty strips up to its scene's width, since its clouds matter there too.
     offsets = F.expr("explode(sequence(0, width - 1, strip_width))")
-    strips = with_summary(distinct_lines(classes), shapes, LINE).withColumn("col_offset", offsets)
-    return strips.withColumn("cells", F.expr("slice(cells, col_offset + 1, strip_width)"))
+    strips = with_summary(distinct_lines(classes), shapes.where("width > 0"), LINE).withColumn("col_offset", offsets)
+    return strips.withColumn("cells", F.expr("slice(coalesce(cells, array()), col_offset + 1, strip_width)"))
+
+
+def _with_clouds_beside(strips: DataFrame) -> DataFrame:
+    """Add the columns of the line's nearest clouds outside each strip, `cloud_before` and `cloud_after` it."""
+
+    def first_cloud(cells: Column) -> Column:
+        places = F.array_remove(F.array(*(F.array_position(cells, value) for value in _OBSCURED)), 0)
+        return F.when(F.col("strip_width") < F.col("width"), F.array_min(places))
+
+    first = F.col("col_offset") + first_cloud(F.col("cells")) - 1
+    last = F.col("col_offset") + F.size("cells") - first_cloud(F.reverse("cells"))
+    earlier = Window.partitionBy(*LINE).rowsBetween(Window.unboundedPreceding, -1)
+    return strips.select(
+        *SCENE_LINE,
+        "col_offset",
+        "cells",
+        F.coalesce(F.max(last).over(earlier.orderBy("col_offset")), F.lit(-_FAR)).alias("cloud_before"),
+        F.coalesce(F.min(first).over(earlier.orderBy(F.desc("col_offset"))), F.lit(2 * _FAR)).alias("cloud_after"),
+    )
 
 
 def _is_any(cells: np.ndarray, classes: tuple[int, ...]) -> np.ndarray:
@@ -68,26 +73,31 @@ def _along_lines(lines: list, classes: np.ndarray) -> np.ndarray:
 
 
 def _measure_strip(lines):
+    """The distances of one strip's clear positions, a bounded number per output row."""
     lines = list(lines)
     row_nos = np.array([line.row_no for line in lines])
     classes = np.zeros((len(lines), max(line.cells.size for line in lines)), np.int32)
     for index, line in enumerate(lines):
         classes[index, : line.cells.size] = line.cells
-    across = _along_lines(lines, classes)
-
-    # least[k, i] is the smallest `across` in the 2**k lines from line i on.
-    least = np.repeat(across[None], len(lines).bit_length(), axis=0)
-    for k in range(1, len(least)):
-        half = 1 << k - 1
-        np.minimum(least[k - 1, :-half], least[k - 1, half:], out=least[k, :-half])
+    least = _range_minima(_along_lines(lines, classes))
+    has_cloud = least[0].min() < _FAR
 
     clear = np.flatnonzero(_is_any(classes, CLEAR_CLASSES))
     for start in range(0, clear.size, _RESULTS_PER_ROW):
         rows, cols = np.divmod(clear[start : start + _RESULTS_PER_ROW], classes.shape[1])
-        distance = _smallest_radius(row_nos, least, rows, cols) if across.min() < _FAR else np.full(rows.size, MISSING)
+        distance = _smallest_radius(row_nos, least, rows, cols) if has_cloud else np.full(rows.size, MISSING)
         yield {"found": np.stack([row_nos[rows], lines[0].col_offset + cols, distance], axis=1)}
 
 
+def _range_minima(values: np.ndarray) -> np.ndarray:
+    """A sparse table: entry [k, i] has the smallest of `values` in the 2**k rows from row i on, per column."""
+    least = np.repeat(values[None], len(values).bit_length(), axis=0)
+    for k in range(1, len(least)):
+        half = 1 << (k - 1)
+        np.minimum(least[k - 1, :-half], least[k - 1, half:], out=least[k, :-half])
+    return least
+
+
 def _smallest_radius(row_nos: np.ndarray, least: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
     """Bisect for the smallest r such that a line within r rows has a cloud within r columns."""
     low = np.ones(rows.size, np.int64)

@@ -3,6 +3,9 @@
 Each block grows as far as it can on its own and then tells its neighbours what reached its rim, and
 in which step. Blocks that hear something new grow again. The number of Spark passes therefore depends
 on how many blocks a gap spans, not on how many cells.
+
+Between passes, a block has its `filled` cells and those of them on its `rim`. It is `exposed` if it has
+a gap next to another block, and `changed` if its rim differs from that of the pass before.
 """
 
 from functools import reduce
@@ -27,21 +30,23 @@ def fill_gaps(lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) ->
     In each step all gaps with a known side neighbour take the mean of those neighbours, rounded down.
     Cells of 0 are neither filled nor used.
     """
+    nothing = F.array().cast(_FILLS)
     blocks = pack_lines(lines, profiles.select(*RASTER, "width", "height"), edge=edge, halo=1)
+    grown = _grow(_near_gaps(blocks).withColumns({"heard": nothing, "rim": nothing}))
+    settled, active = [grown.where("NOT exposed")], grown.where("exposed")
+    while not active.where("changed").isEmpty():
+        unsettled = active.where("changed").select(*RASTER).distinct()
+        settled.append(active.join(unsettled, list(RASTER), "left_anti"))
+        told = active.join(unsettled, list(RASTER), "left_semi").join(_news(active), [*RASTER, *BLOCK], "left")
+        active = _grow(told.withColumn("heard", F.coalesce("heard", nothing)))
+    return reduce(DataFrame.union, (part.select(*RASTER, F.inline("filled")) for part in (*settled, active)))
+
+
+def _near_gaps(blocks: DataFrame) -> DataFrame:
+    """The blocks that miss a cell, in themselves or in the part of their halo that lies inside the raster."""
     rows = "least(height, row_offset + block_height + 1) - greatest(0, row_offset - 1)"
     cols = "least(width, col_offset + block_width + 1) - greatest(0, col_offset - 1)"
-    counted = computed_once(blocks, cell_count("cells").alias("present"))
-    damaged = counted.where(f"present < ({rows}) * ({cols})")
-    nothing = F.expr(f"CAST(array() AS {_FILLS})")
-    state = _grow(damaged.withColumns({"heard": nothing, "rim": nothing}))
-    settled, state = [state.where("NOT exposed")], state.where("exposed")
-    while not state.where("changed").isEmpty():
-        unsettled = state.where("changed").select(*RASTER).distinct()
-        settled.append(state.join(unsettled, list(RASTER), "left_anti"))
-        state = state.join(unsettled, list(RASTER), "left_semi")
-        told = state.drop("filled").join(_news(state), [*RASTER, *BLOCK], "left")
-        state = _grow(told.withColumn("heard", F.coalesce("heard", nothing)))
-    return reduce(DataFrame.union, (part.select(*RASTER, F.inline("filled")) for part in (*settled, state)))
+    return computed_once(blocks, cell_count("cells").alias("present")).where(f"present < ({rows}) * ({cols})")
 
 
 def _grow(blocks: DataFrame) -> DataFrame:
@@ -50,54 +55,66 @@ def _grow(blocks: DataFrame) -> DataFrame:
     return materialize(map_rows(informed, _grow_block, _BLOCK_COLUMNS, adds))
 
 
-def _news(state: DataFrame) -> DataFrame:
+def _news(blocks: DataFrame) -> DataFrame:
     """Per block, `heard`: the filled cells of other blocks that touch it."""
     sides = """stack(4, row_no = row_offset, block_row - 1, block_col,
                         row_no = row_offset + block_height - 1, block_row + 1, block_col,
                         col_no = col_offset, block_row, block_col - 1,
                         col_no = col_offset + block_width - 1, block_row, block_col + 1) AS (facing, to_row, to_col)"""
-    told = state.select(*RASTER, *FRAME, F.inline("rim")).selectExpr("*", sides).where("facing")
+    told = blocks.select(*RASTER, *FRAME, F.inline("rim")).selectExpr("*", sides).where("facing")
     return told.groupBy(*RASTER, F.col("to_row").alias("block_row"), F.col("to_col").alias("block_col")).agg(
         F.expr("collect_list(struct(row_no, col_no, value, round_no)) AS heard")
     )
 
 
 def _grow_block(block):
+    """Fill one block from its own cells and from what it has heard. A *place* indexes the block with its halo."""
     shape = block.block_height + 2, block.block_width + 2
-    origin = np.array([block.row_offset - 1, block.col_offset - 1])
-    is_gap, on_rim = np.zeros(shape, bool), np.zeros(shape, bool)
-    is_gap[1:-1, 1:-1] = block.cells.reshape(shape)[1:-1, 1:-1] == MISSING
-    on_rim[1] |= block.row_offset > 0
-    on_rim[-2] |= block.row_offset + block.block_height < block.height
-    on_rim[:, 1] |= block.col_offset > 0
-    on_rim[:, -2] |= block.col_offset + block.block_width < block.width
-
-    known = np.maximum(block.cells, 0)
-    heard_at = np.ravel_multi_index((block.heard[:, :2] - origin).T, shape)
-    heard_value, heard_step = block.heard[:, 2], block.heard[:, 3]
-    sides = np.array([[-shape[1]], [shape[1]], [-1], [1]])
-    gaps, step, steps = np.flatnonzero(is_gap), 0, np.zeros(known.size, np.int32)
+    corner = np.array([block.row_offset - 1, block.col_offset - 1])
+    is_gap = np.pad(block.cells.reshape(shape)[1:-1, 1:-1] == MISSING, 1).ravel()
+    heard = np.ravel_multi_index((block.heard[:, :2] - corner).T, shape), block.heard[:, 2], block.heard[:, 3]
+    values, steps = _flood(np.maximum(block.cells, 0), np.flatnonzero(is_gap), shape[1], *heard)
+
+    places, on_rim = np.flatnonzero(steps), _faces_another_block(block, shape).ravel()
+    filled = np.column_stack([np.column_stack(np.divmod(places, shape[1])) + corner, values[places], steps[places]])
+    rim, exposed = filled[on_rim[places]], bool((is_gap & on_rim).any())
+    yield {
+        "cells": block.cells if exposed else block.cells[:0],
+        "filled": filled,
+        "rim": rim,
+        "exposed": exposed,
+        "changed": not np.array_equal(rim, block.rim),
+    }
+
+
+def _faces_another_block(block, shape: tuple[int, int]) -> np.ndarray:
+    facing = np.zeros(shape, bool)
+    facing[1] |= block.row_offset > 0
+    facing[-2] |= block.row_offset + block.block_height < block.height
+    facing[:, 1] |= block.col_offset > 0
+    facing[:, -2] |= block.col_offset + block.block_width < block.width
+    return facing
+
+
+def _flood(known: np.ndarray, gaps: np.ndarray, row_length: int, heard_at, heard_value, heard_step):
+    """Grow `known`, in which 0 is unknown, into the places `gaps`; returns it and the step that filled each place.
+
+    A heard value becomes known at its place in the halo after its own step.
+    """
+    sides = np.array([[-row_length], [row_length], [-1], [1]])
+    step, steps = 0, np.zeros(known.size, np.int32)
     while gaps.size:
         around = known[gaps + sides]
         counts = np.count_nonzero(around, axis=0)
         if (reached := counts > 0).any():
             step += 1
-            known[gaps[reached]], steps[gaps[reached]] = around.sum(axis=0)[reached] // counts[reached], step
+            known[gaps[reached]] = around.sum(axis=0)[reached] // counts[reached]
+            steps[gaps[reached]] = step
             gaps = gaps[~reached]
         elif (heard_step > step).any():
+            # Nothing grows until the next value comes in from outside.
             step = heard_step[heard_step > step].min()
         else:
             break
         known[heard_at[heard_step == step]] = heard_value[heard_step == step]
-
-    places = np.flatnonzero(steps)
-    rows, cols = np.divmod(places, shape[1])
-    filled = np.stack([rows + origin[0], cols + origin[1], known[places], steps[places]], axis=1)
-    rim, exposed = filled[on_rim.ravel()[places]], bool((is_gap & on_rim).any())
-    yield {
-        "cells": block.cells if exposed else block.cells[:0],
-        "filled": filled,
-        "rim": rim,
-        "exposed": exposed,
-        "changed": not np.array_equal(rim, block.rim),
-    }
+    return known, steps

@@ -34,27 +34,35 @@ def mosaic_groups(profiles: DataFrame) -> DataFrame:
 def seam_differences(lines: DataFrame, profiles: DataFrame, band: str = RED) -> DataFrame:
     """For each `tile` and `other` tile: by how much its latest raster is brighter where both see clear ground."""
     latest = materialize(with_search_box(latest_placed(profiles, band).select(*SCENE, "grid")))
-    boxes = around_the_globe(latest, "box")
-    others = boxes.toDF("other", "other_at", "other_grid", "other_box")
-    overlapping = join_overlapping(boxes, "box", others, "other_box")
-    pairs = overlapping.where("tile != other").drop("box", "other_box").distinct()
-
     stacked = scene_lines(of_scenes(lines, latest), (CLASS_BAND, band))
-    good = is_clear() & all_valid(band)
-    own_lines = within_profiles(pairs.select("*", "grid.height"), stacked, SCENE_LINE)
-    own = positions(own_lines).where(good).where("col_no < grid.width")
-    in_degrees = with_degrees(own, centre_x(), centre_y(), F.col("grid.epsg"))
-    projected = with_utm(in_degrees, F.col("lon"), F.col("lat"), F.col("other_grid.epsg"))
-    same_zone = F.col("grid.epsg") == F.col("other_grid.epsg")
-    probes = projected.select(
+    good, value = is_clear() & all_valid(band), F.col(layer(band))
+
+    own_lines = within_profiles(_neighbours(latest).select("*", "grid.height"), stacked, SCENE_LINE)
+    probes = _in_other_zone(positions(own_lines).where(good).where("col_no < grid.width")).select(
         F.col("tile").alias("source"),
-        F.col(layer(band)).alias("value"),
+        value.alias("source_value"),
         F.col("other").alias("tile"),
         F.col("other_at").alias("acquired_at"),
-        row_holding(F.when(same_zone, centre_y()).otherwise(F.col("y")), "other_grid").alias("row_no"),
-        col_holding(F.when(same_zone, centre_x()).otherwise(F.col("x")), "other_grid").alias("col_no"),
+        row_holding(F.col("y"), "other_grid").alias("row_no"),
+        col_holding(F.col("x"), "other_grid").alias("col_no"),
     )
     met = with_lines(probes.dropna(subset=POSITION), stacked, SCENE_LINE, "inner")
     both = met.withColumns({name: F.get(name, "col_no") for name in (layer(CLASS_BAND), layer(band))}).where(good)
-    difference = F.avg(F.col("value") - F.col(layer(band)))
-    return both.groupBy("source", "tile").agg(difference).toDF("tile", "other", "difference")
+    return both.groupBy("source", "tile").agg(F.avg(F.col("source_value") - value)).toDF("tile", "other", "difference")
+
+
+def _neighbours(latest: DataFrame) -> DataFrame:
+    """Each tile's raster with each `other` tile's raster whose box it meets, also across the 180th meridian."""
+    boxes = around_the_globe(latest, "box")
+    others = boxes.toDF("other", "other_at", "other_grid", "other_box")
+    overlapping = join_overlapping(boxes, "box", others, "other_box")
+    return overlapping.where("tile != other").drop("box", "other_box").distinct()
+
+
+def _in_other_zone(cells: DataFrame) -> DataFrame:
+    """Add `x` and `y`, each cell's centre in the zone of `other_grid`; within one zone, nothing is projected."""
+    crosses = F.col("grid.epsg") != F.col("other_grid.epsg")
+    in_degrees = with_degrees(cells, F.when(crosses, centre_x()), F.when(crosses, centre_y()), F.col("grid.epsg"))
+    projected = with_utm(in_degrees, F.col("lon"), F.col("lat"), F.col("other_grid.epsg"))
+    centre = {"x": centre_x(), "y": centre_y()}
+    return projected.withColumns({name: F.when(crosses, F.col(name)).otherwise(own) for name, own in centre.items()})

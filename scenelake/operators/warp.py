@@ -33,8 +33,7 @@ def warp_blocks(
     `keys` identify a raster and may include further columns to keep. Output cells outside the
     source are `fill`, by default missing.
     """
-    outside = MISSING if fill is None else fill
-    runs = _warp(blocks, keys, edge, {"cells": "int"}, lambda block, share: (_nearest(block, share, outside),))
+    runs = _warp(blocks, keys, edge, {"cells": "int"}, lambda block, share: (_nearest(block, share, fill),))
     gathered = runs.groupBy(*keys, *BLOCK).agg(
         F.sort_array(F.collect_list(F.struct("start", "cells"))).alias("runs"),
         *(F.first(name).alias(name) for name in OutputGrid._fields),
@@ -50,10 +49,13 @@ def warp_blocks(
     )
 
 
-def warp_nearest(lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
-    """Every output position of every placed raster, with the source cell that holds its centre or null."""
+def warp_nearest(lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE, fill: int | None = None) -> DataFrame:
+    """Every output position of every placed raster, with the source cell that holds its centre.
+
+    The `value` is null where that cell is missing, and `fill` where the centre lies outside the source.
+    """
     blocks = pack_lines(lines, profiles.where(is_placed()), edge=edge)
-    return _warp_to_cells(blocks, edge, {"value": "int"}, lambda block, share: (_nearest(block, share),))
+    return _warp_to_cells(blocks, edge, {"value": "int"}, lambda block, share: (_nearest(block, share, fill),))
 
 
 def warp_approximate(
@@ -77,11 +79,13 @@ def warp_bilinear(lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE)
     return _warp_to_cells(blocks, edge, {"value": "double"}, _bilinear).where("value IS NOT NULL")
 
 
-def _nearest(block, share: Share, outside: int = MISSING) -> np.ndarray:
-    return np.append(block.cells, np.int32(outside))[share.places]
+def _nearest(block, share: Share, fill: int | None = None) -> np.ndarray:
+    # Centres outside the raster have place -1, and so pick the appended cell.
+    return np.append(block.cells, np.int32(MISSING if fill is None else fill))[share.places]
 
 
 def _bilinear(block, share: Share) -> tuple[np.ndarray]:
+    """Interpolate among the four cells around each centre, in a block with a halo; only valid cells have weight."""
     padded = np.maximum(block.cells, 0).reshape(block.block_height + 2, block.block_width + 2)
     on_data = np.append(padded[1:-1, 1:-1], 0)[share.places] > 0
     down, across = share.down[on_data] - 0.5, share.across[on_data] - 0.5

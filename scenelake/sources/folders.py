@@ -21,10 +21,15 @@ def file_list(spark: SparkSession, prefix: str, names: Iterable[str]) -> DataFra
     return spark.createDataFrame([(prefix, name) for name in names], "prefix string, file_name string")
 
 
-def split_paths(paths: DataFrame) -> DataFrame:
-    """Replace `path` by `prefix`, its folder on the mounted store, and `file_name`."""
+def split_paths(paths: DataFrame, prefix: str | None = None, mount: bool = True) -> DataFrame:
+    """Replace `path` by `prefix` and `file_name`.
+
+    Unless one `prefix` is given for all, it is the path's folder: on the mounted store, or without `mount` as it is.
+    """
     path = F.col("path")
-    return paths.select(mounted(folder_of(path)).alias("prefix"), base_name(path).alias("file_name"), "*").drop("path")
+    folder = folder_of(path) if prefix is None else F.lit(prefix)
+    folder = mounted(folder) if mount else folder
+    return paths.select(folder.alias("prefix"), base_name(path).alias("file_name"), "*").drop("path")
 
 
 def list_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:

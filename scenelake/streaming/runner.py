@@ -22,6 +22,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Adaptive execution adjusts neither the number of state partitions nor that of the tasks that list new files.
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 def append_to_table(rows: DataFrame, lake: Lake, table: str) -> DataFrame:
     """Append what is available to a catalog table that only this stream writes, and return the table."""
@@ -61,7 +64,5 @@ def with_batch(rows: DataFrame, batch: int) -> DataFrame:
 
 @contextmanager
 def _available_now(rows: DataFrame, lake: Lake, job: str) -> Iterator[DataStreamWriter]:
-    # By default, Spark lists a batch's files with a task for each of them.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(lake.spark))}
-    with unless_set(lake.spark, _STATE_ON_DISK | listing):
+    with unless_set(lake.spark, _STATE_ON_DISK | dict.fromkeys(_TASK_COUNTS, str(parallelism(lake.spark)))):
         yield rows.writeStream.trigger(availableNow=True).option("checkpointLocation", lake.folder("checkpoints", job))

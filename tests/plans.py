@@ -1,6 +1,8 @@
 """Looking at physical plans."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +14,17 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def shuffle_keys(frame: DataFrame) -> list[list[str]]:
+def shuffle_keys(frame: DataFrame) -> list[tuple[str, ...]]:
     """The key columns of each hash shuffle in the plan, the last shuffle first."""
     shuffles = re.findall(r"[- ]Exchange hashpartitioning\((.*), \d+\)", plan_of(frame))
-    return [re.findall(r"(\w+)#\d+", keys) for keys in shuffles]
+    return [tuple(re.findall(r"(\w+)#\d+", keys)) for keys in shuffles]
+
+
+def scans_of(frame: DataFrame) -> list[str]:
+    """The description of each Parquet scan in the plan, with its columns and filters."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return [node for node in text.getvalue().split("\n\n") if re.match(r"\s*\(\d+\) Scan parquet", node)]
 
 
 def assert_scales(frame: DataFrame) -> None:

@@ -13,6 +13,7 @@ from scenelake.operators.bands import align_bands, stretch_between_percentiles
 from scenelake.operators.lines import of_bands
 from scenelake.operators.mosaics import web_map_offers, web_map_pixels
 from scenelake.operators.neighbourhoods import focal_filters
+from scenelake.operators.statistics import infer_profiles
 from scenelake.queries import geometry_sql, rasters_sql
 from scenelake.queries.shared_sql import INSIDE, statement
 from scenelake.sinks.map_tiles import store_map_tiles
@@ -101,6 +102,16 @@ def test_warping_does_not_depend_on_the_block_size(awkward):
     assert_same_rows(warp.warp_approximate(lines, profiles, edge=9), warp.warp_approximate(lines, profiles))
 
 
+def test_a_raster_without_a_header_is_warped_and_only_the_outside_is_filled(spark):
+    cells = np.arange(1, 401).reshape(20, 20)
+    cells[5:15, 5:15] = -1
+    lines = frame(spark, "raster_lines", lines_of(cells))
+    plain = warp.warp_nearest(lines, frame(spark, "raster_profiles", [profile_of(20, 20, x=900000.0)]))
+    filled = warp.warp_nearest(lines, infer_profiles(lines, "EPSG:32632", (900000, 5800000), 60), fill=0)
+    assert_same_rows(filled.withColumn("value", F.expr("nullif(value, 0)")), plain)
+    assert {0, None} < {value for (value,) in filled.select("value").collect()}
+
+
 def test_warping_far_from_where_a_zone_is_meant_to_be_used(spark, tmp_path):
     places = {
         "tiny cells": {"size": 0.25},

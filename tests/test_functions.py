@@ -12,7 +12,7 @@ from scenelake.functions import paths, times, utm
 from scenelake.functions.names import tile_crs
 from scenelake.functions.spectral import stretch
 from scenelake.operators import catalog
-from scenelake.sources.folders import file_list
+from scenelake.sources.folders import file_list, split_paths
 from tests.made_up import DATES
 
 
@@ -43,6 +43,13 @@ def test_folders(spark):
     assert evaluate(spark, paths.folder_of, ["a/b/c", "/c", "c", "a/", "", None]) == ["a/b", "", "", "a", "", None]
 
 
+def test_paths_split_into_a_mounted_a_plain_or_a_given_folder(spark):
+    listed = spark.createDataFrame([("dbfs:/in/a.jp2",)], "path string")
+    assert split_paths(listed).collect() == [("/dbfs/in", "a.jp2")]
+    assert split_paths(listed, mount=False).collect() == [("dbfs:/in", "a.jp2")]
+    assert split_paths(listed, prefix="/elsewhere").collect() == [("/elsewhere", "a.jp2")]
+
+
 def test_tile_crs(spark):
     expected = {
         "T32UME": "EPSG:32632",
