@@ -48,6 +48,7 @@ class Image(NamedTuple):
     epsg: int | None = None
     origin: tuple[float, float] | None = None
     cell_size: tuple[float, float] | None = None
+    projected: bool = True
 
 
 class Layout(NamedTuple):
@@ -187,7 +188,7 @@ def _image(tags: dict[int, tuple]) -> Image:
         col, row, _, x, y = tags[TIE_POINT][:5]
         origin = (x - col * cell_size[0], y + row * cell_size[1]) if cell_size and (col or row) else (x, y)
     epsg = keys.get(PROJECTED_CODE, keys.get(GEOGRAPHIC_CODE))
-    return Image(width, height, layers, f"uint{bits[0]}", epsg, origin, cell_size)
+    return Image(width, height, layers, f"uint{bits[0]}", epsg, origin, cell_size, PROJECTED_CODE in keys)
 
 
 def _layout(tags: dict[int, tuple], order: str, image: Image) -> Layout:
@@ -228,7 +229,7 @@ def _level_tags(image: Image, edge: int, level: int) -> dict[int, tuple[int, Seq
     if image.origin and not level:
         tags[TIE_POINT] = (DOUBLE, [0, 0, 0, *image.origin, 0])
     if image.epsg is not None and not level:
-        model, key = (2, GEOGRAPHIC_CODE) if is_geographic(image.epsg) else (1, PROJECTED_CODE)
+        model, key = (1, PROJECTED_CODE) if image.projected else (2, GEOGRAPHIC_CODE)
         tags[GEO_KEYS] = (SHORT, [1, 1, 0, 3, MODEL_TYPE, 0, 1, model, RASTER_TYPE, 0, 1, 1, key, 0, 1, image.epsg])
     return tags
 

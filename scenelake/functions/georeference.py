@@ -50,5 +50,10 @@ def row_holding(y: Column, grid: str = "grid") -> Column:
     return _index((y - F.col(f"{grid}.y0")) / F.col(f"{grid}.dy"), F.col(f"{grid}.height"))
 
 
+def is_held() -> Column:
+    """Whether `row_no` and `col_no`, as found by the two functions above, lie on the grid."""
+    return F.expr("row_no IS NOT NULL AND col_no IS NOT NULL")
+
+
 def _index(steps: Column, size: Column) -> Column:
     return F.when((steps >= 0) & (steps < size), steps.cast("int"))

@@ -1,5 +1,6 @@
 """What cell values mean: bands, scene classes, indices and the display stretch."""
 
+import math
 from functools import reduce
 from operator import and_
 
@@ -65,6 +66,15 @@ def stretch(value: Column, threshold: float = STRETCH_THRESHOLD, as_int: bool =
     """Display brightness of a stored reflectance, from 1 to 115; null for null and NaN."""
     if not threshold > 0:
         raise ValueError(f"threshold must be above 0, not {threshold}")
-    share = clip(value / REFLECTANCE_SCALE, 0.0, min(threshold, 1.0)) / threshold
-    brightness = 1 + F.greatest(share * BRIGHTNESS_STEPS - DARK_STEPS, F.lit(0.0))
-    return F.when(value.isNotNull() & ~F.isnan(value), brightness.cast("int") if as_int else brightness)
+
+    def steps_above_dark(reflectance: Column) -> Column:
+        return F.greatest(reflectance / threshold * BRIGHTNESS_STEPS - DARK_STEPS, F.lit(0.0))
+
+    # Most cells lie on the flat ends of the curve and need no arithmetic. Null and NaN fall through all cases.
+    darkness, saturation = threshold * DARK_STEPS / BRIGHTNESS_STEPS, min(threshold, 1.0)
+    brightness = (
+        F.when(value <= math.floor(darkness * REFLECTANCE_SCALE), 1.0)
+        .when(value < saturation * REFLECTANCE_SCALE, 1 + steps_above_dark(value / REFLECTANCE_SCALE))
+        .when(value <= math.inf, 1 + steps_above_dark(F.lit(saturation)))
+    )
+    return brightness.cast("int") if as_int else brightness

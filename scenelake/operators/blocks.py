@@ -20,6 +20,7 @@ BLOCK_EDGE = 128
 FRAME = (*BLOCK, "row_offset", "col_offset", "block_height", "block_width")
 
 _ONE_LAYER = {"cells": "true"}
+_RUN_LENGTH = 16
 
 
 def block_frames(profiles: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
@@ -54,8 +55,15 @@ def pack_lines(
 def pack_cells(
     cells: DataFrame, profiles: DataFrame | None, keys: Sequence[str] = RASTER, edge: int = BLOCK_EDGE, halo: int = 0
 ) -> DataFrame:
-    """`pack_lines` for a table with one `value` per `row_no` and `col_no`."""
-    return _pack(cells.withColumn("cells", F.array("value")), profiles, keys, edge, halo, _ONE_LAYER)
+    """`pack_lines` for a table with one `value` per `row_no` and `col_no`.
+
+    Neighbouring cells are first pivoted into short runs, which a compiled aggregate does far faster
+    than blocks could be collected cell by cell.
+    """
+    run = F.array(*(F.expr(f"max(value) FILTER (WHERE place = {place})") for place in range(_RUN_LENGTH)))
+    placed = cells.withColumn("place", F.pmod("col_no", F.lit(_RUN_LENGTH)))
+    runs = placed.groupBy(*keys, "row_no", F.expr("col_no - place AS col_no")).agg(run.alias("cells"))
+    return _pack(runs, profiles, keys, edge, halo, _ONE_LAYER)
 
 
 def pack_bands(lines: DataFrame, bands: Sequence[str], edge: int = BLOCK_EDGE, halo: int = 0) -> DataFrame:
@@ -105,6 +113,11 @@ def read_window(blocks: DataFrame, rows: range, cols: range, keys: Sequence[str]
     return unpack(met, keys).where(inside)
 
 
+def band_by_band(blocks: DataFrame) -> DataFrame:
+    """Order blocks within their files, so that a reader of some bands can skip the row groups of the others."""
+    return blocks.sortWithinPartitions("band", *SCENE, *BLOCK)
+
+
 def is_first_block() -> Column:
     """True for exactly one block of each stored raster."""
     return F.expr("block_row = 0 AND block_col = 0")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.cluster import materialize
+from scenelake.operators.joins import look_up
 
 EDGES_PER_TASK = 1_000_000
 
@@ -61,7 +62,7 @@ def _components(edges: DataFrame, scope: list[str], edges_per_task: int, seed: i
     members = leaders.join(joined, [*scope, "leader"], "left")
     members = materialize(members.selectExpr(*scope, "node", "coalesce(label, leader) AS label"))
     smallest = members.groupBy(*scope, "label").agg(F.min("node").alias("component"))
-    return members.join(smallest, [*scope, "label"]).drop("label")
+    return look_up(members, smallest, [*scope, "label"], spread_by=["node"]).drop("label")
 
 
 def _label_graph(edges: pa.Table) -> pa.Table:

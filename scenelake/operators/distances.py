@@ -5,7 +5,7 @@ a window finds the nearest cloud along each line, and a kernel then looks up and
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import CLASS_BAND, CLEAR_CLASSES, CLOUD_CLASSES, SHADOW
@@ -42,15 +42,11 @@ def _cut_into_strips(classes: DataFrame, widest: int) -> DataFrame:
 
 def _with_clouds_beside(strips: DataFrame) -> DataFrame:
     """Add the columns of the line's nearest clouds outside each strip, `cloud_before` and `cloud_after` it."""
-
-    def first_cloud(cells: Column) -> Column:
-        places = F.array_remove(F.array(*(F.array_position(cells, value) for value in _OBSCURED)), 0)
-        return F.when(F.col("strip_width") < F.col("width"), F.array_min(places))
-
-    first = F.col("col_offset") + first_cloud(F.col("cells")) - 1
-    last = F.col("col_offset") + F.size("cells") - first_cloud(F.reverse("cells"))
+    places = F.transform("cells", lambda cell, place: F.when(cell.isin(*_OBSCURED), place))
+    clouded = strips.withColumn("clouds", F.when(F.col("strip_width") < F.col("width"), places))
+    first, last = (F.col("col_offset") + end("clouds") for end in (F.array_min, F.array_max))
     earlier = Window.partitionBy(*LINE).rowsBetween(Window.unboundedPreceding, -1)
-    return strips.select(
+    return clouded.select(
         *SCENE_LINE,
         "col_offset",
         "cells",

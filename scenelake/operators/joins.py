@@ -13,12 +13,17 @@ from scenelake.limits import BROADCAST_ROWS, ROWS_PER_KEY
 _HOT_KEYS = 10_000
 
 
+def is_small(table: DataFrame, row_count: int | None = None) -> bool:
+    """Whether a narrow table has few enough rows to be broadcast; they are counted unless `row_count` is given."""
+    return (table.count() if row_count is None else row_count) <= BROADCAST_ROWS.of(table)
+
+
 def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if it is counted to be small, and for a sort-merge join if not.
 
     Deciding before the join starts spares the other side, usually cell data, its shuffle.
     """
-    return F.broadcast(table) if _is_small(table, row_count) else table.hint("merge")
+    return F.broadcast(table) if is_small(table, row_count) else table.hint("merge")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -26,7 +31,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: S
 
     The table is broadcast if it is counted to be small. If not, both sides are salted as in `join_salted`.
     """
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys))
     hot_in_rows, hot_in_table = _hot_keys(rows, keys), _hot_keys(table, keys)
     rows, table = _salt(rows, table, hot_in_rows, spread_by, "row_salt")
@@ -44,10 +49,6 @@ def join_salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str], sprea
     return rows.join(partners.hint("merge"), [*keys, "salt"]).drop("salt")
 
 
-def _is_small(table: DataFrame, row_count: int | None = None) -> bool:
-    return (table.count() if row_count is None else row_count) <= BROADCAST_ROWS.of(table)
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and the number of `salts` that each needs."""
     rows_per_key = ROWS_PER_KEY.of(rows)

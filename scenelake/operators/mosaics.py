@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.cluster import spread
-from scenelake.functions.georeference import col_holding, row_holding
+from scenelake.functions.georeference import col_holding, is_held, row_holding
 from scenelake.functions.spectral import CLASS_BAND, COLOURS, RED, RGB_BANDS, RGB_LAYERS, all_valid, clip, stretch
 from scenelake.functions.utm import with_utm
 from scenelake.keys import POSITION, SCENE, SCENE_LINE
@@ -102,7 +102,7 @@ def _lookups(sources: DataFrame, target: GlobalGrid) -> DataFrame:
     cells = cells.withColumn("grid_col", F.pmod("grid_col", target.columns).cast("int"))
     projected = with_utm(cells, *target.centre(F.col("grid_row"), F.col("grid_col")), F.col("grid.epsg"))
     held = projected.withColumns({"row_no": row_holding(F.col("y")), "col_no": col_holding(F.col("x"))})
-    return held.dropna(subset=POSITION).drop("grid", "box", "x", "y")
+    return held.where(is_held()).drop("grid", "box", "x", "y")
 
 
 def _winners(offers: DataFrame, *cell: str) -> DataFrame:

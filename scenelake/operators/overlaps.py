@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.cluster import materialize
-from scenelake.functions.georeference import centre_x, centre_y, col_holding, row_holding
+from scenelake.functions.georeference import centre_x, centre_y, col_holding, is_held, row_holding
 from scenelake.functions.spectral import CLASS_BAND, RED, all_valid, is_clear, layer
 from scenelake.functions.utm import with_degrees, with_utm
-from scenelake.keys import POSITION, SCENE, SCENE_LINE
+from scenelake.keys import SCENE, SCENE_LINE
 from scenelake.operators.boxes import around_the_globe, join_overlapping
 from scenelake.operators.components import connected_components
 from scenelake.operators.grids import latest_placed, with_footprint, with_search_box
+from scenelake.operators.joins import look_up
 from scenelake.operators.lines import of_scenes, positions, scene_lines, with_lines, within_profiles
 
 
@@ -27,7 +28,7 @@ def mosaic_groups(profiles: DataFrame) -> DataFrame:
     grouped = reach.join(connected_components(links.where("node < other")), "node", "left")
     grouped = materialize(grouped.withColumn("group_tile", F.coalesce("component", "node")))
     sizes = grouped.groupBy("group_tile").agg(F.sum("tiles").alias("group_size"))
-    tiles = boxes.join(grouped, "box").join(sizes, "group_tile")
+    tiles = look_up(boxes.join(grouped, "box"), sizes, ["group_tile"], spread_by=["tile"])
     return tiles.select("tile", "group_tile", "group_size", "neighbour_count")
 
 
@@ -43,10 +44,10 @@ def seam_differences(lines: DataFrame, profiles: DataFrame, band: str = RED) ->
         value.alias("source_value"),
         F.col("other").alias("tile"),
         F.col("other_at").alias("acquired_at"),
-        row_holding(F.col("y"), "other_grid").alias("row_no"),
-        col_holding(F.col("x"), "other_grid").alias("col_no"),
+        row_holding(F.col("other_y"), "other_grid").alias("row_no"),
+        col_holding(F.col("other_x"), "other_grid").alias("col_no"),
     )
-    met = with_lines(probes.dropna(subset=POSITION), stacked, SCENE_LINE, "inner")
+    met = with_lines(probes.where(is_held()), stacked, SCENE_LINE, "inner")
     both = met.withColumns({name: F.get(name, "col_no") for name in (layer(CLASS_BAND), layer(band))}).where(good)
     return both.groupBy("source", "tile").agg(F.avg(F.col("source_value") - value)).toDF("tile", "other", "difference")
 
@@ -60,9 +61,8 @@ def _neighbours(latest: DataFrame) -> DataFrame:
 
 
 def _in_other_zone(cells: DataFrame) -> DataFrame:
-    """Add `x` and `y`, each cell's centre in the zone of `other_grid`; within one zone, nothing is projected."""
+    """Add each cell's centre in the zone of `other_grid` as `other_x` and `other_y`, projecting only if need be."""
     crosses = F.col("grid.epsg") != F.col("other_grid.epsg")
     in_degrees = with_degrees(cells, F.when(crosses, centre_x()), F.when(crosses, centre_y()), F.col("grid.epsg"))
     projected = with_utm(in_degrees, F.col("lon"), F.col("lat"), F.col("other_grid.epsg"))
-    centre = {"x": centre_x(), "y": centre_y()}
-    return projected.withColumns({name: F.when(crosses, F.col(name)).otherwise(own) for name, own in centre.items()})
+    return projected.withColumns({"other_x": F.coalesce("x", centre_x()), "other_y": F.coalesce("y", centre_y())})

@@ -22,6 +22,8 @@ from scenelake.operators.grids import (
 from scenelake.operators.kernels import map_rows, remembering
 from scenelake.operators.lines import vegetation_lines, with_lines
 
+_EDGES_AT_ONCE = 128
+
 
 def usable_parcels(parcels: DataFrame) -> DataFrame:
     """Parcels whose ring has at least three vertices, all within the range of UTM, with their box `extent`."""
@@ -107,13 +109,20 @@ def _centres_by_latitude(grid, row_offset: int, col_offset: int, height: int, wi
 
 
 def _contained(ring: np.ndarray, lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
-    """Indexes of the points inside a ring. Each edge is tested only against the points in its range of latitude."""
+    """Whether each point lies inside a ring. Edges are taken a few at a time, so a long ring needs no more memory."""
     start, end = ring, np.roll(ring, -1, axis=0)
+    inside = np.zeros(lon.size, bool)
+    for first in range(0, len(ring), _EDGES_AT_ONCE):
+        edges = slice(first, first + _EDGES_AT_ONCE)
+        np.logical_xor.at(inside, _crossings(start[edges], end[edges], lon, lat), True)
+    return inside
+
+
+def _crossings(start: np.ndarray, end: np.ndarray, lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
+    """A point's index for each edge that lies due east of it. An edge meets only the points of its own latitudes."""
     ranks = lat.searchsorted(start[:, 1]), lat.searchsorted(end[:, 1])
     first, counts = np.minimum(*ranks), np.abs(ranks[0] - ranks[1])
-    edges = np.repeat(np.arange(len(ring)), counts)
+    edges = np.repeat(np.arange(len(start)), counts)
     points = np.arange(edges.size) + (first + counts - counts.cumsum())[edges]
     (lon0, lat0), (lon1, lat1) = start[edges].T, end[edges].T
-    crossed = lon[points] < lon0 + (lat[points] - lat0) * (lon1 - lon0) / (lat1 - lat0)
-    candidates, crossings = np.unique(points[crossed], return_counts=True)
-    return candidates[crossings % 2 == 1]
+    return points[lon[points] < lon0 + (lat[points] - lat0) * (lon1 - lon0) / (lat1 - lat0)]

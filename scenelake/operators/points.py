@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.georeference import centre_x, centre_y, col_holding, row_holding
+from scenelake.functions.georeference import centre_x, centre_y, col_holding, is_held, row_holding
 from scenelake.functions.spectral import CLASS_BAND, RED, VEGETATION_BANDS, all_valid, is_clear, layer, ndvi
 from scenelake.functions.times import month_of
 from scenelake.functions.utm import in_utm_range, with_degrees, with_utm, zone_epsg
@@ -40,7 +40,7 @@ def locate_points(points: DataFrame, rasters: DataFrame, keep: Sequence[str] = (
     held = with_utm(near, lon, lat, F.col("grid.epsg")).select(
         *keep, *GRID, row_holding(F.col("y")).alias("row_no"), col_holding(F.col("x")).alias("col_no")
     )
-    return for_each_raster(held.dropna(subset=POSITION), rasters, keep).select(*keep, *RASTER, *POSITION)
+    return for_each_raster(held.where(is_held()), rasters, keep).select(*keep, *RASTER, *POSITION)
 
 
 def sample_points(points: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:

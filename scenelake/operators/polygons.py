@@ -1,6 +1,8 @@
 """Class rasters as polygons."""
 
+import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,25 +25,15 @@ def class_polygons(lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE
     """The regions of each tile's latest class raster, with area, perimeter and a WKT `outline` in UTM metres.
 
     Spark finds the cells at which an outline turns. Only those, the polygon's own vertices, are
-    gathered per region and chained into rings.
+    gathered per region and chained into rings, from which its size follows too.
     """
     latest = latest_placed(profiles, CLASS_BAND)
     blocks = pack_lines(of_scenes(of_bands(lines, CLASS_BAND), latest), latest, RASTER, edge, halo=1)
-    measures = {
-        "scl": lambda classes: classes[1:-1, 1:-1],
-        "level_sides": lambda classes: 2 - _same(classes, -1, 0).astype(int) - _same(classes, 1, 0),
-        "upright_sides": lambda classes: 2 - _same(classes, 0, -1).astype(int) - _same(classes, 0, 1),
-        "turns": _turns,
-    }
-    cells = label_regions(blocks, ["tile"], RegionRule(measures=measures), edge, keep=("acquired_at", "grid"))
-    regions = cells.groupBy("tile", *REGION, "acquired_at", "scl", "grid").agg(
-        F.count("*").alias("cell_count"),
-        F.expr("count(*) * grid.dx * -grid.dy AS area"),
-        F.expr("sum(level_sides) * grid.dx - sum(upright_sides) * grid.dy AS perimeter"),
-        F.expr("collect_list(IF(turns > 0, struct(row_no, col_no, turns), NULL)) AS turning_cells"),
-    )
-    kept = [name for name in regions.columns if name not in ("grid", "turning_cells")]
-    return map_rows(regions, _outline, kept, "outline string")
+    rule = RegionRule(measures={"scl": lambda classes: classes[1:-1, 1:-1], "turns": _turns})
+    turning = label_regions(blocks, ["tile"], rule, edge, keep=("acquired_at", "grid")).where("turns > 0")
+    region = ("tile", *REGION, "acquired_at", "scl")
+    regions = turning.groupBy(*region, "grid").agg(F.expr("collect_list((row_no, col_no, turns)) AS turning_cells"))
+    return map_rows(regions, _polygon, region, "cell_count bigint, area double, perimeter double, outline string")
 
 
 def _same(classes: np.ndarray, down: int, right: int) -> np.ndarray:
@@ -60,13 +52,27 @@ def _turns(classes: np.ndarray) -> np.ndarray:
     return turns
 
 
-def _outline(region):
-    grid = region.grid
-    rings = (
-        ", ".join(f"{grid.x0 + col * grid.dx!r} {grid.y0 + row * grid.dy!r}" for row, col in (*ring, ring[0]))
-        for ring in _rings(_vertices(region.turning_cells.tolist()))
-    )
-    yield {"outline": f"POLYGON (({'), ('.join(rings)}))"}
+def _polygon(region):
+    """Size and outline of one region."""
+    grid, rings = region.grid, list(_rings(_vertices(region.turning_cells.tolist())))
+    outer, *holes = map(_cells_within, rings)
+    cell_count = outer - sum(holes)
+    sides = (side for ring in rings for side in pairwise(ring))
+    lengths = (math.hypot((to[0] - start[0]) * grid.dy, (to[1] - start[1]) * grid.dx) for start, to in sides)
+
+    def in_metres(ring: list[tuple]) -> str:
+        return ", ".join(f"{grid.x0 + col * grid.dx!r} {grid.y0 + row * grid.dy!r}" for row, col in ring)
+
+    yield {
+        "cell_count": cell_count,
+        "area": cell_count * grid.dx * -grid.dy,
+        "perimeter": sum(lengths),
+        "outline": f"POLYGON (({'), ('.join(map(in_metres, rings))}))",
+    }
+
+
+def _cells_within(ring: list[tuple]) -> int:
+    return abs(sum(col * (next_row - row) for (row, col), (next_row, _) in pairwise(ring)))
 
 
 def _vertices(turning_cells: list) -> list[tuple]:
@@ -83,7 +89,7 @@ def _vertices(turning_cells: list) -> list[tuple]:
 
 
 def _rings(vertices: list[tuple]):
-    """Chain turns into rings, the outer one first. Along any row or column, consecutive turns pair up into sides."""
+    """Chain turns into closed rings, the outer one first. Along a row or column, consecutive turns pair into sides."""
     by_row = sorted(vertices)
     by_col = sorted(vertices, key=lambda vertex: (vertex[1], vertex[0], vertex[3]))
     level, upright = ({vertex: order[place ^ 1] for place, vertex in enumerate(order)} for order in (by_row, by_col))
@@ -95,4 +101,4 @@ def _rings(vertices: list[tuple]):
             ring += [vertex[:2], across[:2]]
             vertex = upright[across]
         if ring:
-            yield ring
+            yield [*ring, ring[0]]

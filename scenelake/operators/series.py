@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scenelake.cluster import materialize, spread
 from scenelake.functions.arrays import indexes_below
 from scenelake.functions.spectral import CLASS_BAND, all_valid, is_clear, layer
-from scenelake.keys import POSITION, SCENE, SCENE_LINE
+from scenelake.keys import SCENE, SCENE_LINE
 from scenelake.limits import SCENES_PER_SLICE
 from scenelake.operators.calendar import scene_calendar
 from scenelake.operators.joins import broadcast_if_small
@@ -48,7 +48,7 @@ class Series:
         def lagged(rows: DataFrame, keys: Sequence[str], source: str = "{}") -> DataFrame:
             order = Window.partitionBy(*keys).orderBy(time)
             previous = (F.lag(source.format(name)).over(order).alias(f"previous_{name}") for name in names)
-            return rows.select("tile", *POSITION, *names, *previous)
+            return rows.select(*TILE_POSITION, *names, *previous)
 
         if not self.sliced:
             return lagged(observations, TILE_POSITION)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenelake.cluster import materialize
+from scenelake.cluster import materialize, spread
 from scenelake.functions.arrays import indexes_below, median_of_sorted
 from scenelake.functions.spectral import (
     CLASS_BAND,
@@ -19,8 +19,9 @@ from scenelake.functions.spectral import (
 )
 from scenelake.functions.times import to_instant
 from scenelake.keys import POSITION, SCENE, SCENE_LINE
+from scenelake.limits import SCENES_PER_SLICE
 from scenelake.operators.calendar import scene_calendar
-from scenelake.operators.joins import broadcast_if_small
+from scenelake.operators.joins import broadcast_if_small, is_small
 from scenelake.operators.lines import scene_lines, vegetation_lines, with_summary
 from scenelake.operators.series import STRIP, TILE_POSITION, Series, over_time
 
@@ -79,21 +80,20 @@ def fill_cloud_gaps(lines: DataFrame) -> DataFrame:
 
     Scenes without an observation are interpolated linearly in time and marked as `filled`.
     """
-
-    def steps(series: Series) -> DataFrame:
-        return series.with_previous(_vegetation(series), "scene_no", "time", "ndvi")
-
     time = F.unix_micros(to_instant(F.col("acquired_at"))).alias("time")
     calendar = materialize(scene_calendar(lines).select(*SCENE, "scene_no", time))
-    numbered = with_summary(vegetation_lines(lines), calendar, SCENE_LINE)
-    observed = over_time(numbered, VEGETATION_BANDS, steps, calendar).withColumnRenamed("time", "next_time")
-    # Each observation stands for its own scene and for those back to the observation before.
-    spans = observed.select("*", indexes_below("coalesce(scene_no - previous_scene_no, 1)").alias("back"))
-    scenes = spans.withColumn("scene_no", F.expr("scene_no - back"))
     between = "previous_ndvi + (ndvi - previous_ndvi) * ((time - previous_time) / (next_time - previous_time))"
-    return scenes.join(broadcast_if_small(calendar), ["tile", "scene_no"]).selectExpr(
-        *SCENE, *POSITION, f"IF(back = 0, ndvi, {between}) AS ndvi", "back > 0 AS filled"
-    )
+
+    def fill(series: Series) -> DataFrame:
+        observed = series.with_previous(_vegetation(series), "scene_no", "time", "ndvi")
+        # Each observation stands for its own scene and for those back to the observation before.
+        spans = observed.select("*", indexes_below("coalesce(scene_no - previous_scene_no, 1)").alias("back"))
+        scenes = spans.withColumn("scene_no", F.expr("scene_no - back")).withColumnRenamed("time", "next_time")
+        return _with_times(scenes, calendar, series).selectExpr(
+            *SCENE, *POSITION, f"IF(back = 0, ndvi, {between}) AS ndvi", "back > 0 AS filled"
+        )
+
+    return over_time(with_summary(vegetation_lines(lines), calendar, SCENE_LINE), VEGETATION_BANDS, fill, calendar)
 
 
 def class_transitions(lines: DataFrame) -> DataFrame:
@@ -116,6 +116,21 @@ def _vegetation(series: Series) -> DataFrame:
     return series.observations().withColumn("ndvi", ndvi())
 
 
+def _with_times(cells: DataFrame, calendar: DataFrame, series: Series) -> DataFrame:
+    """Look up `acquired_at` and `time` by `scene_no` for rows that lie where the strips of `series` do."""
+    if series.sliced:
+        busy = calendar.where(F.col("scene_no") == SCENES_PER_SLICE.of(calendar)).select("tile")
+        return cells.join(broadcast_if_small(calendar.join(busy, "tile", "left_semi")), ["tile", "scene_no"])
+    if is_small(calendar):
+        return cells.join(F.broadcast(calendar), ["tile", "scene_no"])
+    # A quiet tile's times fit in one array. It is sent to each of the tile's strips, so that no cell has to move.
+    first_slices = calendar.where(F.col("scene_no") < SCENES_PER_SLICE.of(calendar)).groupBy("tile")
+    arrays = first_slices.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("acquired_at", "time")))
+    per_strip = spread(series.strips.select(*STRIP).distinct().join(arrays, "tile"), *STRIP)
+    informed = cells.join(per_strip.hint("merge"), list(STRIP))
+    return informed.withColumns({name: F.expr(f"{name}[scene_no]") for name in ("acquired_at", "time")})
+
+
 def _counted_medians(series: Series) -> DataFrame:
     """Medians from a count per distinct value, of which there are at most 65,536 however long a series is."""
     medians = (F.median(name).alias(name) for name in RGB_LAYERS)

@@ -120,7 +120,7 @@ def raster_integrity_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def _stored_blocks(archive: Archive) -> DataFrame:
-    packed = blocks.pack_lines(archive.lines, archive.profiles)
+    packed = blocks.band_by_band(blocks.pack_lines(archive.lines, archive.profiles))
     return store(packed, fresh_folder(archive.spark, "blocks"), options=BLOCK_STORAGE)
 
 

@@ -41,7 +41,7 @@ def read_headers(files: DataFrame, keep: Sequence[str] = ("path",), verify: bool
             "status": "ok",
             "compression": "deflate" if layout.deflated else "none",
             "tiled": layout.tiled,
-            "crs": None if image.epsg is None or tiff.is_geographic(image.epsg) else f"EPSG:{image.epsg}",
+            "crs": f"EPSG:{image.epsg}" if image.projected else None,
         }
 
     adds = f"""status string, {_SIZE_COLUMNS}, compression string, tiled boolean,

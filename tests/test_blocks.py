@@ -139,6 +139,14 @@ def test_parcel_masks_do_not_depend_on_the_block_size(awkward):
     )
 
 
+def test_a_ring_of_many_vertices_that_crosses_itself(spark, tmp_path):
+    ring = list(map(tuple, np.random.default_rng(4).uniform((10.46, 52.32), (10.51, 52.35), (700, 2)).tolist()))
+    folder = write_archive(tmp_path, {"parcels": [(1, None, ring)], "raster_profiles": [profile_of(40, 30)]})
+    archive, expected = Archive(spark, folder), run_sql(folder, geometry_sql.PARCEL_RASTERIZE)
+    assert expected.num_rows > 100
+    assert_same_rows(parcels.rasterize(archive.parcels, archive.profiles), expected)
+
+
 def test_map_tiles_are_pngs_of_their_pixels(awkward, tmp_path):
     pixels = web_map_pixels(awkward.lines, awkward.profiles, zooms=[10])
     offers = web_map_offers(awkward.lines, awkward.profiles, zooms=[10])

@@ -32,6 +32,15 @@ def test_stretch(spark):
         stretch(F.lit(1), 0)
 
 
+@pytest.mark.parametrize("threshold", [0.05, 0.2, 0.254, 0.3, 1.5, 3.0])
+def test_stretch_is_the_clipped_line_for_every_stored_value(spark, threshold):
+    reflectance = np.clip(np.arange(65536) / 10000, 0, min(threshold, 1))
+    expected = 1 + np.maximum(reflectance / threshold * 254 - 140, 0)
+    found = spark.range(65536).select(stretch(F.col("id"), threshold), stretch(F.col("id"), threshold, True)).toArrow()
+    np.testing.assert_allclose(found[0], expected, rtol=1e-13)
+    assert np.array_equal(found[1], np.floor(expected))
+
+
 def test_suffixes_change_as_in_pathlib(spark):
     names = ["a.jp2", "x.y.jp2", "none", ".hidden", "a.b/c", "a.b/.c", "a b.JP2\n"]
     assert evaluate(spark, paths.swap_suffix, names) == [str(PurePosixPath(name).with_suffix(".tif")) for name in names]
