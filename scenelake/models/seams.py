@@ -6,30 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.cluster import fresh_folder, materialize
+from scenelake.limits import EDGES_PER_TASK
 from scenelake.sinks.tables import store
 
-SEAMS_PER_TASK = 1_000_000
-
 _CORRECTIONS = "tile string, correction double"
 
 
-def balance_seams(
-    tiles: DataFrame,
-    seams: DataFrame,
-    damping: float = 0.1,
-    tolerance: float = 1e-4,
-    seams_per_task: int = SEAMS_PER_TASK,
-) -> DataFrame:
+def balance_seams(tiles: DataFrame, seams: DataFrame, damping: float = 0.1, tolerance: float = 1e-4) -> DataFrame:
     """Each tile's `neighbour_count` and `correction`, given `seam_differences`.
 
     The corrections k minimise the sum of (difference + k[tile] - k[other])² plus `damping` times the sum
-    of k², to within `tolerance`. This is a sparse linear system, solved by conjugate gradients: with joins
-    if there are more than `seams_per_task` seams, and in memory if not.
+    of k², to within `tolerance`. This is a sparse linear system, solved by conjugate gradients: in one
+    task if the seams are counted to be few, and with joins if not.
     """
     seams = materialize(seams)
     # No eigenvalue is below `damping`, so a residual of this squared length bounds the error.
     goal = (damping * tolerance) ** 2
-    if seams.count() <= seams_per_task:
+    if seams.count() <= EDGES_PER_TASK.of(seams):
         corrections = seams.groupBy().applyInArrow(lambda table: _solve_in_memory(table, damping, goal), _CORRECTIONS)
     else:
         corrections = _solve_with_joins(seams, damping, goal)

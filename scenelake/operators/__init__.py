@@ -1 +1,19 @@
-"""Transformations from DataFrames to DataFrames; none of them publishes anything."""
+"""Operators from DataFrames to DataFrames.
+
+Foundations
+    lines, blocks       the two packed forms of a raster, and the ways between them and single cells
+    joins               broadcasts behind a count, and salting of hot keys
+    kernels             a small numpy function per block or per sorted group
+    series, calendar    the dates of each position together, also for tiles with very many scenes
+    grids, boxes        footprints, and the spatial join between them
+    components          connected components of edge tables
+
+Files
+    catalog, deliveries
+
+One raster or scene
+    bands, statistics, audits, pyramids, neighbourhoods, distances, gap_fill, regions, polygons
+
+Across dates, tiles and vector data
+    time_series, warp, warp_geometry, mosaics, overlaps, points, parcels
+"""

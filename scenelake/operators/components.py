@@ -1,4 +1,9 @@
-"""Connected components of graphs given as edge tables."""
+"""Connected components of graphs given as edge tables.
+
+A graph that is counted to be small is labelled by one task. A larger one is shrunk by joins until it is
+small, in a logarithmic number of passes whatever its shape. The method is randomised contraction, from
+Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+"""
 
 from collections.abc import Sequence
 
@@ -8,21 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.cluster import materialize
-from scenelake.operators.joins import look_up
-
-EDGES_PER_TASK = 1_000_000
+from scenelake.limits import EDGES_PER_TASK
+from scenelake.operators.joins import broadcast_if_small, look_up
 
 
-def connected_components(
-    edges: DataFrame, scope: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """`component`, the smallest node it is connected to, for each `node` of the edges (`node`, `other`).
 
-    Each value of the `scope` columns is a graph of its own. A graph with more than `edges_per_task`
-    edges is shrunk by joins until it has fewer, in a logarithmic number of passes whatever its shape
-    (randomised contraction; Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each value of the `scope` columns is a graph of its own.
     """
-    return _components(edges.select(*scope, "node", "other"), list(scope), edges_per_task, seed=0)
+    return _components(edges.select(*scope, "node", "other"), list(scope), seed=0)
 
 
 def smallest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -38,28 +38,37 @@ def smallest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.
     return root
 
 
-def _components(edges: DataFrame, scope: list[str], edges_per_task: int, seed: int) -> DataFrame:
+def _components(edges: DataFrame, scope: list[str], seed: int) -> DataFrame:
     edges = materialize(edges)
-    largest = edges.groupBy(*scope).count().agg(F.max("count")).first()[0]
-    labels = edges.withColumnRenamed("other", "component")
-    if not largest:
-        return labels.limit(0)
-    if largest <= edges_per_task:
-        return edges.groupBy(*scope).applyInArrow(_label_graph, labels.schema.toNullable())
+    large = edges.groupBy(*scope).count().where(F.col("count") > EDGES_PER_TASK.of(edges))
+    if large.isEmpty():
+        return _label_small(edges, scope)
+    if not scope:
+        return _label_large(edges, scope, seed)
+    large = broadcast_if_small(materialize(large))
+    small_graphs, large_graphs = edges.join(large, scope, "left_anti"), edges.join(large, scope, "left_semi")
+    return _label_small(small_graphs, scope).unionByName(_label_large(large_graphs, scope, seed))
+
+
+def _label_small(edges: DataFrame, scope: list[str]) -> DataFrame:
+    schema = edges.withColumnRenamed("other", "component").schema.toNullable()
+    return edges.groupBy(*scope).applyInArrow(_label_graph, schema)
+
 
+def _label_large(edges: DataFrame, scope: list[str], seed: int) -> DataFrame:
     # Every node joins the member of its neighbourhood that comes first in a pseudo-random order.
     near = edges.selectExpr(*scope, "stack(4, node, node, node, other, other, node, other, other) AS (node, near)")
     leader = F.min_by("near", F.xxhash64("near", F.lit(seed)))
     leaders = materialize(near.groupBy(*scope, "node").agg(leader.alias("leader")))
     shrunk = (
-        edges.join(leaders, [*scope, "node"])
-        .join(leaders.toDF(*scope, "other", "other_leader"), [*scope, "other"])
+        edges.join(leaders.hint("merge"), [*scope, "node"])
+        .join(leaders.toDF(*scope, "other", "other_leader").hint("merge"), [*scope, "other"])
         .where("leader != other_leader")
         .selectExpr(*scope, "least(leader, other_leader) AS node", "greatest(leader, other_leader) AS other")
         .distinct()
     )
-    joined = _components(shrunk, scope, edges_per_task, seed + 1).toDF(*scope, "leader", "label")
-    members = leaders.join(joined, [*scope, "leader"], "left")
+    labels = _components(shrunk, scope, seed + 1).toDF(*scope, "leader", "label")
+    members = leaders.join(labels, [*scope, "leader"], "left")
     members = materialize(members.selectExpr(*scope, "node", "coalesce(label, leader) AS label"))
     smallest = members.groupBy(*scope, "label").agg(F.min("node").alias("component"))
     return look_up(members, smallest, [*scope, "label"], spread_by=["node"]).drop("label")

@@ -14,7 +14,7 @@ from scenelake.operators.lines import of_bands
 from scenelake.plans.lake import Lake
 from scenelake.sinks.batches import BatchTable, KeyedTable
 from scenelake.sources.folders import split_paths
-from scenelake.streaming.runner import for_each_batch, keep_current, with_batch
+from scenelake.streaming.runner import first_sightings, for_each_batch, keep_current, with_batch
 
 _MEMBERS = "tile string, layer bigint, path string, copies bigint, batch bigint"
 _GOLD = "tile string, gold_storage_path string, silver_storage_paths array<string>, batch bigint"
@@ -38,7 +38,8 @@ def announce_ready_scenes(events: DataFrame, lake: Lake) -> DataFrame:
 
 def monitor_arrivals(events: DataFrame, lake: Lake) -> DataFrame:
     """Keep a table of puts, deletes, volume, empty files and late notifications per hour; each event counts once."""
-    hours = events.dropDuplicates(["event_id"]).groupBy(F.window("modified_at", "1 hour").start.alias("window_start"))
+    distinct = first_sightings(events.drop("path"), "event_id")
+    hours = distinct.groupBy(F.window("modified_at", "1 hour").start.alias("window_start"))
     counts = hours.agg(
         F.expr("count_if(event_type = 'put') AS put_count"),
         F.expr("count_if(event_type = 'delete') AS delete_count"),

@@ -11,12 +11,12 @@ from scenelake.plans.lake import Lake
 from scenelake.sinks.batches import BatchTable
 from scenelake.sinks.tables import BLOCK_STORAGE
 from scenelake.sources.folders import split_paths, watch_folder
-from scenelake.streaming.runner import append_to_table, for_each_batch
+from scenelake.streaming.runner import append_to_table, first_sightings, for_each_batch
 
 
 def ingest_notifications(events: DataFrame, lake: Lake, table: str = "raw_notified") -> DataFrame:
     """Add a raw row for each path when it is first put, however late and however often that is reported."""
-    paths = events.where("event_type = 'put'").select("path").dropDuplicates()
+    paths = first_sightings(events.where("event_type = 'put'").select("path"), "path")
     return append_to_table(split_paths(paths), lake, table)
 
 
@@ -35,8 +35,10 @@ def append_bronze(raw: DataFrame, lines: DataFrame, profiles: DataFrame, lake: L
     def append(arrived: DataFrame, batch: int) -> None:
         stored = stored_profiles(blocks.read(before=batch))
         new = materialize(listed_profiles(arrived, profiles).join(stored, list(RASTER), "left_anti"))
+        # Rasters go first, so that no reader finds a row whose raster is still to come.
         blocks.write(pack_lines(of_scenes(lines, new, RASTER), new), batch)
         rows.write(arrived, batch)
+        rows.compact()
 
     for_each_batch(bronze, lake, "bronze", append)
     return rows.read(), blocks.read()

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -57,6 +58,19 @@ def keep_current(aggregate: DataFrame, lake: Lake, job: str, keys: Sequence[str]
     return table.read().drop("batch")
 
 
+def first_sightings(rows: DataFrame, key: str) -> DataFrame:
+    """Each `key` of a stream once, across all batches; rows with one key must be copies of each other.
+
+    A stream's own deduplication shuffles every copy to the key's task, so they are thinned out before it.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema).dropDuplicates([key])
+
+
 def with_batch(rows: DataFrame, batch: int) -> DataFrame:
     """Add the `batch` number, by which later rows of a keyed table replace earlier ones."""
     return rows.withColumn("batch", F.lit(batch).cast("bigint"))

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from scenelake.functions.spectral import SPECTRUM_LAYERS
+from scenelake.limits import EDGES_PER_TASK
 from scenelake.models.clouds import CloudTree, cloud_examples, fit_cloud_tree
 from scenelake.models.clusters import Clusters, fit_clusters
 from scenelake.models.land_cover import Discriminant, fit_land_cover
@@ -14,6 +15,7 @@ from scenelake.models.seams import balance_seams
 from scenelake.operators.overlaps import seam_differences
 from scenelake.plans import training
 from scenelake.queries import geometry, geometry_sql, learning, learning_sql
+from scenelake.session import unless_set
 from scenelake.sources.archive import Archive
 from tests.brute_force import fetch
 from tests.comparison import assert_same_rows, run_sql
@@ -76,9 +78,8 @@ def test_seam_balance(spark, archive_dir):
 def test_seam_balance_by_joins_when_there_are_too_many_seams_for_one_task(spark):
     seams = [("A", "B", 100.0), ("B", "A", -90.0), ("B", "C", 40.0), ("C", "A", 7.0), ("D", "E", -300.0)]
     tiles = spark.createDataFrame(list("ABCDEF"), "string").toDF("tile")
-    found = balance_seams(
-        tiles, spark.createDataFrame(seams, "tile string, other string, difference double"), seams_per_task=2
-    )
+    with unless_set(spark, {EDGES_PER_TASK.key: "2"}):
+        found = balance_seams(tiles, spark.createDataFrame(seams, "tile string, other string, difference double"))
     assert sorted(found.collect()) == dense_corrections(list("ABCDEF"), seams)
 
 

@@ -11,11 +11,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from scenelake.limits import EDGES_PER_TASK
 from scenelake.operators.components import connected_components, smallest_connected
 from scenelake.operators.polygons import class_polygons
 from scenelake.operators.regions import segment_scenes, water_bodies
 from scenelake.queries import land_surface
 from scenelake.queries.shared_sql import INSIDE
+from scenelake.session import unless_set
 from tests.brute_force import SIDES_AND_CORNERS, as_rasters, extent, fetch, flood
 from tests.comparison import assert_same_rows
 from tests.made_up import frame, lines_of, profile_of
@@ -41,13 +43,13 @@ def test_components_of_a_chain_a_star_and_a_sparse_graph(spark, edges_per_task):
     rng = np.random.default_rng(1)
     graphs = {
         "chain": list(pairwise(range(200))),
+        "pair": [(9, 4)],
         "star": [(500, leaf) for leaf in range(300)] * 2,
         "sparse": [(7, 7), *map(tuple, rng.integers(0, 300, (150, 2)).tolist())],
     }
     rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
-    found = connected_components(
-        spark.createDataFrame(rows, "graph string, node long, other long"), ["graph"], edges_per_task
-    )
+    with unless_set(spark, {EDGES_PER_TASK.key: str(edges_per_task)}):
+        found = connected_components(spark.createDataFrame(rows, "graph string, node long, other long"), ["graph"])
     expected = [(name, *label) for name, edges in graphs.items() for label in smallest_by_repetition(edges).items()]
     assert sorted(found.select("graph", "node", "component").collect()) == sorted(expected)
 

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scenelake.limits import BROADCAST_ROWS, CELLS_PER_STRIP, ROWS_PER_KEY, SCENES_PER_SLICE
+from scenelake.limits import BROADCAST_ROWS, CELLS_PER_STRIP, EDGES_PER_TASK, ROWS_PER_KEY, SCENES_PER_SLICE
 from scenelake.operators.joins import join_salted, look_up
 from scenelake.operators.lines import scene_lines
 from scenelake.operators.series import STRIP, over_time
+from scenelake.streaming.runner import first_sightings
 from tests.comparison import assert_same_rows, run_sql
 from tests.jobs import JOBS, STATEMENTS
 from tests.made_up import NOON, frame, lines_of
@@ -22,7 +23,7 @@ SALTED = ["radiometric_normalise", "point_sampling", "parcel_rasterize", "mosaic
 @pytest.fixture
 def tighten(spark):
     """A function that lowers the limits until the test ends: nothing is small, and most keys are hot."""
-    lowest = {BROADCAST_ROWS: 0, ROWS_PER_KEY: 2, SCENES_PER_SLICE: 2, CELLS_PER_STRIP: 100}
+    lowest = {BROADCAST_ROWS: 0, ROWS_PER_KEY: 2, SCENES_PER_SLICE: 2, CELLS_PER_STRIP: 100, EDGES_PER_TASK: 2}
 
     def lower():
         for limit, value in lowest.items():
@@ -78,3 +79,12 @@ def test_a_key_may_be_hot_on_both_sides(spark, tighten):
     table = spark.range(120).selectExpr("id AS partner", "IF(id < 80, id % 2 * 50, id) AS key")
     tighten()
     assert_same_rows(look_up(rows, table, ["key"], ["id"]), rows.join(table, "key"))
+
+
+def test_copies_of_one_event_do_not_all_reach_its_state(spark, tmp_path):
+    spark.range(3000, numPartitions=1).selectExpr("greatest(id, 2990) AS id").write.parquet(f"{tmp_path}/events")
+    events = first_sightings(spark.readStream.schema("id bigint").parquet(f"{tmp_path}/events"), "id")
+    query = events.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=f"{tmp_path}/state")
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (10, 0)
