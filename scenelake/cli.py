@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
 
     lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--root", required=True, help="the absolute path or URI of the store that holds the lake")
+    lake.add_argument("--root", required=True, help="the store that holds the lake")
     lake.add_argument("--schema", required=True, help="the schema of its tables; created if missing")
     lake.add_argument("--catalog", default="spark_catalog", help="the catalog that holds the schema")
     for stage, location in zip(STAGES[1:], (BRONZE_LOCATION, SILVER_LOCATION, GOLD_LOCATION)):
@@ -144,10 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     files = command("files", _files, "convert, reproject or compose a folder of GeoTIFFs, or do all three", result)
     files.add_argument("job", choices=FILE_JOBS)
     files.add_argument("source", help="the folder to read, with its sub-folders")
-    files.add_argument("target", help="the absolute path or URI of the folder to write to")
+    files.add_argument("target", help="the folder to write to")
     files.add_argument("--glob", default="*.tif", help="the names to read (default: *.tif)")
 
     convert = command("convert", _convert, "turn the listed JPEG 2000 files into GeoTIFFs; needs rasterio", result)
     convert.add_argument("archive", help=_ARCHIVE_HELP)
-    convert.add_argument("target", help="the absolute path or URI of the folder to write to")
+    convert.add_argument("target", help="the folder to write to")
     return parser

@@ -1,4 +1,4 @@
-"""How jobs use the cluster: its shared folder, checkpoints and parallelism."""
+"""How jobs use the cluster: its file system and shared folder, checkpoints and parallelism."""
 
 import re
 import tempfile
@@ -39,6 +39,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as Spark resolves it. Executors that open it themselves would take a bare path for their own disk."""
+    store, parsed = _on_store(spark, path)
+    return store.makeQualified(parsed).toString().removeprefix("file:")
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, including the hidden ones that Spark's readers leave out."""
+    store, parsed = _on_store(spark, pattern)
+    return [found.getPath().toString() for found in store.globStatus(parsed) or []]
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and cut its lineage, in a way that survives the loss of executors."""
     shared_folder(frame.sparkSession)
@@ -84,3 +96,9 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
 
 def _is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def _on_store(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path object, with the session's credentials; PySpark has no wrapper for them."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

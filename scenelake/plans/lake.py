@@ -3,10 +3,11 @@
 import hashlib
 import posixpath
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenelake.cluster import fresh_folder, unique_name
+from scenelake.cluster import fresh_folder, qualified, unique_name
 from scenelake.sinks import tables
 from scenelake.sinks.tables import BLOCK_STORAGE, Version
 
@@ -45,7 +46,7 @@ class Lake:
 
     def folder(self, *path: str) -> str:
         """The full name of a path on the store."""
-        return self.root.rstrip("/") + posixpath.normpath("/" + "/".join(path).lstrip("/"))
+        return self._store + posixpath.normpath("/" + "/".join(path).lstrip("/"))
 
     def table_name(self, table: str) -> str:
         """The qualified, quoted name of a table."""
@@ -104,6 +105,10 @@ class Lake:
         for table in (*STAGES, *BLOCK_TABLES.values()):
             tables.drop_table(self.spark, self.table_name(table))
 
+    @cached_property
+    def _store(self) -> str:
+        return qualified(self.spark, self.root).rstrip("/")
+
     def _block_folders(self) -> dict[str, str]:
         locations = (self.bronze_location, self.silver_location, self.gold_location)
         return dict(zip(BLOCK_TABLES.values(), map(self.folder, locations)))

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scenelake.cluster import matching_paths
+
 # Writer options for tables of blocks. "gzip" is Parquet's name for DEFLATE, whose higher levels gain next
 # to nothing on imagery. Row groups are small because a reader unpacks up to a whole one in memory, and
 # so that reading a window can skip most of them.
@@ -52,10 +54,7 @@ def store(frame: DataFrame, path: str, partition_by: Sequence[str] = (), options
 
 def marked_folders(spark: SparkSession, parent: str, names: str = "*", mark: str = _COMPLETE) -> list[str]:
     """The names of the folders in `parent` that match the glob `names` and hold `mark`: the complete ones."""
-    # Spark's readers hide such marks, so they are looked up in the file system that Spark is configured with.
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/{names}/{mark}")
-    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(found.getPath().getParent().getName() for found in marks or [])
+    return sorted(path.split("/")[-2] for path in matching_paths(spark, f"{parent}/{names}/{mark}"))
 
 
 def quoted(*parts: str) -> str:
