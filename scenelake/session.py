@@ -10,6 +10,9 @@ STARTUP = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stages and stream batches repeat their plans. Generated code that stays cached also stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Blocks flow to and from the Python workers at once, which can stall a loopback TCP connection.
     "spark.python.unix.domain.socket.enabled": "true",
 }
