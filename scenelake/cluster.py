@@ -10,7 +10,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenelake.session import unless_set
+
 _SPARK_DEFAULT_PARTITIONS = 200
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,9 +55,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and cut its lineage, in a way that survives the loss of executors."""
+    """Compute `frame` once and cut its lineage, in a way that survives the loss of executors.
+
+    Nothing can need the shuffle files that led here again, so Spark is told to free them at once.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with unless_set(frame.sparkSession, _FREE_SHUFFLE_FILES):
+        run_once = frame.select("*")
+    return run_once.checkpoint()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -76,6 +84,11 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
+def deal(frame: DataFrame, number: str) -> DataFrame:
+    """Deal groups that are numbered from 0 to the partitions in turn; hashing a few large groups would be uneven."""
+    return frame.repartitionById(parallelism(frame.sparkSession), number)
+
+
 def computed_once(frame: DataFrame, *columns: Column) -> DataFrame:
     """Add named columns that are costly to compute.
 
