@@ -32,5 +32,5 @@ SCENES_PER_SLICE = Limit("spark.scenelake.scenesPerSlice", 5_000)
 # The most cells of one raster that work along its columns brings together, unless a single column has more.
 CELLS_PER_STRIP = Limit("spark.scenelake.cellsPerStrip", 250_000)
 
-# The most edges of a graph of tiles or of links between blocks that one task solves; larger ones take joins.
+# The most edges of a graph that a task contracts at a time.
 EDGES_PER_TASK = Limit("spark.scenelake.edgesPerTask", 1_000_000)

@@ -1,20 +1,20 @@
 """Connected components of graphs given as edge tables.
 
-A graph that is counted to be small is labelled by one task. A larger one is shrunk by joins until it is
-small, in a logarithmic number of passes whatever its shape. The method is randomised contraction, from
-Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+Each pass shares the edges out over the tasks, and every task contracts its share by union-find. A node
+that several tasks saw links the roots that they gave it, and those links are the next pass's smaller graph.
+That is right however the edges are shared out, so adaptive execution is free to split a hot node's edges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.cluster import materialize
 from scenelake.limits import EDGES_PER_TASK
-from scenelake.operators.joins import broadcast_if_small, look_up
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -22,11 +22,14 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
     Each value of the `scope` columns is a graph of its own.
     """
-    return _components(edges.select(*scope, "node", "other"), list(scope), seed=0)
+    return _components(edges.select(*scope, "node", "other"), list(scope), depth=0)
 
 
 def smallest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For nodes 0 to `count` - 1 and edges from `first` to `second`, the smallest node that each can reach."""
+    """For nodes 0 to `count` - 1 and edges from `first` to `second`, the smallest node that each can reach.
+
+    This is union-find on whole arrays: all unions of a sweep are made at once, then all paths are compressed.
+    """
     root = np.arange(count)
     while first.size:
         np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
@@ -38,47 +41,54 @@ def smallest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.
     return root
 
 
-def _components(edges: DataFrame, scope: list[str], seed: int) -> DataFrame:
-    edges = materialize(edges)
-    large = edges.groupBy(*scope).count().where(F.col("count") > EDGES_PER_TASK.of(edges))
-    if large.isEmpty():
-        return _label_small(edges, scope)
-    if not scope:
-        return _label_large(edges, scope, seed)
-    large = broadcast_if_small(materialize(large))
-    small_graphs, large_graphs = edges.join(large, scope, "left_anti"), edges.join(large, scope, "left_semi")
-    return _label_small(small_graphs, scope).unionByName(_label_large(large_graphs, scope, seed))
-
-
-def _label_small(edges: DataFrame, scope: list[str]) -> DataFrame:
-    schema = edges.withColumnRenamed("other", "component").schema.toNullable()
-    return edges.groupBy(*scope).applyInArrow(_label_graph, schema)
-
-
-def _label_large(edges: DataFrame, scope: list[str], seed: int) -> DataFrame:
-    # Every node joins the member of its neighbourhood that comes first in a pseudo-random order.
-    near = edges.selectExpr(*scope, "stack(4, node, node, node, other, other, node, other, other) AS (node, near)")
-    leader = F.min_by("near", F.xxhash64("near", F.lit(seed)))
-    leaders = materialize(near.groupBy(*scope, "node").agg(leader.alias("leader")))
-    shrunk = (
-        edges.join(leaders.hint("merge"), [*scope, "node"])
-        .join(leaders.toDF(*scope, "other", "other_leader").hint("merge"), [*scope, "other"])
-        .where("leader != other_leader")
-        .selectExpr(*scope, "least(leader, other_leader) AS node", "greatest(leader, other_leader) AS other")
-        .distinct()
-    )
-    labels = _components(shrunk, scope, seed + 1).toDF(*scope, "leader", "label")
-    members = leaders.join(labels, [*scope, "leader"], "left")
-    members = materialize(members.selectExpr(*scope, "node", "coalesce(label, leader) AS label"))
-    smallest = members.groupBy(*scope, "label").agg(F.min("node").alias("component"))
-    return look_up(members, smallest, [*scope, "label"], spread_by=["node"]).drop("label")
-
-
-def _label_graph(edges: pa.Table) -> pa.Table:
-    ends = np.concatenate([edges["node"].to_numpy(), edges["other"].to_numpy()])
-    nodes, numbers = np.unique(ends, return_inverse=True)
-    roots = smallest_connected(nodes.size, *numbers.reshape(2, -1))
-    scope = edges.drop_columns(["node", "other"])
-    columns = {name: scope[name].take(np.zeros(nodes.size, np.int64)) for name in scope.column_names}
-    nodes = pa.array(nodes, edges["node"].type)
-    return pa.table(columns | {"node": nodes, "component": nodes.take(roots)})
+def _components(edges: DataFrame, scope: list[str], depth: int) -> DataFrame:
+    seen = _contract_shares(edges, scope, depth).groupBy(*scope, "node").agg(F.collect_set("root").alias("roots"))
+    seen = materialize(seen).withColumn("leader", F.array_min("roots"))
+    shrunk = seen.selectExpr(*scope, "leader AS node", "explode(array_remove(roots, leader)) AS other")
+    if shrunk.isEmpty():
+        return seen.selectExpr(*scope, "node", "leader AS component")
+    labels = _components(shrunk, scope, depth + 1).withColumnRenamed("node", "leader")
+    # A leader is a root of few shares, unless it is a hot node; adaptive execution then splits this join.
+    labelled = seen.join(labels.hint("merge"), [*scope, "leader"], "left")
+    return labelled.selectExpr(*scope, "node", "coalesce(component, leader) AS component")
+
+
+def _contract_shares(edges: DataFrame, scope: list[str], depth: int) -> DataFrame:
+    """The `root` of each `node` in each share of the edges that holds it."""
+    # An edge goes with the end that a fresh hash prefers. Neighbouring edges then meet often enough
+    # for even a chain to lose a fixed part of its length in every pass.
+    prefers_node = F.xxhash64("node", F.lit(depth)) < F.xxhash64("other", F.lit(depth))
+    edges = edges.withColumn("anchor", F.when(prefers_node, F.col("node")).otherwise(F.col("other")))
+    # Keeping the graphs of a scope together at first finishes all but the largest of them in one pass.
+    keys = scope if scope and depth == 0 else [*scope, "anchor"]
+    # Sorting makes a retried task cut the same shares.
+    shared_out = edges.hint("rebalance", *keys).sortWithinPartitions(*scope, "anchor", "node", "other").drop("anchor")
+    share_size = EDGES_PER_TASK.of(edges)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_roots, _shares(batches, share_size))
+
+    return shared_out.mapInArrow(contract, shared_out.withColumnRenamed("other", "root").schema.toNullable())
+
+
+def _shares(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    pending, room = [], size
+    for batch in batches:
+        while batch.num_rows >= room:
+            yield pa.concat_batches([*pending, batch[:room]])
+            pending, batch, room = [], batch[room:], size
+        pending.append(batch)
+        room -= batch.num_rows
+    if room < size:
+        yield pa.concat_batches(pending)
+
+
+def _roots(edges: pa.RecordBatch) -> pa.RecordBatch:
+    scope = {name: pa.concat_arrays([edges[name]] * 2) for name in edges.schema.names[:-2]}
+    ends = pa.concat_arrays([edges["node"], edges["other"]])
+    numbers = np.zeros(len(ends), np.int64)
+    for column in (*scope.values(), ends):
+        ranks = pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64)
+        _, firsts, numbers = np.unique(numbers * len(ends) + ranks, return_index=True, return_inverse=True)
+    roots = smallest_connected(firsts.size, *numbers.reshape(2, -1))
+    return pa.record_batch(scope | {"node": ends}).take(firsts).append_column("root", ends.take(firsts[roots]))

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame
 from scenelake.sources.archive import SCHEMAS
 
 
-def run_sql(archive_dir: str, sql: str) -> pa.Table:
+def run_sql(archive_dir: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """The result of a DuckDB statement over an archive's tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in tables:
             path = Path(archive_dir, f"{table}.parquet")
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql).arrow())

@@ -54,6 +54,17 @@ def test_components_of_a_chain_a_star_and_a_sparse_graph(spark, edges_per_task):
     assert sorted(found.select("graph", "node", "component").collect()) == sorted(expected)
 
 
+def test_a_long_chain_is_contracted_by_many_tasks(spark):
+    names = [f"T{number:05}" for number in range(3000)]
+    edges = spark.createDataFrame(list(pairwise(names)), "node string, other string")
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert sorted(connected_components(edges).collect()) == [(name, names[0]) for name in names]
+
+
+def test_a_graph_without_edges_has_no_components(spark):
+    assert connected_components(spark.createDataFrame([], "node long, other long")).isEmpty()
+
+
 def test_water_bodies(spark, archive_dir):
     lasting = "SELECT tile, row_no, col_no, 6 FROM clear GROUP BY ALL HAVING avg((scl = 6)::INT) >= 0.5"
     tiles = as_rasters(fetch(archive_dir, lasting), 1)

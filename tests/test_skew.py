@@ -23,7 +23,7 @@ SALTED = ["radiometric_normalise", "point_sampling", "parcel_rasterize", "mosaic
 @pytest.fixture
 def tighten(spark):
     """A function that lowers the limits until the test ends: nothing is small, and most keys are hot."""
-    lowest = {BROADCAST_ROWS: 0, ROWS_PER_KEY: 2, SCENES_PER_SLICE: 2, CELLS_PER_STRIP: 100, EDGES_PER_TASK: 2}
+    lowest = {BROADCAST_ROWS: 0, ROWS_PER_KEY: 2, SCENES_PER_SLICE: 2, CELLS_PER_STRIP: 100, EDGES_PER_TASK: 20}
 
     def lower():
         for limit, value in lowest.items():
