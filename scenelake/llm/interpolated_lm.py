@@ -33,7 +33,8 @@ SCORES = """doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, trai
 _SLABS = """deleted boolean, n_tokens bigint, train_tokens bigint, doc_ids array<bigint>, trains array<boolean>,
     lengths array<bigint>, words binary, codes binary"""
 _REQUESTS = "slab bigint, deleted boolean, shard int, keys binary, counts binary"
-_REPLIES = """slab bigint, deleted boolean, shard int, counts binary, retained_counts binary,
+_COUNTS = "struct<small: binary, large: binary>"
+_REPLIES = f"""slab bigint, deleted boolean, shard int, counts {_COUNTS}, retained_counts {_COUNTS},
     types bigint, retained_types bigint"""
 
 # What stands for the end of a document among the words, and for its beginning among the contexts.
@@ -43,6 +44,7 @@ _BUCKETS_PER_ORDER = 64
 # For learning weights, an estimate is rounded to one of 128 levels below the token's largest estimate.
 _LEVEL_BITS, _LEVELS_PER_HALVING = 7, 4
 _MAX_ORDER = 5
+_LARGE_COUNT = 255
 
 
 @dataclass(frozen=True)
@@ -184,14 +186,31 @@ def _reply(requests: pa.Table) -> pa.Table:
     totals, retained = (np.bincount(ngram, part).astype(np.int64) for part in (counts, counts * ~from_deleted))
     is_first = np.arange(len(requests)) == 0
     answers = {
-        "counts": Ragged(totals[ngram], keys.offsets).to_binary(),
-        "retained_counts": Ragged.of_lengths(retained[ngram[from_deleted]], keys.lengths * deleted).to_binary(),
+        "counts": _pack_counts(Ragged(totals[ngram], keys.offsets)),
+        "retained_counts": _pack_counts(Ragged.of_lengths(retained[ngram[from_deleted]], keys.lengths * deleted)),
         "types": is_first * np.count_nonzero(totals),
         "retained_types": is_first * np.count_nonzero(retained),
     }
     return pa.table({name: requests[name] for name in ("slab", "deleted", "shard")} | answers)
 
 
+def _pack_counts(counts: Ragged) -> pa.StructArray:
+    """Most n-grams are rare, so a count takes one byte, and the few that do not fit are listed apart."""
+    large = np.flatnonzero(counts.values >= _LARGE_COUNT)
+    parts = {
+        "small": Ragged(np.minimum(counts.values, _LARGE_COUNT).astype(np.uint8), counts.offsets),
+        "large": Ragged(counts.values[large], np.searchsorted(large, counts.offsets)),
+    }
+    return pa.StructArray.from_arrays([part.to_binary() for part in parts.values()], list(parts))
+
+
+def _unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:
+    small, large = packed.flatten()
+    counts = Ragged.of_bytes(small).values.astype(np.int64)
+    counts[counts == _LARGE_COUNT] = Ragged.of_bytes(large, np.int64).values
+    return counts
+
+
 def _with_counts(slabs: DataFrame, replies: DataFrame, kernel: Callable, schema: str) -> DataFrame:
     """Call `kernel(slab, counts)`, where `counts` has for each order the count of the n-gram ending at each token."""
 
@@ -200,7 +219,7 @@ def _with_counts(slabs: DataFrame, replies: DataFrame, kernel: Callable, schema:
         for length in sorted(replies["length"].unique().to_pylist()):
             in_order = replies.filter(pc.equal(replies["length"], length)).sort_by("shard")
             _, ngram = np.unique(slab.keys(length), return_inverse=True)
-            counts.append(Ragged.of_bytes(in_order["counts"], np.int64).values[ngram])
+            counts.append(_unpack_counts(in_order["counts"])[ngram])
         return kernel(slab, counts)
 
     answers = spread(replies.select("slab", "length", "shard", "counts"), "slab").groupBy("slab")
@@ -242,7 +261,7 @@ def _learn_weights(slabs: DataFrame, replies: DataFrame, order: int, totals: Tot
         return pa.table({"bucket": [bucket], "weights": [weights]})
 
     cells = _with_counts(slabs, replies, count_cells, "bucket bigint, cell bigint, tokens bigint")
-    cells = cells.groupBy("bucket", "cell").agg(F.sum("tokens").alias("tokens"))
+    cells = materialize(cells.groupBy("bucket", "cell").agg(F.sum("tokens").alias("tokens")))
     learned = dict(cells.groupBy("bucket").applyInArrow(maximize, "bucket bigint, weights array<double>").collect())
 
     # A bucket without deleted tokens takes the weights of the next rarer contexts, or else equal ones.
