@@ -1,45 +1,37 @@
 """A stored list of the files that are in the store now, kept up from its notifications."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.sinks.batches import KeyedTable
 
-_EPOCH, _TICK = datetime(1970, 1, 1), timedelta(microseconds=1)
-_PRECEDENCE = ("modified_at", "event_id")
+PRECEDENCE = ("modified_at", "event_id")
+
+
+def deciding_events(events: DataFrame) -> DataFrame:
+    """The event that decides each path: the latest by `modified_at`, then by `event_id`."""
+    latest = F.max(F.struct(*PRECEDENCE, "event_type", "size_bytes")).alias("event")
+    return events.groupBy("path").agg(latest).select("path", "event.*")
 
 
 class Inventory:
-    """Holds the deciding event of every path: the latest by `modified_at`, then by `event_id`.
+    """Holds the deciding event of every path.
 
     Deletes are kept too, so that a put that is reported late cannot bring a deleted file back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "path string, modified_at timestamp_ntz, event_id bigint, event_type string, size_bytes bigint"
-        self.table = KeyedTable(spark, path, schema, ["path"], _PRECEDENCE)
-
-    def merged_until(self) -> datetime | None:
-        """The cut-off of the last merge."""
-        last = self.table.last_batch()
-        return None if last is None else _EPOCH + last * _TICK
+        self.table = KeyedTable(spark, path, schema, ["path"], PRECEDENCE)
 
-    def merge(self, events: DataFrame, until: datetime) -> None:
-        """Merge the events received after the last cut-off and up to `until`, a UTC time without a zone.
+    def merge(self, events: DataFrame, batch: int) -> None:
+        """Merge all `events`, however old they are, as the batch with this number; batches may come in any order.
 
-        A cut-off that was merged before changes nothing, so a stopped job is simply started again.
+        A number that was merged before changes nothing, so a stopped job is simply started again.
         """
-        since = self.merged_until()
-        if since is not None and until <= since:
-            return
-        batch = events.where(f"received_at <= TIMESTAMP_NTZ '{until}'")
-        if since is not None:
-            batch = batch.where(f"received_at > TIMESTAMP_NTZ '{since}'")
-        deciding = batch.groupBy("path").agg(F.max(F.struct(*_PRECEDENCE, "event_type", "size_bytes")).alias("event"))
-        self.table.write(deciding.select("path", "event.*"), (until - _EPOCH) // _TICK)
-        self.table.compact()
+        if not self.table.has_batch(batch):
+            self.table.write(deciding_events(events), batch)
+        self.table.compact(batch)
 
     def files(self) -> DataFrame:
         """The files now in the store, each with the put that wrote it."""

@@ -71,8 +71,9 @@ def file_inventory_merge(spark: SparkSession, archive_dir: str) -> DataFrame:
     events, inventory = Archive(spark, archive_dir).events, Inventory(spark, fresh_folder(spark, "inventory"))
     span = events.agg(F.min("received_at"), F.max("received_at")).first()
     first, last = (time or datetime.min for time in span)
-    for cut_off in (first + (last - first) / 2, last):
-        inventory.merge(events, cut_off)
+    is_early = F.expr(f"received_at <= TIMESTAMP_NTZ '{first + (last - first) / 2}'")
+    inventory.merge(events.where(is_early), batch=0)
+    inventory.merge(events.where(~is_early), batch=1)
     return inventory.files()
 
 

@@ -3,67 +3,116 @@
 Every attempt at a batch writes a folder of its own, which counts once Spark has marked it complete.
 A replayed batch finds that mark and writes nothing, and a failed attempt is never read. Nothing is
 overwritten, renamed or deleted, so this holds on object stores too.
+
+Batches lie in a tree of folders named after the digits of their numbers. Once all branches of a node are
+stored, their rows are folded into the node. So no folder has more than a few entries, readers need only a
+few nodes per level, and a row is rewritten once per level rather than once per compaction.
 """
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scenelake.cluster import unique_name
+from scenelake.cluster import matching_paths, unique_name
 from scenelake.sinks import tables
 
-_FOLDER = re.compile(r"(batch|snapshot)_(-?\d+)_\w+")
+_LEVELS = 9
 
 
 class BatchTable:
-    """A table to which numbered batches append rows; `options` go to the Parquet writer."""
+    """A table to which numbered batches append rows; `options` go to the Parquet writer.
+
+    With `bucket_by`, the rows are stored in buckets by that column, and a reader can skip all buckets but a few.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, options: Mapping | None = None):
-        self.spark, self.path, self.options = spark, path, options
+    FAN_IN = 8
+    BUCKETS = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        options: Mapping | None = None,
+        bucket_by: str | None = None,
+    ):
+        self.spark, self.path, self.options, self.bucket_by = spark, path, options, bucket_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def last_batch(self) -> int | None:
-        """The highest number committed so far."""
-        return max((number for number, _ in self._committed()), default=None)
+    def has_batch(self, batch: int) -> bool:
+        """Whether a batch is committed."""
+        return bool(self._stored(self._leaf(batch)))
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Commit the rows of a batch, unless that batch is in the table already."""
-        if (batch, "batch") in self._committed():
+        if self.has_batch(batch):
             # A stateful stream commits its state only if the replayed batch is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self._commit(rows, "batch", batch)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those below `before`: what a batch saw at its first attempt."""
-        return self._scan(self._live(before))
-
-    def compact(self, every: int = 50, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Once readers need more than `every` folders, fold the rows worth keeping into a single one."""
-        if len(self._live(None)) > every:
-            self._commit(keep(self.read()), "snapshot", self.last_batch())
-
-    def _commit(self, rows: DataFrame, kind: str, batch: int) -> None:
-        attempt = unique_name(f"{kind}_{batch}")
-        tables.write(rows.select(self.schema.names), f"{self.path}/{attempt}", options=self.options)
-
-    def _committed(self) -> dict[tuple[int, str], str]:
-        """The folder of each (number, kind), in order."""
-        names = filter(None, map(_FOLDER.fullmatch, tables.marked_folders(self.spark, self.path)))
-        return dict(sorted(((int(name[2]), name[1]), f"{self.path}/{name[0]}") for name in names))
-
-    def _live(self, before: int | None) -> list[str]:
-        """The latest snapshot and the batches after it."""
-        folders: list[str] = []
-        for (number, kind), folder in self._committed().items():
-            if before is None or number < before:
-                folders = [folder] if kind == "snapshot" else [*folders, folder]
-        return folders
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+            self._commit(rows, self._leaf(batch))
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches, or of those below `before`: what a batch saw at its first attempt.
+
+        With `near`, only the buckets that its rows fall into are read.
+        """
+        return self._scan(self.folders(before), near)
+
+    def folders(self, before: int | None = None, node: str = "") -> list[str]:
+        """The fewest folders that hold all batches, or those below `before`."""
+        first, last = (int(node.ljust(_LEVELS, str(digit)), self.FAN_IN) for digit in (0, self.FAN_IN - 1))
+        if before is not None and first >= before:
+            return []
+        if (before is None or last < before) and (stored := self._stored(node)):
+            return stored
+        branches = sorted(path[-1] for path in matching_paths(self.spark, f"{self._folder(node)}/[0-9]"))
+        return [folder for digit in branches for folder in self.folders(before, node + digit)]
+
+    def compact(self, batch: int, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Fold the nodes that `batch` has completed, with only the rows worth keeping."""
+        node = self._leaf(batch)
+        while node := node[:-1]:
+            branches = [folder for digit in range(self.FAN_IN) for folder in self._stored(f"{node}{digit}")]
+            if len(branches) < self.FAN_IN:
+                return
+            if not self._stored(node):
+                self._commit(keep(self._merged(self._scan(branches))), node)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _leaf(self, batch: int) -> str:
+        if not 0 <= batch < self.FAN_IN**_LEVELS:
+            raise ValueError(f"batches are numbered from 0 to below {self.FAN_IN**_LEVELS}, not {batch}")
+        return np.base_repr(batch, self.FAN_IN).zfill(_LEVELS)
+
+    def _folder(self, node: str) -> str:
+        return "/".join([self.path, *node])
+
+    def _stored(self, node: str) -> list[str]:
+        """A node's complete attempt, if it has one."""
+        parent = self._folder(node)
+        return [f"{parent}/{name}" for name in tables.marked_folders(self.spark, parent, "rows_*")[:1]]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), self.BUCKETS).alias("bucket")
+
+    def _commit(self, rows: DataFrame, node: str) -> None:
+        rows, attempt = rows.select(self.schema.names), f"{self._folder(node)}/{unique_name('rows')}"
+        if self.bucket_by:
+            rows = rows.select("*", self._bucket()).hint("rebalance", "bucket")
+        tables.write(rows, attempt, ["bucket"] if self.bucket_by else [], self.options)
+
+    def _scan(self, folders: list[str], near: DataFrame | None = None) -> DataFrame:
+        if folders and self.bucket_by:
+            wanted = range(self.BUCKETS)
+            if near is not None:
+                wanted = [bucket for (bucket,) in near.select(self._bucket()).distinct().collect()]
+            buckets = (path for folder in folders for path in matching_paths(self.spark, f"{folder}/bucket=*"))
+            folders = [path for path in buckets if int(path.rpartition("=")[2]) in wanted]
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
@@ -79,18 +128,26 @@ class KeyedTable(BatchTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], precedence: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        precedence: Sequence[str],
+        bucket_by: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, bucket_by=bucket_by)
         self.keys, self.precedence = list(keys), list(precedence)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or only of the keys in `matching`."""
-        folders = self._live(before)
-        rows = self._scan(folders)
-        if matching is not None:
-            rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
-        if len(folders) > 1:
-            current = F.max_by(F.struct(*self.schema.names), F.struct(*self.precedence))
-            rows = rows.groupBy(*self.keys).agg(current.alias("row")).select("row.*")
-        return rows.select(self.schema.names)
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or only of those that agree with a row of `near` in the keys it has."""
+        folders = self.folders(before)
+        rows = self._scan(folders, near)
+        if near is not None:
+            shared = [key for key in self.keys if key in near.columns]
+            rows = rows.join(near.select(shared).distinct(), shared, "left_semi")
+        return (self._merged(rows) if len(folders) > 1 else rows).select(self.schema.names)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        current = F.max_by(F.struct(*self.schema.names), F.struct(*self.precedence))
+        return rows.groupBy(*self.keys).agg(current.alias("row")).select("row.*")

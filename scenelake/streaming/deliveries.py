@@ -7,6 +7,7 @@ per scene, hour or event id.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.cluster import materialize
 from scenelake.functions.spectral import RGB_BANDS, layer
 from scenelake.operators import catalog
 from scenelake.operators.deliveries import DELIVERY, delivered_bands
@@ -16,7 +17,7 @@ from scenelake.sinks.batches import BatchTable, KeyedTable
 from scenelake.sources.folders import split_paths
 from scenelake.streaming.runner import first_sightings, for_each_batch, keep_current, with_batch
 
-_MEMBERS = "tile string, layer bigint, path string, copies bigint, batch bigint"
+_MEMBERS = "tile string, layer bigint, path string, copies bigint"
 _GOLD = "tile string, gold_storage_path string, silver_storage_paths array<string>, batch bigint"
 
 
@@ -52,17 +53,17 @@ def monitor_arrivals(events: DataFrame, lake: Lake) -> DataFrame:
 
 def upsert_gold(raw: DataFrame, lake: Lake) -> DataFrame:
     """Keep the gold table current as raw rows arrive, rewriting only the tiles that a batch touches."""
-    members = BatchTable(lake.spark, lake.folder("streams", "gold_members"), _MEMBERS)
+    members = BatchTable(lake.spark, lake.folder("streams", "gold_members"), _MEMBERS, bucket_by="tile")
     gold = KeyedTable(lake.spark, lake.folder("streams", "gold"), _GOLD, ["tile"], ["batch"])
 
     def upsert(arrived: DataFrame, batch: int) -> None:
-        members.write(with_batch(catalog.gold_members(arrived), batch), batch)
-        known = members.read(before=batch + 1)
-        touched = known.join(known.where(F.col("batch") == batch).select("tile").distinct(), "tile", "left_semi")
+        new = materialize(catalog.gold_members(arrived))
+        members.write(new, batch)
+        touched = members.read(batch, near=new).join(new.select("tile").distinct(), "tile", "left_semi").union(new)
         files = touched.groupBy("tile", "layer", "path").agg(F.sum("copies").alias("copies"))
         gold.write(with_batch(catalog.gold_rows(files, lake.gold_location), batch), batch)
-        members.compact()
-        gold.compact()
+        members.compact(batch)
+        gold.compact(batch)
 
     silver = catalog.silver_catalog(catalog.bronze_catalog(raw, lake.bronze_location), lake.silver_location)
     for_each_batch(silver, lake, "gold", upsert)

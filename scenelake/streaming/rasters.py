@@ -23,7 +23,7 @@ from scenelake.streaming.runner import for_each_batch, with_batch
 _PROGRESS = "tile string, acquired_at timestamp_ntz, band string, lines_received int, published boolean"
 _PICTURE = "tile string, row_no int, col_no int, acquired_at timestamp_ntz, b04 int, b03 int, b02 int"
 _WAITING_BANDS = """tile string, acquired_at timestamp_ntz, row_no int,
-    scl array<int>, b04 array<int>, b03 array<int>, b02 array<int>, batch bigint"""
+    scl array<int>, b04 array<int>, b03 array<int>, b02 array<int>, done boolean, batch bigint"""
 
 
 def reproject_when_complete(lines: DataFrame, profiles: DataFrame, lake: Lake) -> DataFrame:
@@ -32,15 +32,18 @@ def reproject_when_complete(lines: DataFrame, profiles: DataFrame, lake: Lake) -
     Returns each placed raster's `lines_received` and `status`, and the totals of those published.
     """
     spark, rasters = lake.spark, profiles.where(is_placed())
-    waiting = BatchTable(spark, lake.folder("streams", "waiting_lines"), lines.schema)
-    progress = KeyedTable(spark, lake.folder("streams", "raster_progress"), _PROGRESS, RASTER, ["lines_received"])
+    folder = lake.folder("streams")
+    waiting = BatchTable(spark, f"{folder}/waiting_lines", lines.schema, bucket_by="tile")
+    progress = KeyedTable(spark, f"{folder}/raster_progress", _PROGRESS, RASTER, ["lines_received"], bucket_by="tile")
     block_schema = warp_blocks(pack_lines(waiting.read(), rasters)).schema
     blocks = BatchTable(spark, lake.folder(lake.silver_location, "stream"), block_schema, BLOCK_STORAGE)
 
     def advance(arrived: DataFrame, batch: int) -> None:
-        at_hand = waiting.read(before=batch).unionByName(arrived.withColumn("is_new", F.lit(True)), True)
+        named = materialize(arrived.select(*RASTER).distinct())
+        earlier = of_scenes(waiting.read(batch, near=named), named, RASTER)
+        at_hand = earlier.unionByName(arrived.withColumn("is_new", F.lit(True)), True)
         touched = materialize(_count_lines(at_hand, rasters))
-        finished = progress.read(before=batch, matching=touched).where("published")
+        finished = progress.read(batch, near=touched).where("published")
         growing = touched.join(finished, list(RASTER), "left_anti")
         complete = growing.where("published").select(rasters.columns)
         concurrently(
@@ -49,8 +52,8 @@ def reproject_when_complete(lines: DataFrame, profiles: DataFrame, lake: Lake) -
             lambda: waiting.write(of_scenes(arrived, growing.where("NOT published"), RASTER), batch),
         )
         progress.write(growing, batch)
-        progress.compact()
-        waiting.compact(keep=lambda held: of_scenes(held, progress.read().where("NOT published"), RASTER))
+        progress.compact(batch)
+        waiting.compact(batch, lambda held: of_scenes(held, progress.read(near=held).where("NOT published"), RASTER))
 
     for_each_batch(lines, lake, "silver", advance)
     tracked = rasters.join(progress.read(), list(RASTER), "left")
@@ -66,26 +69,26 @@ def reproject_when_complete(lines: DataFrame, profiles: DataFrame, lake: Lake) -
 def keep_latest_clear(lines: DataFrame, lake: Lake) -> DataFrame:
     """Keep a picture of each tile that shows every position's latest clear true-colour observation.
 
-    A scene's line waits until it has arrived in all four bands. Precedence is by acquisition time, so
-    an old scene that comes late only fills positions that nothing newer shows.
+    A scene's line waits until it has arrived in all four bands, and then leaves only a mark, by which repeats
+    are ignored. Precedence is by acquisition time, so an old scene that comes late only fills positions that
+    nothing newer shows.
     """
-    spark, bands = lake.spark, (CLASS_BAND, *RGB_BANDS)
-    waiting = KeyedTable(spark, lake.folder("streams", "waiting_bands"), _WAITING_BANDS, SCENE_LINE, ["batch"])
-    picture = KeyedTable(spark, lake.folder("streams", "latest_clear"), _PICTURE, ("tile", *POSITION), ["acquired_at"])
+    spark, bands, folder = lake.spark, (CLASS_BAND, *RGB_BANDS), lake.folder("streams")
+    waiting = KeyedTable(spark, f"{folder}/waiting_bands", _WAITING_BANDS, SCENE_LINE, ["batch"], bucket_by="tile")
+    picture = KeyedTable(spark, f"{folder}/latest_clear", _PICTURE, ("tile", *POSITION), ["acquired_at"])
     layers = [layer(band) for band in bands]
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in layers))
 
     def update(arrived: DataFrame, batch: int) -> None:
-        earlier = waiting.read(before=batch, matching=arrived).select(*SCENE_LINE, F.struct(*layers).alias("earlier"))
-        met = scene_lines(arrived, bands).join(earlier, list(SCENE_LINE), "left")
+        earlier = waiting.read(batch, near=arrived).select(*SCENE_LINE, "done", F.struct(*layers).alias("earlier"))
+        met = scene_lines(arrived, bands).join(earlier, list(SCENE_LINE), "left").where("done IS NOT TRUE")
         known = (f"coalesce({name}, earlier.{name}) AS {name}" for name in layers)
-        merged = materialize(met.selectExpr(*SCENE_LINE, *known, "earlier IS NOT NULL AS waited"))
+        merged = materialize(met.selectExpr(*SCENE_LINE, *known))
         picture.write(latest_clear(merged.where(complete)), batch)
-        # A completed line that had been waiting is overwritten by an empty one, which compaction drops.
         still_needed = {name: F.when(~complete, F.col(name)) for name in layers}
-        waiting.write(with_batch(merged.where(~complete | F.col("waited")).withColumns(still_needed), batch), batch)
-        picture.compact()
-        waiting.compact(keep=lambda rows: rows.dropna(how="all", subset=layers))
+        waiting.write(with_batch(merged.withColumns(still_needed | {"done": complete}), batch), batch)
+        picture.compact(batch)
+        waiting.compact(batch)
 
     for_each_batch(lines, lake, "latest_clear", update)
     return picture.read()

@@ -52,7 +52,7 @@ def keep_current(aggregate: DataFrame, lake: Lake, job: str, keys: Sequence[str]
 
     def upsert(changed: DataFrame, batch: int) -> None:
         table.write(with_batch(changed, batch), batch)
-        table.compact()
+        table.compact(batch)
 
     for_each_batch(aggregate, lake, job, upsert, mode="update")
     return table.read().drop("batch")

@@ -1,6 +1,6 @@
 """Tables kept batch by batch, and the file inventory on top of them."""
 
-from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,40 +14,51 @@ from tests.made_up import DATES, frame
 
 def test_failed_and_repeated_batches_add_nothing(spark, tmp_path):
     numbers = BatchTable(spark, str(tmp_path), "id bigint")
-    assert numbers.last_batch() is None and numbers.read().isEmpty()
+    assert not numbers.has_batch(0) and numbers.read().isEmpty()
     numbers.write(spark.range(2), 0)
     with pytest.raises(PySparkException):
         numbers.write(spark.range(8).selectExpr("IF(id < 7, id, raise_error('lost')) AS id"), 1)
-    assert numbers.last_batch() == 0
+    assert numbers.has_batch(0) and not numbers.has_batch(1)
     numbers.write(spark.range(1), 1)
     numbers.write(spark.range(1), 1)
     assert sorted(numbers.read().collect()) == [(0,), (0,), (1,)]
     assert sorted(numbers.read(before=1).collect()) == [(0,), (1,)]
 
 
-def test_precedence_decides_before_and_after_compaction(spark, tmp_path):
+def test_precedence_decides_before_and_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "FAN_IN", 2)
     schema = "key string, version int"
     versions = KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"])
-    for batch, rows in zip((9, 10, 11), ([("a", 5), ("b", 1)], [("a", 2), ("b", 3)], [("a", 4), ("c", 0)])):
+    for batch, rows in zip((8, 9, 10), ([("a", 5), ("b", 1)], [("a", 2), ("b", 3)], [("a", 4), ("c", 0)])):
         versions.write(spark.createDataFrame(rows, schema), batch)
-        if batch == 10:
-            versions.compact(every=1)
+        versions.compact(batch)
     assert sorted(versions.read().collect()) == [("a", 5), ("b", 3), ("c", 0)]
-    assert sorted(versions.read(before=10).collect()) == [("a", 5), ("b", 1)]
-    assert not [name for name in versions.read().inputFiles() if "batch_9" in name]
+    assert sorted(versions.read(before=9).collect()) == [("a", 5), ("b", 1)]
+    assert len(versions.folders()) == 2 and not set(versions.folders(before=9)) & set(versions.folders())
 
 
-def test_inventory_does_not_depend_on_its_batches(spark, awkward, tmp_path):
-    for cut_off in (*DATES[1::2], DATES[1], datetime(2030, 1, 1), datetime(2030, 1, 1)):
-        Inventory(spark, str(tmp_path)).merge(awkward.events, cut_off)
-    inventory = Inventory(spark, str(tmp_path))
-    assert inventory.merged_until() == datetime(2030, 1, 1)
-    assert_same_rows(inventory.files(), run_sql(awkward.folder, catalog_sql.FILE_INVENTORY_MERGE))
+def test_after_many_batches_one_tile_costs_a_few_folders_of_its_own_bucket(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "tile string, batch int", bucket_by="tile")
+    for batch in range(18):
+        table.write(spark.range(40).selectExpr("'T' || id AS tile", f"{batch} AS batch"), batch)
+        table.compact(batch)
+    near = table.read(near=spark.sql("SELECT 'T7' AS tile"))
+    assert sorted(near.where("tile = 'T7'").collect()) == [("T7", batch) for batch in range(18)]
+    assert len(near.inputFiles()) == len(table.folders()) == 4
+    assert len({Path(name).parent.name for name in near.inputFiles()}) == 1
+    assert max(len(list(node.iterdir())) for node in tmp_path.rglob("[0-7]")) == BatchTable.FAN_IN + 1
+
 
+def test_inventory_does_not_depend_on_its_batches(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "FAN_IN", 2)
+    for batch in (3, 0, 2, 0, 4, 1):
+        Inventory(spark, str(tmp_path)).merge(awkward.events.where(f"pmod(event_id, 5) = {batch}"), batch)
+    assert_same_rows(Inventory(spark, str(tmp_path)).files(), run_sql(awkward.folder, catalog_sql.FILE_INVENTORY_MERGE))
 
-def test_a_late_put_does_not_bring_a_deleted_file_back(spark, tmp_path):
-    rows = [(1, "gone", "delete", None, DATES[1], DATES[1]), (2, "gone", "put", 5, DATES[0], DATES[4])]
-    events, inventory = frame(spark, "file_events", rows), Inventory(spark, str(tmp_path))
-    inventory.merge(events, DATES[2])
-    inventory.merge(events, DATES[5])
-    assert inventory.files().isEmpty()
+
+def test_a_late_put_counts_but_does_not_bring_a_deleted_file_back(spark, tmp_path):
+    inventory = Inventory(spark, str(tmp_path))
+    inventory.merge(frame(spark, "file_events", [(1, "gone", "delete", None, DATES[3], DATES[3])]), 0)
+    late = [(2, "gone", "put", 5, DATES[0], DATES[4]), (3, "late", "put", 7, DATES[1], DATES[1])]
+    inventory.merge(frame(spark, "file_events", late), 1)
+    assert inventory.files().collect() == [("late", 3, DATES[1], 7)]
