@@ -16,9 +16,8 @@ from scenelake.functions.spectral import SPECTRUM_LAYERS
 from scenelake.models.moments import exact_sums
 from scenelake.models.parameters import grid_cell, linear_score, save_parameters
 
-SUMMARY_CELLS = 20_000
-
-_FINEST_SHIFT = 7
+# The summary has 12 bins per band, narrower for dark values, and so at most 12^5 cells.
+_SUMMARY_BIN = "least(11, int(sqrt({}) / 7))"
 _SQUARED_LENGTH = " + ".join(f"bigint({name}) * {name}" for name in SPECTRUM_LAYERS)
 
 
@@ -87,17 +86,11 @@ def _farthest(spectra: DataFrame, centres: np.ndarray) -> tuple:
 
 
 def _summarize(spectra: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Means and sizes of the spectra in the cells of a grid, made coarser until few enough cells are occupied."""
-    shift = _FINEST_SHIFT
-    while True:
-        cell = grid_cell(f"shiftright({{}}, {shift})", bits=12)
-        cells = spectra.groupBy(F.expr(cell).alias("cell")).agg(F.count("*"), *map(F.sum, SPECTRUM_LAYERS))
-        # The limit only shows whether the summary fits; one that does not is thrown away, not cut short.
-        summary = cells.limit(SUMMARY_CELLS + 1).toArrow()
-        if summary.num_rows <= SUMMARY_CELLS:
-            _, sizes, *sums = (column.to_numpy() for column in summary.sort_by("cell").columns)
-            return np.stack(sums, axis=1) / sizes[:, None], sizes
-        shift += 2
+    """Means and sizes of the spectra in the occupied cells of a fixed grid."""
+    cell = F.expr(grid_cell(_SUMMARY_BIN, bits=4)).alias("cell")
+    summary = spectra.groupBy(cell).agg(F.count("*"), *map(F.sum, SPECTRUM_LAYERS)).toArrow()
+    _, sizes, *sums = (column.to_numpy() for column in summary.sort_by("cell").columns)
+    return np.stack(sums, axis=1) / sizes[:, None], sizes
 
 
 def _start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

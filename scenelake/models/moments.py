@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from scenelake.functions.spectral import SPECTRUM, SPECTRUM_LAYERS
 from scenelake.operators.lines import clear_positions
 
+MAX_GROUPS = 10_000
+
 
 class Moments(NamedTuple):
     """How many vectors a group has, their mean, and the sum of the outer products of their deviations."""
@@ -22,7 +24,7 @@ class Moments(NamedTuple):
 
 
 def moments(vectors: DataFrame, columns: Sequence[str], group: Column) -> dict:
-    """The `Moments` of each value of `group`, which must have few values, such as a class label."""
+    """The `Moments` of each value of `group`, such as a class label; more than `MAX_GROUPS` are refused."""
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     terms = ["1", *columns, *(f"bigint({columns[i]}) * {columns[j]}" for i, j in pairs)]
     found = {}
@@ -39,7 +41,10 @@ def exact_sums(rows: DataFrame, terms: Sequence[str], group: Column) -> dict:
     partial = rows.select("*", group.alias("key"), F.spark_partition_id().alias("part")).groupBy("key", "part")
     partial = partial.agg(*(F.expr(f"sum({term}) AS sum{index}") for index, term in enumerate(terms)))
     totals = partial.groupBy("key").agg(*(F.sum(F.col(name).cast("decimal(28)")) for name in partial.columns[2:]))
-    return {key: [int(total) for total in sums] for key, *sums in totals.collect()}
+    found = totals.orderBy("key").take(MAX_GROUPS + 1)
+    if len(found) > MAX_GROUPS:
+        raise ValueError(f"there are more than {MAX_GROUPS} groups")
+    return {key: [int(total) for total in sums] for key, *sums in found}
 
 
 def principal_components(lines: DataFrame) -> DataFrame:

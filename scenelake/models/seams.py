@@ -2,68 +2,79 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.cluster import fresh_folder, materialize
 from scenelake.limits import EDGES_PER_TASK
+from scenelake.operators.components import connected_components
+from scenelake.operators.joins import look_up
 from scenelake.sinks.tables import store
 
-_CORRECTIONS = "tile string, correction double"
-
 
 def balance_seams(tiles: DataFrame, seams: DataFrame, damping: float = 0.1, tolerance: float = 1e-4) -> DataFrame:
     """Each tile's `neighbour_count` and `correction`, given `seam_differences`.
 
     The corrections k minimise the sum of (difference + k[tile] - k[other])² plus `damping` times the sum
-    of k², to within `tolerance`. This is a sparse linear system, solved by conjugate gradients: in one
-    task if the seams are counted to be few, and with joins if not.
+    of k², to within `tolerance`. This is a sparse linear system, solved by conjugate gradients with joins.
+    Each step is guided by solving *patches* of a bounded size on their own. A group of connected tiles that
+    fits in one patch is thus done after one step.
     """
     seams = materialize(seams)
-    # No eigenvalue is below `damping`, so a residual of this squared length bounds the error.
-    goal = (damping * tolerance) ** 2
-    if seams.count() <= EDGES_PER_TASK.of(seams):
-        corrections = seams.groupBy().applyInArrow(lambda table: _solve_in_memory(table, damping, goal), _CORRECTIONS)
-    else:
-        corrections = _solve_with_joins(seams, damping, goal)
+    ends = seams.selectExpr("stack(2, tile, other, -difference, other, tile, difference) AS (tile, other, pull)")
+    state = materialize(_patches(ends, damping)).withColumns({"direction": F.lit(0.0), "correction": F.lit(0.0)})
+
+    def total(term: str) -> float:
+        return state.agg(F.expr(term)).first()[0] or 0.0
+
+    agreement = 1.0
+    # Every row's diagonal exceeds the rest of the row by `damping`, so the residual bounds the error.
+    while total("max(abs(residual))") > damping * tolerance:
+        guided = state.withColumn("guide", F.lit(0.0)).schema
+        state = materialize(state.groupBy("component", "patch").applyInArrow(_solve_patch, guided))
+        previous, agreement = agreement, total("sum(residual * guide)")
+        state = state.withColumn("direction", F.col("guide") + agreement / previous * F.col("direction"))
+        around = ends.join(state.select(F.col("tile").alias("other"), "direction").hint("merge"), "other")
+        state = state.join(around.groupBy("tile").agg(F.sum("direction").alias("around")).hint("merge"), "tile")
+        state = state.withColumn("effect", F.expr("weight * direction - around")).drop("around", "guide")
+        # Unlike a checkpoint, a table does not pass on size estimates, which would be squared by every step's joins.
+        state = store(state, fresh_folder(seams.sparkSession, "seam_balance"))
+        step = agreement / total("sum(direction * effect)")
+        state = state.withColumn("correction", F.col("correction") + step * F.col("direction"))
+        state = state.withColumn("residual", F.col("residual") - step * F.col("effect")).drop("effect")
+
     neighbours = seams.groupBy("tile").agg(F.count("*").alias("neighbour_count"))
+    corrections = state.select("tile", "correction")
     return tiles.select("tile").join(neighbours, "tile", "left").join(corrections, "tile", "left").fillna(0)
 
 
-def _solve_in_memory(seams: pa.Table, damping: float, goal: float) -> pa.Table:
-    tiles, ends = np.unique(np.concatenate([seams["tile"].to_numpy(), seams["other"].to_numpy()]), return_inverse=True)
-    tile, other = ends.reshape(2, -1)
+def _patches(ends: DataFrame, damping: float) -> DataFrame:
+    """Each tile's patch, its row's diagonal `weight` and first `residual`, and the `others` it has seams with."""
+    rows = ends.groupBy("tile").agg(
+        (F.count("*") + damping).alias("weight"),
+        F.sum("pull").alias("residual"),
+        F.sort_array(F.collect_list("other")).alias("others"),
+    )
+    components = connected_components(ends.selectExpr("tile AS node", "other")).withColumnRenamed("node", "tile")
+    rows = materialize(rows.join(components.hint("merge"), "tile"))
+    sizes = rows.groupBy("component").agg(F.ceil(F.sum("weight") / EDGES_PER_TASK.of(ends)).alias("patches"))
+    sized = look_up(rows, sizes, ["component"], spread_by=["tile"])
+    return sized.withColumn("patch", F.pmod(F.xxhash64("tile"), F.col("patches"))).drop("patches")
 
-    def net(flows: np.ndarray) -> np.ndarray:
-        return np.bincount(ends, np.concatenate([flows, -flows]))
 
-    correction = np.zeros(tiles.size)
-    direction = residual = -net(seams["difference"].to_numpy())
+def _solve_patch(patch: pa.Table) -> pa.Table:
+    """Add `guide`: the corrections that would remove the patch's residuals if all tiles outside it stood still."""
+    patch = patch.sort_by("tile")
+    others = patch["others"].combine_chunks()
+    other = pc.index_in(others.flatten(), patch["tile"]).fill_null(-1).to_numpy()
+    tile, other = others.value_parent_indices().to_numpy()[other >= 0], other[other >= 0]
+    weight, guide = patch["weight"].to_numpy(), np.zeros(len(patch))
+    direction = residual = patch["residual"].to_numpy()
+    goal = 1e-24 * (residual @ residual)
     while (size := residual @ residual) > goal:
-        effect = net(direction[tile] - direction[other]) + damping * direction
+        effect = weight * direction - np.bincount(tile, direction[other], len(patch))
         step = size / (direction @ effect)
-        correction, residual = correction + step * direction, residual - step * effect
+        guide, residual = guide + step * direction, residual - step * effect
         direction = residual + residual @ residual / size * direction
-    return pa.table({"tile": pa.array(tiles, pa.string()), "correction": correction})
-
-
-def _solve_with_joins(seams: DataFrame, damping: float, goal: float) -> DataFrame:
-    ends = seams.selectExpr("stack(2, tile, other, -difference, other, tile, difference) AS (tile, other, pull)")
-    state = ends.groupBy("tile").agg((F.count("*") + damping).alias("weight"), F.sum("pull").alias("residual"))
-    state = state.withColumns({"direction": F.col("residual"), "correction": F.lit(0.0)})
-
-    def dot(first: str, second: str) -> float:
-        return state.agg(F.sum(F.col(first) * F.col(second))).first()[0]
-
-    size = dot("residual", "residual")
-    while size > goal:
-        around = ends.join(state.select(F.col("tile").alias("other"), "direction"), "other")
-        state = state.join(around.groupBy("tile").agg(F.sum("direction").alias("around")), "tile")
-        state = state.withColumn("effect", F.expr("weight * direction - around")).drop("around")
-        state = store(state, fresh_folder(seams.sparkSession, "seam_balance"))
-        step = size / dot("direction", "effect")
-        state = state.withColumn("correction", F.col("correction") + step * F.col("direction"))
-        state = state.withColumn("residual", F.col("residual") - step * F.col("effect"))
-        previous, size = size, dot("residual", "residual")
-        state = state.withColumn("direction", F.col("residual") + size / previous * F.col("direction"))
-    return state.select("tile", "correction")
+    return patch.append_column("guide", pa.array(guide))
