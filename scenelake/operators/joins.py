@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import materialize, parallelism
+from scenelake.cluster import materialize, parallelism, spread
 from scenelake.limits import BROADCAST_ROWS, ROWS_PER_KEY
 
 # Only this many keys are salted, which bounds their broadcast. Any other key has less than
@@ -39,14 +39,19 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: S
     return rows.join(table.hint("merge"), [*keys, "row_salt", "table_salt"]).drop("row_salt", "table_salt")
 
 
-def join_salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Inner join in which a key may hold any share of `rows`, but has few `partners`.
+def join_salted(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join in which a key may hold any share of `rows`, but has few `partners`.
 
     The keys are counted first. The rows of a hot key are dealt over several tasks by the columns
-    `spread_by`, and only that key's partners are copied to each of them.
+    `spread_by`, and only that key's partners are copied to each of them. Without a hot key, partners that
+    are partitioned by `keys` already stay where they are.
     """
-    rows, partners = _salt(rows, partners, _hot_keys(rows, keys), spread_by, "salt")
-    return rows.join(partners.hint("merge"), [*keys, "salt"]).drop("salt")
+    if not (hot := _hot_keys(rows, keys)).isEmpty():
+        rows, partners = _salt(rows, partners, hot, spread_by, "salt")
+        keys = [*keys, "salt"]
+    return spread(rows, *keys).join(partners.hint("merge"), list(keys), how).drop("salt")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

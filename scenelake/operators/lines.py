@@ -24,18 +24,21 @@ def of_bands(frame: DataFrame, *bands: str) -> DataFrame:
 
 
 def of_kind(frame: DataFrame, band_specs: DataFrame, kind: str = "reflectance") -> DataFrame:
-    """The rows whose band is of `kind`. `band_specs` has just a row per sensor band, and is broadcast."""
-    return frame.join(F.broadcast(band_specs.where(F.col("kind") == kind)), "band", "left_semi").select(frame.columns)
+    """The rows whose band is of `kind`. `band_specs` has just a row per sensor band, so it can become a filter."""
+    return of_bands(frame, *(band for (band,) in band_specs.where(F.col("kind") == kind).select("band").collect()))
 
 
 def of_scenes(frame: DataFrame, scenes: DataFrame, keys: Sequence[str] = SCENE) -> DataFrame:
     """The rows of the given scenes, picked before any shuffle if those are few enough.
 
-    Their time span is passed on as a filter, so an archive that is partitioned by time is read only there.
+    Their spans of times and of tiles are passed on as filters, so an archive that is laid out by either is read
+    only there.
     """
-    count, first, last = scenes.selectExpr("count(*)", "string(min(acquired_at))", "string(max(acquired_at))").first()
-    in_span = F.col("acquired_at").between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
-    return frame.where(in_span).join(broadcast_if_small(scenes.select(*keys), count), list(keys), "left_semi")
+    times = F.array(F.min("acquired_at"), F.max("acquired_at")).cast("array<string>")
+    count, times, *tiles = scenes.agg(F.count("*"), times, F.min("tile"), F.max("tile")).first()
+    in_span = F.col("acquired_at").between(*(F.lit(time).cast("timestamp_ntz") for time in times))
+    near = frame.where(in_span & F.col("tile").between(*map(F.lit, tiles)))
+    return near.join(broadcast_if_small(scenes.select(*keys), count), list(keys), "left_semi")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -78,7 +81,10 @@ def within_profiles(profiles: DataFrame, lines: DataFrame, keys: Sequence[str],
 
 
 def with_lines(requests: DataFrame, lines: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach to each request the line it names. Either side can be large, so neither is broadcast."""
+    """Attach to each request the line it names. Either side can be large, so neither is broadcast.
+
+    A line must have few requests. Points and parcels can crowd on one, so they go through `join_salted`.
+    """
     return spread(requests, *keys).join(lines.hint("merge"), list(keys), how)
 
 

@@ -1,10 +1,12 @@
 """Between parcels and rasters: search by area, masks and zonal statistics."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import parallelism, spread
+from scenelake.cluster import materialize, parallelism, spread
 from scenelake.functions.spectral import CLASS_BAND, RED, VEGETATION_BANDS, is_clear, layer, ndvi
 from scenelake.functions.utm import arrays_to_degrees, in_utm_range
 from scenelake.keys import BLOCK, POSITION, SCENE, SCENE_LINE
@@ -19,8 +21,9 @@ from scenelake.operators.grids import (
     with_footprint,
     with_search_box,
 )
+from scenelake.operators.joins import join_salted
 from scenelake.operators.kernels import map_rows, remembering
-from scenelake.operators.lines import vegetation_lines, with_lines
+from scenelake.operators.lines import scene_lines
 
 _EDGES_AT_ONCE = 128
 
@@ -70,6 +73,13 @@ def covered_lines(parcels: DataFrame, grids: DataFrame, edge: int = BLOCK_EDGE)
     return map_rows(pairs, kernel, ("parcel_id", *GRID), "row_no int, col_nos array<int>")
 
 
+def covered_cells(requests: DataFrame, lines: DataFrame, bands: Sequence[str]) -> DataFrame:
+    """Unfold `covered_lines` that name a scene: a row per `col_no`, with a cell or null for each of `bands`."""
+    rows = join_salted(requests, scene_lines(lines, bands), SCENE_LINE, ["parcel_id"], "left")
+    cells = rows.withColumn("col_no", F.explode("col_nos"))
+    return cells.withColumns({name: F.get(name, "col_no") for name in map(layer, bands)})
+
+
 def rasterize(parcels: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
     """The positions of each tile's latest grid that parcels cover, with their number and the smallest id."""
     covered = covered_lines(parcels, distinct_grids(latest_placed(profiles, RED)), edge)
@@ -83,9 +93,9 @@ def rasterize(parcels: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -
 def zonal_vegetation(parcels: DataFrame, lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
     """Per parcel and scene: how many positions it covers, how many are seen clearly, and their vegetation index."""
     rasters = placed(profiles, RED)
-    requests = for_each_raster(covered_lines(parcels, distinct_grids(rasters), edge), rasters, ("parcel_id", "row_no"))
-    rows = with_lines(requests, vegetation_lines(lines), SCENE_LINE).withColumn("col_no", F.explode("col_nos"))
-    cells = rows.withColumns({name: F.get(name, "col_no") for name in map(layer, (CLASS_BAND, *VEGETATION_BANDS))})
+    masks = materialize(covered_lines(parcels, distinct_grids(rasters), edge))
+    requests = for_each_raster(masks, rasters, ("parcel_id", "row_no"))
+    cells = covered_cells(requests, lines, (CLASS_BAND, *VEGETATION_BANDS))
     return (
         cells.withColumn("ndvi", F.when(is_clear(), ndvi()))
         .groupBy("parcel_id", *SCENE)

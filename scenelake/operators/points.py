@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.cluster import materialize
 from scenelake.functions.georeference import centre_x, centre_y, col_holding, is_held, row_holding
 from scenelake.functions.spectral import CLASS_BAND, RED, VEGETATION_BANDS, all_valid, is_clear, layer, ndvi
 from scenelake.functions.times import month_of
@@ -12,14 +13,8 @@ from scenelake.functions.utm import in_utm_range, with_degrees, with_utm, zone_e
 from scenelake.keys import LINE, POSITION, RASTER, SCENE, SCENE_LINE
 from scenelake.operators.boxes import around_the_globe, join_overlapping
 from scenelake.operators.grids import GRID, distinct_grids, for_each_raster, placed, with_search_box
-from scenelake.operators.lines import (
-    distinct_lines,
-    positions,
-    scene_lines,
-    vegetation_lines,
-    with_lines,
-    within_profiles,
-)
+from scenelake.operators.joins import join_salted
+from scenelake.operators.lines import distinct_lines, positions, scene_lines, vegetation_lines, within_profiles
 
 
 def project_points(points: DataFrame) -> DataFrame:
@@ -40,12 +35,12 @@ def locate_points(points: DataFrame, rasters: DataFrame, keep: Sequence[str] = (
     held = with_utm(near, lon, lat, F.col("grid.epsg")).select(
         *keep, *GRID, row_holding(F.col("y")).alias("row_no"), col_holding(F.col("x")).alias("col_no")
     )
-    return for_each_raster(held.where(is_held()), rasters, keep).select(*keep, *RASTER, *POSITION)
+    return for_each_raster(materialize(held.where(is_held())), rasters, keep).select(*keep, *RASTER, *POSITION)
 
 
 def sample_points(points: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:
     """The `value` of every band and date under each point; null where the cell is missing."""
-    samples = with_lines(locate_points(points, placed(profiles)), distinct_lines(lines), LINE)
+    samples = join_salted(locate_points(points, placed(profiles)), distinct_lines(lines), LINE, ["point_id"], "left")
     return samples.select("point_id", *RASTER, *POSITION, F.get("cells", "col_no").alias("value"))
 
 
@@ -54,7 +49,7 @@ def clear_spectra(
 ) -> DataFrame:
     """One row with a column per band for each scene that shows a point clearly and has data in all `bands`."""
     located = locate_points(points, placed(profiles, RED), keep)
-    samples = with_lines(located, scene_lines(lines, (CLASS_BAND, *bands)), SCENE_LINE, "inner")
+    samples = join_salted(located, scene_lines(lines, (CLASS_BAND, *bands)), SCENE_LINE, spread_by=keep)
     cells = (F.get(name, "col_no").alias(name) for name in map(layer, (CLASS_BAND, *bands)))
     return samples.select(*keep, *SCENE, *cells).where(is_clear() & all_valid(*bands))
 

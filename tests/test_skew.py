@@ -6,14 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scenelake.cluster import materialize
 from scenelake.limits import BROADCAST_ROWS, CELLS_PER_STRIP, EDGES_PER_TASK, ROWS_PER_KEY, SCENES_PER_SLICE
 from scenelake.operators.joins import join_salted, look_up
 from scenelake.operators.lines import scene_lines
+from scenelake.operators.parcels import covered_cells
+from scenelake.operators.points import sample_points
 from scenelake.operators.series import STRIP, over_time
+from scenelake.session import unless_set
 from scenelake.streaming.runner import first_sightings
 from tests.comparison import assert_same_rows, run_sql
 from tests.jobs import JOBS, STATEMENTS
-from tests.made_up import NOON, frame, lines_of
+from tests.made_up import NOON, frame, lines_of, profile_of
 from tests.plans import plan_of
 
 ALONG_TIME = ["median_composite", "greenest_composite", "vegetation_loss", "temporal_gap_fill", "class_transitions"]
@@ -34,7 +38,7 @@ def tighten(spark):
         spark.conf.unset(limit.key)
 
 
-@pytest.mark.parametrize("name", [*ALONG_TIME, *SALTED, "cloud_distance", "gold_stage"])
+@pytest.mark.parametrize("name", [*ALONG_TIME, *SALTED, "cloud_distance", "gold_stage", "parcel_zonal_series"])
 def test_job_equals_its_sql_under_tight_limits(spark, awkward_dir, tighten, name):
     tighten()
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
@@ -88,3 +92,18 @@ def test_copies_of_one_event_do_not_all_reach_its_state(spark, tmp_path):
     query.awaitTermination()
     (state,) = query.recentProgress[0].stateOperators
     assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (10, 0)
+
+
+def test_points_and_parcels_on_one_line_are_served_by_several_tasks(spark):
+    lines = frame(spark, "raster_lines", lines_of([[7, 8]]))
+    profiles = frame(spark, "raster_profiles", [profile_of(2, 1, x=499970.0, y=30.0)])
+    points = spark.range(4000).selectExpr("id AS point_id", "9D AS lon", "0D AS lat")
+    place = "'T32UAA' AS tile", f"TIMESTAMP_NTZ '{NOON}' AS acquired_at", "0 AS row_no", "array(0) AS col_nos"
+    parcels = materialize(spark.range(4000).selectExpr("id AS parcel_id", *place))
+    settings = {ROWS_PER_KEY.key: "100", "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16"}
+    with unless_set(spark, settings):
+        sampled = sample_points(points, lines, profiles).select("value")
+        covered = covered_cells(parcels, lines, ["B04"]).select("b04")
+        for cells in (sampled, covered):
+            values, tasks = zip(*cells.withColumn("task", F.spark_partition_id()).collect())
+            assert values == (7,) * 4000 and np.bincount(tasks).max() < 1500
