@@ -1,7 +1,7 @@
 """Repair of missing cells by growing their neighbours' values into them.
 
 Each block grows as far as it can on its own and then tells its neighbours what reached its rim, and
-in which step. Blocks that hear something new grow again. The number of Spark passes therefore depends
+in which step. Only blocks next to a change grow again. The number of Spark passes therefore depends
 on how many blocks a gap spans, not on how many cells.
 
 Between passes, a block has its `filled` cells and those of them on its `rim`. It is `exposed` if it has
@@ -14,11 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import computed_once, materialize
+from scenelake.cluster import computed_once, fresh_folder, materialize
 from scenelake.functions.arrays import cell_count
 from scenelake.keys import BLOCK, RASTER
 from scenelake.operators.blocks import BLOCK_EDGE, FRAME, pack_lines
 from scenelake.operators.kernels import MISSING, map_rows
+from scenelake.sinks.tables import store
 
 _FILLS = "array<struct<row_no: int, col_no: int, value: int, round_no: int>>"
 _BLOCK_COLUMNS = (*RASTER, "width", "height", *FRAME)
@@ -32,14 +33,17 @@ def fill_gaps(lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) ->
     """
     nothing = F.array().cast(_FILLS)
     blocks = pack_lines(lines, profiles.select(*RASTER, "width", "height"), edge=edge, halo=1)
-    grown = _grow(_near_gaps(blocks).withColumns({"heard": nothing, "rim": nothing}))
-    settled, active = [grown.where("NOT exposed")], grown.where("exposed")
-    while not active.where("changed").isEmpty():
-        unsettled = active.where("changed").select(*RASTER).distinct()
-        settled.append(active.join(unsettled, list(RASTER), "left_anti"))
-        told = active.join(unsettled, list(RASTER), "left_semi").join(_news(active), [*RASTER, *BLOCK], "left")
-        active = _grow(told.withColumn("heard", F.coalesce("heard", nothing)))
-    return reduce(DataFrame.union, (part.select(*RASTER, F.inline("filled")) for part in (*settled, active)))
+    first = _grow(_near_gaps(blocks).withColumns({"heard": nothing, "rim": nothing}), pass_no=0)
+    exposed, keys = first.where("exposed"), [*RASTER, *BLOCK]
+    # Only the rims are carried from pass to pass. Cells and fills stay where their pass stored them.
+    passes, rims = [exposed], exposed.select(*_BLOCK_COLUMNS, "rim", "changed", "pass_no")
+    while not rims.where("changed").isEmpty():
+        told = rims.join(_news(rims), keys).join(exposed.select(*keys, "cells"), keys)
+        passes.append(_grow(told, pass_no=len(passes)))
+        resting = rims.join(passes[-1], keys, "left_anti").withColumn("changed", F.lit(False))
+        rims = store(resting.unionByName(passes[-1].select(rims.columns)), fresh_folder(lines.sparkSession, "rims"))
+    latest = reduce(DataFrame.union, passes).join(rims, [*keys, "pass_no"], "left_semi")
+    return first.where("NOT exposed").unionByName(latest).select(*RASTER, F.inline("filled"))
 
 
 def _near_gaps(blocks: DataFrame) -> DataFrame:
@@ -49,22 +53,23 @@ def _near_gaps(blocks: DataFrame) -> DataFrame:
     return computed_once(blocks, cell_count("cells").alias("present")).where(f"present < ({rows}) * ({cols})")
 
 
-def _grow(blocks: DataFrame) -> DataFrame:
+def _grow(blocks: DataFrame, pass_no: int) -> DataFrame:
     adds = f"cells array<int>, filled {_FILLS}, rim {_FILLS}, exposed boolean, changed boolean"
     informed = blocks.select(*_BLOCK_COLUMNS, "cells", "heard", "rim")
-    return materialize(map_rows(informed, _grow_block, _BLOCK_COLUMNS, adds))
+    return materialize(map_rows(informed, _grow_block, _BLOCK_COLUMNS, adds).withColumn("pass_no", F.lit(pass_no)))
 
 
 def _news(blocks: DataFrame) -> DataFrame:
-    """Per block, `heard`: the filled cells of other blocks that touch it."""
+    """For each block next to a changed one, `heard`: the filled cells of all other blocks that touch it."""
     sides = """stack(4, row_no = row_offset, block_row - 1, block_col,
                         row_no = row_offset + block_height - 1, block_row + 1, block_col,
                         col_no = col_offset, block_row, block_col - 1,
                         col_no = col_offset + block_width - 1, block_row, block_col + 1) AS (facing, to_row, to_col)"""
-    told = blocks.select(*RASTER, *FRAME, F.inline("rim")).selectExpr("*", sides).where("facing")
-    return told.groupBy(*RASTER, F.col("to_row").alias("block_row"), F.col("to_col").alias("block_col")).agg(
-        F.expr("collect_list(struct(row_no, col_no, value, round_no)) AS heard")
+    told = blocks.select(*RASTER, *FRAME, "changed", F.inline("rim")).selectExpr("*", sides).where("facing")
+    news = told.groupBy(*RASTER, F.col("to_row").alias("block_row"), F.col("to_col").alias("block_col")).agg(
+        F.expr("collect_list(struct(row_no, col_no, value, round_no)) AS heard"), F.expr("any(changed) AS is_new")
     )
+    return news.where("is_new")
 
 
 def _grow_block(block):

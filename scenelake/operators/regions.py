@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from scenelake.cluster import computed_once, materialize, spread
 from scenelake.functions.spectral import CLASS_BAND, SPECTRUM, SPECTRUM_LAYERS, WATER, layer
-from scenelake.keys import BLOCK, SCENE
+from scenelake.keys import BLOCK, POSITION, SCENE
 from scenelake.operators.blocks import BLOCK_EDGE, FRAME, pack_bands, pack_cells, position_at
 from scenelake.operators.components import connected_components, smallest_connected
+from scenelake.operators.joins import broadcast_if_small
 from scenelake.operators.kernels import MISSING, map_rows
 from scenelake.operators.lines import scene_lines
 from scenelake.operators.series import TILE_POSITION, Series, over_time
@@ -96,28 +97,31 @@ def water_bodies(lines: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
 
 
 def segment_scenes(
-    lines: DataFrame, max_step: float = 200.0, edge: int = BLOCK_EDGE, with_spectra: bool = False
+    lines: DataFrame, max_step: float = 200.0, max_range: int = 1000, edge: int = BLOCK_EDGE, with_spectra: bool = False
 ) -> DataFrame:
     """Divide each scene into spectrally even objects: every position with data in all bands, and its `REGION`.
 
-    Side neighbours belong together if their spectra are at most `max_step` apart, in stored units.
-    The objects are the quasi-flat zones of Soille, "Constrained connectivity for hierarchical image
-    partitioning and simplification" (2008).
+    Side neighbours belong together if their spectra are at most `max_step` apart, in stored units. A *speck*,
+    which has no such neighbour, joins the most similar one and counts as having its spectrum. A zone that then
+    spans more than `max_range` in a band, as a slow ramp does, is cut into connected parts that do not. The two
+    limits are those of Soille, "Constrained connectivity for hierarchical image partitioning" (2008).
     """
+    bands = len(SPECTRUM_LAYERS)
+    evened = [f"even_{name}" for name in SPECTRUM_LAYERS]
 
-    def alike(spectra: np.ndarray, others: np.ndarray) -> np.ndarray:
-        step = spectra.astype(float) - others
-        return np.einsum("...i,...i", step, step) <= max_step**2
+    def alike(cells: np.ndarray, others: np.ndarray) -> np.ndarray:
+        step = cells[..., :bands].astype(float) - others[..., :bands]
+        is_joined = (cells[..., -1] == others[..., -2]) | (cells[..., -2] == others[..., -1])
+        return is_joined | (np.einsum("...i,...i", step, step) <= max_step**2)
 
-    def spectra(block) -> np.ndarray:
-        return np.dstack([_with_halo(block, name) for name in SPECTRUM_LAYERS])
-
-    def band_at(index: int) -> Callable:
+    def layer_at(index: int) -> Callable:
         return lambda values: values[1:-1, 1:-1, index]
 
-    measures = {name: band_at(index) for index, name in enumerate(SPECTRUM_LAYERS)} if with_spectra else {}
-    rule = RegionRule(alike, values=spectra, measures=measures)
-    return label_regions(pack_bands(lines, SPECTRUM, edge, halo=1), SCENE, rule, edge)
+    measures = {name: layer_at(index) for index, name in enumerate((*SPECTRUM_LAYERS, *evened))}
+    rule = RegionRule(alike, values=lambda block: _with_specks_joined(block, max_step), measures=measures)
+    zones = label_regions(pack_bands(lines, SPECTRUM, edge, halo=2), SCENE, rule, edge)
+    objects = _cut_wide_zones(zones, evened, max_range, edge)
+    return objects.select(*SCENE, *POSITION, *REGION, *(SPECTRUM_LAYERS if with_spectra else ()))
 
 
 def describe_segments(segments: DataFrame) -> DataFrame:
@@ -126,6 +130,43 @@ def describe_segments(segments: DataFrame) -> DataFrame:
     return segments.groupBy(*SCENE, *REGION).agg(*_size_and_extent(), *means)
 
 
+def _with_specks_joined(block, max_step: float) -> np.ndarray:
+    """The layers that segmenting needs, with a halo of 1, from a block with a halo of 2.
+
+    They are the spectrum, the spectrum that the cell counts as, a tag that tells the cell from all within two
+    steps, and the tag of its most similar side neighbour.
+    """
+    shape = block.block_height + 4, block.block_width + 4
+    rows, cols = np.indices(shape)
+    tags = (rows + block.row_offset) % 3 * 3 + (cols + block.col_offset) % 3 + 1
+    tagged = np.dstack([*(getattr(block, name).reshape(shape) for name in SPECTRUM_LAYERS), tags])
+    own = tagged[1:-1, 1:-1]
+    around = np.stack([tagged[:-2, 1:-1], tagged[1:-1, :-2], tagged[1:-1, 2:], tagged[2:, 1:-1]])
+    steps = np.where((around > 0).all(axis=3), np.square((around - own)[..., :-1], dtype=float).sum(axis=3), np.inf)
+    nearest = np.take_along_axis(around, steps.argmin(axis=0)[None, ..., None], axis=0)[0]
+    least = steps.min(axis=0)[..., None]
+    counts_as = np.where(np.isfinite(least) & (least > max_step**2), nearest, own)
+    return np.dstack([own[..., :-1], counts_as[..., :-1], own[..., -1], nearest[..., -1]])
+
+
+def _cut_wide_zones(zones: DataFrame, layers: Sequence[str], max_range: int, edge: int) -> DataFrame:
+    """The cells of `zones`, with a new `REGION` where a zone spans more than `max_range` in one of the `layers`."""
+    zone = [*SCENE, *REGION]
+    span = F.greatest(*(F.max(name) - F.min(name) for name in layers)).alias("span")
+    spans = zones.groupBy(*zone).agg(F.array(*map(F.min, layers)).alias("lows"), span)
+    wide = materialize(spans.where(F.col("span") > max_range))
+    if wide.isEmpty():
+        return zones
+    wide = broadcast_if_small(wide)
+    levels = (F.expr(f"({name} - lows[{index}]) div {max_range + 1}") for index, name in enumerate(layers))
+    renamed = dict(zip(REGION, ("zone_row", "zone_col")))
+    cells = zones.join(wide, zone).withColumnsRenamed(renamed).withColumn("value", F.pmod(F.hash(*levels), 2**30) + 1)
+    keys = [*SCENE, *renamed.values()]
+    parts = label_regions(pack_cells(cells, None, keys, edge, halo=1), keys, RegionRule(), edge)
+    even = zones.join(wide, zone, "left_anti")
+    return even.union(cells.join(parts.hint("merge"), [*keys, *POSITION]).select(even.columns))
+
+
 def _size_and_extent() -> list[Column]:
     return [
         F.count("*").alias("cell_count"),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scenelake.cluster import fresh_folder
 from scenelake.functions.spectral import CLASS_BAND, NEAR_INFRARED, RED, RGB_BANDS, SPECTRUM
 from scenelake.keys import SCENE
+from scenelake.keys import RASTER
 from scenelake.operators import audits, bands, blocks, neighbourhoods, pyramids, statistics
 from scenelake.operators.lines import of_bands, of_kind
 from scenelake.sinks.tables import BLOCK_STORAGE, store
@@ -78,8 +79,10 @@ def focal_filters(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def raster_extents(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Work out each raster's size from its lines alone."""
-    return statistics.raster_extents(Archive(spark, archive_dir).lines)
+    """Work out each raster's size from its lines alone, and flag the rasters that came without a header."""
+    archive = Archive(spark, archive_dir)
+    headers = archive.profiles.selectExpr(*RASTER, "true AS has_header")
+    return statistics.raster_extents(archive.lines).join(headers, list(RASTER), "left").fillna(False)
 
 
 def raster_statistics(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -77,8 +77,11 @@ FOCAL_FILTERS = statement("""
     GROUP BY 1, 2, 3, 4""")
 
 RASTER_EXTENTS = """
-    SELECT tile, acquired_at, band, max(len(cells))::INT AS width, max(row_no) + 1 AS height
-    FROM raster_lines WHERE len(cells) > 0 AND row_no >= 0 GROUP BY ALL"""
+    SELECT tile, acquired_at, band, first(length ORDER BY lines DESC, length DESC)::INT AS width,
+           max(last_row) + 1 AS height, count(dtype) > 0 AS has_header
+    FROM (SELECT tile, acquired_at, band, len(cells) AS length, count(DISTINCT row_no) AS lines, max(row_no) AS last_row
+          FROM raster_lines WHERE len(cells) > 0 AND row_no >= 0 GROUP BY ALL)
+    LEFT JOIN raster_profiles USING (tile, acquired_at, band) GROUP BY ALL"""
 
 RASTER_STATISTICS = statement(f"""
     SELECT tile, acquired_at, band, width, height, count(*) FILTER (value > 0) AS valid_count,

@@ -3,7 +3,7 @@
 import math
 import operator
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +20,7 @@ from scenelake.queries.shared_sql import INSIDE
 from scenelake.session import unless_set
 from tests.brute_force import SIDES_AND_CORNERS, as_rasters, extent, fetch, flood
 from tests.comparison import assert_same_rows
-from tests.made_up import frame, lines_of, profile_of
+from tests.made_up import SPECTRUM, frame, lines_of, profile_of
 
 
 def smallest_by_repetition(edges) -> dict:
@@ -90,19 +90,39 @@ def test_regions_do_not_depend_on_the_block_size(awkward):
     )
 
 
-def test_segments_and_their_features(spark, archive_dir):
+def test_segments_are_connected_and_described_by_their_cells(spark, archive_dir):
     spectra = "SELECT * EXCLUDE (scl) FROM stack WHERE b02 > 0 AND b03 > 0 AND b04 > 0 AND b8a > 0 AND b11 > 0"
-    members, features = [], []
-    for scene, cells in as_rasters(fetch(archive_dir, spectra), 2).items():
-        for segment in flood(cells, lambda one, other: math.dist(one, other) <= 200):
-            first = min(segment)
-            members += [(*scene, *position, *first) for position in segment]
-            features.append((*scene, *extent(segment), *np.mean([cells[position] for position in segment], axis=0)))
-    assert len(features) < len(members) / 2
-    assert sorted(land_surface.image_segments(spark, archive_dir).collect()) == sorted(members)
+    scenes, segments = as_rasters(fetch(archive_dir, spectra), 2), defaultdict(dict)
+    for row in land_surface.image_segments(spark, archive_dir).collect():
+        segments[*row[:2], *row[4:]][row[2:4]] = scenes[row[:2]].pop(row[2:4])
+    assert not any(scenes.values()) and len(segments) < sum(map(len, segments.values())) / 2
+    features = []
+    for (*scene, first_row, first_col), cells in segments.items():
+        assert min(cells) == (first_row, first_col) and len(flood(cells, lambda *_: True)) == 1
+        features.append((*scene, *extent(set(cells)), *np.mean(list(cells.values()), axis=0)))
     assert sorted(land_surface.segment_features(spark, archive_dir).collect()) == sorted(features)
 
 
+def segments_of(spark, spectra: np.ndarray) -> np.ndarray:
+    """Each position's first position, as one number, for a scene of (band, row, column)."""
+    lines = [line for band, cells in zip(SPECTRUM, spectra) for line in lines_of(cells, band)]
+    found = sorted(segment_scenes(frame(spark, "raster_lines", lines), edge=16).collect())
+    return np.reshape([row.first_row * 1000 + row.first_col for row in found], spectra.shape[1:])
+
+
+def test_a_slow_ramp_is_cut_into_even_objects(spark):
+    ramp = np.tile(np.arange(100, 10_100, 80), (5, 3, 1))
+    segments = segments_of(spark, ramp)
+    assert [np.ptp(ramp[0][segments == first]) <= 1000 for first in np.unique(segments)] == [True] * 10
+
+
+def test_noisy_fields_with_specks_come_back_as_those_fields(spark):
+    fields = np.kron([[0, 1, 2], [3, 4, 5]], np.ones((15, 15), int))
+    spectra = np.random.default_rng(0).normal(800 + 500 * fields, 35, (5, *fields.shape)).astype(int)
+    spectra[:, 7::15, 1::15] = 9000
+    np.testing.assert_array_equal(segments_of(spark, spectra), fields // 3 * 15_000 + fields % 3 * 15)
+
+
 def rings_of(outline: str, x0: float, y0: float) -> list[list[tuple]]:
     """The rings of a WKT polygon on a 60 m grid, as (row, col) corners."""
     rings = ([map(float, point.split()) for point in ring.split(",")] for ring in re.findall(r"\(([^()]+)\)", outline))
