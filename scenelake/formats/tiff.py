@@ -63,13 +63,11 @@ class Layout(NamedTuple):
     segments: list[tuple[int, int]]
 
 
-def is_geographic(epsg: int) -> bool:
-    """Whether a code lies in the range that GeoTIFF reserves for systems in degrees."""
-    return 4000 <= epsg < 5000
-
-
 def read_header(content: Content) -> tuple[Image, Layout]:
-    """Describe a file's first image, checking that all its parts lie within the file."""
+    """Describe a file's first image, checking that all its parts lie within the file.
+
+    Plain cell data must also be long enough. Damage to compressed data shows only when it is inflated.
+    """
     try:
         order = _BYTE_ORDERS[content[:4]]
         tags = _read_directory(content, order)
@@ -79,6 +77,9 @@ def read_header(content: Content) -> tuple[Image, Layout]:
         raise BrokenTiff("no complete TIFF directory") from error
     if any(offset + size > len(content) for offset, size in layout.segments):
         raise BrokenTiff("cell data is cut off")
+    needed = (rows * _row_bytes(image, layout) for rows in _segment_rows(image, layout))
+    if not layout.deflated and any(size < least for (_, size), least in zip(layout.segments, needed)):
+        raise BrokenTiff("a segment is too short")
     return image, layout
 
 
@@ -99,15 +100,11 @@ def count_segments(image: Image, width: int, height: int) -> int:
 def inflate_segments(content: Content, image: Image, layout: Layout) -> Iterator[np.ndarray]:
     """Each segment's stored numbers as (row, column, layer), without the padding below the image."""
     dtype = np.dtype(image.dtype).newbyteorder(layout.byte_order)
-    across = -(-image.width // layout.segment_width)
-    for index, (offset, size) in enumerate(layout.segments):
-        rows = min(layout.segment_height, image.height - index // across * layout.segment_height)
+    most_rows = layout.segment_height if layout.tiled else min(layout.segment_height, image.height)
+    for (offset, size), rows in zip(layout.segments, _segment_rows(image, layout)):
         count = rows * layout.segment_width * image.layer_count
         data = content[offset : offset + size]
-        try:
-            data = zlib.decompress(data) if layout.deflated else data
-        except zlib.error as error:
-            raise BrokenTiff("cell data is damaged") from error
+        data = _inflate(data, most_rows * _row_bytes(image, layout)) if layout.deflated else data
         if len(data) < count * dtype.itemsize:
             raise BrokenTiff("a segment is too short")
         yield np.frombuffer(data, dtype, count).reshape(rows, layout.segment_width, image.layer_count)
@@ -154,6 +151,28 @@ def tiled_header(image: Image, edge: int, tile_sizes: Sequence[Sequence[int]]) -
     return directories(len(directories(0)))
 
 
+def _segment_rows(image: Image, layout: Layout) -> Iterator[int]:
+    """How many rows of the image each segment holds."""
+    across, height = -(-image.width // layout.segment_width), layout.segment_height
+    return (min(height, image.height - index // across * height) for index in range(len(layout.segments)))
+
+
+def _row_bytes(image: Image, layout: Layout) -> int:
+    return layout.segment_width * image.layer_count * np.dtype(image.dtype).itemsize
+
+
+def _inflate(data: bytes, limit: int) -> bytes:
+    """A segment's bytes. A stream that runs on beyond the `limit` that the header implies is not followed."""
+    inflater = zlib.decompressobj()
+    try:
+        data = inflater.decompress(data, limit + 1)
+    except (zlib.error, OverflowError) as error:
+        raise BrokenTiff("cell data is damaged") from error
+    if not inflater.eof:
+        raise BrokenTiff("a segment does not end where it should")
+    return data
+
+
 def _unpack(layout: str, content: Content, offset: int) -> tuple:
     return struct.unpack(layout, content[offset : offset + struct.calcsize(layout)])
 

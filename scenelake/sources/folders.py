@@ -32,6 +32,11 @@ def split_paths(paths: DataFrame, prefix: str | None = None, mount: bool = True)
     return paths.select(folder.alias("prefix"), base_name(path).alias("file_name"), "*").drop("path")
 
 
+def with_split_path(paths: DataFrame) -> DataFrame:
+    """`split_paths` that keeps the whole `path` as well."""
+    return split_paths(paths.withColumn("whole_path", F.col("path"))).withColumnRenamed("whole_path", "path")
+
+
 def list_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """`prefix`, `file_name` and `size_bytes` of the files in and below `folder`; no content is read."""
     return _listing(spark.read, folder, glob)
@@ -48,13 +53,13 @@ def load_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 
 
 def load_paths(paths: DataFrame) -> DataFrame:
-    """`load_folder` for the files that a table names by `path`. The executors open them, so nothing is listed."""
+    """Add the `content` of the file that each row's `path` names. The executors open them, so nothing is listed."""
 
     def load(file):
         with open_file(file.path) as content:
             yield {"content": content[:]}
 
-    return map_rows(spread(paths.select("path"), "path"), load, ["path"], "content binary")
+    return map_rows(spread(paths, "path"), load, paths.columns, "content binary")
 
 
 def _scan(reader, folder: str, glob: str) -> DataFrame:

@@ -1,36 +1,48 @@
 """GeoTIFF files, given as rows of `path` and `content`, as headers and as blocks.
 
-A file that cannot be read never fails the job: it gets a status among the headers, and no blocks.
+A file that cannot be read never fails the job: it gets a status among the headers instead.
 """
 
 from collections.abc import Iterator, Sequence
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from scenelake.cluster import materialize
 from scenelake.formats import tiff
 from scenelake.functions.georeference import GEOTRANSFORM
 from scenelake.operators.blocks import BLOCK_EDGE, with_frame
+from scenelake.operators.joins import broadcast_if_small
 from scenelake.operators.kernels import map_rows
 
 _SIZE_COLUMNS = "width int, height int, layer_count int, dtype string"
 
 # What is known about a whole image, and about one block of one of its layers.
-PROFILE = ("width", "height", "layer_count", "dtype", "crs", "geotransform")
-PROFILE_COLUMNS = f"{_SIZE_COLUMNS}, crs string, geotransform {GEOTRANSFORM}"
-BLOCK_COLUMNS = "layer int, block_row int, block_col int, cells array<int>"
+PROFILE = ("width", "height", "layer_count", "dtype", "crs", "projected", "geotransform")
+PROFILE_COLUMNS = f"{_SIZE_COLUMNS}, crs string, projected boolean, geotransform {GEOTRANSFORM}"
+_BLOCK_COLUMNS = "layer int, block_row int, block_col int, cells array<int>"
 
 
-def read_headers(files: DataFrame, keep: Sequence[str] = ("path",), verify: bool = False) -> DataFrame:
+class Decoded(NamedTuple):
+    """Each file's `status` with its profile if that is 'ok', and the blocks of those files."""
+
+    statuses: DataFrame
+    blocks: DataFrame
+
+
+def read_headers(files: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
     """Each file's `status` ('ok', 'empty' or 'broken') and, if ok, its size, layout and projected georeference.
 
-    With `verify` the cell data is decompressed too, so that 'ok' promises that `read_blocks` can read it.
+    Compressed cell data is inflated too, a segment at a time, so 'ok' promises that the image can be read.
     """
 
     def kernel(file):
         try:
-            image, layout = _open(file.content, verify)
+            image, layout = tiff.read_header(file.content)
+            for _ in tiff.inflate_segments(file.content, image, layout):
+                pass
         except tiff.BrokenTiff:
             yield {"status": "broken" if file.content else "empty"}
             return
@@ -52,32 +64,20 @@ def read_headers(files: DataFrame, keep: Sequence[str] = ("path",), verify: bool
 def read_blocks(
     files: DataFrame, keep: Sequence[str] = ("path",), all_layers: bool = False, edge: int = BLOCK_EDGE
 ) -> DataFrame:
-    """The blocks of each readable file's first layer, or of every `layer`, with the file's profile.
+    """The blocks of each file's first layer, or of every `layer`, with the file's profile.
 
-    A file is decoded a row of blocks at a time. Spread the blocks before heavy work, so that a
-    large file is shared among tasks.
+    A file is decoded a row of blocks at a time, so a damaged one gives the blocks above the damage. Spread the
+    blocks before heavy work, so that a large file is shared among tasks.
     """
-
-    def kernel(file):
-        try:
-            image, layout = _open(file.content, verify=True)
-        except tiff.BrokenTiff:
-            return
-        profile = profile_of(image)
-        for block_row, rows in enumerate(tiff.read_rows(file.content, image, layout, edge)):
-            for block in cut_into_blocks(rows if all_layers else rows[..., :1], block_row * edge, 0, edge):
-                yield profile | block
-
-    blocks = map_rows(files.select(*keep, "content"), kernel, keep, f"{PROFILE_COLUMNS}, {BLOCK_COLUMNS}")
-    return with_frame(blocks, edge)
+    return _blocks_among(_blocks_and_statuses(files, keep, all_layers, edge), edge)
 
 
-def cut_into_blocks(window: np.ndarray, top: int, left: int, edge: int) -> Iterator[dict]:
-    """The `BLOCK_COLUMNS` of a window of (row, column, layer) that starts at the corner of a block."""
-    height, width, layers = window.shape
-    for row, col, layer in product(range(0, height, edge), range(0, width, edge), range(layers)):
-        cells = window[row : row + edge, col : col + edge, layer].astype(np.int32).ravel()
-        yield {"layer": layer, "block_row": (top + row) // edge, "block_col": (left + col) // edge, "cells": cells}
+def decode(files: DataFrame, keep: Sequence[str] = (), edge: int = BLOCK_EDGE) -> Decoded:
+    """Scan and inflate each file's first layer once, now. Both results have `path` and the `keep` columns."""
+    rows = materialize(_blocks_and_statuses(files, ("path", *keep), False, edge))
+    statuses = materialize(rows.where("status IS NOT NULL").select("path", *keep, "status", *PROFILE))
+    broken = broadcast_if_small(statuses.where("status = 'broken'").select("path"))
+    return Decoded(statuses, _blocks_among(rows, edge).join(broken, "path", "left_anti"))
 
 
 def profile_of(image: tiff.Image) -> dict:
@@ -90,8 +90,31 @@ def profile_of(image: tiff.Image) -> dict:
     }
 
 
-def _open(content: bytes, verify: bool) -> tuple[tiff.Image, tiff.Layout]:
-    image, layout = tiff.read_header(content)
-    for _ in tiff.inflate_segments(content, image, layout) if verify else ():
-        pass
-    return image, layout
+def _blocks_and_statuses(files: DataFrame, keep: Sequence[str], all_layers: bool, edge: int) -> DataFrame:
+    """For each file its blocks, and then one row with its `status` and no cells."""
+
+    def kernel(file):
+        no_cells = {"cells": np.empty(0, np.int32)}
+        try:
+            image, layout = tiff.read_header(file.content)
+            profile = profile_of(image)
+            for block_row, rows in enumerate(tiff.read_rows(file.content, image, layout, edge)):
+                for block in _cut_into_blocks(rows if all_layers else rows[..., :1], edge):
+                    yield profile | block | {"block_row": block_row}
+            yield profile | no_cells | {"status": "ok"}
+        except tiff.BrokenTiff:
+            yield no_cells | {"status": "broken" if file.content else "empty"}
+
+    return map_rows(files.select(*keep, "content"), kernel, keep, f"{PROFILE_COLUMNS}, {_BLOCK_COLUMNS}, status string")
+
+
+def _blocks_among(rows: DataFrame, edge: int) -> DataFrame:
+    return with_frame(rows.where("status IS NULL").drop("status"), edge)
+
+
+def _cut_into_blocks(rows: np.ndarray, edge: int) -> Iterator[dict]:
+    """The blocks of one row of blocks, given as (row, column, layer)."""
+    _, width, layers = rows.shape
+    for col, layer in product(range(0, width, edge), range(layers)):
+        cells = rows[:, col : col + edge, layer].astype(np.int32).ravel()
+        yield {"layer": layer, "block_col": col // edge, "cells": cells}
