@@ -83,22 +83,23 @@ def rgb_cells(lines: DataFrame, profiles: DataFrame, threshold: float = STRETCH_
     return cells.withColumns({name: stretch(F.col(name), threshold) for name in COLOURS})
 
 
-def rgb_blocks(blocks: DataFrame, threshold: float = STRETCH_THRESHOLD) -> DataFrame:
-    """Each red block with stretched arrays `red`, `green` and `blue` in place of `band` and `cells`.
+def rgb_blocks(blocks: DataFrame, threshold: float = STRETCH_THRESHOLD, reference_band: str = RED) -> DataFrame:
+    """Each block of the reference band with stretched arrays `red`, `green` and `blue` in place of `band` and `cells`.
 
-    The other two bands are matched by row and column, and cut or padded to the red block's size.
+    The other two bands are matched by row and column, and cut or padded to that block's size.
     """
+    base = COLOURS[RGB_BANDS.index(reference_band)]
     whole = F.struct(*(name for name in blocks.columns if name not in (*RASTER, *BLOCK)))
     parts = (F.first(F.when(F.col("band") == band, whole), True).alias(name) for band, name in zip(RGB_BANDS, COLOURS))
     stacked = stretch_blocks(of_bands(blocks, *RGB_BANDS), threshold).groupBy(*SCENE, *BLOCK).agg(*parts)
 
-    def on_red_block(name: str) -> str:
-        place = f"int(i div red.block_width) * {name}.block_width + i % red.block_width"
-        moved = f"IF(i % red.block_width < {name}.block_width, get({name}.cells, {place}), NULL)"
-        same_size = f"{name}.block_width = red.block_width AND {name}.block_height = red.block_height"
-        return f"IF({same_size}, {name}.cells, transform(red.cells, (cell, i) -> {moved})) AS {name}"
+    def on_reference(name: str) -> str:
+        place = f"int(i div {base}.block_width) * {name}.block_width + i % {base}.block_width"
+        moved = f"IF(i % {base}.block_width < {name}.block_width, get({name}.cells, {place}), NULL)"
+        same_size = f"{name}.block_width = {base}.block_width AND {name}.block_height = {base}.block_height"
+        return f"IF({same_size}, {name}.cells, transform({base}.cells, (cell, i) -> {moved})) AS {name}"
 
-    pictures = stacked.where("red IS NOT NULL").selectExpr(*SCENE, *BLOCK, "red.*", *map(on_red_block, COLOURS))
+    pictures = stacked.dropna(subset=base).selectExpr(*SCENE, *BLOCK, f"{base}.*", *map(on_reference, COLOURS))
     return pictures.drop("cells")
 
 

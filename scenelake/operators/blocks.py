@@ -113,9 +113,9 @@ def read_window(blocks: DataFrame, rows: range, cols: range, keys: Sequence[str]
     return unpack(met, keys).where(inside)
 
 
-def band_by_band(blocks: DataFrame) -> DataFrame:
+def band_by_band(blocks: DataFrame, *partitions: str) -> DataFrame:
     """Order blocks within their files, so that a reader of some bands can skip the row groups of the others."""
-    return blocks.sortWithinPartitions("band", *SCENE, *BLOCK)
+    return blocks.sortWithinPartitions(*partitions, "band", *SCENE, *BLOCK)
 
 
 def is_first_block() -> Column:

@@ -33,7 +33,7 @@ def well_formed(files: DataFrame, name: Column | None = None, suffix: str = "jp2
 
 
 def parse_names(
-    files: DataFrame, crs: str = DELIVERY_CRS, crs_from_tile: bool = False, strict: bool = False
+    files: DataFrame, crs: str = DELIVERY_CRS, crs_from_tile: bool = False, strict: bool = False, suffix: str = "jp2"
 ) -> DataFrame:
     """Add `tile`, `timestamp`, `band`, `resolution` and `crs` from `file_name`.
 
@@ -45,7 +45,7 @@ def parse_names(
     if strict:
         refusal = F.raise_error(F.concat(F.lit("impossible time in "), "file_name"))
         timestamp = F.coalesce(timestamp, F.when(parsed, refusal))
-    return with_name_fields(files).select(
+    return with_name_fields(files, suffix=suffix).select(
         *files.columns,
         "tile",
         timestamp.alias("timestamp"),

@@ -2,12 +2,15 @@
 
 import hashlib
 import posixpath
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scenelake.cluster import fresh_folder, qualified, unique_name
+from scenelake.operators.blocks import band_by_band
 from scenelake.sinks import tables
 from scenelake.sinks.tables import BLOCK_STORAGE, Version
 
@@ -64,7 +67,8 @@ class Lake:
             return written
         path = f"{self._versions(table)}/{unique_name(self._run_label())}"
         options = BLOCK_STORAGE if table in BLOCK_TABLES.values() else None
-        return Version(self.table_name(table), path, tables.store(rows, path, options=options))
+        store = _store_by_month if table == BLOCK_TABLES["silver"] else tables.store
+        return Version(self.table_name(table), path, store(rows, path, options=options))
 
     def publish_versions(self, *versions: Version) -> None:
         """Make written versions the current tables, in the order given."""
@@ -94,7 +98,12 @@ class Lake:
 
     def rasters(self, stage: str) -> DataFrame:
         """The blocks that a stage stored."""
-        return self.table(BLOCK_TABLES[stage])
+        return self.table(BLOCK_TABLES[stage]).drop("month")
+
+    def silver_around(self, scenes: DataFrame) -> DataFrame:
+        """The silver blocks of the months that `scenes` fall in. No file of any other month is opened."""
+        months = [month for (month,) in scenes.select(_month()).distinct().collect()]
+        return self.table(BLOCK_TABLES["silver"]).where(F.col("month").isin(months)).drop("month")
 
     def preview(self, table: str, rows: int = 20) -> DataFrame:
         """A few rows of a published table. They are read from the store, so the job that made them is not run again."""
@@ -127,3 +136,15 @@ class Lake:
             return None
         path = f"{self._versions(table)}/{complete[0]}"
         return Version(self.table_name(table), path, self.spark.read.parquet(path))
+
+
+def _month() -> Column:
+    return F.expr("year(acquired_at) * 100 + month(acquired_at)")
+
+
+def _store_by_month(blocks: DataFrame, path: str, options: Mapping) -> DataFrame:
+    stored = tables.store(band_by_band(blocks.withColumn("month", _month()), "month"), path, ["month"], options)
+    if not stored.inputFiles():
+        # Without any partition there would be no file to tell readers the columns.
+        tables.write(stored.drop("month"), f"{path}/month=0")
+    return stored

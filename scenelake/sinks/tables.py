@@ -1,8 +1,9 @@
 """Storing DataFrames as Parquet folders and publishing them in the catalog.
 
 A folder is written once and never changed. To replace a table, its rows go to a new folder, a
-*version*, and the catalog is switched afterwards. A failed job therefore leaves the old table as it
-was and running readers are not disturbed. Old versions are left to the store's retention rules.
+*version*. The catalog holds the table as a view of that folder, and one statement switches it. So a table is
+never absent, a failed job leaves it as it was, and running readers are not disturbed. Old versions are left to
+the store's retention rules.
 """
 
 from collections.abc import Mapping, Sequence
@@ -36,9 +37,15 @@ class Version:
 
     def publish(self) -> None:
         """Replace the catalog's table by this version, rows and columns alike."""
-        spark = self.rows.sparkSession
-        drop_table(spark, self.table)
-        spark.catalog.createTable(self.table, path=self.path, source="parquet", schema=self.rows.schema)
+        publish_folders(self.rows.sparkSession, self.table, [self.path])
+
+
+def publish_folders(spark: SparkSession, table: str, folders: Sequence[str]) -> None:
+    """Make `table` show the rows of these Parquet folders. A table that was made in another way is dropped first."""
+    if _kind(spark, table) == "TABLE":
+        drop_table(spark, table)
+    scans = " UNION ALL ".join(f"SELECT * FROM {quoted('parquet', folder)}" for folder in folders)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {scans}")
 
 
 def write(frame: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping | None = None) -> None:
@@ -70,7 +77,8 @@ def ensure_schema(spark: SparkSession, catalog: str, schema: str, location: str)
 
 def drop_table(spark: SparkSession, table: str) -> None:
     """Take a table out of the catalog if it is there; published files stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if kind := _kind(spark, table):
+        spark.sql(f"DROP {kind} {table}")
 
 
 def read_table(spark: SparkSession, table: str, required: Sequence[str] = ()) -> DataFrame:
@@ -79,3 +87,9 @@ def read_table(spark: SparkSession, table: str, required: Sequence[str] = ()) ->
     if missing := [name for name in required if name not in frame.columns]:
         raise ValueError(f"table {table} lacks the columns {missing}")
     return frame
+
+
+def _kind(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    return "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"

@@ -13,6 +13,7 @@ from scenelake.plans.stage_reports import summarize
 from scenelake.sources.folders import file_list
 from scenelake.streaming.ingest import ingest_folder
 from tests.made_up import frame, lines_of, profile_of
+from tests.plans import scans_of
 
 BANDS = "AOT B01 B02 B03 B04 B05 B06 B07 B09 B11 B12 B8A SCL TCI WVP".split()
 NAMES = [f"T32UAA_20250601T120000_{band}_60m.jp2" for band in BANDS]
@@ -94,3 +95,24 @@ def test_publishing_replaces_rows_and_columns_or_nothing(spark, lake):
 def test_stages_may_not_share_a_location(lake, location):
     with pytest.raises(ValueError, match="must all be different"):
         dataclasses.replace(lake, gold_location=location)
+
+
+def test_settings_reach_the_stages_and_gold_reads_only_the_months_it_needs(spark, lake):
+    scenes = [("T32UAA", datetime(2025, month, 1)) for month in (2, 4, 6)] + [("T32UAB", datetime(2024, 1, 1))]
+    rasters = [(band, *scene) for scene in scenes for band in ("B04", "B03", "B02")]
+    files = file_list(spark, "/landing", [f"{tile}_{at:%Y%m%dT%H%M%S}_{band}_60m.jp2" for band, tile, at in rasters])
+    lines = frame(spark, "raster_lines", [line for own in rasters for line in lines_of([[750] * 4] * 4, *own)])
+    profiles = frame(spark, "raster_profiles", [profile_of(4, 4, *own, x=499880.0, y=120.0) for own in rasters])
+    stages.run_stages(lake, files, lines, profiles, "june", settings=stages.StageSettings(edge=2, threshold=0.1))
+    assert lake.rasters("gold").select("red").collect() == [([51] * 4,)] * 8
+
+    needed = lake.silver_around(lake.rasters("gold"))
+    assert "PartitionFilters: [month" in scans_of(needed)[0]
+    assert sorted(needed.select("tile", "acquired_at").distinct().collect()) == scenes[2:]
+
+
+def test_a_published_table_is_replaced_without_being_dropped(spark, lake, monkeypatch):
+    lake.publish("numbers", spark.range(1))
+    monkeypatch.delattr("scenelake.sinks.tables.drop_table")
+    lake.publish("numbers", spark.sql("SELECT 'other' AS columns"))
+    assert lake.table("numbers").collect() == [("other",)]
