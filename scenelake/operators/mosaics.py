@@ -1,59 +1,93 @@
 """Mosaics: all tiles and zones merged onto one global grid.
 
-Each tile is first reduced to a single layer on its own grid. Only that layer is resampled, by joining
-every target cell under the tile's footprint with the source position that holds its centre.
+Each source block is resampled where it lies into *coats*: its offers for one block of the global grid, as
+arrays. The coats of a target block then meet in one task, which picks the winners. No shuffle carries a row
+per cell.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import spread
-from scenelake.functions.georeference import col_holding, is_held, row_holding
-from scenelake.functions.spectral import CLASS_BAND, COLOURS, RED, RGB_BANDS, RGB_LAYERS, all_valid, clip, stretch
-from scenelake.functions.utm import with_utm
-from scenelake.keys import POSITION, SCENE, SCENE_LINE
-from scenelake.operators.grids import GRID, distinct_grids, latest_placed, placed, with_search_box
-from scenelake.operators.lines import of_scenes, scene_lines, with_lines, within_profiles
-from scenelake.operators.time_series import latest_clear
+from scenelake.cluster import materialize, spread
+from scenelake.functions import utm
+from scenelake.functions.spectral import CLASS_BAND, CLEAR_CLASSES, RED, RGB_BANDS, RGB_LAYERS, stretch
+from scenelake.keys import BLOCK, SCENE
+from scenelake.limits import SCENES_PER_SLICE
+from scenelake.operators.blocks import BLOCK_EDGE, pack_bands
+from scenelake.operators.grids import GRID, RIM_ACROSS, RIM_DOWN, latest_placed, placed
+from scenelake.operators.joins import broadcast_if_small, look_up
+from scenelake.operators.kernels import map_groups, map_rows
+from scenelake.operators.lines import of_scenes
+from scenelake.operators.warp_geometry import by_block
 
 MAP_TILE = ("zoom", "map_x", "map_y")
 MAP_TILE_PIXELS = 256
 ZOOMS = (9, 10, 11)
 
+_NEVER = np.iinfo(np.int64).min
+_COAT = f"places array<int>, times array<bigint>, {', '.join(f'{name} array<int>' for name in RGB_LAYERS)}"
+
 
 @dataclass(frozen=True)
 class GlobalGrid:
-    """Square cells, `columns` of them around the globe, with rows from the north.
+    """Square cells, `columns` of them around the globe, with rows from the north, in blocks of `edge`.
 
     Rows are evenly spaced in latitude, or in the spherical Mercator projection of web maps.
     """
 
-    columns: Column
+    columns: int
+    edge: int
     mercator: bool = False
 
     @property
-    def rows(self) -> Column:
+    def rows(self) -> int:
         """The number of rows."""
-        return self.columns if self.mercator else self.columns / 2
-
-    def col_at(self, lon: Column) -> Column:
-        """The column of a longitude; beyond the 180th meridian the count simply goes on."""
-        return F.floor((lon + 180) / 360 * self.columns).cast("int")
-
-    def row_at(self, lat: Column) -> Column:
-        """The row nearest to a latitude."""
-        turns = F.asinh(F.tan(F.radians(clip(lat, -89.0, 89.0)))) / math.tau if self.mercator else lat / 360
-        return clip(F.floor(self.rows / 2 - turns * self.columns), 0, self.rows - 1).cast("int")
-
-    def centre(self, row: Column, col: Column) -> tuple[Column, Column]:
-        """Longitude and latitude of a cell's middle."""
-        turns = (self.rows / 2 - row - 0.5) / self.columns
-        lat = F.degrees(F.atan(F.sinh(turns * math.tau))) if self.mercator else turns * 360
-        return (col + 0.5) / self.columns * 360 - 180, lat
+        return self.columns if self.mercator else self.columns // 2
+
+    def cells_on(self, grid, block_row: int, block_col: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """The cells whose centres lie on one block of a source grid, by target block.
+
+        Each item is that block's row and column, the cells' places in it, and their places in the source block.
+        """
+        rows = range(max(0, block_row * BLOCK_EDGE), min(grid.height, (block_row + 1) * BLOCK_EDGE))
+        cols = range(block_col * BLOCK_EDGE, min(grid.width, (block_col + 1) * BLOCK_EDGE))
+        if not (rows and cols):
+            return
+        row_span, *col_spans = self._window(grid, rows, cols)
+        for target_row, target_rows in by_block(row_span, self.edge):
+            for target_col, target_cols in chain.from_iterable(by_block(span, self.edge) for span in col_spans):
+                x, y = utm.arrays_to_utm(*self._centres(target_rows[:, None], target_cols), grid.epsg)
+                down, across = (y - grid.y0) / grid.dy - rows.start, (x - grid.x0) / grid.dx - cols.start
+                held = (down >= 0) & (down < len(rows)) & (across >= 0) & (across < len(cols))
+                places = np.add.outer(target_rows % self.edge * self.edge, target_cols % self.edge)[held]
+                yield target_row, target_col, places, down[held].astype(int) * BLOCK_EDGE + across[held].astype(int)
+
+    def _window(self, grid, rows: range, cols: range) -> tuple[range, range, range]:
+        """The rows that cover part of a source grid, and the columns before and after the 180th meridian."""
+        x = grid.x0 + grid.dx * (cols.start + len(cols) * np.array(RIM_ACROSS))
+        y = grid.y0 + grid.dy * (rows.start + len(rows) * np.array(RIM_DOWN))
+        # Edges bulge a little between the measured points.
+        lon, lat = (
+            np.array([own.min(), own.max()]) + np.array([-1, 1]) * (np.ptp(own) / 50 + 1e-6)
+            for own in utm.arrays_to_degrees(x, y, grid.epsg)
+        )
+        turns = np.asinh(np.tan(np.radians(lat.clip(-89, 89)))) / math.tau if self.mercator else lat / 360
+        south, north = np.floor(self.rows / 2 - turns * self.columns).clip(0, self.rows - 1).astype(int)
+        west, east = np.floor((lon + 180) / 360 * self.columns).astype(int)
+        start = west % self.columns
+        stop = start + min(east - west + 1, self.columns)
+        return range(north, south + 1), range(start, min(stop, self.columns)), range(stop - self.columns)
+
+    def _centres(self, rows: np.ndarray, cols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        turns = (self.rows / 2 - rows - 0.5) / self.columns
+        lat = np.degrees(np.atan(np.sinh(turns * math.tau))) if self.mercator else turns * 360
+        return (cols + 0.5) / self.columns * 360 - 180, lat
 
 
 def newest_first() -> list[Column]:
@@ -62,50 +96,86 @@ def newest_first() -> list[Column]:
 
 
 def latest_clear_mosaic(lines: DataFrame, profiles: DataFrame, cell_size: float = 0.0005) -> DataFrame:
-    """For each cell of a global grid in degrees, the latest clear true-colour observation of any tile."""
-    rasters, stacked = placed(profiles, RED), scene_lines(lines, (CLASS_BAND, *RGB_BANDS))
-    on_grids = within_profiles(rasters.select(*SCENE, "grid_id", "height"), stacked, SCENE_LINE)
-    lookups = _lookups(with_search_box(distinct_grids(rasters)), GlobalGrid(F.lit(round(360 / cell_size))))
-    offers = lookups.join(latest_clear(on_grids, ["grid_id"], rasters).hint("merge"), [*POSITION, *GRID])
-    return _winners(offers, "grid_col", "grid_row").select("grid_row", "grid_col", *SCENE, *RGB_LAYERS)
-
-
-def web_map_offers(lines: DataFrame, profiles: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
-    """The web map pixels that each tile's latest scene can colour: their `MAP_TILE`, `place` in it and colours."""
-    latest = latest_placed(profiles, RED).select(*SCENE, "grid")
-    sources = with_search_box(latest).withColumn("zoom", F.explode(F.lit(list(zooms))))
-    lookups = _lookups(sources, GlobalGrid(F.expr(f"shiftleft({MAP_TILE_PIXELS}L, zoom)"), mercator=True))
-    rows = with_lines(lookups, scene_lines(of_scenes(lines, latest), RGB_BANDS), SCENE_LINE, "inner")
-    offers = rows.withColumns({name: F.get(name, "col_no") for name in RGB_LAYERS}).where(all_valid(*RGB_BANDS))
-    return offers.select(
-        "zoom",
-        F.expr(f"int(grid_col div {MAP_TILE_PIXELS}) AS map_x"),
-        F.expr(f"int(grid_row div {MAP_TILE_PIXELS}) AS map_y"),
-        F.expr(f"grid_row % {MAP_TILE_PIXELS} * {MAP_TILE_PIXELS} + grid_col % {MAP_TILE_PIXELS} AS place"),
-        *(stretch(F.col(name), as_int=True).alias(colour) for name, colour in zip(RGB_LAYERS, COLOURS)),
-        *SCENE,
-    )
+    """For each cell of a global grid in degrees, the latest clear true-colour observation of any tile.
 
-
-def web_map_pixels(lines: DataFrame, profiles: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
-    """The web map as a table with one row per coloured pixel."""
-    return _winners(web_map_offers(lines, profiles, zooms), *MAP_TILE, "place").drop(*SCENE)
+    The dates of a source block are reduced to one layer before it is resampled; a busy grid gives one per slice.
+    """
+    target = GlobalGrid(round(360 / cell_size), BLOCK_EDGE)
+
+    def offer(dates):
+        times, colours = np.full(BLOCK_EDGE**2, _NEVER), np.zeros((len(RGB_LAYERS), BLOCK_EDGE**2), np.int32)
+        for block in dates:
+            own = _layers(block, RGB_LAYERS)
+            is_clear = np.isin(_layers(block, ["scl"])[0], CLEAR_CLASSES)
+            newer = np.flatnonzero(is_clear & (own.min(axis=0) > 0) & (times < block.acquired_at))
+            times[newer], colours[:, newer] = block.acquired_at, own[:, newer]
+        for row, col, places, sources in target.cells_on(block.grid, block.block_row, block.block_col):
+            if (seen := times[sources] > _NEVER).any():
+                yield {"target_row": row, "target_col": col} | _coat(places[seen], sources[seen], times, colours)
+
+    rasters = placed(profiles, RED).select(*SCENE, "grid", "grid_id")
+    slices = rasters.groupBy(*GRID).agg(F.ceil(F.count("*") / SCENES_PER_SLICE.of(rasters)).alias("slices"))
+    sliced = look_up(rasters, slices, GRID, SCENE).withColumn("slice", F.pmod(F.xxhash64(*SCENE), F.col("slices")))
+    blocks = pack_bands(lines, (CLASS_BAND, *RGB_BANDS)).join(broadcast_if_small(materialize(sliced)), list(SCENE))
+    coats = map_groups(blocks, offer, (*GRID, *BLOCK, "slice"), f"target_row int, target_col int, {_COAT}")
+    winners = map_groups(coats, _pick_winners, ("target_row", "target_col"), f"tile string, {_COAT}", ["tile"])
+    cells = winners.select("target_row", "target_col", "tile", F.inline(F.arrays_zip("places", "times", *RGB_LAYERS)))
+    return cells.selectExpr(
+        f"target_row * {BLOCK_EDGE} + int(places div {BLOCK_EDGE}) AS grid_row",
+        f"target_col * {BLOCK_EDGE} + places % {BLOCK_EDGE} AS grid_col",
+        "tile",
+        "TIMESTAMP_NTZ '1970-01-01' + times * INTERVAL '0.000001' SECOND AS acquired_at",
+        *RGB_LAYERS,
+    )
 
 
-def _lookups(sources: DataFrame, target: GlobalGrid) -> DataFrame:
-    """For each target cell (`grid_row`, `grid_col`) whose centre lies on a source grid, the position holding it."""
-    box = F.col("box")
-    rows = sources.withColumn("grid_row", F.explode(F.sequence(target.row_at(box.north), target.row_at(box.south))))
-    west = target.col_at(box.west)
-    east = F.least(target.col_at(box.east), west + target.columns - 1)
-    cells = spread(rows, "tile", "grid_row").withColumn("grid_col", F.explode(F.sequence(west, east)))
-    cells = cells.withColumn("grid_col", F.pmod("grid_col", target.columns).cast("int"))
-    projected = with_utm(cells, *target.centre(F.col("grid_row"), F.col("grid_col")), F.col("grid.epsg"))
-    held = projected.withColumns({"row_no": row_holding(F.col("y")), "col_no": col_holding(F.col("x"))})
-    return held.where(is_held()).drop("grid", "box", "x", "y")
+def web_map_coats(lines: DataFrame, profiles: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+    """What each block of each tile's latest scene can colour in a `MAP_TILE`, as an array of `pixels`.
 
+    A pixel is one number: a byte each for red, green and blue, and its place in the map tile above them.
+    """
 
-def _winners(offers: DataFrame, *cell: str) -> DataFrame:
-    """The winning offer for each target cell. Spark drops losers before the shuffle as well as after it."""
-    rank = F.row_number().over(Window.partitionBy(*cell).orderBy(*newest_first()))
-    return offers.withColumn("rank", rank).where("rank = 1").drop("rank")
+    def offer(block):
+        colours = _layers(block, RGB_LAYERS)
+        shown, packed = colours.min(axis=0) > 0, colours[0] | colours[1] << 8 | colours[2] << 16
+        for zoom in zooms:
+            target = GlobalGrid(MAP_TILE_PIXELS << zoom, MAP_TILE_PIXELS, mercator=True)
+            for row, col, places, sources in target.cells_on(block.grid, block.block_row, block.block_col):
+                if (pixels := (places << 24 | packed[sources])[shown[sources]]).size:
+                    yield {"zoom": zoom, "map_x": col, "map_y": row, "pixels": pixels}
+
+    def brightness(cell: Column) -> Column:
+        return F.when(cell > 0, stretch(cell, as_int=True))
+
+    latest = materialize(latest_placed(profiles, RED).select(*SCENE, "grid"))
+    blocks = pack_bands(of_scenes(lines, latest), RGB_BANDS).join(broadcast_if_small(latest), list(SCENE))
+    stretched = spread(blocks, *SCENE, *BLOCK).withColumns({name: F.transform(name, brightness) for name in RGB_LAYERS})
+    return map_rows(stretched, offer, SCENE, "zoom int, map_x int, map_y int, pixels array<bigint>")
+
+
+def _layers(block, names: Sequence[str]) -> np.ndarray:
+    """A block's arrays as (layer, place), padded to the full size of a block, with 0 for missing cells."""
+    layers = np.zeros((len(names), BLOCK_EDGE, BLOCK_EDGE), np.int32)
+    for layer, name in zip(layers, names):
+        cells = np.maximum(getattr(block, name), 0)
+        layer[: block.block_height, : block.block_width] = cells.reshape(block.block_height, block.block_width)
+    return layers.reshape(len(names), -1)
+
+
+def _coat(places: np.ndarray, sources: np.ndarray, times: np.ndarray, colours: np.ndarray) -> dict:
+    return {"places": places, "times": times[sources]} | dict(zip(RGB_LAYERS, colours[:, sources]))
+
+
+def _pick_winners(coats):
+    """The part of one target block that each tile wins. Tiles come in order, so a tie stays with the smaller."""
+    times, colours = np.full(BLOCK_EDGE**2, _NEVER), np.zeros((len(RGB_LAYERS), BLOCK_EDGE**2), np.int32)
+    owners, tiles = np.full(BLOCK_EDGE**2, -1), []
+    for coat in coats:
+        newer = coat.times > times[coat.places]
+        won = coat.places[newer]
+        times[won], owners[won] = coat.times[newer], len(tiles)
+        colours[:, won] = [getattr(coat, name)[newer] for name in RGB_LAYERS]
+        tiles.append(coat.tile)
+    for owner in np.unique(owners[owners >= 0]):
+        places = np.flatnonzero(owners == owner)
+        yield {"tile": tiles[owner]} | _coat(places, places, times, colours)

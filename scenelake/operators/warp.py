@@ -1,4 +1,4 @@
-"""Reprojection from UTM to longitude and latitude.
+"""Reprojection from UTM to longitude and latitude, to web Mercator or to another zone.
 
 Each source block is warped where it lies, into runs of output cells, so there is no join and no key
 that a busy tile or a large raster could overload. The runs are then either unfolded into cells,
@@ -8,11 +8,12 @@ without a shuffle, or regrouped into output blocks, with one.
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.arrays import laid_out
 from scenelake.functions.georeference import GEOGRAPHIC_CRS, is_placed
+from scenelake.functions.projections import epsg_of
 from scenelake.keys import BLOCK, RASTER
 from scenelake.operators.blocks import BLOCK_EDGE, FRAME, pack_lines, position_at, with_frame
 from scenelake.operators.grids import placed
@@ -21,26 +22,31 @@ from scenelake.operators.warp_geometry import OutputGrid, Share, output_grid, sh
 
 APPROXIMATE_TOLERANCE = 0.125
 
-_RUNS = """west double, north double, cell_size double, width int, height int, block_row int, block_col int,
+_RUNS = """epsg int, west double, north double, cell_size double, width int, height int, block_row int, block_col int,
     starts array<int>, lengths array<int>, ends array<int>"""
 
 
 def warp_blocks(
-    blocks: DataFrame, keys: Sequence[str] = RASTER, edge: int = BLOCK_EDGE, fill: int | None = None
+    blocks: DataFrame,
+    keys: Sequence[str] = RASTER,
+    edge: int = BLOCK_EDGE,
+    fill: int | None = None,
+    crs: str | Column = GEOGRAPHIC_CRS,
 ) -> DataFrame:
     """Reproject the placed rasters among `blocks` by nearest neighbour, giving blocks with their new profile.
 
     `keys` identify a raster and may include further columns to keep. Output cells outside the
-    source are `fill`, by default missing.
+    source are `fill`, by default missing. `crs` is the target, for all rasters or as a column for each;
+    one that `projections` does not support is refused.
     """
-    runs = _warp(blocks, keys, edge, {"cells": "int"}, lambda block, share: (_nearest(block, share, fill),))
+    runs = _warp(blocks, keys, edge, {"cells": "int"}, lambda block, share: (_nearest(block, share, fill),), crs=crs)
     gathered = runs.groupBy(*keys, *BLOCK).agg(
         F.sort_array(F.collect_list(F.struct("start", "cells"))).alias("runs"),
         *(F.first(name).alias(name) for name in OutputGrid._fields),
     )
     return with_frame(gathered, edge).select(
         *keys,
-        F.lit(GEOGRAPHIC_CRS).alias("crs"),
+        F.expr("'EPSG:' || epsg AS crs"),
         F.expr("struct(cell_size AS a, 0D AS b, west AS c, 0D AS d, -cell_size AS e, north AS f) AS geotransform"),
         "width",
         "height",
@@ -101,7 +107,13 @@ def _bilinear(block, share: Share) -> tuple[np.ndarray]:
 
 
 def _warp(
-    blocks: DataFrame, keys: Sequence[str], edge: int, outputs: dict[str, str], sample: Callable, tolerance: float = 0.0
+    blocks: DataFrame,
+    keys: Sequence[str],
+    edge: int,
+    outputs: dict[str, str],
+    sample: Callable,
+    tolerance: float = 0.0,
+    crs: str | Column = GEOGRAPHIC_CRS,
 ) -> DataFrame:
     """One row per run of output cells: its grid, block and `start`, and an array for each of `outputs`.
 
@@ -110,7 +122,7 @@ def _warp(
     grid_for, shares_for = remembering(output_grid), remembering(shares)
 
     def kernel(block):
-        target = grid_for(block.grid)
+        target = grid_for(block.grid, block.to_crs)
         rows = range(block.row_offset, block.row_offset + block.block_height)
         cols = range(block.col_offset, block.col_offset + block.block_width)
         for share in shares_for(block.grid, target, rows, cols, edge, tolerance):
@@ -118,7 +130,9 @@ def _warp(
             yield target._asdict() | share._asdict() | values | {"ends": share.lengths.cumsum()}
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in outputs.items())
-    warped = map_rows(placed(blocks).select(*keys, "grid", *FRAME, "cells"), kernel, keys, f"{_RUNS}, {arrays}")
+    to_crs = F.lit(f"EPSG:{epsg_of(crs)}") if isinstance(crs, str) else crs
+    sources = placed(blocks).select(*keys, "grid", to_crs.alias("to_crs"), *FRAME, "cells")
+    warped = map_rows(sources, kernel, keys, f"{_RUNS}, {arrays}")
     runs = warped.select("*", F.inline(F.arrays_zip("starts", "lengths", "ends")).alias("start", "length", "end"))
     cuts = (f"slice({name}, end - length + 1, length) AS {name}" for name in outputs)
     return runs.selectExpr(*keys, *OutputGrid._fields, *BLOCK, "start", *cuts)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from scenelake.functions import utm
+from scenelake.functions import projections, utm
 from scenelake.operators.grids import RIM_ACROSS, RIM_DOWN
 
 # Within 45 degrees of a zone's meridian, neither coordinate's second derivative by longitude exceeds this.
@@ -18,8 +18,9 @@ _CURVATURE = 1.5 * utm.RADIUS
 
 
 class OutputGrid(NamedTuple):
-    """A grid of square cells in degrees."""
+    """A grid of square cells in the coordinate system `epsg`."""
 
+    epsg: int
     west: float
     north: float
     cell_size: float
@@ -43,15 +44,14 @@ class Share(NamedTuple):
     places: np.ndarray
 
 
-def output_grid(grid) -> OutputGrid:
-    """`grids.output_grids` for a single grid, so that stored blocks are warped without a join."""
-    x = grid.x0 + grid.dx * grid.width * np.array(RIM_ACROSS)
-    y = grid.y0 + grid.dy * grid.height * np.array(RIM_DOWN)
-    lon, lat = utm.arrays_to_degrees(x, y, grid.epsg)
-    extents = np.ptp(lon), np.ptp(lat)
+def output_grid(grid, crs: str) -> OutputGrid:
+    """The rule of `grids.output_grids` for a single grid and any system, so that blocks are warped without a join."""
+    epsg = projections.epsg_of(crs)
+    x, y = _rim_in(epsg, grid, 0, 0, grid.height, grid.width)
+    extents = np.ptp(x), np.ptp(y)
     cell_size = math.hypot(*extents) / math.hypot(grid.width, grid.height)
     width, height = (max(1, math.floor(extent / cell_size + 0.5)) for extent in extents)
-    return OutputGrid(float(lon.min()), float(lat.max()), cell_size, width, height)
+    return OutputGrid(epsg, float(x.min()), float(y.max()), cell_size, width, height)
 
 
 def shares(grid, target: OutputGrid, rows: range, cols: range, edge: int, tolerance: float) -> list[Share]:
@@ -59,8 +59,8 @@ def shares(grid, target: OutputGrid, rows: range, cols: range, edge: int, tolera
     window_rows, window_cols = _window(grid, target, rows, cols)
     stride = _stride(grid, target, tolerance)
     found = []
-    for block_row, target_rows in _by_block(window_rows, edge):
-        for block_col, target_cols in _by_block(window_cols, edge):
+    for block_row, target_rows in by_block(window_rows, edge):
+        for block_col, target_cols in by_block(window_cols, edge):
             down, across = _locate(grid, target, target_rows, target_cols, stride)
             owned = _owns(rows, down, grid.height) & _owns(cols, across, grid.width)
             if owned.any():
@@ -72,6 +72,19 @@ def shares(grid, target: OutputGrid, rows: range, cols: range, edge: int, tolera
     return found
 
 
+def by_block(span: range, edge: int):
+    """Each block that a span of rows or columns meets, with the span's indexes in it."""
+    for block in range(span.start // edge, -(-span.stop // edge)) if span else ():
+        yield block, np.arange(max(span.start, block * edge), min(span.stop, (block + 1) * edge))
+
+
+def _rim_in(epsg: int, grid, top: float, left: float, height: float, width: float) -> tuple[np.ndarray, np.ndarray]:
+    """Points around a rectangle of source cells, in the system `epsg`."""
+    x = grid.x0 + grid.dx * left + grid.dx * width * np.array(RIM_ACROSS)
+    y = grid.y0 + grid.dy * top + grid.dy * height * np.array(RIM_DOWN)
+    return projections.from_degrees(*utm.arrays_to_degrees(x, y, grid.epsg), epsg)
+
+
 def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rising indexes as the starts and lengths of their unbroken runs."""
     firsts = np.flatnonzero(np.diff(places, prepend=-2) != 1)
@@ -95,17 +108,14 @@ def _owns(span: range, steps: np.ndarray, size: int) -> np.ndarray:
     return (steps >= low) & (steps < high)
 
 
-def _by_block(span: range, edge: int):
-    for block in range(span.start // edge, -(-span.stop // edge)) if span else ():
-        yield block, np.arange(max(span.start, block * edge), min(span.stop, (block + 1) * edge))
-
-
 def _window(grid, target: OutputGrid, rows: range, cols: range) -> tuple[range, range]:
     """Output rows and columns that are sure to include all cells of a source block."""
     whole = range(target.height), range(target.width)
     east, south = target.west + target.width * target.cell_size, target.north - target.height * target.cell_size
     if (len(rows), len(cols)) == (grid.height, grid.width):
         return whole
+    if target.epsg != projections.DEGREES:
+        return _measured_window(grid, target, rows, cols)
     if _farthest_offset(grid, target) > 45 or max(target.north, -south) > 89:
         return whole
 
@@ -113,7 +123,7 @@ def _window(grid, target: OutputGrid, rows: range, cols: range) -> tuple[range,
     # so a rectangle's image is bounded by its corners and its crossings of those two lines.
     lon = _turning_points(target.west, east, utm.central_meridian(grid.epsg))
     lat = _turning_points(south, target.north, 0)
-    down, across = _in_source_cells(grid, lon, lat)
+    down, across = _in_source_cells(grid, target, lon, lat[:, None])
     top, bottom = _reach(rows, grid.height, min(0, down.min()), max(grid.height, down.max()))
     left, right = _reach(cols, grid.width, min(0, across.min()), max(grid.width, across.max()))
     slack = 1.0  # metres, well above the mismatch between the two series
@@ -127,6 +137,24 @@ def _window(grid, target: OutputGrid, rows: range, cols: range) -> tuple[range,
     )
 
 
+def _measured_window(grid, target: OutputGrid, rows: range, cols: range) -> tuple[range, range]:
+    """`_window` for a projected target, from points on the edges and a margin for what these bulge between them."""
+
+    def widened(steps: np.ndarray) -> np.ndarray:
+        margin = np.ptp(steps) / 50 + 1
+        return np.array([steps.min() - margin, steps.max() + margin])
+
+    x = target.west + target.cell_size * target.width * np.array(RIM_ACROSS)
+    y = target.north - target.cell_size * target.height * np.array(RIM_DOWN)
+    down, across = map(widened, _in_source_cells(grid, target, x, y))
+    (top, bottom), (left, right) = _reach(rows, grid.height, *down), _reach(cols, grid.width, *across)
+    x, y = _rim_in(target.epsg, grid, top, left, bottom - top, right - left)
+    return (
+        _covering(widened((target.north - y) / target.cell_size), target.height),
+        _covering(widened((x - target.west) / target.cell_size), target.width),
+    )
+
+
 def _turning_points(low: float, high: float, axis: float) -> np.ndarray:
     return np.array([low, min(max(axis, low), high), high])
 
@@ -143,7 +171,7 @@ def _farthest_offset(grid, target: OutputGrid) -> float:
 
 def _stride(grid, target: OutputGrid, tolerance: float) -> int:
     """How many output columns a straight line can bridge within `tolerance`; its error is curvature·span²/8."""
-    if _farthest_offset(grid, target) > 40:
+    if target.epsg != projections.DEGREES or _farthest_offset(grid, target) > 40:
         return 1
     span = math.degrees(math.sqrt(8 * tolerance * min(grid.dx, -grid.dy) / _CURVATURE))
     return max(1, int(min(span, 5) / target.cell_size))
@@ -151,15 +179,15 @@ def _stride(grid, target: OutputGrid, tolerance: float) -> int:
 
 def _locate(grid, target: OutputGrid, rows: np.ndarray, cols: np.ndarray, stride: int):
     """Output centres in source cells, projected at every `stride`-th column and interpolated between."""
-    lat = target.north - (rows + 0.5) * target.cell_size
+    y = target.north - (rows[:, None] + 0.5) * target.cell_size
     if stride == 1:
-        return _in_source_cells(grid, target.west + (cols + 0.5) * target.cell_size, lat)
+        return _in_source_cells(grid, target, target.west + (cols + 0.5) * target.cell_size, y)
     knots = np.arange(cols[0] // stride, cols[-1] // stride + 2) * stride
     before, weight = cols // stride - cols[0] // stride, cols % stride / stride
-    exact = _in_source_cells(grid, target.west + (knots + 0.5) * target.cell_size, lat)
+    exact = _in_source_cells(grid, target, target.west + (knots + 0.5) * target.cell_size, y)
     return tuple(steps[:, before] + weight * np.diff(steps)[:, before] for steps in exact)
 
 
-def _in_source_cells(grid, lon: np.ndarray, lat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    x, y = utm.arrays_to_utm(lon, lat[:, None], grid.epsg)
+def _in_source_cells(grid, target: OutputGrid, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    x, y = utm.arrays_to_utm(*projections.to_degrees(x, y, target.epsg), grid.epsg)
     return (y - grid.y0) / grid.dy, (x - grid.x0) / grid.dx

@@ -1,15 +1,19 @@
 """Jobs that need to know where cells lie: reprojection, points, parcels and mosaics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scenelake.cluster import fresh_folder
+from scenelake.functions.georeference import is_placed
 from scenelake.functions.spectral import RED
+from scenelake.keys import RASTER
 from scenelake.models.seams import balance_seams
 from scenelake.operators import grids, mosaics, overlaps, parcels, points, warp
-from scenelake.operators.blocks import checksums, pack_lines
+from scenelake.operators.blocks import checksums, pack_lines, position_at
 from scenelake.operators.lines import of_kind
+from scenelake.plans.clips import write_parcel_clips
 from scenelake.sinks.map_tiles import store_map_tiles
-from scenelake.sinks.tables import store
+from scenelake.sinks.tables import BLOCK_STORAGE, store
 from scenelake.sources.archive import Archive
 
 
@@ -30,6 +34,25 @@ def warp_nearest_blocks(spark: SparkSession, archive_dir: str) -> DataFrame:
     return checksums(warp.warp_blocks(pack_lines(archive.lines, archive.profiles)))
 
 
+def warp_to_target(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Store every placed raster in web Mercator and in the next UTM zone; a row with grid and checksums for each."""
+    archive, keys = Archive(spark, archive_dir), (*RASTER, "target_crs")
+    next_zone = "'EPSG:' || (int(substring(crs, 6)) + IF(endswith(crs, '60'), -1, 1))"
+    blocks = pack_lines(archive.lines, archive.profiles.where(is_placed()))
+    blocks = blocks.selectExpr("*", f"explode(array('EPSG:3857', {next_zone})) AS target_crs")
+    warped = warp.warp_blocks(blocks, keys, crs=F.col("target_crs"))
+    stored = store(warped, fresh_folder(spark, "warped"), options=BLOCK_STORAGE)
+
+    cells = stored.select("*", F.posexplode("cells").alias("place", "value")).select("*", *position_at("place"))
+    corner = map(F.expr, ("geotransform.c AS origin_x", "geotransform.f AS origin_y", "geotransform.a AS cell_size"))
+    return cells.groupBy(*keys, *corner, "width", "height").agg(
+        F.expr("count(value) AS cell_count"),
+        F.expr("coalesce(sum(value), 0) AS cell_sum"),
+        F.expr("coalesce(sum(bigint(value) * row_no), 0) AS row_weighted_sum"),
+        F.expr("coalesce(sum(bigint(value) * col_no), 0) AS col_weighted_sum"),
+    )
+
+
 def warp_approximate(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Reproject with less trigonometry, allowing a position error of an eighth of a cell."""
     archive = Archive(spark, archive_dir)
@@ -83,6 +106,12 @@ def parcel_zonal_series(spark: SparkSession, archive_dir: str) -> DataFrame:
     return parcels.zonal_vegetation(archive.parcels, archive.lines, archive.profiles)
 
 
+def parcel_image_clips(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Cut each parcel out of its clearest scene and store it as a GeoTIFF; one row per file, as read back."""
+    archive = Archive(spark, archive_dir)
+    return write_parcel_clips(archive.parcels, archive.lines, archive.profiles, fresh_folder(spark, "parcel_clips"))
+
+
 def mosaic_latest_clear(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Store one cloud-free true-colour mosaic of all tiles and dates on a global grid of 0.0005 degrees."""
     archive = Archive(spark, archive_dir)
@@ -92,8 +121,8 @@ def mosaic_latest_clear(spark: SparkSession, archive_dir: str) -> DataFrame:
 def web_map_tiles(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Store the newest imagery as PNG map tiles at zoom 9 to 11; one row of totals per stored tile."""
     archive = Archive(spark, archive_dir)
-    offers = mosaics.web_map_offers(archive.lines, archive.profiles)
-    return store_map_tiles(offers, fresh_folder(spark, "map_tiles")).drop("png")
+    coats = mosaics.web_map_coats(archive.lines, archive.profiles)
+    return store_map_tiles(coats, fresh_folder(spark, "map_tiles")).drop("png")
 
 
 def mosaic_groups(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from scenelake.queries.shared_sql import (
     INSIDE,
+    RIM,
     brightness,
     centres,
     checksums,
     every_position,
     holding,
     statement,
+    to_degrees,
     to_utm,
 )
 
@@ -46,6 +48,41 @@ WARP_NEAREST = statement("SELECT tile, acquired_at, band, row_no, col_no, value
 
 WARP_NEAREST_BLOCKS = statement(checksums("FROM warped"))
 
+_OTHER_ZONE = "SELECT * REPLACE (if(zone = 60, 59, zone + 1) AS zone), zone AS own_zone FROM"
+
+WARP_TO_TARGET = statement(f"""
+    WITH rims AS ({to_degrees(RIM)}),
+    projected AS (
+        SELECT tile, acquired_at, band, 'EPSG:3857' AS target_crs, 6378137 * radians(lon) AS x,
+               6378137 * atanh(sin(radians(lat))) AS y FROM rims
+        UNION ALL SELECT tile, acquired_at, band, crs[:8] || lpad(zone::TEXT, 2, '0'), x, y
+        FROM ({to_utm(f"{_OTHER_ZONE} rims")})),
+    grids AS (
+        SELECT *, sqrt(across^2 + down^2) / sqrt(width^2 + height^2) AS cell_size,
+               greatest(1, floor(across / cell_size + 0.5e0))::INT AS out_width,
+               greatest(1, floor(down / cell_size + 0.5e0))::INT AS out_height
+        FROM placed JOIN (SELECT tile, acquired_at, band, target_crs, min(x) AS origin_x, max(y) AS origin_y,
+                                 max(x) - min(x) AS across, max(y) - min(y) AS down
+                          FROM projected GROUP BY ALL) USING (tile, acquired_at, band)),
+    centres AS (
+        SELECT *, origin_x + (out_col + 0.5e0) * cell_size AS x, origin_y - (out_row + 0.5e0) * cell_size AS y
+        FROM (SELECT *, unnest(range(out_width)) AS out_col
+              FROM (SELECT *, unnest(range(out_height)) AS out_row FROM grids))),
+    in_degrees AS (
+        SELECT * EXCLUDE (x, y), degrees(x / 6378137) AS lon, degrees(asin(tanh(y / 6378137))) AS lat
+        FROM centres WHERE target_crs = 'EPSG:3857'
+        UNION ALL BY NAME SELECT * EXCLUDE (own_zone) REPLACE (own_zone AS zone)
+        FROM ({to_degrees(f"{_OTHER_ZONE} centres WHERE target_crs != 'EPSG:3857'")})),
+    taken AS (
+        SELECT * REPLACE (if(inside, value, NULL) AS value)
+        FROM (SELECT *, {INSIDE} AS inside FROM ({holding("FROM in_degrees")}))
+        LEFT JOIN cells USING (tile, acquired_at, band, row_no, col_no))
+    SELECT tile, acquired_at, band, target_crs, origin_x, origin_y, cell_size, out_width AS width,
+           out_height AS height, count(value) AS cell_count, coalesce(sum(value), 0)::BIGINT AS cell_sum,
+           coalesce(sum(value * out_row), 0)::BIGINT AS row_weighted_sum,
+           coalesce(sum(value * out_col), 0)::BIGINT AS col_weighted_sum
+    FROM taken GROUP BY ALL""")
+
 # Where each output centre truly lies, in source cells: what the approximate warp must come close to.
 EXACT_SOURCE_POSITIONS = statement("""
     SELECT tile, acquired_at, band, out_row AS row_no, out_col AS col_no, (y - f) / e AS down, (x - c) / a AS across
@@ -106,6 +143,19 @@ PARCEL_ZONAL_SERIES = statement(f"""
     FROM ({_covered("FROM red_footprints")}) LEFT JOIN vegetation USING (tile, acquired_at, row_no, col_no)
     GROUP BY ALL""")
 
+PARCEL_IMAGE_CLIPS = statement(f"""
+    WITH clips AS (
+        SELECT parcel_id, tile, acquired_at,
+               count(*) FILTER (scl IN (4, 5, 6) AND b04 > 0 AND b03 > 0 AND b02 > 0) AS usable_count,
+               count(*) AS covered_count, crs, min(c + a * col_no) AS origin_x, max(f + e * row_no) AS origin_y,
+               max(col_no) - min(col_no) + 1 AS width, max(row_no) - min(row_no) + 1 AS height,
+               coalesce(sum(b04), 0)::BIGINT AS b04_sum, coalesce(sum(b03), 0)::BIGINT AS b03_sum,
+               coalesce(sum(b02), 0)::BIGINT AS b02_sum
+        FROM ({_covered("FROM red_footprints")}) JOIN red_footprints USING (tile, acquired_at)
+        LEFT JOIN stack USING (tile, acquired_at, row_no, col_no) GROUP BY ALL)
+    FROM clips WHERE usable_count > 0
+    QUALIFY row_number() OVER (PARTITION BY parcel_id ORDER BY usable_count DESC, acquired_at DESC, tile) = 1""")
+
 MOSAIC_LATEST_CLEAR = statement(f"""
     WITH grid_rows AS (
         SELECT *, unnest(range(((90 - north) * 2000)::INT - 3, ((90 - south) * 2000)::INT + 3))::INT AS grid_row

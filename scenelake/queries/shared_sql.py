@@ -82,7 +82,8 @@ def checksums(positions: str) -> str:
 
 INSIDE = "row_no >= 0 AND row_no < height AND col_no >= 0 AND col_no < width"
 
-_RIM = """
+# The points at which the edges of each placed raster are measured.
+RIM = """
     SELECT *, c + a * width * point[1] AS x, f + e * height * point[2] AS y
     FROM (SELECT *, unnest([[k / 20, 0], [k / 20, 1], [0, k / 20], [1, k / 20]]) AS point
           FROM (SELECT *, unnest(range(21)) AS k FROM placed))"""
@@ -125,7 +126,7 @@ footprints AS (
            greatest(1, floor((north - south) / cell_size + 0.5e0))::INT AS out_height
     FROM placed JOIN (SELECT tile, acquired_at, band, min(lon) AS west, min(lat) AS south, max(lon) AS east,
                              max(lat) AS north
-                      FROM ({to_degrees(_RIM)}) GROUP BY ALL) USING (tile, acquired_at, band)),
+                      FROM ({to_degrees(RIM)}) GROUP BY ALL) USING (tile, acquired_at, band)),
 red_footprints AS (FROM footprints WHERE band = 'B04'),
 latest_red AS (FROM red_footprints QUALIFY acquired_at = max(acquired_at) OVER (PARTITION BY tile)),
 targets AS ({holding(_TARGETS)}),

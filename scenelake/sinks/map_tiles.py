@@ -2,11 +2,9 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scenelake.formats.png import encode_png
 from scenelake.functions.spectral import COLOURS
-from scenelake.keys import SCENE
 from scenelake.operators.kernels import map_groups
 from scenelake.operators.mosaics import MAP_TILE, MAP_TILE_PIXELS, newest_first
 from scenelake.sinks.tables import store
@@ -14,15 +12,12 @@ from scenelake.sinks.tables import store
 _OPAQUE = 255
 
 
-def store_map_tiles(offers: DataFrame, path: str) -> DataFrame:
-    """Store a table with a `png` per map tile of `web_map_offers`, and return it as read back.
+def store_map_tiles(coats: DataFrame, path: str) -> DataFrame:
+    """Store a table with a `png` per map tile of `web_map_coats`, and return it as read back.
 
     Where scenes overlap, the newest one shows; where there is none, the image is transparent. Each row
     also has the tile's `pixel_count` and the sum of each colour.
     """
-    # A pixel travels as one number: a byte for each colour, and its place above them.
-    pixel = F.expr("shiftleft(bigint(place), 24) + shiftleft(blue, 16) + shiftleft(green, 8) + red")
-    coats = offers.groupBy(*MAP_TILE, *SCENE).agg(F.collect_list(pixel).alias("pixels"))
     adds = ", ".join(["pixel_count bigint", *(f"{colour}_sum bigint" for colour in COLOURS), "png binary"])
     return store(map_groups(coats, _paint, MAP_TILE, adds, newest_first()), path, partition_by=["zoom"])
 

@@ -11,9 +11,9 @@ from scenelake.keys import RASTER
 from scenelake.operators import blocks, parcels, pyramids, warp
 from scenelake.operators.bands import align_bands, stretch_between_percentiles
 from scenelake.operators.lines import of_bands
-from scenelake.operators.mosaics import web_map_offers, web_map_pixels
+from scenelake.operators.mosaics import newest_first, web_map_coats
 from scenelake.operators.neighbourhoods import focal_filters
-from scenelake.operators.statistics import infer_profiles
+from scenelake.operators.statistics import infer_profiles, raster_extents
 from scenelake.queries import geometry_sql, rasters_sql
 from scenelake.queries.shared_sql import INSIDE, statement
 from scenelake.sinks.map_tiles import store_map_tiles
@@ -148,13 +148,32 @@ def test_a_ring_of_many_vertices_that_crosses_itself(spark, tmp_path):
 
 
 def test_map_tiles_are_pngs_of_their_pixels(awkward, tmp_path):
-    pixels = web_map_pixels(awkward.lines, awkward.profiles, zooms=[10])
-    offers = web_map_offers(awkward.lines, awkward.profiles, zooms=[10])
+    coats, pixels = web_map_coats(awkward.lines, awkward.profiles, zooms=[10]), {}
+    for coat in coats.orderBy(*newest_first()).collect():
+        for pixel in coat.pixels:
+            pixels.setdefault((10, coat.map_x, coat.map_y, pixel >> 24), tuple(pixel.to_bytes(8, "little")[:3]))
     shown = []
-    for tile in store_map_tiles(offers, str(tmp_path / "tiles")).collect():
+    for tile in store_map_tiles(coats, str(tmp_path / "tiles")).collect():
         assert tile.png.startswith(b"\x89PNG\r\n\x1a\n") and tile.png.endswith(b"IEND\xaeB`\x82")
         assert struct.unpack_from(">4sIIBB", tile.png, 12) == (b"IHDR", 256, 256, 8, 6)
         image = np.frombuffer(zlib.decompress(tile.png[41:-16]), np.uint8).reshape(256, -1)[:, 1:].reshape(-1, 4)
         shown += [(*tile[:3], place, *image[place, :3]) for place in np.flatnonzero(image[:, 3] == 255)]
         assert np.count_nonzero(image[:, 3]) == tile.pixel_count
-    assert sorted(shown) == sorted(pixels.collect())
+    assert sorted(shown) == sorted((*place, *colours) for place, colours in pixels.items())
+
+
+def test_an_overlong_line_does_not_set_the_width_however_often_it_is_repeated(spark):
+    lines = lines_of([[1, 2], [3, 4], [5, 6, 7, 8], [9]])
+    assert raster_extents(frame(spark, "raster_lines", lines + lines[2:3] * 5)).first()[3:] == (2, 4)
+
+
+def test_other_targets_on_known_points(spark):
+    lines = frame(spark, "raster_lines", lines_of([[1, 2], [3, 4]]))
+    packed = blocks.pack_lines(lines, frame(spark, "raster_profiles", [profile_of(2, 2, x=500000.0, y=0.0)]))
+    # The corner is at 9 degrees east on the equator.
+    for crs, easting in (("EPSG:3857", 1001875.42), ("EPSG:32632", 500000.0), ("EPSG:32633", -168881.69)):
+        (warped,) = warp.warp_blocks(packed, crs=crs).collect()
+        assert (warped.crs, warped.cells) == (crs, [1, 2, 3, 4])
+        assert (warped.geotransform.c, warped.geotransform.f) == pytest.approx((easting, 0), abs=0.01)
+    with pytest.raises(ValueError, match="cannot reproject to EPSG:3035"):
+        warp.warp_blocks(packed, crs="EPSG:3035")
