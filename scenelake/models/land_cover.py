@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import SPECTRUM, SPECTRUM_LAYERS
+from scenelake.functions.spectral import CLASS_BAND, SPECTRUM, SPECTRUM_LAYERS
 from scenelake.models.moments import moments
 from scenelake.models.parameters import linear_score, save_parameters
+from scenelake.operators.lines import scene_lines
 from scenelake.operators.points import clear_spectra
+from scenelake.operators.series import TILE_POSITION, Series, over_time
 
 # How far the candidates move from the pooled covariance (0) towards plain Euclidean distance (1).
 SHRINKAGES = (1.0, 0.1, 0.01)
@@ -42,12 +44,24 @@ class Discriminant:
 
 
 def describe_points(points: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each point that was ever seen clearly, with its mean spectrum and its `split`; every fifth id is held out."""
+    """Each point that was ever seen clearly, with its mean spectrum and its `split`."""
     spectra = clear_spectra(points, lines, profiles, SPECTRUM, keep=("point_id", "land_cover"))
-    means = (F.expr(f"int(rint(avg({name}))) AS {name}") for name in SPECTRUM_LAYERS)
-    described = spectra.groupBy("point_id", "land_cover").agg(F.count("*").alias("observation_count"), *means)
+    return with_split(spectra.groupBy("point_id", "land_cover").agg(*_description()))
+
+
+def describe_positions(lines: DataFrame) -> DataFrame:
+    """Each position of each tile that was ever seen clearly, with its mean spectrum."""
+
+    def describe(series: Series) -> DataFrame:
+        return series.observations().groupBy(*TILE_POSITION).agg(*_description())
+
+    return over_time(scene_lines(lines, (CLASS_BAND, *SPECTRUM)), SPECTRUM, describe).drop("col_offset")
+
+
+def with_split(points: DataFrame) -> DataFrame:
+    """Add `split`: 'unlabelled', 'test' for every fifth id, or 'train'."""
     split = F.expr("CASE WHEN land_cover IS NULL THEN 'unlabelled' WHEN point_id % 5 = 0 THEN 'test' ELSE 'train' END")
-    return described.withColumn("split", split)
+    return points.withColumn("split", split)
 
 
 def fit_land_cover(described: DataFrame) -> Discriminant:
@@ -74,3 +88,8 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     """One row with the number of 'test' points and the share of them that is labelled right."""
     tested = predictions.where("split = 'test'")
     return tested.agg(F.count("*").alias("test_count"), F.expr("avg(int(predicted <=> land_cover)) AS accuracy"))
+
+
+def _description() -> list[Column]:
+    means = (F.expr(f"int(rint(avg({name}))) AS {name}") for name in SPECTRUM_LAYERS)
+    return [F.count("*").alias("observation_count"), *means]

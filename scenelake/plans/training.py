@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 
 from scenelake.cluster import materialize
-from scenelake.functions.spectral import SPECTRUM, SPECTRUM_LAYERS
+from scenelake.functions.spectral import CLASS_BAND, RED, SPECTRUM, SPECTRUM_LAYERS, all_valid, is_clear
+from scenelake.keys import POSITION
 from scenelake.models import clouds, land_cover
 from scenelake.models.clusters import fit_clusters
-from scenelake.operators.lines import clear_positions
-from scenelake.sinks.tables import write
+from scenelake.operators.grids import latest_placed
+from scenelake.operators.joins import join_salted
+from scenelake.operators.lines import positions, scene_lines
+from scenelake.operators.points import locate_points
+from scenelake.sinks.tables import store, write
 
 
 def classify_land_cover(points: DataFrame, lines: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
@@ -20,6 +24,20 @@ def classify_land_cover(points: DataFrame, lines: DataFrame, profiles: DataFrame
     return labelled
 
 
+def map_land_cover(model_path: str, points: DataFrame, lines: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
+    """Store a `map` of every position that was ever seen clearly, labelled by a saved model, and return it.
+
+    The `report` compares the map with the test points that lie on each tile's latest grid.
+    """
+    model = land_cover.Discriminant.load(lines.sparkSession, model_path)
+    labelled = land_cover.describe_positions(lines).withColumn("predicted", model.predict())
+    mapped = store(labelled.drop(*SPECTRUM_LAYERS), f"{folder}/map")
+    tested = land_cover.with_split(points).where("split = 'test'")
+    located = materialize(locate_points(tested, latest_placed(profiles, RED), ("point_id", "land_cover", "split")))
+    write(land_cover.accuracy(join_salted(located, mapped, ("tile", *POSITION), ["point_id"])), f"{folder}/report")
+    return mapped
+
+
 def classify_clouds(lines: DataFrame, folder: str) -> DataFrame:
     """Every position with data in all five bands, with its `predicted` cloud flag."""
     held_out = clouds.in_test_scene()
@@ -35,11 +53,8 @@ def classify_clouds(lines: DataFrame, folder: str) -> DataFrame:
 
 def cluster_spectra(lines: DataFrame, folder: str, k: int = 6) -> DataFrame:
     """Every clear position with data in all five bands, with its `cluster`; the clusters' means are saved."""
-    clear = clear_positions(lines, SPECTRUM)
-    spectra = clear.select(*SPECTRUM_LAYERS).persist()
-    try:
-        clusters, means = fit_clusters(spectra, k)
-    finally:
-        spectra.unpersist()
+    # The passes reread the bands side by side, but still packed in lines.
+    clear = positions(materialize(scene_lines(lines, (CLASS_BAND, *SPECTRUM)))).where(is_clear() & all_valid(*SPECTRUM))
+    clusters, means = fit_clusters(clear.select(*SPECTRUM_LAYERS), k)
     means.save(lines.sparkSession, f"{folder}/model")
     return clear.withColumn("cluster", clusters.predict())

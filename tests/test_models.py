@@ -1,5 +1,7 @@
 """Models against dense linear algebra and against simple baselines on held-out data."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -75,7 +77,7 @@ def test_seam_balance(spark, archive_dir):
     assert sorted(geometry.mosaic_seam_balance(spark, archive_dir).collect()) == expected
 
 
-def test_seam_balance_by_joins_when_there_are_too_many_seams_for_one_task(spark):
+def test_seam_balance_when_hardly_two_tiles_share_a_patch(spark):
     seams = [("A", "B", 100.0), ("B", "A", -90.0), ("B", "C", 40.0), ("C", "A", 7.0), ("D", "E", -300.0)]
     tiles = spark.createDataFrame(list("ABCDEF"), "string").toDF("tile")
     with unless_set(spark, {EDGES_PER_TASK.key: "2"}):
@@ -83,6 +85,17 @@ def test_seam_balance_by_joins_when_there_are_too_many_seams_for_one_task(spark)
     assert sorted(found.collect()) == dense_corrections(list("ABCDEF"), seams)
 
 
+def test_seam_balance_of_a_long_chain_that_spans_several_patches(spark):
+    names, rng = [f"T{number:03}" for number in range(300)], np.random.default_rng(0)
+    seams = [(*pair, rng.normal(0, 50)) for pair in pairwise(names)]
+    table = spark.createDataFrame(seams, "tile string, other string, difference double")
+    incidence = np.eye(299, 300) - np.eye(299, 300, 1)
+    exact = np.linalg.solve(incidence.T @ incidence + 2 * np.eye(300), -incidence.T @ [seam[2] for seam in seams])
+    with unless_set(spark, {EDGES_PER_TASK.key: "400"}):
+        found = balance_seams(spark.createDataFrame(names, "string").toDF("tile"), table, damping=2.0, tolerance=0.01)
+    np.testing.assert_allclose([row.correction for row in sorted(found.collect())], exact, atol=0.01)
+
+
 def test_clusters_are_settled(spark, archive_dir):
     spectra = run_sql(archive_dir, learning_sql.CLEAR_SPECTRA).to_pandas()
     found = learning.spectral_clusters(spark, archive_dir).toPandas()
@@ -166,3 +179,19 @@ def test_land_cover_learns_nothing_from_held_out_points(spark):
     points = spark.createDataFrame(rows, f"land_cover string, split string, {VECTORS}")
     assert points.select(fit_land_cover(points).predict()).collect() == [("crop",), ("crop",)]
     assert points.select(fit_land_cover(points.where("split = 'test'")).predict()).collect() == [(None,), (None,)]
+
+
+def test_the_land_cover_map_applies_the_saved_model_to_every_position(spark, sample_dir, tmp_path):
+    archive = Archive(spark, sample_dir)
+    tables = archive.points, archive.lines, archive.profiles
+    training.classify_land_cover(*tables, f"{tmp_path}/fit")
+    mapped = training.map_land_cover(f"{tmp_path}/fit/model", *tables, f"{tmp_path}/map").toPandas()
+    mapped = mapped.set_index(["tile", "row_no", "col_no"]).sort_index()
+
+    seen = run_sql(sample_dir, learning_sql.CLEAR_SPECTRA).to_pandas().groupby(["tile", "row_no", "col_no"])
+    labels, weights = map(np.array, zip(*Discriminant.load(spark, f"{tmp_path}/fit/model").weights.items()))
+    scores = seen[LAYERS].mean().round().to_numpy() @ weights[:, 1:].T + weights[:, 0]
+    assert mapped.observation_count.to_dict() == seen.size().to_dict()
+    assert mapped.predicted.tolist() == labels[scores.argmax(axis=1)].tolist()
+    at_points, on_map = (spark.read.parquet(f"{tmp_path}/{step}/report").first() for step in ("fit", "map"))
+    assert on_map.accuracy > at_points.accuracy - 0.05
