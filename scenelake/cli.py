@@ -6,7 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenelake.plans import image_files, stages
+from scenelake.functions.spectral import RGB_BANDS
+from scenelake.operators.blocks import pack_lines
+from scenelake.operators.warp import warp_blocks
+from scenelake.plans import image_files, image_lake, stages
 from scenelake.plans.lake import BRONZE_LOCATION, GOLD_LOCATION, SILVER_LOCATION, STAGES, Lake
 from scenelake.plans.stage_reports import summarize
 from scenelake.queries import jobs
@@ -15,6 +18,7 @@ from scenelake.sinks import tables
 from scenelake.sources.archive import Archive
 from scenelake.sources.folders import load_folder
 from scenelake.streaming import deliveries, ingest, rasters
+from scenelake.streaming.sync import SyncedLake
 
 FILE_JOBS = {
     "cog": image_files.convert_to_cog,
@@ -22,7 +26,7 @@ FILE_JOBS = {
     "rgb": image_files.compose_rgb_files,
     "all": image_files.run_file_stages,
 }
-STREAMS = ("folder", "raw", "bronze", "silver", "gold", "ready", "arrivals", "latest-clear")
+STREAMS = ("folder", "landed", "raw", "bronze", "silver", "gold", "sync", "ready", "arrivals", "latest-clear")
 
 _ARCHIVE_HELP = "the folder of the archive's tables"
 
@@ -48,10 +52,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    archive, lake = Archive(spark, options.archive), _lake(spark, options)
-    stages.run_stages(lake, archive.files, archive.lines, archive.profiles, options.run_id, options.until)
+    archive, lake, settings = Archive(spark, options.archive), _lake(spark, options), _settings(options)
+    stages.run_stages(lake, archive.files, archive.lines, archive.profiles, options.run_id, options.until, settings)
     if options.export:
-        stages.export_pictures(lake)
+        stages.export_pictures(lake, settings.edge)
     return summarize(lake, STAGES[: STAGES.index(options.until) + 1])
 
 
@@ -70,6 +74,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     match options.stream:
         case "folder":
             return ingest.ingest_folder(options.source, lake, options.glob)
+        case "landed":
+            return ingest.convert_landed_folder(options.source, lake, options.glob, options.block_size)
         case "raw":
             return ingest.ingest_notifications(archive.stream("file_events"), lake)
         case "bronze":
@@ -78,6 +84,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             return rasters.reproject_when_complete(archive.stream("raster_lines"), archive.profiles, lake)
         case "gold":
             return deliveries.upsert_gold(archive.stream("raw_files"), lake)
+        case "sync":
+            synced = SyncedLake(lake, archive.lines, archive.profiles, _settings(options))
+            synced.follow(archive.stream("file_events"))
+            return synced.describe_tiles()
         case "ready":
             return deliveries.announce_ready_scenes(archive.stream("file_events"), lake)
         case "arrivals":
@@ -90,8 +100,19 @@ def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return FILE_JOBS[options.job](load_folder(spark, options.source, options.glob), options.target)
 
 
-def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return image_files.convert_listed_to_cog(Archive(spark, options.archive).files, options.target)
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lake = _lake(spark, options)
+    image_lake.publish_image_lake(lake, load_folder(spark, options.source, options.glob), _settings(options))
+    return image_lake.trace_files(lake)
+
+
+def _warp(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    archive = Archive(spark, options.archive)
+    return warp_blocks(pack_lines(archive.lines, archive.profiles), crs=options.crs)
+
+
+def _settings(options: argparse.Namespace) -> stages.StageSettings:
+    return stages.StageSettings(options.block_size, options.threshold, options.reference_band)
 
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
@@ -109,6 +130,11 @@ def _parser() -> argparse.ArgumentParser:
     for stage, location in zip(STAGES[1:], (BRONZE_LOCATION, SILVER_LOCATION, GOLD_LOCATION)):
         lake.add_argument(f"--{stage}", default=location, help=f"where {stage} rasters go (default: {location})")
 
+    tuning, usual = argparse.ArgumentParser(add_help=False), stages.StageSettings()
+    tuning.add_argument("--block-size", type=int, default=usual.edge, help="the edge of a block, in cells")
+    tuning.add_argument("--threshold", type=float, default=usual.threshold, help="where the stretch saturates")
+    tuning.add_argument("--reference-band", choices=RGB_BANDS, default=usual.reference_band, help="a picture's grid")
+
     parser = argparse.ArgumentParser(prog="scenelake", description="Process an archive of satellite scenes on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -123,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from 'list'")
     run.add_argument("archive", help=_ARCHIVE_HELP)
 
-    staged = command("stages", _stages, "run raw, bronze, silver and gold in order", result, lake)
+    staged = command("stages", _stages, "run raw, bronze, silver and gold in order", result, lake, tuning)
     staged.add_argument("archive", help=_ARCHIVE_HELP)
     staged.add_argument("--run-id", required=True, help="repeat an id to resume that run; a new one redoes all stages")
     extent = staged.add_mutually_exclusive_group()
@@ -136,10 +162,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("drop", _drop, "take the stage tables out of the catalog", lake)
 
-    stream = command("stream", _stream, "process what is new since the last call", result, lake)
-    stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("source", help=f"{_ARCHIVE_HELP}; for 'folder', the landing folder")
-    stream.add_argument("--glob", default="*", help="for 'folder', the names to catalogue (default: all)")
+    stream = command("stream", _stream, "process what is new since the last call", result, lake, tuning)
+    stream.add_argument("stream", choices=STREAMS, help="only 'landed' and 'sync' take the block and picture options")
+    stream.add_argument("source", help=f"{_ARCHIVE_HELP}; for 'folder' and 'landed', the landing folder")
+    stream.add_argument("--glob", default="*", help="the names to catalogue in a landing folder (default: all)")
 
     files = command("files", _files, "convert, reproject or compose a folder of GeoTIFFs, or do all three", result)
     files.add_argument("job", choices=FILE_JOBS)
@@ -147,7 +173,11 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("target", help="the folder to write to")
     files.add_argument("--glob", default="*.tif", help="the names to read (default: *.tif)")
 
-    convert = command("convert", _convert, "turn the listed JPEG 2000 files into GeoTIFFs; needs rasterio", result)
-    convert.add_argument("archive", help=_ARCHIVE_HELP)
-    convert.add_argument("target", help="the folder to write to")
+    publish = command("publish", _publish, "run the four stages on a folder of GeoTIFFs", result, lake, tuning)
+    publish.add_argument("source", help="the folder to read, with its sub-folders")
+    publish.add_argument("--glob", default="*.tif", help="the names to read (default: *.tif)")
+
+    warp = command("warp", _warp, "reproject all placed rasters, giving blocks", result)
+    warp.add_argument("archive", help=_ARCHIVE_HELP)
+    warp.add_argument("crs", help="EPSG:4326, EPSG:3857 or a UTM zone such as EPSG:32633")
     return parser

@@ -1,18 +1,29 @@
 """Incremental raw and bronze. These tables are apart from those of the batch stages, which replace theirs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scenelake.cluster import materialize
+from scenelake.functions.paths import join_path
 from scenelake.keys import RASTER
-from scenelake.operators.blocks import pack_lines, stored_profiles
+from scenelake.operators.blocks import BLOCK_EDGE, pack_lines
 from scenelake.operators.catalog import bronze_catalog, listed_profiles
+from scenelake.operators.joins import broadcast_if_small
 from scenelake.operators.lines import of_scenes
+from scenelake.plans.image_lake import convert_raw
 from scenelake.plans.lake import Lake
 from scenelake.sinks.batches import BatchTable
-from scenelake.sinks.tables import BLOCK_STORAGE
-from scenelake.sources.folders import split_paths, watch_folder
+from scenelake.sinks.tables import BLOCK_STORAGE, publish_folders
+from scenelake.sources.archive import Archive
+from scenelake.sources.folders import load_paths, split_paths, watch_folder, with_split_path
 from scenelake.streaming.runner import append_to_table, first_sightings, for_each_batch
 
+_CONVERTED = """path string, raw_storage_prefix string, raw_storage_filename string, bronze_storage_prefix string,
+    bronze_storage_filename string, tile string, timestamp timestamp, band string, resolution string, crs string,
+    status string, bronze_path string, tile_count int, cell_sum bigint"""
+
 
 def ingest_notifications(events: DataFrame, lake: Lake, table: str = "raw_notified") -> DataFrame:
     """Add a raw row for each path when it is first put, however late and however often that is reported."""
@@ -31,14 +42,51 @@ def append_bronze(raw: DataFrame, lines: DataFrame, profiles: DataFrame, lake: L
     rows = BatchTable(lake.spark, lake.folder("streams", "bronze"), bronze.schema)
     block_schema = pack_lines(lines, profiles).schema
     blocks = BatchTable(lake.spark, lake.folder(lake.bronze_location, "stream"), block_schema, BLOCK_STORAGE)
+    # A batch asks this narrow table what is stored, and so never opens the blocks of earlier ones.
+    index = BatchTable(lake.spark, lake.folder("streams", "stored"), profiles.select(*RASTER).schema, bucket_by="tile")
 
     def append(arrived: DataFrame, batch: int) -> None:
-        stored = stored_profiles(blocks.read(before=batch))
+        stored = index.read(batch, near=arrived)
         new = materialize(listed_profiles(arrived, profiles).join(stored, list(RASTER), "left_anti"))
         # Rasters go first, so that no reader finds a row whose raster is still to come.
         blocks.write(pack_lines(of_scenes(lines, new, RASTER), new), batch)
+        index.write(new, batch)
         rows.write(arrived, batch)
-        rows.compact()
+        for table in (blocks, index, rows):
+            table.compact(batch)
 
     for_each_batch(bronze, lake, "bronze", append)
     return rows.read(), blocks.read()
+
+
+def convert_landed_folder(folder: str, lake: Lake, glob: str = "*.tif", edge: int = BLOCK_EDGE) -> DataFrame:
+    """Catalogue the new files of a landing folder in raw_landed, stream that into bronze_landed, and return it."""
+    ingest_folder(folder, lake, glob)
+    raw = lake.spark.readStream.table(lake.table_name("raw_landed"))
+    return _convert_new(raw.withColumn("path", join_path(F.col("prefix"), F.col("file_name"))), load_paths, lake, edge)
+
+
+def convert_landed_table(archive: Archive, lake: Lake, edge: int = BLOCK_EDGE) -> DataFrame:
+    """`convert_landed_folder` for files that land as rows of an archive's table of GeoTIFFs."""
+
+    def fetch(paths: DataFrame) -> DataFrame:
+        return archive.tiffs.join(broadcast_if_small(paths), "path", "left_semi")
+
+    append_to_table(with_split_path(archive.stream("tiff_files").select("path")), lake, "raw_landed")
+    return _convert_new(lake.spark.readStream.table(lake.table_name("raw_landed")), fetch, lake, edge)
+
+
+def _convert_new(raw: DataFrame, fetch: Callable[[DataFrame], DataFrame], lake: Lake, edge: int) -> DataFrame:
+    """Convert the file of each streamed raw row, whose content `fetch(paths)` gives, and then append its bronze row."""
+    rows = BatchTable(lake.spark, lake.folder("streams", "bronze_landed"), _CONVERTED)
+
+    def append(arrived: DataFrame, batch: int) -> None:
+        if not rows.has_batch(batch):
+            rows.write(convert_raw(arrived, fetch(arrived.select("path")), lake, edge), batch)
+        rows.compact(batch)
+
+    for_each_batch(raw, lake, "bronze_landed", append)
+    if not (folders := rows.folders()):
+        return rows.read()
+    publish_folders(lake.spark, lake.table_name("bronze_landed"), folders)
+    return lake.table("bronze_landed")

@@ -1,6 +1,7 @@
 """GeoTIFF reading and writing. The files, also the damaged ones, are made up for these tests."""
 
 import itertools
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 
 from scenelake.files import write_file
 from scenelake.formats import tiff
-from scenelake.plans import image_files
+from scenelake.plans import image_files, image_lake
+from scenelake.plans.stages import StageSettings
 from scenelake.queries import geometry_sql
 from scenelake.queries import image_files as jobs
 from scenelake.sources.folders import load_folder
@@ -85,7 +87,7 @@ def test_headers(spark):
         "bare": tiff_bytes(noise(4, 5)),
         "corner only": tiff_bytes(noise(4, 5), extra={33922: ("d", [0, 0, 0, 1, 2, 0])}),
     }
-    found = {row.path: row[1:] for row in read_headers(as_files(spark, contents | unreadable()), verify=True).collect()}
+    found = {row.path: row[1:] for row in read_headers(as_files(spark, contents | unreadable())).collect()}
     assert found.pop("placed") == ("ok", 5, 4, 3, "uint8", "deflate", True, "EPSG:32632", 700000, 5800000, 60, 60)
     assert found.pop("bare") == ("ok", 5, 4, 1, "uint16", "none", False, None, None, None, None, None)
     assert found.pop("corner only")[-5:] == (None, 1, 2, None, None)
@@ -205,7 +207,16 @@ def test_the_three_file_stages_in_turn(spark, tmp_path):
         for tile, place in (("PLACED", PLACE), ("BARE", None))
         for band, cells in bands.items()
     }
-    (picture,) = image_files.run_file_stages(as_files(spark, files | unreadable()), f"{tmp_path}/out").collect()
+    red = files["in/PLACED_20250601T120000_B04_60m.tif"]
+    files |= {"in/CUT_20250601T120000_B04_60m.tif": red[:-9], "in/LONE_20250601T120000_B04_60m.tif": red}
+    report = image_files.run_file_stages(as_files(spark, files | unreadable()), f"{tmp_path}/out")
+    *stopped, picture = sorted(report.collect())
+    assert [(row.tile, *row[2:5]) for row in (*stopped, picture)] == [
+        ("BARE", 3, "silver", "not_placed"),
+        ("CUT", 1, "bronze", "unreadable"),
+        ("LONE", 1, "gold", "rejected"),
+        ("PLACED", 3, "gold", "written"),
+    ]
 
     tables = {
         "raster_lines": [line for band, cells in bands.items() for line in lines_of(cells[..., 0], band)],
@@ -241,3 +252,50 @@ def test_the_file_jobs_agree_with_each_other_on_the_sample(spark, sample_dir):
     assert readable.equals(converted.status == "written") and readable.equals(warped.status != "unreadable")
     assert converted.cell_sum[single].to_dict() == cells.sum()[single].to_dict()
     assert pictures and all(read_levels(row.output_path)[0][1][..., 0].sum() == row.red_sum for row in pictures)
+
+
+def test_a_projected_code_among_the_geographic_ones_stays_projected(spark, tmp_path):
+    files = as_files(spark, {"metres": tiff_bytes(noise(3, 3), place=(4647, *PLACE[1:]))})
+    (written,) = image_files.convert_to_cog(files, str(tmp_path)).collect()
+    assert read_levels(written.output_path)[0][0][34735][-4:] == (3072, 0, 1, 4647)
+
+
+def test_a_segment_is_not_inflated_beyond_what_its_header_implies():
+    content = tiff_bytes(np.zeros((1, 20_000_000, 1), "uint8"), deflate=True, extra={256: ("I", [3])})
+    tracemalloc.start()
+    try:
+        with pytest.raises(tiff.BrokenTiff):
+            list(tiff.inflate_segments(content, *tiff.read_header(content)))
+        assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_published_tables_name_real_files(spark, lake):
+    def image(value: int, height: int = 20, place=(32632, 499400.0, 600.0, 60.0)) -> bytes:
+        return tiff_bytes(np.full((height, 20, 1), value, "uint16"), place=place)
+
+    june, july = "T32NAA_20250601T120000_{}_60m.tif", "T32NAA_20250701T120000_{}_60m.tif"
+    files = {
+        f"a/{june.format('B04')}": (image(1000, height=10), "gold", 200 * 115),
+        f"a/{june.format('B03')}": (image(750), "gold", 400 * 51),
+        f"a/{june.format('B02')}": (image(0), "gold", 400),
+        f"b/{june.format('B02')}": (image(900), "silver", None),
+        f"a/{july.format('B04')}": (image(900), "silver", None),
+        f"a/{july.format('B03')}": (image(900, place=None), "bronze", None),
+        f"a/{july.format('B02')}": (b"", "raw", None),
+        "a/odd name.tif": (image(900), "silver", None),
+    }
+    contents = as_files(spark, {path: content for path, (content, *_) in files.items()})
+    image_lake.publish_image_lake(lake, contents, StageSettings(edge=16, threshold=0.1, reference_band="B03"))
+
+    traced = image_lake.trace_files(lake).collect()
+    assert {row.path: (row.stage, row.gold_sum) for row in traced} == {path: own[1:] for path, own in files.items()}
+    for row, stage in itertools.product(traced, ("bronze", "silver")):
+        if row[f"{stage}_path"]:
+            tags, cells = read_levels(row[f"{stage}_path"])[0]
+            assert (tags[322], cells.sum()) == ((16,), row[f"{stage}_sum"])
+    (gold,) = lake.table("gold").collect()
+    assert read_levels(gold.gold_storage_path)[0][1].shape == (20, 20, 3)
+    reasons = [row[1:] for row in sorted(lake.table("rejected").collect())]
+    assert reasons == [("bronze", "unreadable"), ("silver", "not_placed")]
