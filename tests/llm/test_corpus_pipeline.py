@@ -27,7 +27,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     spark.createDataFrame(labels, SCHEMAS["labels"]).write.parquet(f"{tmp_path}/labels.parquet")
 
     cleaned = [(doc_id, text.removesuffix(f"\n{NOTICE}")) for doc_id, text in noticed]
-    expected = [clean + noticed + stuttering + copies, clean + noticed + copies, clean + cleaned + copies, clean + cleaned]
+    expected = [clean + rest for rest in (noticed + stuttering + copies, noticed + copies, cleaned + copies, cleaned)]
     docs = read_table(spark, str(tmp_path), "documents")
     for (_, stage), rows in zip(corpus_pipeline.STAGES, expected):
         docs = materialize(stage(spark, docs, str(tmp_path)))

@@ -82,7 +82,8 @@ def test_a_full_memo_still_encodes_right():
 
 
 def test_edits_of_a_table(spark):
-    edits = [("an old word", 3, 6, "unusually new"), ("append", None, None, "ix"), (None, 5, 2, "x"), ("ab", 1, 9, None)]
+    edits = [("an old word", 3, 6, "unusually new"), ("append", None, None, "ix")]
+    edits += [(None, 5, 2, "x"), ("ab", 1, 9, None)]
     rows = [(number, text, ids_of(text), *edit) for number, (text, *edit) in enumerate(edits)]
     table = spark.createDataFrame(rows, "doc_id long, text string, ids binary, start int, stop int, replacement string")
     texts = ["an unusually new word", "appendix", "x", "a"]
