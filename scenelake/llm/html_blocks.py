@@ -42,11 +42,16 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass
 class Element:
-    """An element with its own `mark`, the `zone` that follows from all marks around it, and the text within it."""
+    """An element with its own `mark`, the `zone` that follows from all marks around it, and the text within it.
+
+    `block_no` numbers the nearest block-level element, which may be this one, and `container_no` the one around that.
+    """
 
     tag: str
     parent: "Element | None" = None
     block_tag: str = ""
+    block_no: int = 0
+    container_no: int = 0
     depth: int = 0
     mark: str | None = None
     is_shown: bool = True
@@ -146,6 +151,8 @@ class _BlockReader(HTMLParser):
             tag,
             parent,
             block_tag=tag if is_block else parent.block_tag,
+            block_no=len(self.elements) if is_block else parent.block_no,
+            container_no=parent.block_no if is_block else parent.container_no,
             depth=parent.depth + is_block,
             mark=mark,
             is_shown=parent.is_shown and not is_hidden,

@@ -6,6 +6,7 @@ each ambiguous block a label from its nearest decided neighbours. Where the mark
 or the like, the rules take that into account; they need no such marks.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -64,6 +65,9 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     labels = [classify(block, rules) for block in blocks]
     if _article_is_marked(blocks, labels):
         labels = [BAD if _is_stray(block) else label for block, label in zip(blocks, labels)]
+    else:
+        story = _story(blocks, labels)
+        labels = [label if index in story else BAD for index, label in enumerate(labels)]
     return "\n".join(block.text for block, label in zip(blocks, inherit(blocks, labels)) if label == GOOD)
 
 
@@ -137,5 +141,31 @@ def _article_is_marked(blocks: list[Block], labels: list[str]) -> bool:
     return has_headline or 2 * sum(len(block.text) for block in marked) > sum(len(block.text) for block in candidates)
 
 
+def _story(blocks: list[Block], labels: list[str]) -> range:
+    """The blocks of the smallest element that holds both the headline and the largest body of prose.
+
+    Notices and comments read like prose, so only their place outside that element gives them away. Further
+    parts that open with a heading belong to the story too. Without a headline, nothing is ruled out.
+    """
+    prose, last_block = Counter(), {}
+    for index, (block, label) in enumerate(zip(blocks, labels)):
+        if label in (GOOD, NEARLY_GOOD):
+            prose[block.element.container_no] += len(block.text)
+            last_block[block.element.container_no] = index
+    body = last_block[max(prose, key=prose.get)] if prose else 0
+    headlines = [index for index in range(body) if blocks[index].element.block_tag == "h1" and labels[index] != BAD]
+    if not headlines:
+        return range(len(blocks))
+    depth = min(block.joint for block in blocks[headlines[-1] + 1 : body + 1])
+    edges = [index for index, block in enumerate(blocks) if block.joint < depth and not _opens_part(block, prose)]
+    start = max((edge for edge in edges if edge <= body), default=0)
+    return range(start, min((edge for edge in edges if edge > body), default=len(blocks)))
+
+
+def _opens_part(block: Block, prose: Counter) -> bool:
+    """A heading with prose right beside it; that of a list of comments has each comment in an element of its own."""
+    return block.element.block_tag in HEADINGS - {"h1"} and prose[block.element.container_no] > len(block.text)
+
+
 def _is_stray(block: Block) -> bool:
     return block.element.zone == UNMARKED and block.element.block_tag != "h1"

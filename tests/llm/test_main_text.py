@@ -73,6 +73,21 @@ def test_prose_in_page_furniture_is_left_out(furniture, wrapper):
     assert main_text(f"<title>Site</title>{extra}{story}{extra}") == f"Flood\n{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        "<div><h1>Flood</h1><p>{0}<p>{0}<h2>After</h2><p>{0}</div>",
+        "<div><div><h1>Flood</h1></div><div><p>{0}<p>{0}<h2>After</h2><p>{0}</div></div>",
+        "<section><h1>Flood</h1><p>{0}<p>{0}</section><section><h2>After</h2><p>{0}</section>",
+    ],
+)
+def test_unmarked_notices_and_comments_are_known_by_their_place(story):
+    other = LONG.replace("river", "stream")
+    comments = f"<div><h3>Two replies</h3>{f'<div><b>Reader</b><p>{other}</div>' * 2}</div>"
+    page = f"<div><p>{other}</div>{LINKS}{story.format(LONG)}{comments}"
+    assert main_text(page) == f"Flood\n{LONG}\n{LONG}\nAfter\n{LONG}"
+
+
 def test_a_marked_article_keeps_its_short_and_unusual_blocks():
     page = f"<p>{MEDIUM}</p><article><header><h1>Kit</h1></header><p>{KEYWORDS}{LINKS}<pre>x = 1</pre></article>"
     assert main_text(page) == f"Kit\n{KEYWORDS}\nx = 1"
