@@ -1,6 +1,6 @@
 """Reprojection from UTM to longitude and latitude, to web Mercator or to another zone.
 
-Each source block is warped where it lies, into runs of output cells, so there is no join and no key
+Each source block is warped on its own, into runs of output cells, so there is no join and no key
 that a busy tile or a large raster could overload. The runs are then either unfolded into cells,
 without a shuffle, or regrouped into output blocks, with one.
 """
@@ -39,7 +39,11 @@ def warp_blocks(
     source are `fill`, by default missing. `crs` is the target, for all rasters or as a column for each;
     one that `projections` does not support is refused.
     """
-    runs = _warp(blocks, keys, edge, {"cells": "int"}, lambda block, share: (_nearest(block, share, fill),), crs=crs)
+    # Geometry costs far more than moving a block, so the bands and dates of one place are brought together.
+    # Adaptive execution splits the partition of a place that has very many.
+    place = ("grid_id", *BLOCK, "to_crs")
+    sources = _sources(blocks, keys, crs).hint("rebalance", *place).sortWithinPartitions(*place)
+    runs = _warp(sources, keys, edge, {"cells": "int"}, lambda block, share: (_nearest(block, share, fill),))
     gathered = runs.groupBy(*keys, *BLOCK).agg(
         F.sort_array(F.collect_list(F.struct("start", "cells"))).alias("runs"),
         *(F.first(name).alias(name) for name in OutputGrid._fields),
@@ -106,14 +110,14 @@ def _bilinear(block, share: Share) -> tuple[np.ndarray]:
     return (values,)
 
 
+def _sources(blocks: DataFrame, keys: Sequence[str], crs: str | Column = GEOGRAPHIC_CRS) -> DataFrame:
+    """The blocks of placed rasters, with their grid and their target `to_crs`."""
+    to_crs = F.lit(f"EPSG:{epsg_of(crs)}") if isinstance(crs, str) else crs
+    return placed(blocks).select(*keys, "grid", "grid_id", to_crs.alias("to_crs"), *FRAME, "cells")
+
+
 def _warp(
-    blocks: DataFrame,
-    keys: Sequence[str],
-    edge: int,
-    outputs: dict[str, str],
-    sample: Callable,
-    tolerance: float = 0.0,
-    crs: str | Column = GEOGRAPHIC_CRS,
+    sources: DataFrame, keys: Sequence[str], edge: int, outputs: dict[str, str], sample: Callable, tolerance: float = 0
 ) -> DataFrame:
     """One row per run of output cells: its grid, block and `start`, and an array for each of `outputs`.
 
@@ -130,8 +134,6 @@ def _warp(
             yield target._asdict() | share._asdict() | values | {"ends": share.lengths.cumsum()}
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in outputs.items())
-    to_crs = F.lit(f"EPSG:{epsg_of(crs)}") if isinstance(crs, str) else crs
-    sources = placed(blocks).select(*keys, "grid", to_crs.alias("to_crs"), *FRAME, "cells")
     warped = map_rows(sources, kernel, keys, f"{_RUNS}, {arrays}")
     runs = warped.select("*", F.inline(F.arrays_zip("starts", "lengths", "ends")).alias("start", "length", "end"))
     cuts = (f"slice({name}, end - length + 1, length) AS {name}" for name in outputs)
@@ -139,6 +141,6 @@ def _warp(
 
 
 def _warp_to_cells(blocks: DataFrame, edge: int, outputs: dict[str, str], sample: Callable, tolerance: float = 0.0):
-    runs = with_frame(_warp(blocks, RASTER, edge, outputs, sample, tolerance), edge)
+    runs = with_frame(_warp(_sources(blocks, RASTER), RASTER, edge, outputs, sample, tolerance), edge)
     cells = runs.select(*RASTER, *FRAME, "start", F.posexplode(F.arrays_zip(*outputs)))
     return cells.select(*RASTER, *position_at("start + pos"), "col.*")

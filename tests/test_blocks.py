@@ -177,3 +177,17 @@ def test_other_targets_on_known_points(spark):
         assert (warped.geotransform.c, warped.geotransform.f) == pytest.approx((easting, 0), abs=0.01)
     with pytest.raises(ValueError, match="cannot reproject to EPSG:3035"):
         warp.warp_blocks(packed, crs="EPSG:3035")
+
+
+def test_geometry_is_worked_out_once_for_all_dates_of_a_block(spark, monkeypatch):
+    calls, shares = spark.sparkContext.accumulator(0), warp.shares
+
+    def counted(*arguments):
+        calls.add(1)
+        return shares(*arguments)
+
+    monkeypatch.setattr(warp, "shares", counted)
+    rasters = [(f"T{x:.0f}", NOON.replace(day=day), 32632, x) for x in (500000.0, 600000.0) for day in range(1, 7)]
+    profiles = frame(spark, "raster_profiles", [profile_of(40, 40, "B04", *raster) for raster in rasters])
+    warp.warp_blocks(blocks.pack_lines(frame(spark, "raster_lines", []), profiles, edge=2), edge=2).count()
+    assert calls.value == 2 * 20 * 20
