@@ -8,6 +8,7 @@ prefix gives the encoding without any merging, and what is stored stays valid wh
 
 import base64
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers
 
 from scenelake.llm.batches import map_batches, map_texts, per_worker
 from scenelake.llm.ragged import Ragged
@@ -25,6 +27,7 @@ _MATCH = regex.compile(SPLIT_PATTERN)
 # No match reaches across the start of this, and nothing before it changes the matches after it.
 _FIRM_CUT = regex.compile(r" \S")
 _LAST_FIRM_CUT = regex.compile(r" \S", regex.REVERSE)
+_LETTERS_AND_DIGITS = r"[\p{L}\p{N}]+"
 
 _ENCODED_BYTES = 6 << 20
 _REMEMBERED_PAIRS = 1 << 19
@@ -176,16 +179,35 @@ class PrefixTable:
             self._earliest.append(start)
 
 
+class Splitter:
+    """Finds the matches of `SPLIT_PATTERN` as the tokenizer libraries do.
+
+    Their Unicode tables can be older than those of the `regex` package. Letters and digits that they do not know
+    yet are symbols to them, so these are masked by a symbol while the matches are found.
+    """
+
+    def __init__(self):
+        characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        known_here = "".join(regex.findall(_LETTERS_AND_DIGITS, characters))
+        self._too_new = frozenset(normalizers.Replace(Regex(_LETTERS_AND_DIGITS), "").normalize_str(known_here))
+        self._masks = str.maketrans(dict.fromkeys(self._too_new, "?"))
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return _MATCH.findall(text)
+        return [text[match.start() : match.end()] for match in _MATCH.finditer(text.translate(self._masks))]
+
+
 class Encoder:
     """Encodes whole texts, and encodes them again after an edit by looking only at the words around it."""
 
     def __init__(self, tokens: list[bytes]):
-        self.table = PrefixTable(Vocabulary(tokens))
+        self.table, self._split = PrefixTable(Vocabulary(tokens)), Splitter()
         self.token_bytes = np.array([len(token) for token in tokens])
 
     def encode(self, texts: list[str]) -> np.ndarray:
         """The ids of all the texts, end to end."""
-        matches = list(chain.from_iterable(map(_MATCH.findall, texts)))
+        matches = list(chain.from_iterable(map(self._split, texts)))
         # In sorted order each match is a small edit of the one before, so most of its prefixes are known.
         ids = {match: self.table.encode(match.encode()) for match in sorted(dict.fromkeys(matches))}
         return np.fromiter(chain.from_iterable(map(ids.get, matches)), TOKEN_ID)

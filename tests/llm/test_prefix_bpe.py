@@ -7,6 +7,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,11 +50,18 @@ def test_ids_equal_those_of_merging_and_decode_to_the_text(spark, corpus_dir):
 
 
 @settings(deadline=None, max_examples=500)
-@given(TEXTS | st.text(st.characters(max_codepoint=0x500)))
+@given(TEXTS | st.text())
 def test_any_text_gets_the_ids_of_merging(text):
     assert encoder().encode([text]).tobytes() == ids_of(text)
 
 
+def test_every_letter_and_digit_is_split_as_in_merging():
+    # The apostrophe joins a symbol before it, but after a letter or digit it begins the token "'s".
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    text = "".join(f" {character}'s" for character in characters)
+    assert sha256(encoder().encode([text]).tobytes()).digest() == sha256(ids_of(text)).digest()
+
+
 def test_random_runs_of_tokens_get_the_ids_of_merging():
     tokens, rng = read_tokens(ranks_path()), np.random.default_rng(0)
     for picks in rng.integers(len(tokens), size=(5000, 4)):
