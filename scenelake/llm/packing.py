@@ -1,8 +1,8 @@
 """Packing documents into training sequences of several context sizes.
 
 The method is hierarchical packing, after Yao et al., "Hierarchical Balance Packing" (2025). Documents are
-dealt into shards of a fixed size by a hash, which mixes sources and is the only shuffle. Each shard is then
-tokenized and packed on its own, so the result does not depend on the partitioning.
+dealt into shards of a fixed size by a hash, which mixes sources and is the only shuffle of texts. Each shard is
+then tokenized and packed on its own, so the result does not depend on the partitioning.
 """
 
 import math
@@ -21,10 +21,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from scenelake.cluster import deal
+from scenelake.cluster import deal, materialize
 from scenelake.llm.batches import bounded, per_worker
 from scenelake.llm.ragged import Ragged
 from scenelake.llm.tokens import TOKEN_ID, ChunkMemo
+from scenelake.operators.joins import broadcast_if_small
 
 SEQUENCES = """sequence_id bigint, step_id bigint, context int, attention_cost bigint, ids binary,
     pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"""
@@ -33,6 +34,8 @@ SEQUENCES = """sequence_id bigint, step_id bigint, context int, attention_cost b
 _DOCUMENT_BYTES = 256
 _TOKENIZED_BYTES = 6 << 20
 _SHARD_SHIFT = 32
+# Repeats of one row stay together for as long as they fill no more than this share of a shard.
+_REPEATS_SHARE = 1 / 16
 
 
 class Piece(NamedTuple):
@@ -86,14 +89,14 @@ def pack_documents(
         batches = bounded(shard.to_batches(), "text", _TOKENIZED_BYTES)
         end = np.array([end_id], TOKEN_ID)
         ids = [np.concatenate([own, end]) for batch in batches for own in encoder()(batch["text"])]
+        rows = np.repeat(np.arange(len(ids)), shard["copies"].to_numpy())
+        ids, doc_ids = [ids[row] for row in rows], shard["doc_id"].take(rows).to_pylist()
         steps = group_steps(fill_windows([own.size for own in ids], contexts), tokens_per_step)
-        columns = _sequence_columns(steps, ids, shard["doc_id"].to_pylist(), key[0].as_py() << _SHARD_SHIFT)
+        columns = _sequence_columns(steps, ids, doc_ids, key[0].as_py() << _SHARD_SHIFT)
         return pa.Table.from_pydict(columns, arrow_schema)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + _DOCUMENT_BYTES)).first()[0] or 1
-    shard = F.pmod(F.xxhash64("doc_id", "text"), math.ceil(total_bytes / shard_bytes)).cast("int")
-    return deal(texts.withColumn("shard", shard), "shard").groupBy("shard").applyInArrow(pack_shard, schema)
+    return deal(_with_shards(texts, shard_bytes), "shard").groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
@@ -168,6 +171,29 @@ def load_encoder(definition: str) -> ChunkMemo:
     return ChunkMemo(encode, token_bytes)
 
 
+def _with_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each row with its `shard`, and the number of `copies` that it stands for there.
+
+    Repeats of a row share its hash. Where they would crowd a shard, they are counted before the shuffle, and
+    the count is divided among the shards.
+    """
+    texts = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+    size = F.sum(F.octet_length("text") + _DOCUMENT_BYTES)
+    is_crowd = (F.count("*") > 1) & (size > _REPEATS_SHARE * shard_bytes)
+    lots = texts.groupBy("lot").agg(size.alias("size"), is_crowd.alias("is_crowd"))
+    total_bytes, crowd_count = lots.agg(F.sum("size"), F.count_if("is_crowd")).first()
+    shards = math.ceil((total_bytes or 1) / shard_bytes)
+
+    rows = texts.withColumns({"turn": F.lit(0), "copies": F.lit(1)})
+    if crowd_count:
+        crowds = broadcast_if_small(materialize(lots.where("is_crowd").select("lot")), crowd_count)
+        counted = texts.join(crowds, "lot", "left_semi").groupBy(texts.columns).count()
+        turns = counted.selectExpr("*", f"explode(sequence(0, least(count, {shards}) - 1)) AS turn")
+        divided = turns.withColumn("copies", F.expr(f"(count - turn - 1) div {shards} + 1")).drop("count")
+        rows = rows.join(crowds, "lot", "left_anti").unionByName(divided)
+    return rows.selectExpr("doc_id", "text", "copies", f"int((pmod(lot, {shards}) + turn) % {shards}) AS shard")
+
+
 def _sequence_columns(steps: Iterable[list[Window]], ids: list[np.ndarray], doc_ids: list, first_id: int) -> dict:
     step_ids, windows = zip(*((number, window) for number, step in enumerate(steps, first_id) for window in step))
     described, tokens, lengths = [], [], []

@@ -114,6 +114,15 @@ def test_repeated_rows_and_null_ids_are_packed_like_any_other(spark):
     assert found == Counter((doc_id, *ids_of(text), 7) for doc_id, text in rows)
 
 
+def test_a_row_that_makes_up_most_of_the_table_is_shared_among_the_shards(spark):
+    rows = [(None, None)] * 1001 + [(7, "again")] * 502 + [(number, "once") for number in range(100, 400)]
+    pieces = list_pieces(pack_documents(documents(spark, rows), tokenizer_path(), shard_bytes=60_000))
+    firsts = pieces.where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in rows)
+    shard_sizes = Counter(piece.sequence_id >> 32 for piece in firsts)
+    assert len(shard_sizes) == 8 and max(shard_sizes.values()) < 1.2 * len(rows) / 8
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack_documents(documents(spark, []), tokenizer_path()).isEmpty()
 
