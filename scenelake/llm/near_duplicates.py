@@ -63,12 +63,17 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = materialize(_sketch(texts, similarity))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    # Tiles are cut by id, so all repeats of a row would meet in one. Merging them costs a shuffle of texts.
+    has_repeats = not linkable.groupBy("doc_id").count().where("count > 1").isEmpty()
+    if has_repeats:
+        linkable = materialize(linkable.distinct())
     copies = materialize(_with_first_of(linkable.select("set_hash", "doc_id"), "set_hash").where("doc_id != anchor"))
     originals = linkable.join(broadcast_if_small(copies), ["doc_id", "set_hash"], "left_anti")
     members = materialize(_with_first_of(_postings(originals), "bucket"))
 
     candidates = materialize(members.groupBy("doc_id").agg(F.min("anchor").alias("anchor"), _weight()))
-    texts = materialize(texts.join(broadcast_if_small(candidates), "doc_id", "left_semi"))
+    texts = texts.join(broadcast_if_small(candidates), "doc_id", "left_semi")
+    texts = materialize(texts.distinct() if has_repeats else texts)
     groups = materialize(connected_components(_verify(_first_tiles(candidates, similarity), texts, similarity)))
     groups = groups.toDF("doc_id", "component")
     links = _verify(_remaining_tiles(members, groups, texts, similarity), texts, similarity)

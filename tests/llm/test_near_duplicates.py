@@ -105,6 +105,20 @@ def test_huge_groups_and_a_common_passage_cost_linear_work_in_small_tiles(spark,
     assert max(sizes) < 200 and sum(sizes) < 4 * 6000
 
 
+def test_repeats_of_a_row_are_verified_once_and_all_reported(spark, monkeypatch):
+    rows = [(2, prose(1, 100))] * 2000 + [(1, f"{prose(1, 100)} more"), (3, prose(2))]
+    verified, verify = [], near_duplicates._verify
+
+    def measured(tiles, texts, similarity):
+        verified.append(texts.count())
+        return verify(tiles, texts, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verify", measured)
+    found = group_near_duplicates(documents(spark, rows)).select("doc_id", "component_id")
+    assert Counter(found.collect()) == {(2, 1): 2000, (1, 1): 1, (3, 3): 1}
+    assert max(verified) == 2
+
+
 def test_dropping_leaves_one_row_of_each_group_and_all_without_an_id(spark):
     stay = [(1, prose(1)), (2, prose(2)), (None, prose(1)), (None, prose(1)), (5, None), (6, None), (7, "a")]
     go = [(1, prose(1)), (3, prose(2).upper()), (3, prose(2).upper()), (7, "b")]
