@@ -13,7 +13,8 @@ from scenelake.cluster import spread
 from scenelake.functions.arrays import indexes_below
 from scenelake.functions.georeference import grid_of_profile, is_placed
 from scenelake.functions.utm import with_degrees
-from scenelake.keys import RASTER
+from scenelake.keys import BLOCK, RASTER
+from scenelake.operators.blocks import block_frames
 from scenelake.operators.joins import look_up
 from scenelake.operators.lines import of_bands
 
@@ -73,6 +74,14 @@ def with_search_box(grids: DataFrame, grid: str = "grid") -> DataFrame:
     )
 
 
+def block_boxes(grids: DataFrame, edge: int) -> DataFrame:
+    """One row per block of each of `distinct_grids`, with its frame and its search `box`."""
+    block_grid = """struct(grid.x0 + grid.dx * col_offset AS x0, grid.y0 + grid.dy * row_offset AS y0,
+                           grid.dx, grid.dy, block_width AS width, block_height AS height)"""
+    blocks = spread(block_frames(grids.select("*", "grid.width", "grid.height"), edge), *GRID, *BLOCK)
+    return with_search_box(blocks.withColumn("block_grid", F.expr(block_grid)), "block_grid").drop("block_grid")
+
+
 def output_grids(profiles: DataFrame) -> DataFrame:
     """The footprint of each placed raster and the grid in degrees that it is warped onto.
 

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.cluster import materialize
+from scenelake.functions.arrays import indexes_below
 from scenelake.functions.georeference import centre_x, centre_y, col_holding, is_held, row_holding
 from scenelake.functions.spectral import CLASS_BAND, RED, all_valid, is_clear, layer
 from scenelake.functions.utm import with_degrees, with_utm
 from scenelake.keys import SCENE, SCENE_LINE
+from scenelake.operators.blocks import BLOCK_EDGE
 from scenelake.operators.boxes import around_the_globe, join_overlapping
 from scenelake.operators.components import connected_components
-from scenelake.operators.grids import latest_placed, with_footprint, with_search_box
+from scenelake.operators.grids import block_boxes, latest_placed, with_footprint, with_search_box
 from scenelake.operators.joins import look_up
-from scenelake.operators.lines import of_scenes, positions, scene_lines, with_lines, within_profiles
+from scenelake.operators.lines import of_scenes, positions, scene_lines, with_lines
 
 
 def mosaic_groups(profiles: DataFrame) -> DataFrame:
@@ -32,14 +34,19 @@ def mosaic_groups(profiles: DataFrame) -> DataFrame:
     return tiles.select("tile", "group_tile", "group_size", "neighbour_count")
 
 
-def seam_differences(lines: DataFrame, profiles: DataFrame, band: str = RED) -> DataFrame:
-    """For each `tile` and `other` tile: by how much its latest raster is brighter where both see clear ground."""
-    latest = materialize(with_search_box(latest_placed(profiles, band).select(*SCENE, "grid")))
+def seam_differences(lines: DataFrame, profiles: DataFrame, band: str = RED, edge: int = BLOCK_EDGE) -> DataFrame:
+    """For each `tile` and `other` tile: by how much its latest raster is brighter where both see clear ground.
+
+    Lines are cut to the blocks of `edge` cells that reach the other tile before they are unfolded.
+    """
+    latest = materialize(with_search_box(latest_placed(profiles, band).select(*SCENE, "grid", "grid_id")))
     stacked = scene_lines(of_scenes(lines, latest), (CLASS_BAND, band))
     good, value = is_clear() & all_valid(band), F.col(layer(band))
+    layers = (layer(CLASS_BAND), layer(band))
 
-    own_lines = within_profiles(_neighbours(latest).select("*", "grid.height"), stacked, SCENE_LINE)
-    probes = _in_other_zone(positions(own_lines).where(good).where("col_no < grid.width")).select(
+    own_lines = with_lines(_near_others(latest, edge), stacked, SCENE_LINE, "inner")
+    strips = own_lines.withColumns({name: F.slice(name, F.col("col_offset") + 1, "strip_width") for name in layers})
+    probes = _in_other_zone(positions(strips).where(good)).select(
         F.col("tile").alias("source"),
         value.alias("source_value"),
         F.col("other").alias("tile"),
@@ -48,16 +55,22 @@ def seam_differences(lines: DataFrame, profiles: DataFrame, band: str = RED) ->
         col_holding(F.col("other_x"), "other_grid").alias("col_no"),
     )
     met = with_lines(probes.where(is_held()), stacked, SCENE_LINE, "inner")
-    both = met.withColumns({name: F.get(name, "col_no") for name in (layer(CLASS_BAND), layer(band))}).where(good)
+    both = met.withColumns({name: F.get(name, "col_no") for name in layers}).where(good)
     return both.groupBy("source", "tile").agg(F.avg(F.col("source_value") - value)).toDF("tile", "other", "difference")
 
 
-def _neighbours(latest: DataFrame) -> DataFrame:
-    """Each tile's raster with each `other` tile's raster whose box it meets, also across the 180th meridian."""
-    boxes = around_the_globe(latest, "box")
-    others = boxes.toDF("other", "other_at", "other_grid", "other_box")
-    overlapping = join_overlapping(boxes, "box", others, "other_box")
-    return overlapping.where("tile != other").drop("box", "other_box").distinct()
+def _near_others(latest: DataFrame, edge: int) -> DataFrame:
+    """For each line and `other` tile: the columns whose blocks meet that tile's box, also across the 180th meridian."""
+    other = ("other", "other_at", "other_grid")
+    blocks = materialize(around_the_globe(block_boxes(latest.drop("box"), edge), "box"))
+    others = around_the_globe(latest.select(*SCENE, "grid", "box"), "box").toDF(*other, "other_box")
+    met = join_overlapping(blocks, "box", others, "other_box").where("tile != other")
+    strips = met.groupBy(*SCENE, "grid", *other, "row_offset", "block_height").agg(
+        F.min("col_offset").alias("col_offset"),
+        F.expr("max(col_offset + block_width) - min(col_offset) AS strip_width"),
+    )
+    rows = strips.select("*", indexes_below("block_height").alias("row"))
+    return rows.selectExpr(*SCENE, "row_offset + row AS row_no", "grid", *other, "col_offset", "strip_width")
 
 
 def _in_other_zone(cells: DataFrame) -> DataFrame:

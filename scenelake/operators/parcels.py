@@ -6,20 +6,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import materialize, parallelism, spread
+from scenelake.cluster import materialize, parallelism
 from scenelake.functions.spectral import CLASS_BAND, RED, VEGETATION_BANDS, is_clear, layer, ndvi
 from scenelake.functions.utm import arrays_to_degrees, in_utm_range
 from scenelake.keys import BLOCK, POSITION, SCENE, SCENE_LINE
-from scenelake.operators.blocks import BLOCK_EDGE, FRAME, block_frames
+from scenelake.operators.blocks import BLOCK_EDGE, FRAME
 from scenelake.operators.boxes import join_overlapping
 from scenelake.operators.grids import (
     GRID,
+    block_boxes,
     distinct_grids,
     for_each_raster,
     latest_placed,
     placed,
     with_footprint,
-    with_search_box,
 )
 from scenelake.operators.joins import join_salted
 from scenelake.operators.kernels import map_rows, remembering
@@ -52,11 +52,7 @@ def covered_lines(parcels: DataFrame, grids: DataFrame, edge: int = BLOCK_EDGE)
 
     The unit of work is a parcel on one block, so a line that spans several blocks comes in several rows.
     """
-    block_grid = """struct(grid.x0 + grid.dx * col_offset AS x0, grid.y0 + grid.dy * row_offset AS y0,
-                           grid.dx, grid.dy, block_width AS width, block_height AS height)"""
-    blocks = spread(block_frames(grids.select("*", "grid.width", "grid.height"), edge), *GRID, *BLOCK)
-    boxes = with_search_box(blocks.withColumn("block_grid", F.expr(block_grid)), "block_grid")
-    met = join_overlapping(usable_parcels(parcels), "extent", boxes, "box")
+    met = join_overlapping(usable_parcels(parcels), "extent", block_boxes(grids, edge), "box")
     pairs = met.select("parcel_id", "ring", *GRID, "grid", *FRAME)
     # Ranges keep a block's parcels together, so its centres are projected once, yet split a crowded block.
     order = (*GRID, *BLOCK, "parcel_id")

@@ -72,6 +72,7 @@ def dense_corrections(tiles: list[str], seams: list[tuple]) -> list[tuple]:
 def test_seam_balance(spark, archive_dir):
     archive, seams = Archive(spark, archive_dir), run_sql(archive_dir, geometry_sql.SEAM_DIFFERENCES)
     assert_same_rows(seam_differences(archive.lines, archive.profiles), seams)
+    assert_same_rows(seam_differences(archive.lines, archive.profiles, edge=7), seams)
     tiles = sorted(tile for (tile,) in fetch(archive_dir, "SELECT tile FROM latest_red"))
     expected = dense_corrections(tiles, [tuple(seam.values()) for seam in seams.to_pylist()])
     assert sorted(geometry.mosaic_seam_balance(spark, archive_dir).collect()) == expected
