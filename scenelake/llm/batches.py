@@ -1,5 +1,7 @@
 """Running array functions over a column of texts, a bounded number of bytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
@@ -62,6 +64,18 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, batch_bytes: int = B
         cuts = np.searchsorted(starts, np.linspace(0, starts[-1], starts[-1] // batch_bytes + 2))
         for start, stop in pairwise(np.unique(cuts)):
             yield batch[start:stop]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and the C library each keep what they once needed, and Spark reuses its Python workers. Without this,
+    a worker would carry the peak of one stage through all later ones.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from scenelake.llm.batches import release_memory
 from scenelake.llm.ragged import Ragged
 
 # A binary column of token ids holds them in this form, which ``numpy.frombuffer`` reads without a copy.
@@ -49,6 +50,8 @@ class ChunkMemo:
         cuts = np.flatnonzero(is_cut)
         chunks = Ragged(data.values, cuts).to_binary().dictionary_encode()
         places = self._places(chunks.dictionary)
+        # The arrays below cannot reuse the room that Arrow's hash tables have left.
+        release_memory()
         ids = self._ids.take(places).take(chunks.indices.to_numpy())
         self._forget_excess()
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
