@@ -43,7 +43,7 @@ class Network:
 def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int = 32, steps: int = 3000) -> Network:
     """Train on four examples in five and calibrate on the fifth. Without examples, every probability is 0.5."""
     calibrates = np.arange(labels.size) % _CALIBRATE_ONE_IN == _CALIBRATE_ONE_IN - 1
-    network = _train(features[~calibrates].astype(float), labels[~calibrates], hidden_units, steps)
+    network = _train(features[~calibrates], labels[~calibrates], hidden_units, steps)
     return replace(network, temperature=fit_temperature(network.logits(features[calibrates]), labels[calibrates]))
 
 
@@ -66,7 +66,9 @@ def _train(features: np.ndarray, labels: np.ndarray, hidden_units: int, steps: i
     if not labels.size:
         return Network(np.zeros(width), np.ones(width), *parameters)
 
-    centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SPREAD)
+    # Only a column or a batch at a time is widened to double precision.
+    centre = features.mean(axis=0, dtype=float)
+    spread = np.maximum([column.std(dtype=float) for column in features.T], _LEAST_SPREAD)
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for step in range(1, steps + 1):
         batch = random.integers(labels.size, size=_BATCH_SIZE)

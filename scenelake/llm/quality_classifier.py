@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.llm.batches import map_texts
+from scenelake.llm.batches import map_texts, release_memory
 from scenelake.llm.network import Network, fit_network
 from scenelake.llm.ragged import Ragged
 from scenelake.llm.random_indexing import POOLED_DIMENSIONS, learn_word_vectors, pool_texts
@@ -41,9 +41,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
     drawn = known.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     pooled = map_texts(examples, "text", pool, "features binary", ["lot", "quality"])
-    table = pooled.groupBy("lot", "quality").agg(F.min("features").alias("features")).toArrow().sort_by("lot")
-    features = Ragged.of_bytes(table["features"], np.float32).values.reshape(-1, POOLED_DIMENSIONS)
-    return QualityModel(word_vectors, fit_network(features, table["quality"].to_numpy()))
+    network = _fit(pooled.groupBy("lot", "quality").agg(F.min("features").alias("features")))
+    release_memory()
+    return QualityModel(word_vectors, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -60,3 +60,9 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("
         return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
     return map_texts(docs, "text", score, "score double, predicted int", keep)
+
+
+def _fit(examples: DataFrame) -> Network:
+    table = examples.toArrow().sort_by("lot")
+    features = Ragged.of_bytes(table["features"], np.float32).values.reshape(-1, POOLED_DIMENSIONS)
+    return fit_network(features, table["quality"].to_numpy())

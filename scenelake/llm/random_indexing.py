@@ -46,10 +46,11 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch([used, *sums[used].T], ["row", *names])
 
     parts = docs.select("text").dropna().mapInArrow(accumulate, ", ".join(f"{name} bigint" for name in ["row", *names]))
-    rows, *sums = parts.groupBy("row").agg(*map(F.sum, names)).toArrow().columns
+    rows, *sums = parts.groupBy("row").agg(*(F.sum(name).cast("float") for name in names)).toArrow().columns
     vectors = np.zeros((_ROWS, DIMENSIONS), np.float32)
     vectors[rows.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    return vectors
 
 
 def pool_texts(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
