@@ -25,6 +25,9 @@ APPROXIMATE_TOLERANCE = 0.125
 _RUNS = """epsg int, west double, north double, cell_size double, width int, height int, block_row int, block_col int,
     starts array<int>, lengths array<int>, ends array<int>"""
 
+# Source blocks that agree in these have the same geometry, whatever their band and date.
+_PLACE = ("grid_id", *BLOCK, "to_crs")
+
 
 def warp_blocks(
     blocks: DataFrame,
@@ -41,8 +44,7 @@ def warp_blocks(
     """
     # Geometry costs far more than moving a block, so the bands and dates of one place are brought together.
     # Adaptive execution splits the partition of a place that has very many.
-    place = ("grid_id", *BLOCK, "to_crs")
-    sources = _sources(blocks, keys, crs).hint("rebalance", *place).sortWithinPartitions(*place)
+    sources = _sources(blocks, keys, crs).hint("rebalance", *_PLACE)
     runs = _warp(sources, keys, edge, {"cells": "int"}, lambda block, share: (_nearest(block, share, fill),))
     gathered = runs.groupBy(*keys, *BLOCK).agg(
         F.sort_array(F.collect_list(F.struct("start", "cells"))).alias("runs"),
@@ -121,7 +123,7 @@ def _warp(
 ) -> DataFrame:
     """One row per run of output cells: its grid, block and `start`, and an array for each of `outputs`.
 
-    `sample(block, share)` returns the outputs in order. Geometry is reused for blocks on the same grid.
+    `sample(block, share)` returns the outputs in order. A task works out each place's geometry only once.
     """
     grid_for, shares_for = remembering(output_grid), remembering(shares)
 
@@ -134,7 +136,7 @@ def _warp(
             yield target._asdict() | share._asdict() | values | {"ends": share.lengths.cumsum()}
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in outputs.items())
-    warped = map_rows(sources, kernel, keys, f"{_RUNS}, {arrays}")
+    warped = map_rows(sources.sortWithinPartitions(*_PLACE), kernel, keys, f"{_RUNS}, {arrays}")
     runs = warped.select("*", F.inline(F.arrays_zip("starts", "lengths", "ends")).alias("start", "length", "end"))
     cuts = (f"slice({name}, end - length + 1, length) AS {name}" for name in outputs)
     return runs.selectExpr(*keys, *OutputGrid._fields, *BLOCK, "start", *cuts)

@@ -179,7 +179,9 @@ def test_other_targets_on_known_points(spark):
         warp.warp_blocks(packed, crs="EPSG:3035")
 
 
-def test_geometry_is_worked_out_once_for_all_dates_of_a_block(spark, monkeypatch):
+@pytest.fixture
+def geometry_calls(spark, monkeypatch):
+    """Counts how often tasks work out the geometry of a block."""
     calls, shares = spark.sparkContext.accumulator(0), warp.shares
 
     def counted(*arguments):
@@ -187,7 +189,20 @@ def test_geometry_is_worked_out_once_for_all_dates_of_a_block(spark, monkeypatch
         return shares(*arguments)
 
     monkeypatch.setattr(warp, "shares", counted)
-    rasters = [(f"T{x:.0f}", NOON.replace(day=day), 32632, x) for x in (500000.0, 600000.0) for day in range(1, 7)]
-    profiles = frame(spark, "raster_profiles", [profile_of(40, 40, "B04", *raster) for raster in rasters])
+    return calls
+
+
+def two_grids_on_many_dates(spark, days: int):
+    rasters = [(f"T{x:.0f}", NOON.replace(day=day + 1), 32632, x) for x in (500000.0, 600000.0) for day in range(days)]
+    return frame(spark, "raster_profiles", [profile_of(40, 40, "B04", *raster) for raster in rasters])
+
+
+def test_geometry_is_worked_out_once_for_all_dates_of_a_block(spark, geometry_calls):
+    profiles = two_grids_on_many_dates(spark, 6)
     warp.warp_blocks(blocks.pack_lines(frame(spark, "raster_lines", []), profiles, edge=2), edge=2).count()
-    assert calls.value == 2 * 20 * 20
+    assert geometry_calls.value == 2 * 20 * 20
+
+
+def test_a_warp_to_cells_works_out_the_geometry_of_a_block_once_per_task(spark, geometry_calls):
+    warp.warp_nearest(frame(spark, "raster_lines", []), two_grids_on_many_dates(spark, 12), edge=2).count()
+    assert 2 * 20 * 20 <= geometry_calls.value <= 2 * 20 * 20 * int(spark.conf.get("spark.sql.shuffle.partitions"))
