@@ -31,6 +31,8 @@ from scenelake.operators.joins import broadcast_if_small, look_up
 
 # A document weighs as much as its text, but at least this, which bounds the documents in a slice.
 _LEAST_WEIGHT = 4096
+# A tile costs the square of its size, and small ones already connect near copies, so the first slices are small.
+_FIRST_SLICE_DOCUMENTS = 64
 # Beyond so many slices outside its largest group, a neighbourhood goes through the prefix filter.
 _CROWDED_SLICES = 4
 _FREQUENCY_COUNTERS = 1 << 20
@@ -143,8 +145,8 @@ def _first_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
     A large gathering is cut into slices. Each document is in two of them, so that links run between them all.
     """
-    gathered = candidates.groupBy("anchor").agg(F.ceil(F.sum("weight") / similarity.slice_bytes).alias("slices"))
-    gathered = materialize(gathered)
+    slices = F.greatest(F.sum("weight") / similarity.slice_bytes, F.count("*") / _FIRST_SLICE_DOCUMENTS)
+    gathered = materialize(candidates.groupBy("anchor").agg(F.ceil(slices).alias("slices")))
     guests = look_up(candidates.where("doc_id != anchor"), gathered, ["anchor"], spread_by=["doc_id"])
     everyone = guests.drop("weight").unionByName(gathered.withColumn("doc_id", F.col("anchor")))
     tiles = F.array_distinct(F.array(_slice("slices"), _slice("slices", seed=1)))

@@ -105,6 +105,20 @@ def test_huge_groups_and_a_common_passage_cost_linear_work_in_small_tiles(spark,
     assert max(sizes) < 200 and sum(sizes) < 4 * 6000
 
 
+def test_many_short_near_copies_are_connected_by_the_small_first_tiles_alone(spark, monkeypatch):
+    sizes, verify = [], near_duplicates._verify
+
+    def measured(tiles, texts, similarity):
+        sizes.append([count for *_, count in tiles.groupBy("anchor", "tile").count().collect()])
+        return verify(tiles, texts, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verify", measured)
+    found = group_near_duplicates(documents(spark, [f"{prose(1, 100)} copy{number}" for number in range(2000)]))
+    assert Counter(component for (component,) in found.select("component_id").collect()) == {0: 2000}
+    first, remaining = sizes
+    assert max(first) < 200 and not remaining
+
+
 def test_repeats_of_a_row_are_verified_once_and_all_reported(spark, monkeypatch):
     rows = [(2, prose(1, 100))] * 2000 + [(1, f"{prose(1, 100)} more"), (3, prose(2))]
     verified, verify = [], near_duplicates._verify
