@@ -9,7 +9,8 @@ full shingle sets and returns only a spanning forest of the links. The steps are
 3. In buckets that still hold several groups, every document meets every one of another group.
 4. Where that would take many tiles, as when many different documents quote one passage, those buckets are
    replaced by the documents' rarest shingles. This prefix filter is exact; see Bayardo, Ma and Srikant,
-   "Scaling Up All Pairs Similarity Search" (2007).
+   "Scaling Up All Pairs Similarity Search" (2007). Its shorter prefix for the smaller of two sets also keeps
+   apart large groups that resemble each other without being linked, such as the copies of two versions of a text.
 """
 
 from collections.abc import Iterator
@@ -158,13 +159,16 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, texts: DataFrame, si
 
     The slices of a neighbourhood's `core`, its largest group, need not meet each other.
     """
-    neighbours = _with_layout(_neighbourhoods(members.drop("anchor"), groups), similarity)
-    in_core, outer_slices = F.col("component") == F.col("core"), F.col("outer_slices")
+    in_bands = members.drop("anchor").withColumn("leads", F.lit(True))
+    neighbours = _with_layout(_neighbourhoods(in_bands, groups), similarity)
+    in_core, outer_slices = F.col("component").eqNullSafe(F.col("core")), F.col("outer_slices")
     crowded = neighbours.where(outer_slices > _CROWDED_SLICES)
     if not crowded.isEmpty():
         crowd = broadcast_if_small(materialize(crowded.select("doc_id").distinct()))
         prefixes = materialize(_rarest_shingles(texts.join(crowd, "doc_id", "left_semi"), similarity))
-        refined = _neighbourhoods(_postings(prefixes), groups)
+        in_prefixes = prefixes.selectExpr("doc_id", "weight", "n_leading", "posexplode(buckets) AS (place, bucket)")
+        in_prefixes = in_prefixes.selectExpr("doc_id", "weight", "bucket", "place < n_leading AS leads")
+        refined = _neighbourhoods(in_prefixes, groups)
         others = neighbours.where(outer_slices <= _CROWDED_SLICES).select(refined.columns)
         neighbours = _with_layout(refined.union(others).distinct(), similarity)
 
@@ -175,18 +179,27 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, texts: DataFrame, si
 
 
 def _neighbourhoods(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents of the buckets with several groups. Buckets with the same first group, the `anchor`, are merged."""
+    """The documents of the buckets with several groups. Buckets with the same first group, the `anchor`, are merged.
+
+    Two documents must meet only if one of them `leads` their bucket. All that lead none therefore count as one
+    group, whose `component` is null.
+    """
     labelled = postings.join(broadcast_if_small(groups), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    return _with_first_of(labelled, "bucket", "component").groupBy("anchor", "doc_id", "component").agg(_weight())
+    merged = _with_first_of(labelled, "bucket", "component").groupBy("anchor", "doc_id", "component")
+    neighbours = merged.agg(_weight(), F.bool_or("leads").alias("leads"))
+    return neighbours.selectExpr("anchor", "doc_id", "IF(leads, component, NULL) AS component", "weight")
 
 
 def _with_layout(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each neighbourhood's `core`, and the number of slices that the core and the other groups fill."""
+    """Add each neighbourhood's `core`, and the number of slices that the core and the other groups fill.
+
+    A neighbourhood that is all core has nothing to compare and is left out.
+    """
     neighbours = materialize(neighbours)
     weighed = neighbours.groupBy("anchor", "component").agg(F.sum("weight").alias("weight"))
     summed = weighed.groupBy("anchor").agg(F.expr("max((weight, component)) AS core"), F.expr("sum(weight) AS total"))
-    layout = summed.selectExpr(
+    layout = summed.where("core.weight < total").selectExpr(
         "anchor",
         "core.component AS core",
         f"ceil(core.weight / {similarity.slice_bytes}) AS core_slices",
@@ -198,7 +211,8 @@ def _with_layout(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
 def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """As `buckets`, so many of each text's rarest shingles that any two linked texts have one in common.
 
-    That holds for any order that all texts share, so a fixed number of counters is enough to judge rarity.
+    In the text with fewer shingles, the rarest common one is even among the first `n_leading`. Both hold for any
+    order that all texts share, so a fixed number of counters is enough to judge rarity.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,9 +233,11 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return shingles[rarest_first[: shingles.size * (100 - similarity.percent) // 100 + 1]].view(np.int64)
 
     def prefixes(batch: pa.Array) -> dict:
-        return {"weight": _weights(batch), "buckets": list(map(prefix, shingle_sets(batch, similarity.shingle_words)))}
+        sets = shingle_sets(batch, similarity.shingle_words)
+        n_leading = sets.lengths * (100 - similarity.percent) // (100 + similarity.percent) + 1
+        return {"weight": _weights(batch), "n_leading": n_leading, "buckets": list(map(prefix, sets))}
 
-    return map_texts(texts, "text", prefixes, "weight bigint, buckets array<bigint>", ["doc_id"])
+    return map_texts(texts, "text", prefixes, "weight bigint, n_leading bigint, buckets array<bigint>", ["doc_id"])
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -90,32 +90,54 @@ def test_a_link_needs_exactly_eighty_percent(spark):
     assert sorted(found.collect()) == [(0, 5, 0, True), (1, 4, 0, False), (2, 9, 2, True), (3, 7, 3, True)]
 
 
-def test_huge_groups_and_a_common_passage_cost_linear_work_in_small_tiles(spark, monkeypatch):
-    near_copies = [f"{prose(1, 100)} copy{number}" for number in range(3000)]
-    quoting = [f"{prose(2, 70)} {prose(seed, 30)}" for seed in range(10, 3010)]
+def test_the_prefix_filter_keeps_links_of_exactly_eighty_percent(spark, monkeypatch):
+    first_tiles = near_duplicates._first_tiles
+    monkeypatch.setattr(near_duplicates, "_first_tiles", lambda *arguments: first_tiles(*arguments).where("false"))
+    monkeypatch.setattr(near_duplicates, "_CROWDED_SLICES", 0)
+    # Each pair has so many common words, and so many that only its first and only its second text has.
+    pairs = [(8, 1, 1), (4, 0, 1), (80, 10, 10), (80, 3, 17), (79, 10, 10)]
+    texts = [
+        " ".join([*(f"both{pair}_{n}" for n in range(common)), *(f"own{pair}_{side}_{n}" for n in range(count))])
+        for pair, (common, *own) in enumerate(pairs)
+        for side, count in enumerate(own)
+    ]
+    found = group_near_duplicates(documents(spark, texts), Similarity(shingle_words=1))
+    assert [row.component_id for row in sorted(found.collect())] == [0, 0, 2, 2, 4, 4, 6, 6, 8, 9]
+
+
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[list[int]]:
+    """For each pass of verification so far, the number of documents in each of its tiles."""
     sizes, verify = [], near_duplicates._verify
 
     def measured(tiles, texts, similarity):
-        sizes.extend(count for *_, count in tiles.groupBy("anchor", "tile").count().collect())
+        sizes.append([count for *_, count in tiles.groupBy("anchor", "tile").count().collect()])
         return verify(tiles, texts, similarity)
 
     monkeypatch.setattr(near_duplicates, "_verify", measured)
+    return sizes
+
+
+def test_the_copies_of_two_versions_of_a_text_are_not_compared_pair_by_pair(spark, tile_sizes):
+    texts = [f"{prose(1, 170)} {prose(version, 30)} copy{number}" for version in (2, 3) for number in range(600)]
+    found = group_near_duplicates(documents(spark, texts), Similarity(slice_bytes=50 * 4096))
+    assert Counter(component for (component,) in found.select("component_id").collect()) == {0: 600, 600: 600}
+    assert sum(tile_sizes[1]) == 0
+
+
+def test_huge_groups_and_a_common_passage_cost_linear_work_in_small_tiles(spark, tile_sizes):
+    near_copies = [f"{prose(1, 100)} copy{number}" for number in range(3000)]
+    quoting = [f"{prose(2, 70)} {prose(seed, 30)}" for seed in range(10, 3010)]
     found = group_near_duplicates(documents(spark, near_copies + quoting), Similarity(slice_bytes=50 * 4096))
     assert sorted(doc_id for doc_id, *_ in found.where("kept").collect()) == [0, *range(3000, 6000)]
+    sizes = [size for one_pass in tile_sizes for size in one_pass]
     assert max(sizes) < 200 and sum(sizes) < 4 * 6000
 
 
-def test_many_short_near_copies_are_connected_by_the_small_first_tiles_alone(spark, monkeypatch):
-    sizes, verify = [], near_duplicates._verify
-
-    def measured(tiles, texts, similarity):
-        sizes.append([count for *_, count in tiles.groupBy("anchor", "tile").count().collect()])
-        return verify(tiles, texts, similarity)
-
-    monkeypatch.setattr(near_duplicates, "_verify", measured)
+def test_many_short_near_copies_are_connected_by_the_small_first_tiles_alone(spark, tile_sizes):
     found = group_near_duplicates(documents(spark, [f"{prose(1, 100)} copy{number}" for number in range(2000)]))
     assert Counter(component for (component,) in found.select("component_id").collect()) == {0: 2000}
-    first, remaining = sizes
+    first, remaining = tile_sizes
     assert max(first) < 200 and not remaining
 
 
