@@ -8,13 +8,15 @@ every script is covered and no table of them is stored.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.llm.batches import map_batches, map_texts
+from scenelake.llm.model_files import load_arrays, save_arrays
 from scenelake.llm.ragged import run_starts
 from scenelake.llm.words import draw, extend
 
@@ -32,6 +34,16 @@ class LanguageProfiles:
     languages: tuple[str, ...]
     prototypes: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the profiles to a new folder."""
+        save_arrays(spark, {"languages": np.array(self.languages, str), "prototypes": self.prototypes}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The profiles that were saved at `path`."""
+        arrays = load_arrays(spark, path)
+        return cls(tuple(arrays["languages"].tolist()), arrays["prototypes"])
+
 
 def learn_languages(docs: DataFrame, dimensions: int = 1024, max_languages: int = 10_000) -> LanguageProfiles:
     """A prototype for each `lang` of the documents, from all their `text`.

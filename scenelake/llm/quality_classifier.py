@@ -1,14 +1,16 @@
 """Learning the quality of documents from labelled ones: random-indexing vectors into a two-layer network."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.llm.batches import map_texts, release_memory
+from scenelake.llm.model_files import load_arrays, save_arrays
 from scenelake.llm.network import Network, fit_network
 from scenelake.llm.ragged import Ragged
 from scenelake.llm.random_indexing import POOLED_DIMENSIONS, learn_word_vectors, pool_texts
@@ -21,6 +23,17 @@ class QualityModel:
     word_vectors: np.ndarray
     network: Network
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, {"word_vectors": self.word_vectors, **asdict(self.network)}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that was saved at `path`."""
+        arrays = load_arrays(spark, path)
+        word_vectors, temperature = arrays.pop("word_vectors"), float(arrays.pop("temperature"))
+        return cls(word_vectors, Network(**arrays, temperature=temperature))
+
 
 def learn_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
     """Learn word vectors from all documents (`doc_id`, `text`), and the network from `labels` (`doc_id`, `quality`).
