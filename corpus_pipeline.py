@@ -5,6 +5,8 @@ columns of the documents table and no others. What a stage makes of nulls, empty
 its docstring; an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
+
+With ``--work-dir``, the same command takes up a stopped run at its first unfinished stage.
 """
 
 import argparse
@@ -12,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.cluster import fresh_folder
+from scenelake.cluster import fresh_folder, unique_name
 from scenelake.llm.corpus import DOCUMENT_COLUMNS, read_table
 from scenelake.llm.line_dedup import drop_shared_lines
 from scenelake.llm.near_duplicates import drop_near_duplicates
@@ -22,7 +24,7 @@ from scenelake.llm.quality_rules import drop_outliers
 from scenelake.llm.queries import PACKING_TOKENIZER
 from scenelake.llm.tokens import tokenizer_file
 from scenelake.session import build_session
-from scenelake.sinks.tables import store
+from scenelake.sinks.tables import marked_folders, store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,9 +75,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in `sf_dir`. Each result is written to the shared folder and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+    return run_remaining(spark, sf_dir, fresh_folder(spark, "corpus"))
+
+
+def run_remaining(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """`run`, but only the stages whose result is not yet in `work_dir`, a shared folder for this corpus alone.
+
+    Every attempt at a stage writes a folder of its own, which counts once it is complete. So nothing is
+    overwritten, and what a stopped run left half written is never read.
+    """
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if complete := marked_folders(spark, work_dir, f"{name}_*"):
+            docs = spark.read.parquet(f"{work_dir}/{complete[0]}")
+        else:
+            docs = store(stage(spark, docs, sf_dir), f"{work_dir}/{unique_name(name)}")
     return docs
 
 
@@ -83,5 +97,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("corpus_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.corpus_dir).write.parquet(arguments.output_dir)
+    parser.add_argument("--work-dir", help="a shared folder for the stages' results; name it again to resume")
+    arguments, session = parser.parse_args(), build_session()
+    pieces = run_remaining(session, arguments.corpus_dir, arguments.work_dir or fresh_folder(session, "corpus"))
+    pieces.write.parquet(arguments.output_dir)

@@ -43,6 +43,30 @@ def test_a_whole_run_packs_the_good_documents_completely(spark, sample_dir):
     assert fates[0, True] == 0 and fates[1, True] > 4 * fates[1, False]
 
 
+def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, odd_corpus_dir, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(condition: str):
+        def stage(_spark, docs, _corpus_dir):
+            started.append(condition)
+            if len(started) == 2:
+                docs.write.parquet(f"{tmp_path}/second_unfinished")
+                (tmp_path / "second_unfinished" / "_SUCCESS").unlink()
+                raise RuntimeError("stopped while writing")
+            return docs.where(condition)
+
+        return stage
+
+    stages = [("first", keeping("doc_id < 4")), ("second", keeping("doc_id > 1"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(RuntimeError, match="stopped while writing"):
+        corpus_pipeline.run_remaining(spark, odd_corpus_dir, str(tmp_path))
+    for _ in range(2):
+        kept = corpus_pipeline.run_remaining(spark, odd_corpus_dir, str(tmp_path))
+        assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+    assert started == ["doc_id < 4", "doc_id > 1", "doc_id > 1"]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, odd_corpus_dir, name, stage):
     rows = [*enumerate(ODD_TEXTS), (None, None), (None, prose(7)), (50, prose(8)), (50, prose(8))]
