@@ -32,8 +32,8 @@ from scenelake.operators.joins import broadcast_if_small, look_up
 
 # A document weighs as much as its text, but at least this, which bounds the documents in a slice.
 _LEAST_WEIGHT = 4096
-# A tile costs the square of its size, and small ones already connect near copies, so the first slices are small.
-_FIRST_SLICE_DOCUMENTS = 64
+# A tile costs the square of its size, so slices have only so many documents wherever that is enough.
+_SMALL_SLICE_DOCUMENTS = 64
 # Beyond so many slices outside its largest group, a neighbourhood goes through the prefix filter.
 _CROWDED_SLICES = 4
 _FREQUENCY_COUNTERS = 1 << 20
@@ -146,7 +146,7 @@ def _first_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
     A large gathering is cut into slices. Each document is in two of them, so that links run between them all.
     """
-    slices = F.greatest(F.sum("weight") / similarity.slice_bytes, F.count("*") / _FIRST_SLICE_DOCUMENTS)
+    slices = F.greatest(F.sum("weight") / similarity.slice_bytes, F.count("*") / _SMALL_SLICE_DOCUMENTS)
     gathered = materialize(candidates.groupBy("anchor").agg(F.ceil(slices).alias("slices")))
     guests = look_up(candidates.where("doc_id != anchor"), gathered, ["anchor"], spread_by=["doc_id"])
     everyone = guests.drop("weight").unionByName(gathered.withColumn("doc_id", F.col("anchor")))
@@ -194,15 +194,17 @@ def _neighbourhoods(postings: DataFrame, groups: DataFrame) -> DataFrame:
 def _with_layout(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each neighbourhood's `core`, and the number of slices that the core and the other groups fill.
 
-    A neighbourhood that is all core has nothing to compare and is left out.
+    A slice of the core is about as heavy as the other groups together, so a few strays meet a large core in
+    many small tiles. A neighbourhood that is all core has nothing to compare and is left out.
     """
     neighbours = materialize(neighbours)
     weighed = neighbours.groupBy("anchor", "component").agg(F.sum("weight").alias("weight"))
     summed = weighed.groupBy("anchor").agg(F.expr("max((weight, component)) AS core"), F.expr("sum(weight) AS total"))
+    core_slice = f"greatest(total - core.weight, {_SMALL_SLICE_DOCUMENTS * _LEAST_WEIGHT})"
     layout = summed.where("core.weight < total").selectExpr(
         "anchor",
         "core.component AS core",
-        f"ceil(core.weight / {similarity.slice_bytes}) AS core_slices",
+        f"ceil(core.weight / least({core_slice}, {similarity.slice_bytes})) AS core_slices",
         f"ceil((total - core.weight) / {similarity.slice_bytes}) AS outer_slices",
     )
     return look_up(neighbours, materialize(layout), ["anchor"], spread_by=["doc_id"])
