@@ -125,6 +125,13 @@ def test_the_copies_of_two_versions_of_a_text_are_not_compared_pair_by_pair(spar
     assert sum(tile_sizes[1]) == 0
 
 
+def test_a_stray_meets_a_large_group_in_small_tiles(spark, tile_sizes):
+    texts = [*(f"{prose(1, 100)} copy{number}" for number in range(1000)), f"{prose(1, 100)} {prose(2, 30)}"]
+    found = group_near_duplicates(documents(spark, texts))
+    assert Counter(component for (component,) in found.select("component_id").collect()) == {0: 1000, 1000: 1}
+    assert max(tile_sizes[1]) < 100
+
+
 def test_huge_groups_and_a_common_passage_cost_linear_work_in_small_tiles(spark, tile_sizes):
     near_copies = [f"{prose(1, 100)} copy{number}" for number in range(3000)]
     quoting = [f"{prose(2, 70)} {prose(seed, 30)}" for seed in range(10, 3010)]
