@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from scenelake.cluster import materialize, parallelism
 from scenelake.functions.spectral import CLASS_BAND, RED, VEGETATION_BANDS, is_clear, layer, ndvi
 from scenelake.functions.utm import arrays_to_degrees, in_utm_range
-from scenelake.keys import BLOCK, POSITION, SCENE, SCENE_LINE
-from scenelake.operators.blocks import BLOCK_EDGE, FRAME
+from scenelake.keys import BLOCK, POSITION, SCENE
+from scenelake.operators.blocks import BLOCK_EDGE, FRAME, pack_bands, position_at
 from scenelake.operators.boxes import join_overlapping
 from scenelake.operators.grids import (
     GRID,
@@ -23,7 +23,6 @@ from scenelake.operators.grids import (
 )
 from scenelake.operators.joins import join_salted
 from scenelake.operators.kernels import map_rows, remembering
-from scenelake.operators.lines import scene_lines
 
 _EDGES_AT_ONCE = 128
 
@@ -47,10 +46,10 @@ def search_scenes(parcels: DataFrame, profiles: DataFrame) -> DataFrame:
     return for_each_raster(found, rasters, ("parcel_id", *GRID)).select("parcel_id", *SCENE, "covers")
 
 
-def covered_lines(parcels: DataFrame, grids: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
-    """Per parcel, one of `distinct_grids` and `row_no`: `col_nos` whose centres the ring contains (even-odd rule).
+def parcel_masks(parcels: DataFrame, grids: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
+    """Per parcel and block of `distinct_grids`: the `places` whose centres the ring contains (even-odd rule).
 
-    The unit of work is a parcel on one block, so a line that spans several blocks comes in several rows.
+    A place is an index into the block's cells. A parcel has no row for a block in which it covers none.
     """
     met = join_overlapping(usable_parcels(parcels), "extent", block_boxes(grids, edge), "box")
     pairs = met.select("parcel_id", "ring", *GRID, "grid", *FRAME)
@@ -61,26 +60,35 @@ def covered_lines(parcels: DataFrame, grids: DataFrame, edge: int = BLOCK_EDGE)
 
     def kernel(pair):
         lon, lat, places = centres_of(pair.grid, pair.row_offset, pair.col_offset, pair.block_height, pair.block_width)
-        rows, cols = np.divmod(np.sort(places[_contained(pair.ring, lon, lat)]), pair.block_width)
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        for row, col_nos in zip(rows[starts].tolist(), np.split(cols + pair.col_offset, starts[1:])):
-            yield {"row_no": row + pair.row_offset, "col_nos": col_nos}
+        if (covered := places[_contained(pair.ring, lon, lat)]).size:
+            yield {"places": np.sort(covered)}
 
-    return map_rows(pairs, kernel, ("parcel_id", *GRID), "row_no int, col_nos array<int>")
+    return map_rows(pairs, kernel, ("parcel_id", *GRID, *FRAME), "places array<int>")
 
 
-def covered_cells(requests: DataFrame, lines: DataFrame, bands: Sequence[str]) -> DataFrame:
-    """Unfold `covered_lines` that name a scene: a row per `col_no`, with a cell or null for each of `bands`."""
-    rows = join_salted(requests, scene_lines(lines, bands), SCENE_LINE, ["parcel_id"], "left")
-    cells = rows.withColumn("col_no", F.explode("col_nos"))
-    return cells.withColumns({name: F.get(name, "col_no") for name in map(layer, bands)})
+def covered_positions(masks: DataFrame) -> DataFrame:
+    """Unfold `parcel_masks`: a row per `row_no` and `col_no`."""
+    return masks.withColumn("place", F.explode("places")).select("*", *position_at("place"))
+
+
+def covered_cells(requests: DataFrame, lines: DataFrame, bands: Sequence[str], edge: int = BLOCK_EDGE) -> DataFrame:
+    """The `covered_positions` of masks that name a scene, with a cell or null for each of `bands`.
+
+    Masks meet whole blocks of the same `edge`, and a block that is crowded with parcels goes to several tasks.
+    """
+    keys, layers = (*SCENE, *BLOCK), list(map(layer, bands))
+    # A block is as wide as its lines, which need not agree with the profile that the masks follow.
+    blocks = pack_bands(lines, bands, edge).selectExpr(*keys, "block_width AS stride", *layers)
+    cells = covered_positions(join_salted(requests, blocks, keys, ["parcel_id"], "left"))
+    index = F.expr("IF(col_no - col_offset < stride, (row_no - row_offset) * stride + col_no - col_offset, NULL)")
+    return cells.withColumns({name: F.get(name, index) for name in layers})
 
 
 def rasterize(parcels: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
     """The positions of each tile's latest grid that parcels cover, with their number and the smallest id."""
-    covered = covered_lines(parcels, distinct_grids(latest_placed(profiles, RED)), edge)
+    masks = parcel_masks(parcels, distinct_grids(latest_placed(profiles, RED)), edge)
     return (
-        covered.withColumn("col_no", F.explode("col_nos"))
+        covered_positions(masks)
         .groupBy("tile", *POSITION)
         .agg(F.min("parcel_id").alias("parcel_id"), F.count("*").cast("int").alias("parcel_count"))
     )
@@ -89,9 +97,9 @@ def rasterize(parcels: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -
 def zonal_vegetation(parcels: DataFrame, lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
     """Per parcel and scene: how many positions it covers, how many are seen clearly, and their vegetation index."""
     rasters = placed(profiles, RED)
-    masks = materialize(covered_lines(parcels, distinct_grids(rasters), edge))
-    requests = for_each_raster(masks, rasters, ("parcel_id", "row_no"))
-    cells = covered_cells(requests, lines, (CLASS_BAND, *VEGETATION_BANDS))
+    masks = materialize(parcel_masks(parcels, distinct_grids(rasters), edge))
+    requests = for_each_raster(masks, rasters, ("parcel_id", *BLOCK))
+    cells = covered_cells(requests, lines, (CLASS_BAND, *VEGETATION_BANDS), edge)
     return (
         cells.withColumn("ndvi", F.when(is_clear(), ndvi()))
         .groupBy("parcel_id", *SCENE)

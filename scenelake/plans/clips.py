@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from scenelake.cluster import materialize, qualified
 from scenelake.functions.spectral import CLASS_BAND, RED, RGB_BANDS, RGB_LAYERS, all_valid, is_clear
-from scenelake.keys import SCENE
+from scenelake.keys import BLOCK, SCENE
 from scenelake.operators.blocks import pack_cells
 from scenelake.operators.grids import GRID, distinct_grids, for_each_raster, placed
 from scenelake.operators.joins import look_up
 from scenelake.operators.lines import of_scenes
 from scenelake.operators.mosaics import newest_first
-from scenelake.operators.parcels import covered_cells, covered_lines
+from scenelake.operators.parcels import covered_cells, covered_positions, parcel_masks
 from scenelake.sinks.geotiff import write_geotiffs
 
 _PARCEL_ON_GRID = ["parcel_id", *GRID]
@@ -25,13 +25,13 @@ def write_parcel_clips(parcels: DataFrame, lines: DataFrame, profiles: DataFrame
     latest, then that of the smallest tile. A clip is the smallest window that holds the parcel, with 0 outside it.
     """
     rasters = placed(profiles, RED)
-    masks = materialize(covered_lines(parcels, distinct_grids(rasters)))
-    windows = masks.groupBy(*_PARCEL_ON_GRID).agg(
-        F.expr("sum(size(col_nos)) AS covered_count"),
+    masks = materialize(parcel_masks(parcels, distinct_grids(rasters)))
+    windows = covered_positions(masks).groupBy(*_PARCEL_ON_GRID).agg(
+        F.expr("count(*) AS covered_count"),
         F.expr("min(row_no) AS first_row"),
-        F.expr("min(array_min(col_nos)) AS first_col"),
+        F.expr("min(col_no) AS first_col"),
         F.expr("max(row_no) - min(row_no) + 1 AS height"),
-        F.expr("max(array_max(col_nos)) - min(array_min(col_nos)) + 1 AS width"),
+        F.expr("max(col_no) - min(col_no) + 1 AS width"),
     )
     clips = _clearest_scenes(masks, rasters, lines).join(windows, _PARCEL_ON_GRID)
     clips = materialize(look_up(clips, distinct_grids(rasters), GRID, spread_by=["parcel_id"]))
@@ -51,7 +51,7 @@ def write_parcel_clips(parcels: DataFrame, lines: DataFrame, profiles: DataFrame
 
 
 def _clearest_scenes(masks: DataFrame, rasters: DataFrame, lines: DataFrame) -> DataFrame:
-    cells = covered_cells(for_each_raster(masks, rasters, ("parcel_id", "row_no")), lines, (CLASS_BAND, *RGB_BANDS))
+    cells = covered_cells(for_each_raster(masks, rasters, ("parcel_id", *BLOCK)), lines, (CLASS_BAND, *RGB_BANDS))
     usable = cells.where(is_clear() & all_valid(*RGB_BANDS))
     counted = usable.groupBy(*_PARCEL_ON_GRID, "acquired_at").agg(F.count("*").alias("usable_count"))
     rank = F.row_number().over(Window.partitionBy("parcel_id").orderBy(F.desc("usable_count"), *newest_first()))

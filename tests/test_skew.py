@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scenelake.cluster import materialize
 from scenelake.limits import BROADCAST_ROWS, CELLS_PER_STRIP, EDGES_PER_TASK, ROWS_PER_KEY, SCENES_PER_SLICE
+from scenelake.operators.blocks import block_frames
 from scenelake.operators.joins import join_salted, look_up
 from scenelake.operators.lines import scene_lines
 from scenelake.operators.parcels import covered_cells
@@ -98,8 +99,9 @@ def test_points_and_parcels_on_one_line_are_served_by_several_tasks(spark):
     lines = frame(spark, "raster_lines", lines_of([[7, 8]]))
     profiles = frame(spark, "raster_profiles", [profile_of(2, 1, x=499970.0, y=30.0)])
     points = spark.range(4000).selectExpr("id AS point_id", "9D AS lon", "0D AS lat")
-    place = "'T32UAA' AS tile", f"TIMESTAMP_NTZ '{NOON}' AS acquired_at", "0 AS row_no", "array(0) AS col_nos"
-    parcels = materialize(spark.range(4000).selectExpr("id AS parcel_id", *place))
+    place = "'T32UAA' AS tile", f"TIMESTAMP_NTZ '{NOON}' AS acquired_at", "array(0) AS places"
+    masks = spark.range(4000).selectExpr("id AS parcel_id", *place, "2 AS width", "1 AS height")
+    parcels = materialize(block_frames(masks))
     settings = {ROWS_PER_KEY.key: "100", "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16"}
     with unless_set(spark, settings):
         sampled = sample_points(points, lines, profiles).select("value")
