@@ -1,13 +1,12 @@
 """Class rasters as polygons."""
 
-import math
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.functions.arrays import indexes_below
 from scenelake.functions.spectral import CLASS_BAND
 from scenelake.keys import RASTER
 from scenelake.operators.blocks import BLOCK_EDGE, pack_lines
@@ -24,16 +23,22 @@ _CONVEX, _CONCAVE = 1, 2
 def class_polygons(lines: DataFrame, profiles: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
     """The regions of each tile's latest class raster, with area, perimeter and a WKT `outline` in UTM metres.
 
-    Spark finds the cells at which an outline turns. Only those, the polygon's own vertices, are
-    gathered per region and chained into rings, from which its size follows too.
+    Only the points at which an outline turns, the polygon's own vertices, are gathered per region. All sides
+    are level or upright, so area and perimeter are signed sums over them, in any order.
     """
     latest = latest_placed(profiles, CLASS_BAND)
     blocks = pack_lines(of_scenes(of_bands(lines, CLASS_BAND), latest), latest, RASTER, edge, halo=1)
     rule = RegionRule(measures={"scl": lambda classes: classes[1:-1, 1:-1], "turns": _turns})
     turning = label_regions(blocks, ["tile"], rule, edge, keep=("acquired_at", "grid")).where("turns > 0")
     region = ("tile", *REGION, "acquired_at", "scl")
-    regions = turning.groupBy(*region, "grid").agg(F.expr("collect_list((row_no, col_no, turns)) AS turning_cells"))
-    return map_rows(regions, _polygon, region, "cell_count bigint, area double, perimeter double, outline string")
+    regions = _vertices(turning).groupBy(*region, "grid")
+    measured = regions.agg(
+        F.expr("sum(area_term) AS cell_count"),
+        F.expr("sum(area_term) * grid.dx * -grid.dy AS area"),
+        F.expr("sum(col * (1 - 2 * runs_right)) * grid.dx - sum(row * (1 - 2 * runs_down)) * grid.dy AS perimeter"),
+        F.expr("collect_list((row, col, runs_right, runs_down)) AS vertices"),
+    )
+    return map_rows(measured, _outline, (*region, "cell_count", "area", "perimeter"), "outline string")
 
 
 def _same(classes: np.ndarray, down: int, right: int) -> np.ndarray:
@@ -52,40 +57,31 @@ def _turns(classes: np.ndarray) -> np.ndarray:
     return turns
 
 
-def _polygon(region):
-    """Size and outline of one region."""
-    grid, rings = region.grid, list(_rings(_vertices(region.turning_cells.tolist())))
-    outer, *holes = map(_cells_within, rings)
-    cell_count = outer - sum(holes)
-    sides = (side for ring in rings for side in pairwise(ring))
-    lengths = (math.hypot((to[0] - start[0]) * grid.dy, (to[1] - start[1]) * grid.dx) for start, to in sides)
-
-    def in_metres(ring: list[tuple]) -> str:
-        return ", ".join(f"{grid.x0 + col * grid.dx!r} {grid.y0 + row * grid.dy!r}" for row, col in ring)
-
-    yield {
-        "cell_count": cell_count,
-        "area": cell_count * grid.dx * -grid.dy,
-        "perimeter": sum(lengths),
-        "outline": f"POLYGON (({'), ('.join(map(in_metres, rings))}))",
-    }
+def _vertices(turning: DataFrame) -> DataFrame:
+    """A row per turn: its `row` and `col`, and 1 or 0 for whether a side `runs_right` and `runs_down` from there."""
+    corners = turning.withColumn("corner", indexes_below(F.lit(len(_CORNERS)))).selectExpr(
+        "*", "shiftright(turns, 2 * corner) & 3 AS turn", "shiftright(corner, 1) AS is_low", "corner & 1 AS is_right"
+    )
+    placed = corners.where("turn > 0").selectExpr("*", "row_no + is_low AS row", "col_no + is_right AS col")
+    return placed.selectExpr(
+        "*",
+        f"is_right ^ int(turn = {_CONVEX}) AS runs_right",
+        f"is_low ^ int(turn = {_CONVEX}) AS runs_down",
+        f"IF((is_low = is_right) = (turn = {_CONVEX}), 1L, -1L) * row * col AS area_term",
+    )
 
 
-def _cells_within(ring: list[tuple]) -> int:
-    return abs(sum(col * (next_row - row) for (row, col), (next_row, _) in pairwise(ring)))
+def _outline(region):
+    """One region's vertices as WKT."""
+    grid, vertices = region.grid, region.vertices.tolist()
+    # Where a region touches itself at a point, the two turns swap sides, so that no ring touches itself.
+    visits = Counter((row, col) for row, col, *_ in vertices)
+    rings = _rings([(row, col, right, down ^ (visits[row, col] > 1)) for row, col, right, down in vertices])
 
+    def in_metres(ring: list[tuple]) -> str:
+        return ", ".join(f"{grid.x0 + col * grid.dx!r} {grid.y0 + row * grid.dy!r}" for row, col in ring)
 
-def _vertices(turning_cells: list) -> list[tuple]:
-    """Each turn as (row, col, whether its level side runs right, whether its upright side runs down)."""
-    vertices = []
-    for row, col, turns in turning_cells:
-        for corner, (down, right) in enumerate(_CORNERS):
-            if turn := turns >> 2 * corner & 3:
-                inwards = turn == _CONVEX
-                vertices.append((row + down, col + right, right ^ inwards, down ^ inwards))
-    # Where a region touches itself at a point, the two turns swap sides, so that no ring touches itself.
-    visits = Counter(vertex[:2] for vertex in vertices)
-    return [(row, col, right, down ^ (visits[row, col] > 1)) for row, col, right, down in vertices]
+    yield {"outline": f"POLYGON (({'), ('.join(map(in_metres, rings))}))"}
 
 
 def _rings(vertices: list[tuple]):
