@@ -17,6 +17,7 @@ from scenelake.session import build_session
 from scenelake.sinks import tables
 from scenelake.sources.archive import Archive
 from scenelake.sources.folders import load_folder
+from scenelake.sources.reference_image import ReferenceImage
 from scenelake.streaming import deliveries, ingest, rasters
 from scenelake.streaming.sync import SyncedLake
 
@@ -52,7 +53,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    archive, lake, settings = Archive(spark, options.archive), _lake(spark, options), _settings(options)
+    archive, lake, settings = Archive(spark, options.archive), _lake(spark, options), _settings(spark, options)
     stages.run_stages(lake, archive.files, archive.lines, archive.profiles, options.run_id, options.until, settings)
     if options.export:
         stages.export_pictures(lake, settings.edge)
@@ -85,7 +86,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         case "gold":
             return deliveries.upsert_gold(archive.stream("raw_files"), lake)
         case "sync":
-            synced = SyncedLake(lake, archive.lines, archive.profiles, _settings(options))
+            synced = SyncedLake(lake, archive.lines, archive.profiles, _settings(spark, options))
             synced.follow(archive.stream("file_events"))
             return synced.describe_tiles()
         case "ready":
@@ -102,7 +103,7 @@ def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     lake = _lake(spark, options)
-    image_lake.publish_image_lake(lake, load_folder(spark, options.source, options.glob), _settings(options))
+    image_lake.publish_image_lake(lake, load_folder(spark, options.source, options.glob), _settings(spark, options))
     return image_lake.trace_files(lake)
 
 
@@ -111,8 +112,9 @@ def _warp(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return warp_blocks(pack_lines(archive.lines, archive.profiles), crs=options.crs)
 
 
-def _settings(options: argparse.Namespace) -> stages.StageSettings:
-    return stages.StageSettings(options.block_size, options.threshold, options.reference_band)
+def _settings(spark: SparkSession, options: argparse.Namespace) -> stages.StageSettings:
+    image = ReferenceImage.read(spark, options.reference_image) if options.reference_image else None
+    return stages.StageSettings(options.block_size, options.threshold, options.reference_band, image)
 
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
@@ -134,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     tuning.add_argument("--block-size", type=int, default=usual.edge, help="the edge of a block, in cells")
     tuning.add_argument("--threshold", type=float, default=usual.threshold, help="where the stretch saturates")
     tuning.add_argument("--reference-band", choices=RGB_BANDS, default=usual.reference_band, help="a picture's grid")
+    tuning.add_argument("--reference-image", help="a GeoTIFF in EPSG:4326 whose grid all pictures take instead")
 
     parser = argparse.ArgumentParser(prog="scenelake", description="Process an archive of satellite scenes on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)

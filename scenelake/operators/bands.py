@@ -86,12 +86,13 @@ def rgb_cells(lines: DataFrame, profiles: DataFrame, threshold: float = STRETCH_
 def rgb_blocks(blocks: DataFrame, threshold: float = STRETCH_THRESHOLD, reference_band: str = RED) -> DataFrame:
     """Each block of the reference band with stretched arrays `red`, `green` and `blue` in place of `band` and `cells`.
 
-    The other two bands are matched by row and column, and cut or padded to that block's size.
+    The visible bands are matched by row and column, and cut or padded to that block's size.
     """
-    base = COLOURS[RGB_BANDS.index(reference_band)]
+    names = {reference_band: "reference"} | dict(zip(RGB_BANDS, COLOURS))
+    base = names[reference_band]
     whole = F.struct(*(name for name in blocks.columns if name not in (*RASTER, *BLOCK)))
-    parts = (F.first(F.when(F.col("band") == band, whole), True).alias(name) for band, name in zip(RGB_BANDS, COLOURS))
-    stacked = stretch_blocks(of_bands(blocks, *RGB_BANDS), threshold).groupBy(*SCENE, *BLOCK).agg(*parts)
+    parts = (F.first(F.when(F.col("band") == band, whole), True).alias(name) for band, name in names.items())
+    stacked = stretch_blocks(of_bands(blocks, *names), threshold).groupBy(*SCENE, *BLOCK).agg(*parts)
 
     def on_reference(name: str) -> str:
         place = f"int(i div {base}.block_width) * {name}.block_width + i % {base}.block_width"

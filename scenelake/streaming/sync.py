@@ -14,14 +14,13 @@ from scenelake.functions.georeference import is_placed
 from scenelake.functions.spectral import COLOURS
 from scenelake.keys import RASTER
 from scenelake.operators import catalog
-from scenelake.operators.bands import rgb_blocks
 from scenelake.operators.blocks import is_first_block, pack_lines
 from scenelake.operators.catalog import IMAGE
 from scenelake.operators.lines import of_scenes
 from scenelake.operators.warp import warp_blocks
 from scenelake.plans.inventory import PRECEDENCE, deciding_events
 from scenelake.plans.lake import Lake
-from scenelake.plans.stages import StageSettings, latest_complete_scenes
+from scenelake.plans.stages import StageSettings, compose_pictures, latest_complete_scenes
 from scenelake.sinks.batches import BatchTable, KeyedTable
 from scenelake.sinks.tables import BLOCK_STORAGE
 from scenelake.sources.folders import with_split_path
@@ -54,7 +53,7 @@ class SyncedLake:
         self._blocks = {
             "bronze": block_table(lake.bronze_location, bronze),
             "silver": block_table(lake.silver_location, self._warp(bronze), bucket_by="tile"),
-            "gold": block_table(lake.gold_location, self._compose(self._warp(bronze))),
+            "gold": block_table(lake.gold_location, compose_pictures(self._warp(bronze), profiles, settings)),
         }
 
     def follow(self, events: DataFrame) -> None:
@@ -97,7 +96,8 @@ class SyncedLake:
 
         scenes = materialize(latest_complete_scenes(listed.where(is_placed())))
         silver = self._current("silver", of_scenes(self._blocks["silver"].read(near=scenes), scenes), near=scenes)
-        self._blocks["gold"].write(with_batch(self._compose(silver.drop("batch")), batch), batch)
+        pictures = compose_pictures(silver.drop("batch"), scenes, self.settings)
+        self._blocks["gold"].write(with_batch(pictures, batch), batch)
         # A tile that has lost all its visible bands gets a row of nulls, which replaces its old one.
         gold = tiles.join(catalog.gold_catalog(rows["silver"], self.lake.gold_location), "tile", "left")
         self._gold.write(with_batch(gold, batch), batch)
@@ -128,6 +128,3 @@ class SyncedLake:
 
     def _warp(self, bronze: DataFrame) -> DataFrame:
         return warp_blocks(bronze, (*IMAGE, "dtype"), self.settings.edge)
-
-    def _compose(self, silver: DataFrame) -> DataFrame:
-        return rgb_blocks(silver, self.settings.threshold, self.settings.reference_band)

@@ -17,6 +17,7 @@ from scenelake.queries import geometry_sql
 from scenelake.queries import image_files as jobs
 from scenelake.sources.folders import load_folder
 from scenelake.sources.geotiff import read_headers
+from scenelake.sources.reference_image import ReferenceImage
 from tests.comparison import run_sql
 from tests.made_up import lines_of, noise, profile_of, tiff_bytes, write_archive
 from tests.written_files import read_levels
@@ -299,3 +300,22 @@ def test_the_published_tables_name_real_files(spark, lake):
     assert read_levels(gold.gold_storage_path)[0][1].shape == (20, 20, 3)
     reasons = [row[1:] for row in sorted(lake.table("rejected").collect())]
     assert reasons == [("bronze", "unreadable"), ("silver", "not_placed")]
+
+
+def test_pictures_are_cut_and_padded_to_a_reference_image(spark, lake, tmp_path):
+    in_utm = tiff_bytes(np.ones((6, 20, 1), "uint8"), place=(32632, 499400.0, 600.0, 60.0))
+    (tmp_path / "in_utm.tif").write_bytes(in_utm)
+    with pytest.raises(ValueError, match="EPSG:4326"):
+        ReferenceImage.read(spark, f"{tmp_path}/in_utm.tif")
+    (warped,) = image_files.reproject_files(as_files(spark, {"one.tif": in_utm}), f"{tmp_path}/warped").collect()
+    reference = ReferenceImage.read(spark, warped.output_path)
+
+    content = tiff_bytes(np.full((10, 10, 1), 2000, "uint16"), place=(32632, 499700.0, 300.0, 60.0))
+    files = {f"T32NAA_20250601T120000_{band}_60m.tif": content for band in ("B02", "B03", "B04")}
+    image_lake.publish_image_lake(lake, as_files(spark, files), StageSettings(edge=16, reference_image=reference))
+
+    (gold,) = lake.table("gold").collect()
+    expected = np.zeros((6, 20, 3))
+    expected[:, :10] = 115
+    assert np.array_equal(read_levels(gold.gold_storage_path)[0][1], expected)
+    assert ReferenceImage.read(spark, gold.gold_storage_path) == reference and reference.dtype == "uint8"

@@ -11,6 +11,7 @@ from scenelake.plans import stages
 from scenelake.plans.lake import STAGES
 from scenelake.plans.stage_reports import summarize
 from scenelake.sources.folders import file_list
+from scenelake.sources.reference_image import ReferenceImage
 from scenelake.streaming.ingest import ingest_folder
 from tests.made_up import frame, lines_of, profile_of
 from tests.plans import scans_of
@@ -111,6 +112,13 @@ def test_settings_reach_the_stages_and_gold_reads_only_the_months_it_needs(spark
     assert sorted(needed.select("tile", "acquired_at").distinct().collect()) == scenes[2:]
 
 
+def test_a_picture_takes_the_grid_of_a_reference_image(lake, scene):
+    image = ReferenceImage(width=2, height=1, dtype="uint8", geotransform=(0.5, 0.0, 9.0, 0.0, -0.5, 52.0))
+    stages.run_stages(lake, *scene, "june", settings=stages.StageSettings(reference_image=image))
+    picture = lake.rasters("gold").select(*image._fields, "red", "green", "blue")
+    assert picture.collect() == [(*image, [115, None], [51, None], [1, None])]
+
+
 def test_a_published_table_is_replaced_without_being_dropped(spark, lake, monkeypatch):
     lake.publish("numbers", spark.range(1))
     monkeypatch.delattr("scenelake.sinks.tables.drop_table")
