@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.cluster import materialize
+from scenelake.cluster import matching_paths, materialize
 from scenelake.functions.paths import join_path
 from scenelake.keys import RASTER
 from scenelake.operators.blocks import BLOCK_EDGE, pack_lines
@@ -17,7 +17,7 @@ from scenelake.plans.lake import Lake
 from scenelake.sinks.batches import BatchTable
 from scenelake.sinks.tables import BLOCK_STORAGE, publish_folders
 from scenelake.sources.archive import Archive
-from scenelake.sources.folders import load_paths, split_paths, watch_folder, with_split_path
+from scenelake.sources.folders import load_paths, split_paths, watch_folder, watch_by_file_source, with_split_path
 from scenelake.streaming.runner import append_to_table, first_sightings, for_each_batch
 
 _CONVERTED = """path string, raw_storage_prefix string, raw_storage_filename string, bronze_storage_prefix string,
@@ -33,7 +33,10 @@ def ingest_notifications(events: DataFrame, lake: Lake, table: str = "raw_notifi
 
 def ingest_folder(folder: str, lake: Lake, glob: str = "*", table: str = "raw_landed") -> DataFrame:
     """Add a raw row for each file in or below a landing folder that earlier runs have not seen."""
-    return append_to_table(watch_folder(lake.spark, folder, glob), lake, table)
+    # A checkpoint that Spark's file source began has its list of seen files, which only that source can carry on.
+    has_file_list = matching_paths(lake.spark, lake.folder("checkpoints", table, "sources"))
+    watch = watch_by_file_source if has_file_list else watch_folder
+    return append_to_table(watch(lake.spark, folder, glob), lake, table)
 
 
 def append_bronze(raw: DataFrame, lines: DataFrame, profiles: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
