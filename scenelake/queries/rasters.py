@@ -8,7 +8,7 @@ from scenelake.keys import SCENE
 from scenelake.keys import RASTER
 from scenelake.operators import audits, bands, blocks, neighbourhoods, pyramids, statistics
 from scenelake.operators.lines import of_bands, of_kind
-from scenelake.sinks.tables import BLOCK_STORAGE, store
+from scenelake.sinks.tables import BLOCK_STORAGE, store, store_side_by_side
 from scenelake.sources.archive import Archive
 
 
@@ -32,7 +32,7 @@ def stretch_blocks(spark: SparkSession, archive_dir: str) -> DataFrame:
 def overview_pyramid(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Store four thinned levels of every raster for fast viewing, each in its own partition."""
     levels = pyramids.overview_cells(Archive(spark, archive_dir).lines)
-    return store(levels, fresh_folder(spark, "overviews"), partition_by=("level",))
+    return store_side_by_side(levels, fresh_folder(spark, "overviews"), "level", pyramids.OVERVIEW_LEVELS)
 
 
 def downsample_rasters(spark: SparkSession, archive_dir: str) -> DataFrame:

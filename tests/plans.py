@@ -2,9 +2,10 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit", "GlobalLimit")
 
@@ -14,6 +15,20 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the physical plans of everything that ran meanwhile, such as writes."""
+
+    def latest(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(count)
+        return [runs.apply(index) for index in range(runs.size())]
+
+    plans, before = [], max((run.executionId() for run in latest(1)), default=-1)
+    yield plans
+    plans += [run.physicalPlanDescription() for run in latest(100) if run.executionId() > before]
+
+
 def shuffle_keys(frame: DataFrame) -> list[tuple[str, ...]]:
     """The key columns of each hash shuffle in the plan, the last shuffle first."""
     shuffles = re.findall(r"[- ]Exchange hashpartitioning\((.*), \d+\)", plan_of(frame))
