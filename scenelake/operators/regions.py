@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from scenelake.cluster import computed_once, materialize, spread
 from scenelake.functions.spectral import CLASS_BAND, SPECTRUM, SPECTRUM_LAYERS, WATER, layer
-from scenelake.keys import BLOCK, POSITION, SCENE
+from scenelake.keys import BLOCK, SCENE
 from scenelake.operators.blocks import BLOCK_EDGE, FRAME, pack_bands, pack_cells, position_at
 from scenelake.operators.components import connected_components, smallest_connected
-from scenelake.operators.joins import broadcast_if_small
 from scenelake.operators.kernels import MISSING, map_rows
 from scenelake.operators.lines import scene_lines
 from scenelake.operators.series import TILE_POSITION, Series, over_time
@@ -27,8 +26,14 @@ REGION = ("first_row", "first_col")
 # The lowest bit is 0 for the first cell of a piece and 1 for a place where two pieces touch.
 _ROW_SHIFT = 32
 
-_PIECES = """pieces array<int>, firsts array<struct<node: bigint, linked: int>>,
-    links array<struct<node: bigint, other: bigint>>"""
+_PIECES = "pieces array<int>, firsts array<struct<node: bigint, linked: int>>"
+_LINK = ("node", "other")
+
+_BANDS = len(SPECTRUM_LAYERS)
+_LOWS, _HIGHS, _LEVELS = ([f"{kind}_{name}" for name in SPECTRUM_LAYERS] for kind in ("low", "high", "level"))
+
+# The parts of a cut zone go on across a block border where both blocks report the same of these.
+_CONTACT = ("side", "zone", *_LEVELS)
 
 _SIDES = ((0, 1), (1, 0))
 _SIDES_AND_CORNERS = (*_SIDES, (1, 1), (1, -1))
@@ -65,22 +70,9 @@ def label_regions(
         measured = {name: measure(values).ravel() for name, measure in rule.measures.items()}
         yield _find_pieces(block, values, rule) | measured
 
-    adds = ", ".join([_PIECES, *(f"{name} array<int>" for name in rule.measures)])
+    adds = ", ".join([_PIECES, _records("links", _LINK), *(f"{name} array<int>" for name in rule.measures)])
     labelled = materialize(map_rows(blocks, kernel, (*keys, *keep, *FRAME), adds))
-    merges = _merges(connected_components(labelled.select(*keys, F.inline("links")), keys), keys, edge)
-
-    informed = spread(labelled.drop("links"), *keys, *BLOCK).join(merges.hint("shuffle_hash"), [*keys, *BLOCK], "left")
-    of_piece = "coalesce(IF(first.linked = 1, try_element_at(merges, first.node), NULL), first.node)"
-    merged = computed_once(informed, F.expr(f"transform(firsts, first -> {of_piece})").alias("regions"))
-    merged = merged.withColumn("region", F.expr("transform(pieces, piece -> regions[piece])"))
-    cells = merged.select(*keys, *keep, *FRAME, F.posexplode(F.arrays_zip("region", *rule.measures)))
-    return cells.where("col.region IS NOT NULL").select(
-        *keys,
-        *keep,
-        *position_at("pos"),
-        *(index.alias(name) for index, name in zip(_position_of("col.region"), REGION)),
-        *(f"col.{name}" for name in rule.measures),
-    )
+    return _region_cells(labelled, labelled.select(*keys, F.inline("links")), keys, edge, [*rule.measures], keep)
 
 
 def water_bodies(lines: DataFrame, edge: int = BLOCK_EDGE) -> DataFrame:
@@ -105,23 +97,36 @@ def segment_scenes(
     which has no such neighbour, joins the most similar one and counts as having its spectrum. A zone that then
     spans more than `max_range` in a band, as a slow ramp does, is cut into connected parts that do not. The two
     limits are those of Soille, "Constrained connectivity for hierarchical image partitioning" (2008).
+
+    Cells stay packed in their blocks until the last shuffle is over; only what touches a block border is regrouped.
     """
-    bands = len(SPECTRUM_LAYERS)
-    evened = [f"even_{name}" for name in SPECTRUM_LAYERS]
+    spectra = SPECTRUM_LAYERS if with_spectra else ()
 
     def alike(cells: np.ndarray, others: np.ndarray) -> np.ndarray:
-        step = cells[..., :bands].astype(float) - others[..., :bands]
+        step = cells[..., :_BANDS].astype(float) - others[..., :_BANDS]
         is_joined = (cells[..., -1] == others[..., -2]) | (cells[..., -2] == others[..., -1])
         return is_joined | (np.einsum("...i,...i", step, step) <= max_step**2)
 
-    def layer_at(index: int) -> Callable:
-        return lambda values: values[1:-1, 1:-1, index]
+    def survey(block):
+        values = _with_specks_joined(block, max_step)
+        found = _find_pieces(block, values, RegionRule(alike))
+        yield {"links": found["links"], "ranges": _ranges(found, values)[found["firsts"][:, 1] == 1]}
+
+    def cut(block):
+        values = _with_specks_joined(block, max_step)
+        parts = _cut_wide_zones(block, values, _find_pieces(block, values, RegionRule(alike)), max_range)
+        yield parts | {name: values[1:-1, 1:-1, index].ravel() for index, name in enumerate(spectra)}
+
+    blocks = pack_bands(lines, SPECTRUM, edge, halo=2)
+    adds = f"{_records('links', _LINK)}, {_records('ranges', ('node', *_LOWS, *_HIGHS))}"
+    surveyed = materialize(map_rows(blocks, survey, blocks.columns, adds))
+    zoned = _inform_linked(surveyed.drop("ranges"), _zones_across_blocks(surveyed, edge), SCENE)
 
-    measures = {name: layer_at(index) for index, name in enumerate((*SPECTRUM_LAYERS, *evened))}
-    rule = RegionRule(alike, values=lambda block: _with_specks_joined(block, max_step), measures=measures)
-    zones = label_regions(pack_bands(lines, SPECTRUM, edge, halo=2), SCENE, rule, edge)
-    objects = _cut_wide_zones(zones, evened, max_range, edge)
-    return objects.select(*SCENE, *POSITION, *REGION, *(SPECTRUM_LAYERS if with_spectra else ()))
+    adds = ", ".join([_PIECES, _records("links", ("node", *_CONTACT)), *(f"{name} array<int>" for name in spectra)])
+    labelled = materialize(map_rows(zoned, cut, (*SCENE, *FRAME), adds))
+    contacts = labelled.select(*SCENE, F.inline("links")).groupBy(*SCENE, *_CONTACT)
+    links = contacts.agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node != other")
+    return _region_cells(labelled, links, SCENE, edge, spectra)
 
 
 def describe_segments(segments: DataFrame) -> DataFrame:
@@ -149,22 +154,73 @@ def _with_specks_joined(block, max_step: float) -> np.ndarray:
     return np.dstack([own[..., :-1], counts_as[..., :-1], own[..., -1], nearest[..., -1]])
 
 
-def _cut_wide_zones(zones: DataFrame, layers: Sequence[str], max_range: int, edge: int) -> DataFrame:
-    """The cells of `zones`, with a new `REGION` where a zone spans more than `max_range` in one of the `layers`."""
-    zone = [*SCENE, *REGION]
-    span = F.greatest(*(F.max(name) - F.min(name) for name in layers)).alias("span")
-    spans = zones.groupBy(*zone).agg(F.array(*map(F.min, layers)).alias("lows"), span)
-    wide = materialize(spans.where(F.col("span") > max_range))
-    if wide.isEmpty():
-        return zones
-    wide = broadcast_if_small(wide)
-    levels = (F.expr(f"({name} - lows[{index}]) div {max_range + 1}") for index, name in enumerate(layers))
-    renamed = dict(zip(REGION, ("zone_row", "zone_col")))
-    cells = zones.join(wide, zone).withColumnsRenamed(renamed).withColumn("value", F.pmod(F.hash(*levels), 2**30) + 1)
-    keys = [*SCENE, *renamed.values()]
-    parts = label_regions(pack_cells(cells, None, keys, edge, halo=1), keys, RegionRule(), edge)
-    even = zones.join(wide, zone, "left_anti")
-    return even.union(cells.join(parts.hint("merge"), [*keys, *POSITION]).select(even.columns))
+def _evened(values: np.ndarray) -> np.ndarray:
+    """Of the layers `_with_specks_joined`, the spectrum that each of the block's own positions counts as."""
+    return values[1:-1, 1:-1, _BANDS : 2 * _BANDS].reshape(-1, _BANDS)
+
+
+def _ranges(found: dict, values: np.ndarray) -> np.ndarray:
+    """A row for each piece that was `found`: its first cell, its `_LOWS` and its `_HIGHS`."""
+    places = np.flatnonzero(found["pieces"] != MISSING)
+    slots = (found["pieces"][places, None] * _BANDS + np.arange(_BANDS)).ravel()
+    evened = _evened(values)[places].ravel()
+    highs = np.zeros(len(found["firsts"]) * _BANDS, evened.dtype)
+    np.maximum.at(highs, slots, evened)
+    lows = highs.copy()
+    np.minimum.at(lows, slots, evened)
+    return np.column_stack([found["firsts"][:, 0], lows.reshape(-1, _BANDS), highs.reshape(-1, _BANDS)])
+
+
+def _zones_across_blocks(surveyed: DataFrame, edge: int) -> DataFrame:
+    """Per block, `zones`: for each linked piece its first cell, that of its zone, and the whole zone's range."""
+    pieces = connected_components(surveyed.select(*SCENE, F.inline("links")), SCENE).where("node % 2 = 0")
+    ranges = surveyed.select(*SCENE, F.inline("ranges")).join(pieces.hint("merge"), [*SCENE, "node"])
+    limits = [*(F.min(name).alias(name) for name in _LOWS), *(F.max(name).alias(name) for name in _HIGHS)]
+    zoned = pieces.join(ranges.groupBy(*SCENE, "component").agg(*limits).hint("merge"), [*SCENE, "component"])
+    zones = F.collect_list(F.struct("node", "component", *_LOWS, *_HIGHS))
+    return zoned.groupBy(*SCENE, *_block_of("node", edge)).agg(zones.alias("zones"))
+
+
+def _cut_wide_zones(block, values: np.ndarray, found: dict, max_range: int) -> dict:
+    """Divide the pieces that were `found` into parts where their zone spans more than `max_range` in a band.
+
+    The result is like that of `_find_pieces`, but its `links` are contacts, and an uncut zone has its final name.
+    """
+    zones = _ranges(found, values)
+    if block.zones is not None:
+        zones[np.searchsorted(zones[:, 0], block.zones[:, 0])] = block.zones[:, 1:]
+    names, lows, highs = zones[:, 0], zones[:, 1:-_BANDS], zones[:, -_BANDS:]
+    is_wide = (highs - lows > max_range).any(axis=1)
+
+    pieces = found["pieces"]
+    places = np.flatnonzero(pieces != MISSING)
+    piece = pieces[places]
+    # A cell's class is its zone and its level in each band, all counted from 1.
+    classes = np.zeros((pieces.size, 1 + _BANDS), np.int64)
+    classes[places, 0] = np.unique(names, return_inverse=True)[1][piece] + 1
+    classes[places, 1:] = (_evened(values)[places] - lows[piece]) // (max_range + 1) + 1
+    padded = np.pad(classes.reshape(block.block_height, block.block_width, -1), ((1, 1), (1, 1), (0, 0)))
+    cut = _find_pieces(block, padded, RegionRule(lambda cells, others: (cells == others).all(axis=2)))
+
+    parts, firsts = cut["pieces"], cut["firsts"]
+    uncut = places[~is_wide[piece]]
+    firsts[parts[uncut], 0] = names[pieces[uncut]]
+    rim, sides = _facing_other_blocks(block, (values[..., :_BANDS] > 0).all(axis=2))
+    goes_on = (is_wide & (found["firsts"][:, 1] == 1))[pieces[rim]]
+    rim, sides = rim[goes_on], sides[goes_on]
+    firsts[parts[rim], 1] = 1
+    return cut | {"links": np.column_stack([firsts[parts[rim], 0], sides, names[pieces[rim]], classes[rim, 1:]])}
+
+
+def _facing_other_blocks(block, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each side between valid cells of a block and its halo: the place in the block, and a name that both give it."""
+    index = np.arange(valid.size).reshape(valid.shape)
+    own = np.concatenate([index[1, 1:-1], index[-2, 1:-1], index[1:-1, 1], index[1:-1, -2]])
+    beyond = np.concatenate([index[0, 1:-1], index[-1, 1:-1], index[1:-1, 0], index[1:-1, -1]])
+    facing = valid.take(own) & valid.take(beyond)
+    own, beyond = own[facing], beyond[facing]
+    row, col = np.divmod(own, valid.shape[1])
+    return (row - 1) * block.block_width + col - 1, _node(block, np.minimum(own, beyond)) + (abs(own - beyond) > 1)
 
 
 def _size_and_extent() -> list[Column]:
@@ -176,12 +232,55 @@ def _size_and_extent() -> list[Column]:
     ]
 
 
+def _records(name: str, fields: Sequence[str]) -> str:
+    """The DDL of a column that a kernel gives as a matrix of whole numbers."""
+    return f"{name} array<struct<{', '.join(f'{column}: bigint' for column in fields)}>>"
+
+
+def _region_cells(
+    labelled: DataFrame,
+    links: DataFrame,
+    keys: Sequence[str],
+    edge: int,
+    measures: Sequence[str],
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Merge the pieces of `labelled` blocks that `links` connect, and unfold the blocks as `label_regions` says."""
+    informed = _inform_linked(labelled, _merges(connected_components(links, keys), keys, edge), keys)
+    of_piece = "coalesce(IF(first.linked = 1, try_element_at(merges, first.node), NULL), first.node)"
+    merged = computed_once(informed, F.expr(f"transform(firsts, first -> {of_piece})").alias("regions"))
+    merged = merged.withColumn("region", F.expr("transform(pieces, piece -> regions[piece])"))
+    cells = merged.select(*keys, *keep, *FRAME, F.posexplode(F.arrays_zip("region", *measures)))
+    return cells.where("col.region IS NOT NULL").select(
+        *keys,
+        *keep,
+        *position_at("pos"),
+        *(index.alias(name) for index, name in zip(_position_of("col.region"), REGION)),
+        *(f"col.{name}" for name in measures),
+    )
+
+
+def _inform_linked(blocks: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the `links` of blocks by their row of `news`. A block without links has none, so it is not shuffled."""
+    linked, alone = (blocks.where(f"size(links) {test} 0").drop("links") for test in (">", "="))
+    informed = spread(linked, *keys, *BLOCK).join(news.hint("shuffle_hash"), [*keys, *BLOCK], "left")
+    return informed.unionByName(alone, allowMissingColumns=True)
+
+
 def _merges(components: DataFrame, keys: Sequence[str], edge: int) -> DataFrame:
     """Per block, a map from the first cell of each piece to that of its region, where the two differ."""
-    row, col = _position_of("node")
-    block = (F.floor(index / edge).cast("int").alias(name) for index, name in zip((row, col), BLOCK))
-    absorbed = components.where("node % 2 = 0 AND node != component")
-    return absorbed.groupBy(*keys, *block).agg(F.expr("map_from_entries(collect_list((node, component))) AS merges"))
+    absorbed = components.where("node % 2 = 0 AND node != component").groupBy(*keys, *_block_of("node", edge))
+    return absorbed.agg(F.expr("map_from_entries(collect_list((node, component))) AS merges"))
+
+
+def _block_of(node: str, edge: int) -> list[Column]:
+    return [F.floor(index / edge).cast("int").alias(name) for index, name in zip(_position_of(node), BLOCK)]
+
+
+def _node(block, at: np.ndarray) -> np.ndarray:
+    """The nodes of the cells `at` these indexes into the flattened block with its halo."""
+    row, col = np.divmod(at, block.block_width + 2)
+    return ((block.row_offset - 1 + row) << _ROW_SHIFT) + 2 * (block.col_offset - 1 + col)
 
 
 def _position_of(node: str) -> tuple[Column, Column]:
@@ -222,14 +321,11 @@ def _find_pieces(block, values: np.ndarray, rule: RegionRule) -> dict:
     is_valid = valid.ravel()[own]
     starts_piece = is_valid & (roots == np.arange(own.size))
 
-    def node(at: np.ndarray) -> np.ndarray:
-        return ((block.row_offset - 1 + at // width) << _ROW_SHIFT) + 2 * (block.col_offset - 1 + at % width)
-
     # The blocks on both sides of a border see the same link and name it after its first cell.
     crossing = (first_place >= 0) != (second_place >= 0)
     touching = own[roots[np.maximum(first_place, second_place)[crossing]]]
     return {
         "pieces": np.where(is_valid, starts_piece.cumsum()[roots] - 1, MISSING),
-        "firsts": np.stack([node(own[starts_piece]), np.isin(own[starts_piece], touching)], axis=1),
-        "links": np.stack([node(touching), node(first[crossing]) + 1], axis=1),
+        "firsts": np.stack([_node(block, own[starts_piece]), np.isin(own[starts_piece], touching)], axis=1),
+        "links": np.stack([_node(block, touching), _node(block, first[crossing]) + 1], axis=1),
     }

@@ -14,13 +14,14 @@ from hypothesis import strategies as st
 from scenelake.limits import EDGES_PER_TASK
 from scenelake.operators.components import connected_components, smallest_connected
 from scenelake.operators.polygons import class_polygons
-from scenelake.operators.regions import segment_scenes, water_bodies
+from scenelake.operators.regions import describe_segments, segment_scenes, water_bodies
 from scenelake.queries import land_surface
 from scenelake.queries.shared_sql import INSIDE
 from scenelake.session import unless_set
 from tests.brute_force import SIDES_AND_CORNERS, as_rasters, extent, fetch, flood
 from tests.comparison import assert_same_rows
 from tests.made_up import SPECTRUM, frame, lines_of, profile_of
+from tests.plans import plans_run
 
 
 def smallest_by_repetition(edges) -> dict:
@@ -116,6 +117,18 @@ def test_a_slow_ramp_is_cut_into_even_objects(spark):
     assert [np.ptp(ramp[0][segments == first]) <= 1000 for first in np.unique(segments)] == [True] * 10
 
 
+def test_wide_zones_are_cut_across_blocks_without_shuffling_single_cells(spark):
+    rows, cols = np.indices((40, 45))
+    cone = 100 + 80 * (abs(rows - 17) + abs(cols - 23))
+    lines = frame(spark, "raster_lines", [line for band in SPECTRUM for line in lines_of(cone, band)])
+    with plans_run(spark) as plans:
+        found = describe_segments(segment_scenes(lines, edge=8, with_spectra=True)).collect()
+    rings = flood(dict(np.ndenumerate((cone - 100) // 1001)), operator.eq)
+    expected = [(*extent(ring), *[np.mean([cone[cell] for cell in ring])] * 5) for ring in rings]
+    assert sorted(row[2:] for row in found) == sorted(expected)
+    assert plans and not [plan for plan in plans if re.search(r"hashpartitioning\(.*\bcol_no#", plan)]
+
+
 def test_noisy_fields_with_specks_come_back_as_those_fields(spark):
     fields = np.kron([[0, 1, 2], [3, 4, 5]], np.ones((15, 15), int))
     spectra = np.random.default_rng(0).normal(800 + 500 * fields, 35, (5, *fields.shape)).astype(int)
