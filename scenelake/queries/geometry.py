@@ -12,6 +12,7 @@ from scenelake.operators import grids, mosaics, overlaps, parcels, points, warp
 from scenelake.operators.blocks import checksums, pack_lines, position_at
 from scenelake.operators.lines import of_kind
 from scenelake.plans.clips import write_parcel_clips
+from scenelake.session import SMALL_BATCHES, unless_set
 from scenelake.sinks.map_tiles import store_map_tiles
 from scenelake.sinks.tables import BLOCK_STORAGE, store
 from scenelake.sources.archive import Archive
@@ -41,7 +42,8 @@ def warp_to_target(spark: SparkSession, archive_dir: str) -> DataFrame:
     blocks = pack_lines(archive.lines, archive.profiles.where(is_placed()))
     blocks = blocks.selectExpr("*", f"explode(array('EPSG:3857', {next_zone})) AS target_crs")
     warped = warp.warp_blocks(blocks, keys, crs=F.col("target_crs"))
-    stored = store(warped, fresh_folder(spark, "warped"), options=BLOCK_STORAGE)
+    with unless_set(spark, SMALL_BATCHES):
+        stored = store(warped, fresh_folder(spark, "warped"), options=BLOCK_STORAGE)
 
     cells = stored.select("*", F.posexplode("cells").alias("place", "value")).select("*", *position_at("place"))
     corner = map(F.expr, ("geotransform.c AS origin_x", "geotransform.f AS origin_y", "geotransform.a AS cell_size"))

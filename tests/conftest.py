@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from scenelake.plans.lake import Lake
 from scenelake.session import build_session
@@ -63,3 +64,28 @@ def awkward(spark, awkward_dir):
 def lake(spark):
     """A new, empty lake."""
     return Lake.scratch(spark)
+
+
+@pytest.fixture
+def batch_sizes(spark, monkeypatch):
+    """An accumulator with the bytes of each batch that a Python worker is handed during the test."""
+    sizes, frames = spark.sparkContext.accumulator((), AddingAccumulatorParam(())), type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def noted(batch):
+        sizes.add((batch.nbytes,))
+        return batch
+
+    def map_noting_sizes(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", map_noting_sizes)
+    return sizes
+
+
+@pytest.fixture
+def untuned(spark):
+    """A session without the library's tuning, in which a shuffle brings all rows to one task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session

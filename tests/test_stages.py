@@ -3,12 +3,13 @@
 import dataclasses
 from datetime import UTC, datetime
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from scenelake.plans import stages
-from scenelake.plans.lake import STAGES
+from scenelake.plans.lake import STAGES, Lake
 from scenelake.plans.stage_reports import summarize
 from scenelake.sources.folders import file_list
 from scenelake.sources.reference_image import ReferenceImage
@@ -69,6 +70,13 @@ def test_a_run_resumes_from_the_store_when_the_catalog_has_forgotten_it(lake, sc
     assert lake.preview("bronze", 4).count() == 4 and lake.rasters("gold").count() == 1
 
 
+def test_the_stages_hand_python_only_a_few_blocks_at_a_time(untuned, batch_sizes):
+    lines = frame(untuned, "raster_lines", lines_of(np.ones((1500, 1500), int)))
+    profiles = frame(untuned, "raster_profiles", [profile_of(1500, 1500)])
+    stages.run_stages(Lake.scratch(untuned), file_list(untuned, "/landing", NAMES), lines, profiles, "june")
+    assert max(batch_sizes.value) < 5 << 20 < sum(batch_sizes.value)
+
+
 def test_batch_jobs_and_streams_keep_off_each_others_tables(spark, lake, tmp_path):
     ingest_folder(str(tmp_path), lake, table="landed")
     with pytest.raises(ValueError, match="belongs to a stream"):
