@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from scenelake.operators.blocks import block_frames
 from scenelake.plans import stages
 from scenelake.plans.lake import STAGES, Lake
 from scenelake.plans.stage_reports import summarize
@@ -77,6 +78,14 @@ def test_the_stages_hand_python_only_a_few_blocks_at_a_time(untuned, batch_sizes
     assert max(batch_sizes.value) < 5 << 20 < sum(batch_sizes.value)
 
 
+def test_pictures_are_written_a_few_blocks_at_a_time(untuned, batch_sizes):
+    frames = block_frames(frame(untuned, "raster_profiles", [profile_of(900, 900)]))
+    layers = (f"array_repeat(2, block_height * block_width) AS {name}" for name in ("red", "green", "blue"))
+    (receipt,) = stages.write_pictures(Lake.scratch(untuned), frames.selectExpr("*", *layers), 128).collect()
+    assert receipt.layer_sums == [2 * 900 * 900] * 3
+    assert max(batch_sizes.value) < 5 << 20 < sum(batch_sizes.value)
+
+
 def test_batch_jobs_and_streams_keep_off_each_others_tables(spark, lake, tmp_path):
     ingest_folder(str(tmp_path), lake, table="landed")
     with pytest.raises(ValueError, match="belongs to a stream"):
