@@ -19,6 +19,7 @@ from scenelake.operators.components import connected_components, smallest_connec
 from scenelake.operators.kernels import MISSING, map_rows
 from scenelake.operators.lines import scene_lines
 from scenelake.operators.series import TILE_POSITION, Series, over_time
+from scenelake.session import SMALL_BATCHES, unless_set
 
 REGION = ("first_row", "first_col")
 
@@ -31,6 +32,7 @@ _LINK = ("node", "other")
 
 _BANDS = len(SPECTRUM_LAYERS)
 _LOWS, _HIGHS, _LEVELS = ([f"{kind}_{name}" for name in SPECTRUM_LAYERS] for kind in ("low", "high", "level"))
+_RANGE = ("node", *_LOWS, *_HIGHS)
 
 # The parts of a cut zone go on across a block border where both blocks report the same of these.
 _CONTACT = ("side", "zone", *_LEVELS)
@@ -71,7 +73,7 @@ def label_regions(
         yield _find_pieces(block, values, rule) | measured
 
     adds = ", ".join([_PIECES, _records("links", _LINK), *(f"{name} array<int>" for name in rule.measures)])
-    labelled = materialize(map_rows(blocks, kernel, (*keys, *keep, *FRAME), adds))
+    labelled = _map_once(blocks, kernel, (*keys, *keep, *FRAME), adds)
     return _region_cells(labelled, labelled.select(*keys, F.inline("links")), keys, edge, [*rule.measures], keep)
 
 
@@ -102,28 +104,18 @@ def segment_scenes(
     """
     spectra = SPECTRUM_LAYERS if with_spectra else ()
 
-    def alike(cells: np.ndarray, others: np.ndarray) -> np.ndarray:
-        step = cells[..., :_BANDS].astype(float) - others[..., :_BANDS]
-        is_joined = (cells[..., -1] == others[..., -2]) | (cells[..., -2] == others[..., -1])
-        return is_joined | (np.einsum("...i,...i", step, step) <= max_step**2)
-
-    def survey(block):
-        values = _with_specks_joined(block, max_step)
-        found = _find_pieces(block, values, RegionRule(alike))
-        yield {"links": found["links"], "ranges": _ranges(found, values)[found["firsts"][:, 1] == 1]}
-
     def cut(block):
         values = _with_specks_joined(block, max_step)
-        parts = _cut_wide_zones(block, values, _find_pieces(block, values, RegionRule(alike)), max_range)
+        parts = _cut_wide_zones(block, values, _find_pieces(block, values, _zone_rule(max_step)), max_range)
         yield parts | {name: values[1:-1, 1:-1, index].ravel() for index, name in enumerate(spectra)}
 
     blocks = pack_bands(lines, SPECTRUM, edge, halo=2)
-    adds = f"{_records('links', _LINK)}, {_records('ranges', ('node', *_LOWS, *_HIGHS))}"
-    surveyed = materialize(map_rows(blocks, survey, blocks.columns, adds))
+    adds = f"{_records('links', _LINK)}, {_records('ranges', _RANGE)}"
+    surveyed = _map_once(blocks, lambda block: [_survey(block, max_step)], blocks.columns, adds)
     zoned = _inform_linked(surveyed.drop("ranges"), _zones_across_blocks(surveyed, edge), SCENE)
 
     adds = ", ".join([_PIECES, _records("links", ("node", *_CONTACT)), *(f"{name} array<int>" for name in spectra)])
-    labelled = materialize(map_rows(zoned, cut, (*SCENE, *FRAME), adds))
+    labelled = _map_once(zoned, cut, (*SCENE, *FRAME), adds)
     contacts = labelled.select(*SCENE, F.inline("links")).groupBy(*SCENE, *_CONTACT)
     links = contacts.agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node != other")
     return _region_cells(labelled, links, SCENE, edge, spectra)
@@ -141,29 +133,60 @@ def _with_specks_joined(block, max_step: float) -> np.ndarray:
     They are the spectrum, the spectrum that the cell counts as, a tag that tells the cell from all within two
     steps, and the tag of its most similar side neighbour.
     """
-    shape = block.block_height + 4, block.block_width + 4
-    rows, cols = np.indices(shape)
-    tags = (rows + block.row_offset) % 3 * 3 + (cols + block.col_offset) % 3 + 1
-    tagged = np.dstack([*(getattr(block, name).reshape(shape) for name in SPECTRUM_LAYERS), tags])
-    own = tagged[1:-1, 1:-1]
-    around = np.stack([tagged[:-2, 1:-1], tagged[1:-1, :-2], tagged[1:-1, 2:], tagged[2:, 1:-1]])
-    steps = np.where((around > 0).all(axis=3), np.square((around - own)[..., :-1], dtype=float).sum(axis=3), np.inf)
-    nearest = np.take_along_axis(around, steps.argmin(axis=0)[None, ..., None], axis=0)[0]
-    least = steps.min(axis=0)[..., None]
+    spectra = _spectra(block)
+    valid = (spectra > 0).all(axis=0)
+    height, width = valid.shape
+    # Each step between side neighbours is measured once, for both of them.
+    down, across = (np.square(np.diff(spectra, axis=axis), dtype=float).sum(axis=0) for axis in (1, 2))
+    down[~(valid[:-1] & valid[1:])] = across[~(valid[:, :-1] & valid[:, 1:])] = np.inf
+    steps = np.stack([down[:-1, 1:-1], across[1:-1, :-1], across[1:-1, 1:], down[1:, 1:-1]])
+    own = np.arange(valid.size).reshape(valid.shape)[1:-1, 1:-1]
+    nearest = own + np.array([-width, -1, 1, width])[steps.argmin(axis=0)]
+    least = steps.min(axis=0)
     counts_as = np.where(np.isfinite(least) & (least > max_step**2), nearest, own)
-    return np.dstack([own[..., :-1], counts_as[..., :-1], own[..., -1], nearest[..., -1]])
+    rows, cols = np.arange(height, dtype=np.int32), np.arange(width, dtype=np.int32)
+    tags = np.add.outer((rows + block.row_offset % 3) % 3 * 3, (cols + block.col_offset % 3) % 3 + 1)
+    layers = spectra[:, 1:-1, 1:-1], spectra.reshape(_BANDS, -1).take(counts_as, axis=1), tags.take([own, nearest])
+    # Each layer stays in one piece in memory, which makes work across the layers much faster.
+    return np.concatenate(layers).transpose(1, 2, 0)
+
+
+def _spectra(block) -> np.ndarray:
+    """A block with a halo of 2 as (band, row, column)."""
+    return np.stack([getattr(block, name) for name in SPECTRUM_LAYERS]).reshape(_BANDS, block.block_height + 4, -1)
+
 
+def _survey(block, max_step: float) -> dict:
+    """The `links` of a block with a halo of 2, and the `ranges` of the pieces that have any."""
+    rim, _ = _facing_other_blocks(block, (_spectra(block)[:, 1:-1, 1:-1] > 0).all(axis=0))
+    if not rim.size:
+        return {"links": np.empty((0, len(_LINK)), np.int64), "ranges": np.empty((0, len(_RANGE)), np.int64)}
+    values = _with_specks_joined(block, max_step)
+    found = _find_pieces(block, values, _zone_rule(max_step))
+    return {"links": found["links"], "ranges": _ranges(found, values)[found["firsts"][:, 1] == 1]}
 
-def _evened(values: np.ndarray) -> np.ndarray:
-    """Of the layers `_with_specks_joined`, the spectrum that each of the block's own positions counts as."""
-    return values[1:-1, 1:-1, _BANDS : 2 * _BANDS].reshape(-1, _BANDS)
+
+def _zone_rule(max_step: float) -> RegionRule:
+    """What connects neighbours in the layers `_with_specks_joined`."""
+
+    def alike(cells: np.ndarray, others: np.ndarray) -> np.ndarray:
+        step = np.square(cells[..., :_BANDS] - others[..., :_BANDS], dtype=float).sum(axis=2)
+        is_joined = (cells[..., -1] == others[..., -2]) | (cells[..., -2] == others[..., -1])
+        return is_joined | (step <= max_step**2)
+
+    return RegionRule(alike)
+
+
+def _evened(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Of the layers `_with_specks_joined`, the spectra that `places` of the block count as: (band, place)."""
+    return values.transpose(2, 0, 1)[_BANDS : 2 * _BANDS, 1:-1, 1:-1].reshape(_BANDS, -1).take(places, axis=1)
 
 
 def _ranges(found: dict, values: np.ndarray) -> np.ndarray:
-    """A row for each piece that was `found`: its first cell, its `_LOWS` and its `_HIGHS`."""
+    """A `_RANGE` for each piece that was `found`."""
     places = np.flatnonzero(found["pieces"] != MISSING)
-    slots = (found["pieces"][places, None] * _BANDS + np.arange(_BANDS)).ravel()
-    evened = _evened(values)[places].ravel()
+    slots = np.add.outer(np.arange(_BANDS), found["pieces"][places] * _BANDS).ravel()
+    evened = _evened(values, places).ravel()
     highs = np.zeros(len(found["firsts"]) * _BANDS, evened.dtype)
     np.maximum.at(highs, slots, evened)
     lows = highs.copy()
@@ -191,16 +214,21 @@ def _cut_wide_zones(block, values: np.ndarray, found: dict, max_range: int) -> d
         zones[np.searchsorted(zones[:, 0], block.zones[:, 0])] = block.zones[:, 1:]
     names, lows, highs = zones[:, 0], zones[:, 1:-_BANDS], zones[:, -_BANDS:]
     is_wide = (highs - lows > max_range).any(axis=1)
+    if not is_wide.any():
+        final = np.column_stack([names, np.zeros_like(names)])
+        return found | {"firsts": final, "links": np.empty((0, 1 + len(_CONTACT)), np.int64)}
 
     pieces = found["pieces"]
     places = np.flatnonzero(pieces != MISSING)
     piece = pieces[places]
     # A cell's class is its zone and its level in each band, all counted from 1.
-    classes = np.zeros((pieces.size, 1 + _BANDS), np.int64)
-    classes[places, 0] = np.unique(names, return_inverse=True)[1][piece] + 1
-    classes[places, 1:] = (_evened(values)[places] - lows[piece]) // (max_range + 1) + 1
-    padded = np.pad(classes.reshape(block.block_height, block.block_width, -1), ((1, 1), (1, 1), (0, 0)))
-    cut = _find_pieces(block, padded, RegionRule(lambda cells, others: (cells == others).all(axis=2)))
+    classes = np.zeros((1 + _BANDS, pieces.size), np.int32)
+    classes[0, places] = np.unique(names, return_inverse=True)[1][piece] + 1
+    classes[1:, places] = (_evened(values, places) - lows.T.take(piece, axis=1)) // (max_range + 1) + 1
+    padded = np.zeros((len(classes), *values.shape[:2]), np.int32)
+    padded[:, 1:-1, 1:-1] = classes.reshape(-1, block.block_height, block.block_width)
+    same_class = RegionRule(lambda cells, others: (cells == others).all(axis=2))
+    cut = _find_pieces(block, padded.transpose(1, 2, 0), same_class)
 
     parts, firsts = cut["pieces"], cut["firsts"]
     uncut = places[~is_wide[piece]]
@@ -209,7 +237,7 @@ def _cut_wide_zones(block, values: np.ndarray, found: dict, max_range: int) -> d
     goes_on = (is_wide & (found["firsts"][:, 1] == 1))[pieces[rim]]
     rim, sides = rim[goes_on], sides[goes_on]
     firsts[parts[rim], 1] = 1
-    return cut | {"links": np.column_stack([firsts[parts[rim], 0], sides, names[pieces[rim]], classes[rim, 1:]])}
+    return cut | {"links": np.column_stack([firsts[parts[rim], 0], sides, names[pieces[rim]], classes[1:, rim].T])}
 
 
 def _facing_other_blocks(block, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -237,6 +265,12 @@ def _records(name: str, fields: Sequence[str]) -> str:
     return f"{name} array<struct<{', '.join(f'{column}: bigint' for column in fields)}>>"
 
 
+def _map_once(blocks: DataFrame, kernel: Callable, keep: Sequence[str], adds: str) -> DataFrame:
+    """`map_rows`, computed now and a few blocks at a time."""
+    with unless_set(blocks.sparkSession, SMALL_BATCHES):
+        return materialize(map_rows(blocks, kernel, keep, adds))
+
+
 def _region_cells(
     labelled: DataFrame,
     links: DataFrame,

@@ -3,15 +3,19 @@
 import math
 import operator
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from scenelake.functions.spectral import SPECTRUM_LAYERS
 from scenelake.limits import EDGES_PER_TASK
+from scenelake.operators import regions
 from scenelake.operators.components import connected_components, smallest_connected
 from scenelake.operators.polygons import class_polygons
 from scenelake.operators.regions import describe_segments, segment_scenes, water_bodies
@@ -129,6 +133,31 @@ def test_wide_zones_are_cut_across_blocks_without_shuffling_single_cells(spark):
     assert plans and not [plan for plan in plans if re.search(r"hashpartitioning\(.*\bcol_no#", plan)]
 
 
+def block_of(cells: np.ndarray) -> SimpleNamespace:
+    """A block whose bands all have `cells`, which include a halo of 2."""
+    height, width = np.subtract(cells.shape, 4)
+    layers = dict.fromkeys(SPECTRUM_LAYERS, cells.astype(np.int32).ravel())
+    return SimpleNamespace(row_offset=0, col_offset=0, block_height=height, block_width=width, **layers)
+
+
+def test_joining_specks_does_not_copy_a_block_for_each_neighbour():
+    block = block_of(np.random.default_rng(0).integers(1, 3000, (132, 132)))
+    tracemalloc.start()
+    try:
+        regions._with_specks_joined(block, 200.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * sum(getattr(block, name).nbytes for name in SPECTRUM_LAYERS)
+
+
+def test_a_block_without_neighbours_is_not_searched_for_links(monkeypatch):
+    assert len(regions._survey(block_of(np.full((12, 12), 500)), 200.0)["links"]) == 4 * 8
+    monkeypatch.setattr(regions, "_find_pieces", lambda *_: pytest.fail("the block was divided"))
+    surveyed = regions._survey(block_of(np.pad(np.full((8, 8), 500), 2)), 200.0)
+    assert len(surveyed["links"]) == len(surveyed["ranges"]) == 0
+
+
 def test_noisy_fields_with_specks_come_back_as_those_fields(spark):
     fields = np.kron([[0, 1, 2], [3, 4, 5]], np.ones((15, 15), int))
     spectra = np.random.default_rng(0).normal(800 + 500 * fields, 35, (5, *fields.shape)).astype(int)
